@@ -1,0 +1,29 @@
+"""Playing recorded rows back as a stream, to see what a streaming job would have done."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from swipewatch.functions.ordering import count_up_to
+from swipewatch.session import scratch_folder
+
+
+def replay(
+    rows: DataFrame, arrival: Column, n_waves: int, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Deliver all rows in about equal waves, ordered by the number ``arrival``.
+
+    For each wave the job is started, resumes from its checkpoint, catches up and stops.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "replay")
+    shares = [wave / n_waves for wave in range(n_waves)]
+    starts = sorted(set(rows.agg(F.percentile_approx(arrival, shares)).first()[0] or [0]))
+    wave_of_row = F.greatest(count_up_to(F.lit(starts), len(starts), arrival), F.lit(1))
+    for wave in range(1, len(starts) + 1):
+        rows.where(wave_of_row == wave).write.mode("append").parquet(folder)
+        start(spark.readStream.schema(rows.schema).parquet(folder)).awaitTermination()
