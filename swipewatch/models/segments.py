@@ -41,12 +41,11 @@ def learn_segments(change: Change, features: DataFrame, n_segments: int = 5, see
         return F.when(deviation > MIN_DEVIATION, F.try_divide(F.lit(1), deviation)).otherwise(0.0)
 
     scaling = features.agg(
-        F.count("*").alias("n_cards"),
         F.array([F.coalesce(F.avg(name), F.lit(0.0)) for name in FEATURES]).alias("means"),
         F.array([weight(name) for name in FEATURES]).alias("weights"),
     ).first()
     centres = [[0.0] * len(FEATURES)]
-    if scaling.n_cards:
+    if any(scaling.weights):
         points = features.select(array_to_vector(F.array(_scaled(scaling))).alias("features"))
         model = KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.01).fit(points)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
