@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.money import is_reject
+from swipewatch.operators.joins import union_all
 
 # 2**12 registers give a standard error of about 1.6%.
 CARD_SKETCH_LOG_SIZE = 12
@@ -30,11 +31,13 @@ def card_sketches(transactions: DataFrame) -> DataFrame:
 
 def distinct_cards(sketches: DataFrame) -> DataFrame:
     """Estimates per terminal and day, per terminal, per day and in all; null stands for "all"."""
-    totals = sketches.groupingSets([["terminal"], ["feed_date"], []], "terminal", "feed_date").agg(
-        F.sum("n_rows").alias("n_rows"), F.hll_union_agg("cards").alias("cards")
-    )
+    combined = [
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        F.hll_union_agg("cards").alias("cards"),
+    ]
+    totals = [sketches.groupBy(keys).agg(*combined) for keys in (["terminal"], ["feed_date"], [])]
     estimate = F.hll_sketch_estimate("cards").alias("approx_cards")
-    return sketches.unionByName(totals).select("terminal", "feed_date", "n_rows", estimate)
+    return union_all([sketches, *totals]).select("terminal", "feed_date", "n_rows", estimate)
 
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:

@@ -96,9 +96,9 @@ class Replay:
         return F.when(time < moments(self.run_times)[len(self.run_times) - 1], run)
 
     def _visible(self, history: DataFrame) -> DataFrame:
-        """Versions with the ``first_run`` that sees them."""
-        just_before = F.col("effective_from") - datetime.resolution
-        return history.withColumn("first_run", self._first_run_after(just_before))
+        """Versions with their ``first_run``: the one that wrote them, or 0 if they are older."""
+        place = F.array_position(moments(self.run_times), F.col("effective_from"))
+        return history.withColumn("first_run", F.greatest(place - 1, F.lit(0)).cast("int"))
 
     def _each_run(self, hits: DataFrame) -> DataFrame:
         """A row for each ``run`` from ``first_run`` to ``last_run``, by default the very last."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +38,19 @@ def day_of(timestamp: str) -> Column:
     return F.col(timestamp).cast("date")
 
 
+def days_up_to(days: Sequence[date], day: Column) -> Column:
+    """How many of the ascending ``days`` are on or before ``day``; 0 for null.
+
+    The answer for each calendar day in their range is a constant array, so this is one look-up.
+    """
+    if not days:
+        return F.lit(0)
+    lengths = [1, *[(later - earlier).days for earlier, later in pairwise(days)], 1]
+    answers = F.concat(*[F.array_repeat(F.lit(n), length) for n, length in enumerate(lengths)])
+    offset = F.greatest(F.datediff(day, F.lit(days[0])) + 1, F.lit(0))
+    return F.get(answers, F.least(offset, F.lit(sum(lengths) - 1)))
+
+
 def time_text(timestamp: Column) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss``.
 

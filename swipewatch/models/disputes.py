@@ -59,7 +59,7 @@ def train(change: Change, cases: DataFrame) -> None:
     folder = None
     if _has_both_verdicts(cases):
         learner = LogisticRegression(labelCol="is_fraud", regParam=0.005, tol=1e-4)
-        folder = f"{MODEL}/{uuid.uuid4().hex}"
+        folder = f"models/{MODEL}/{uuid.uuid4().hex}"
         learner.fit(_vectors(_decided(cases))).save(f"{change.root}/{folder}")
     change.set_mark(MODEL, folder)
 

@@ -6,15 +6,15 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, WindowSpec
 from pyspark.sql import functions as F
 
 from swipewatch.fraud.places import with_city
-from swipewatch.functions.clock import epoch_micros
+from swipewatch.functions.clock import seconds_between
 from swipewatch.functions.money import is_reject
 from swipewatch.operators.dedup import latest_rows
-from swipewatch.operators.joins import lookup, union_all
-from swipewatch.operators.sequences import Sequences, previous
+from swipewatch.operators.joins import lookup
+from swipewatch.operators.sequences import Sequences
 from swipewatch.session import concurrently, materialize
 from swipewatch.storage.warehouse import Change, Snapshot
 
@@ -44,37 +44,25 @@ def observe(deliveries: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     ``pause`` is the time in seconds to the card's nearest other transaction, before or after.
     """
-
-    def timed(rows: DataFrame) -> DataFrame:
-        micros = epoch_micros(F.col("transaction_date"))
-        return rows.withColumns({"forward": micros, "backward": -micros})
-
-    seen = timed(with_city(latest_rows(deliveries, "transaction_id"), snapshots)).select(
+    seen = with_city(latest_rows(deliveries, "transaction_id"), snapshots).select(
         "transaction_id",
+        "transaction_date",
         "card_num",
-        "forward",
-        "backward",
         "city",
         "oper_type",
         is_reject().alias("rejected"),
-        is_night().alias("night"),
         F.log1p(F.abs("amount")).alias("log_amount"),
     )
-    seen = materialize(seen, "transactions")
-    in_sequence = F.isnotnull("card_num") & F.isnotnull("forward")
-    paced = guide = seen.where(in_sequence)
-    for direction in ("forward", "backward"):
-        by_card = Sequences.plan(guide, ["card_num"], [direction, "transaction_id"])
-        pause = (F.col(direction) - previous(direction)) / 1e6
-        paced = by_card.with_previous(paced, [direction]).withColumn(f"{direction}_pause", pause)
-        paced = paced.drop("previous_1")
-
-    observations = union_all([paced, seen.where(~in_sequence)]).select(
-        *seen.drop("forward", "backward").columns,
-        (F.col("forward") / 1e6).alias("second"),
-        F.least("forward_pause", "backward_pause").alias("pause"),
-    )
-    return materialize(observations, "observations")
+    time = F.col("transaction_date")
+
+    def pause(window: WindowSpec) -> dict[str, Column]:
+        since = seconds_between(F.lag(time).over(window), time)
+        until = seconds_between(time, F.lead(time).over(window))
+        return {"pause": F.when(F.isnotnull("card_num"), F.least(since, until).cast("double"))}
+
+    by_card = Sequences.plan(deliveries, ["card_num"], ["transaction_date", "transaction_id"])
+    paced = by_card.look_around(seen, pause, back=1, ahead=1)
+    return materialize(paced.withColumn("night", is_night()), "observations")
 
 
 def learn_habits(change: Change, observations: DataFrame) -> None:
@@ -83,10 +71,11 @@ def learn_habits(change: Change, observations: DataFrame) -> None:
         F.count("log_amount").alias("n_amounts"),
         F.avg("log_amount").alias("mean_amount"),
         F.var_pop("log_amount").alias("amount_variance"),
-        F.count("second").alias("n_timed"),
+        F.count("transaction_date").alias("n_timed"),
         F.avg(F.col("night").cast("int")).alias("night_share"),
     ]
-    span = (F.max("second") - F.min("second")).alias("active_seconds")
+    span = seconds_between(F.min("transaction_date"), F.max("transaction_date"))
+    span = span.cast("double").alias("active_seconds")
     with_card = observations.dropna(subset=["card_num"])
     placed = F.count("city").alias("n_placed")
     tables = {

@@ -10,7 +10,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.functions.ordering import count_up_to, those_that_apply
+from swipewatch.functions.clock import days_up_to
+from swipewatch.functions.ordering import those_that_apply
 from swipewatch.functions.text import as_text
 from swipewatch.operators.dedup import daily_rows
 from swipewatch.operators.joins import lookup, union_all
@@ -70,7 +71,7 @@ def change_log(snapshots: DataFrame, feed: Feed, days: Sequence[date]) -> DataFr
     calendar = F.lit([day.isoformat() for day in days]).cast("array<date>")
     listed = daily_rows(snapshots, feed.key).select(
         feed.key,
-        count_up_to(calendar, len(days), F.col("feed_date")).alias("day"),
+        days_up_to(days, F.col("feed_date")).alias("day"),
         F.struct(*feed.values).alias("today"),
     )
     # A key has at most one row per day here, so the calendar bounds this window.

@@ -38,7 +38,7 @@ def with_previous_by_run(
             "_surrounded": F.greatest(first_run, *before, *after),
         }
 
-    final = sequences.look_back(rows, depth, neighbours)
+    final = sequences.look_around(rows, neighbours, back=depth)
     lasting = final.withColumns({"first_run": F.col("_settled"), "last_run": F.lit(n_runs - 1)})
 
     # An unsettled row and all its predecessors of that run lie within `depth` of a missing row.

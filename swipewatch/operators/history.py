@@ -9,8 +9,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import OPEN_END, TICK, moment, moments, run_time_of
-from swipewatch.functions.ordering import count_up_to, nulls_last, those_that_apply
+from swipewatch.functions.clock import OPEN_END, TICK, days_up_to, moment, moments, run_time_of
+from swipewatch.functions.ordering import nulls_last, those_that_apply
 from swipewatch.operators.changes import differs
 from swipewatch.operators.dedup import daily_rows
 from swipewatch.operators.joins import lookup, union_all
@@ -104,12 +104,11 @@ def trace_versions(
     tells whether a version was closed by a change, rather than by absence or not at all.
     """
     run_times = moments(run_time_of(day) for day in days)
-    run_time = F.date_add("feed_date", 1).cast(TIME)
     listings = daily_rows(deliveries, feed.key).withColumns(
         {
-            "run": count_up_to(run_times, len(days), run_time),
+            "run": days_up_to(days, F.col("feed_date")),
             "deleted_flg": F.lit(0),
-            "effective_from": run_time,
+            "effective_from": F.date_add("feed_date", 1).cast(TIME),
         }
     )
     if open_versions is not None:

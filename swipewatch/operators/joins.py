@@ -9,8 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import day_of
-from swipewatch.functions.ordering import count_up_to
+from swipewatch.functions.clock import day_of, days_up_to
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -53,11 +52,11 @@ def join_as_of(
     Snapshots are carried forward over the days that omit their key. That turns the search into
     an equi-join in which a row meets one candidate, and ``rows`` never has to be sorted by time.
     """
-    calendar = F.lit([day.isoformat() for day in days]).cast("array<date>")
-    listed = snapshots.withColumn("_day", count_up_to(calendar, len(days), F.col("snapshot_date")))
+    listed = snapshots.withColumn("_day", days_up_to(days, F.col("snapshot_date")))
+    # A key has at most one snapshot per day, so the calendar bounds this window.
     next_listing = F.lead("_day", 1, len(days) + 1).over(Window.partitionBy(key).orderBy("_day"))
     carried = listed.withColumn("_day", F.sequence("_day", next_listing - 1))
     carried = carried.withColumn("_day", F.explode("_day"))
-    dated = rows.withColumn("_day", count_up_to(calendar, len(days), day_of(time)))
+    dated = rows.withColumn("_day", days_up_to(days, day_of(time)))
     joined = lookup(dated, carried, [key, "_day"], "left")
     return joined.select(*rows.columns, *snapshots.drop(key).columns)

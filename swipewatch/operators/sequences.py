@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from swipewatch.functions.ordering import count_up_to, nulls_last
+from swipewatch.operators.joins import union_all
+from swipewatch.session import no_rows
 
 MIN_SLICE_ROWS_SETTING = "spark.swipewatch.minSliceRows"
 MIN_SLICE_ROWS = 20_000
@@ -54,13 +56,13 @@ class Sequences:
         """
         key_hash = F.xxhash64(*keys)
         position = [key_hash.alias("_key"), *nulls_last(order)]
-        positions = guide.select(position)
-        cuts, has_pile = _choose_cuts(_sample(positions))
+        sample = _sample(guide).select(position)
+        cuts, has_pile = _choose_cuts(sample.collect())
         if not cuts:
             return cls(tuple(keys), tuple(order), F.lit(False))
 
         encoded = json.dumps([cut.asDict() for cut in cuts], default=str)
-        ascending = F.sort_array(F.from_json(F.lit(encoded), ArrayType(positions.schema)))
+        ascending = F.sort_array(F.from_json(F.lit(encoded), ArrayType(sample.schema)))
         is_cut = key_hash.isin(sorted({cut["_key"] for cut in cuts}))
         number = F.when(is_cut, count_up_to(ascending, len(cuts), F.struct(*position)))
         return cls(tuple(keys), tuple(order), is_cut, number, has_pile)
@@ -85,19 +87,26 @@ class Sequences:
 
     def with_previous(self, rows: DataFrame, columns: Sequence[str], depth: int = 1) -> DataFrame:
         """Add ``previous_1`` to ``previous_<depth>``: structs of the rows just before."""
-        return self.look_back(rows, depth, lambda window: previous_rows(window, columns, depth))
+        return self.look_around(rows, lambda window: previous_rows(window, columns, depth), depth)
 
-    def look_back(
-        self, rows: DataFrame, depth: int, columns: Callable[[WindowSpec], dict[str, Column]]
+    def look_around(
+        self,
+        rows: DataFrame,
+        columns: Callable[[WindowSpec], dict[str, Column]],
+        back: int,
+        ahead: int = 0,
     ) -> DataFrame:
-        """Add window ``columns`` that read at most ``depth`` rows back."""
+        """Add window ``columns`` that read at most ``back`` rows before and ``ahead`` after."""
         if self.slice_number is None:
             return rows.withColumns(columns(self._window()))
         sliced = rows.withColumn("_slice", self.slice_number)
-        borrowed = self._rows_before_each_slice(sliced.where(self.is_cut), depth)
+        borrowed = [
+            self._rows_beside_slices(sliced.where(self.is_cut), depth, reverse)
+            for depth, reverse in ((back, False), (ahead, True))
+            if depth
+        ]
         return (
-            sliced.withColumn("_own", F.lit(True))
-            .unionByName(borrowed.withColumn("_own", F.lit(False)))
+            union_all([sliced.withColumn("_own", F.lit(True)), *borrowed])
             .withColumns(columns(self._window("_slice")))
             .where("_own")
             .drop("_slice", "_own")
@@ -121,30 +130,29 @@ class Sequences:
         """Add the greatest ``value`` among the key's rows before the current one."""
         return self._accumulate(rows, {name: value}, F.max, -1, combine=F.greatest)
 
-    def _window(self, *partition: str) -> WindowSpec:
-        ascending = [F.asc_nulls_last(name) for name in self.order]
-        return Window.partitionBy(*self.keys, *partition).orderBy(*ascending)
+    def _window(self, *partition: str, reverse: bool = False) -> WindowSpec:
+        direction = F.desc_nulls_first if reverse else F.asc_nulls_last
+        return Window.partitionBy(*self.keys, *partition).orderBy(*map(direction, self.order))
 
-    def _rows_before_each_slice(self, sliced: DataFrame, depth: int) -> DataFrame:
-        """The ``depth`` rows that precede each slice, relabelled as belonging to it.
+    def _rows_beside_slices(self, sliced: DataFrame, depth: int, reverse: bool) -> DataFrame:
+        """The ``depth`` rows before each slice, or after it, relabelled as belonging to it.
 
         Spark applies the rank limit before the shuffle. That leaves ``depth`` rows per slice,
         few enough to order per key, which also reaches across slices that are short or empty.
         """
-        descending = [F.desc_nulls_first(name) for name in self.order]
-        from_end = Window.partitionBy(*self.keys, "_slice").orderBy(*descending)
-        tails = sliced.withColumn("_rank", F.row_number().over(from_end))
+        from_edge = self._window("_slice", reverse=not reverse)
+        whole_key = self._window(reverse=reverse)
         row = F.struct(*sliced.drop("_slice").columns)
-        whole_key = self._window()
         return (
-            tails.where(F.col("_rank") <= depth)
+            sliced.withColumn("_rank", F.row_number().over(from_edge))
+            .where(F.col("_rank") <= depth)
             .select(
                 "_slice",
-                F.lag("_slice").over(whole_key).alias("_slice_before"),
-                F.collect_list(row).over(whole_key.rowsBetween(-depth, -1)).alias("_before"),
+                F.lag("_slice").over(whole_key).alias("_other_slice"),
+                F.collect_list(row).over(whole_key.rowsBetween(-depth, -1)).alias("_beside"),
             )
-            .where(F.col("_slice") != F.col("_slice_before"))
-            .select(F.inline("_before"), "_slice")
+            .where(F.col("_slice") != F.col("_other_slice"))
+            .select(F.inline("_beside"), "_slice")
         )
 
     def _accumulate(
@@ -196,20 +204,20 @@ def previous(column: str, back: int = 1) -> Column:
     return F.col(f"previous_{back}.{column}") if back else F.col(column)
 
 
-def _sample(positions: DataFrame) -> list[Row]:
+def _sample(rows: DataFrame) -> DataFrame:
     """About SAMPLES_PER_SLICE rows per slice-to-be, for at most MAX_SLICES slices."""
-    spark = positions.sparkSession
+    spark = rows.sparkSession
     partitions = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    n_rows = positions.count()
+    n_rows = rows.count()
     slice_rows = max(
         n_rows / min(SLICES_PER_PARTITION * partitions, MAX_SLICES),
         int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
     )
     if n_rows < 2 * slice_rows:
-        return []
-    return positions.sample(min(SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0).collect()
+        return no_rows(spark, rows.schema)
+    return rows.sample(min(SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0)
 
 
 def _choose_cuts(sample: list[Row]) -> tuple[list[Row], bool]:

@@ -91,6 +91,6 @@ def stream_inbox_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play the inbox back in arrival order through the streaming daily job; return its report."""
     tables = Tables(spark, data_dir)
     job = open_job(tables, root=None, quarantine=True)
-    start = partial(inbox.start_daily_job, job=job, listing=tables.inbox)
+    start = partial(inbox.start_daily_job, job=job, listing=lambda: tables.inbox)
     replay(tables.inbox, epoch_micros(F.col("arrived_at")), INBOX_WAVES, start)
     return read_report(job.warehouse.snapshot())

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.text import split_fields, split_lines
 
+LARGE_FILE_BYTES = 16 << 20
+
 
 def read_delimited(files: DataFrame, columns: Sequence[str], separator: str = ";") -> DataFrame:
     """One row per data line of each file's ``content``, with its fields as text, by position.
@@ -17,19 +19,22 @@ def read_delimited(files: DataFrame, columns: Sequence[str], separator: str = ";
     marks lines that have too many. The files' other columns are kept.
     """
     origin = files.drop("content").columns
-    lines = files.select(*origin, F.posexplode(split_lines(F.col("content"))).alias("index", "line"))
-    fields = split_fields(F.col("line"), separator).alias("fields")
+    # Only the lines of large files are shuffled, so that no task has to parse such a file alone.
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    spread = _data_lines(files.where(is_large)).hint("rebalance")
+    lines = _data_lines(files.where(~is_large)).unionByName(spread)
 
     def field(position: int, name: str) -> Column:
         text = F.get("fields", position)
         return F.when(text != "", text).alias(name)
 
-    return (
-        lines.where(F.col("index") > 0)
-        .select(*origin, fields)
-        .select(
-            *origin,
-            *[field(position, name) for position, name in enumerate(columns)],
-            (F.size("fields") > len(columns)).alias("extra_fields"),
-        )
+    return lines.withColumn("fields", split_fields(F.col("line"), separator)).select(
+        *origin,
+        *[field(position, name) for position, name in enumerate(columns)],
+        (F.size("fields") > len(columns)).alias("extra_fields"),
     )
+
+
+def _data_lines(files: DataFrame) -> DataFrame:
+    lines = F.posexplode(split_lines(F.col("content"))).alias("index", "line")
+    return files.select(*files.drop("content").columns, lines).where("index > 0").drop("index")

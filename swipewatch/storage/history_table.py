@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import TICK, moment, run_time_of
+from swipewatch.functions.clock import TICK, day_of, moment, run_time_of
 from swipewatch.operators import history
 from swipewatch.operators.joins import feed_days
 from swipewatch.schemas import Feed
@@ -25,7 +25,10 @@ class HistoryTable:
     """Stores versions that may still change apart from those that are closed for good.
 
     Applying a day reads and rewrites only the live part, so its cost does not grow with the age
-    of the history. Days that are already applied are skipped, which makes retries harmless.
+    of the history. With increments nearly all versions stay live, so they are kept by the day they
+    began, and only the days that hold a delivered key are rewritten.
+
+    Days that are already applied are skipped, which makes retries harmless.
     """
 
     feed: Feed
@@ -36,9 +39,9 @@ class HistoryTable:
     def name(self) -> str:
         return f"{self.feed.name}_{self.suffix}"
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """All versions; none if the table does not exist yet."""
-        return snapshot.read(self.name, schema=self.feed.history_schema)
+    def read(self, snapshot: Snapshot, labels: Sequence[str] | None = None) -> DataFrame:
+        """All versions, or those in some parts; none if the table does not exist yet."""
+        return snapshot.read(self.name, labels, self.feed.history_schema)
 
     def last_run(self, snapshot: Snapshot) -> datetime:
         """The run time up to which deliveries have been applied."""
@@ -54,8 +57,8 @@ class HistoryTable:
         if self.policy != history.SNAPSHOTS:
             raise ValueError(f"{self.name} has a policy of its own; use apply_days")
         if run_time > self.last_run(change):
-            merged = history.merge_snapshot(self._live(change), snapshot, self.feed, run_time)
-            self._store_live(change, merged, run_time)
+            merged = history.merge_snapshot(self.read(change, [LIVE]), snapshot, self.feed, run_time)
+            self._store(change, merged, run_time, in_place_of=[LIVE])
 
     def apply_days(
         self, change: Change, deliveries: DataFrame, days: Sequence[date] | None = None
@@ -66,23 +69,13 @@ class HistoryTable:
         pending = [day for day in days if run_time_of(day) > self.last_run(change)]
         for start in range(0, len(pending), MAX_DAYS_PER_PASS):
             chunk = pending[start : start + MAX_DAYS_PER_PASS]
-            live = self._live(change)
-            versions = history.trace_versions(
-                deliveries.where(F.col("feed_date").isin(chunk)),
-                self.feed,
-                chunk,
-                self.policy,
-                open_versions=live.where(history.is_open()),
-            )
-            updated = versions.select(live.columns).unionByName(live.where(~history.is_open()))
-            self._store_live(change, updated, run_time_of(chunk[-1]))
-        self.adopt(change, self.read(change))
+            self._apply(change, deliveries.where(F.col("feed_date").isin(chunk)), chunk)
+        change.create(self.name, self.feed.history_schema)
 
     def roll_back(self, change: Change, restore_point: datetime) -> None:
         """Undo all runs after ``restore_point``, so that their days can be applied again."""
         restored = history.roll_back(self.read(change), restore_point)
-        change.drop(self.name)
-        self._store_live(change, restored, min(restore_point, self.last_run(change)))
+        self._store(change, restored, min(restore_point, self.last_run(change)), in_place_of=None)
 
     def insert_day(self, change: Change, deliveries: DataFrame, day: date) -> None:
         """Fit in a day that arrived after later ones. ``deliveries`` holds it and all those."""
@@ -93,10 +86,22 @@ class HistoryTable:
     def _mark(self) -> str:
         return f"{self.name}.last_run"
 
-    def _live(self, snapshot: Snapshot) -> DataFrame:
-        return snapshot.read(self.name, [LIVE], self.feed.history_schema)
-
-    def _store_live(self, change: Change, versions: DataFrame, run_time: datetime) -> None:
-        part = F.when(F.col("effective_to") >= moment(run_time), LIVE).otherwise(CLOSED)
-        change.replace(self.name, versions, by=part, labels=[LIVE])
+    def _apply(self, change: Change, deliveries: DataFrame, days: Sequence[date]) -> None:
+        labels = [LIVE]
+        if not self.policy.close_missing:
+            keys = deliveries.select(self.feed.key)
+            labels += change.labels_holding(self.name, keys, day_of("effective_from"))
+        live = self.read(change, labels)
+        versions = history.trace_versions(
+            deliveries, self.feed, days, self.policy, open_versions=live.where(history.is_open())
+        )
+        updated = versions.select(live.columns).unionByName(live.where(~history.is_open()))
+        self._store(change, updated, run_time_of(days[-1]), in_place_of=labels)
+
+    def _store(
+        self, change: Change, versions: DataFrame, run_time: datetime, in_place_of: list[str] | None
+    ) -> None:
+        live = LIVE if self.policy.close_missing else day_of("effective_from").cast("string")
+        part = F.when(F.col("effective_to") >= moment(run_time), live).otherwise(CLOSED)
+        change.replace(self.name, versions, by=part, labels=in_place_of)
         change.set_mark(self._mark, run_time.isoformat())

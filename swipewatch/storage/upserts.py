@@ -23,6 +23,7 @@ def upsert_transactions(change: Change, deliveries: DataFrame, days: Iterable[da
     """Merge the deliveries of ``days`` into the table of latest transactions.
 
     The table remembers which days it holds, so days may come in any order or more than once.
+    It is kept by day of first delivery, and only the days that hold a delivered id are rewritten.
     Rows without an id are set aside in a table of their own.
     """
     mark = f"{LATEST_TRANSACTIONS}.days"
@@ -38,8 +39,10 @@ def upsert_transactions(change: Change, deliveries: DataFrame, days: Iterable[da
         F.col("feed_date").alias("first_feed_date"),
         F.lit(1).cast("long").alias("n_deliveries"),
     )
+    part = F.col("first_feed_date")
+    touched = change.labels_holding(LATEST_TRANSACTIONS, arrived.select(key), part)
     latest = least_rows(
-        change.read(LATEST_TRANSACTIONS, schema=increment.schema).unionByName(increment),
+        change.read(LATEST_TRANSACTIONS, touched, increment.schema).unionByName(increment),
         [key],
         [*TRANSACTIONS.values, "feed_date"],
         highest=F.unix_date("feed_date"),
@@ -51,7 +54,7 @@ def upsert_transactions(change: Change, deliveries: DataFrame, days: Iterable[da
     concurrently(
         change.spark,
         [
-            lambda: change.replace(LATEST_TRANSACTIONS, latest),
+            lambda: change.replace(LATEST_TRANSACTIONS, latest, by=part, labels=touched),
             lambda: change.append(TRANSACTIONS_WITHOUT_ID, arrived.where(F.isnull(key))),
         ],
     )

@@ -25,6 +25,7 @@ from swipewatch.storage.folders import Folder
 
 UNLABELLED = "none"
 _LABEL_COLUMN = "part"
+_DATA = "tables"
 
 
 class ConcurrentChange(RuntimeError):
@@ -73,6 +74,34 @@ class Snapshot:
         chosen = parts if labels is None else sorted(set(labels) & set(parts))
         return self._scan([folder for label in chosen for folder in parts[label]], schema)
 
+    def labels_holding(self, table: str, keys: DataFrame, label: Column) -> list[str]:
+        """The labels of the parts that hold any of ``keys``; ``label`` computes a row's own.
+
+        A merge can then leave the other parts alone. Only the key and label columns are read.
+        """
+        if not self.labels(table):
+            return []
+        holding = self.read(table).join(keys.distinct(), keys.columns, "left_semi")
+        return [one for (one,) in holding.select(_label_text(label)).distinct().collect()]
+
+    def unlisted_folders(self) -> list[str]:
+        """Written folders that this snapshot does not use: replaced, or left by a stopped run.
+
+        The library never deletes them. An operator may, once no job or reader is running.
+        """
+        listed = {
+            folder.partition(f"/{_LABEL_COLUMN}=")[0]
+            for table in self._tables
+            for folders in self._parts(table).values()
+            for folder in folders
+        }
+        written = [
+            f"{_DATA}/{table}/{name}"
+            for table in Folder(self.spark, f"{self.root}/{_DATA}").names()
+            for name in Folder(self.spark, f"{self.root}/{_DATA}/{table}").names()
+        ]
+        return [f"{self.root}/{folder}" for folder in written if folder not in listed]
+
     def _parts(self, table: str) -> dict[str, list[str]]:
         return self._tables[table]["parts"] if table in self._tables else {}
 
@@ -88,11 +117,19 @@ class Change(Snapshot):
     Several threads may use one change, as long as they write different tables.
     """
 
+    def create(self, table: str, schema: StructType) -> None:
+        """Make an empty table, unless it exists with these columns. Other columns are an error."""
+        entry = self._tables.setdefault(table, {"schema": schema.jsonValue(), "parts": {}})
+        stored = StructType.fromJson(entry["schema"]).simpleString()
+        if stored != schema.simpleString():
+            raise ValueError(f"{table} holds {stored}, not {schema.simpleString()}")
+
     def append(self, table: str, rows: DataFrame, by: Column | str = UNLABELLED) -> Written:
         """Add rows to a table, creating it if absent. ``by`` is a label or computes one per row."""
-        self._require_same_columns(table, rows.schema)
+        self.create(table, rows.schema)
         folders = self._write(table, rows, by)
-        self._register(table, rows.schema, {label: [one] for label, one in folders.items()})
+        for label, folder in folders.items():
+            self._parts(table).setdefault(label, []).append(folder)
         return Written(self._scan(list(folders.values()), rows.schema), sorted(folders))
 
     def replace(
@@ -111,9 +148,9 @@ class Change(Snapshot):
 
     def move(self, label: str, source: str, target: str, schema: StructType) -> None:
         """Hand a part to another table, which reads it under ``schema``. No data is copied."""
-        self._require_same_columns(target, schema)
-        folders = self._parts(source).pop(label, None)
-        self._register(target, schema, {label: folders} if folders else {})
+        self.create(target, schema)
+        for folder in self._parts(source).pop(label, []):
+            self._parts(target).setdefault(label, []).append(folder)
 
     def drop(self, table: str) -> None:
         """Take a table off the manifest, if it is there. Its files stay."""
@@ -128,28 +165,17 @@ class Change(Snapshot):
         return json.dumps({"tables": self._tables, "marks": self._marks}, sort_keys=True)
 
     def _write(self, table: str, rows: DataFrame, by: Column | str) -> dict[str, str]:
-        folder = f"{table}/{uuid.uuid4().hex}"
+        folder = f"{_DATA}/{table}/{uuid.uuid4().hex}"
         location = f"{self.root}/{folder}"
         if isinstance(by, str):
             rows.write.parquet(location)
             return {by: folder}
-        labelled = rows.withColumn(_LABEL_COLUMN, F.coalesce(by.cast("string"), F.lit(UNLABELLED)))
+        labelled = rows.withColumn(_LABEL_COLUMN, _label_text(by))
         labelled.write.partitionBy(_LABEL_COLUMN).parquet(location)
         prefix = f"{_LABEL_COLUMN}="
         names = [name for name in Folder(self.spark, location).names() if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
 
-    def _register(self, table: str, schema: StructType, parts: dict[str, list[str]]) -> None:
-        entry = self._tables.setdefault(table, {"schema": schema.jsonValue(), "parts": {}})
-        for label, folders in parts.items():
-            entry["parts"].setdefault(label, []).extend(folders)
-
-    def _require_same_columns(self, table: str, schema: StructType) -> None:
-        if table in self._tables:
-            stored = StructType.fromJson(self._tables[table]["schema"]).simpleString()
-            if stored != schema.simpleString():
-                raise ValueError(f"{table} holds {stored}, not {schema.simpleString()}")
-
 
 class Warehouse:
     """A folder of tables with one writer at a time.
@@ -209,5 +235,9 @@ class Warehouse:
         return version, json.loads(self._manifests.read_text(_manifest_name(version)))
 
 
+def _label_text(label: Column) -> Column:
+    return F.coalesce(label.cast("string"), F.lit(UNLABELLED))
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"

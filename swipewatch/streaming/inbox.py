@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
@@ -68,17 +69,17 @@ def landing_report(snapshot: Snapshot) -> DataFrame:
 
 
 def start_daily_job(
-    files: DataFrame, job: InboxJob, listing: DataFrame, every: str | None = None
+    files: DataFrame, job: InboxJob, listing: Callable[[], DataFrame], every: str | None = None
 ) -> StreamingQuery:
     """Run the daily job on a stream of files, each day as soon as it and all before it are whole.
 
-    ``listing`` has the ``file_name`` and ``feed_date`` of every file to be expected. Receiving a
+    ``listing`` gives the ``file_name`` and ``feed_date`` of every file to be expected. Receiving a
     file twice or starting a finished day has no effect, so a repeated batch is harmless.
     """
 
     def run_whole_days(batch: DataFrame, _: int) -> None:
         job.receive(batch)
-        job.run_pending(through=_last_whole_day(listing, job.warehouse.snapshot()))
+        job.run_pending(through=_last_whole_day(listing(), job.warehouse.snapshot()))
 
     return sink.start_batches(files, job.warehouse, "daily_job", run_whole_days, every)
 
