@@ -7,12 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.fraud.city_hop import in_time_order
 from swipewatch.functions.money import as_total, is_reject, is_success
-from swipewatch.operators.dedup import latest_rows
 from swipewatch.operators.joins import lookup
 from swipewatch.operators.sequences import Sequences, previous
 from swipewatch.operators.spans import merge_spans, with_trailing_sums
+from swipewatch.operators.transactions import card_uses, in_time_order, latest_transactions
 from swipewatch.sources.bank import Bank
 
 SESSION_GAP = timedelta(minutes=20)
@@ -41,7 +40,7 @@ def timeline(deliveries: DataFrame) -> DataFrame:
     """Each card's transactions, numbered in time order, each beside the one before."""
     shown = ["transaction_date", "amount", "oper_result", "terminal"]
     by_card = in_time_order(deliveries)
-    latest = latest_rows(deliveries, "transaction_id").dropna(subset=["card_num"])
+    latest = latest_transactions(deliveries).dropna(subset=["card_num"])
     linked = by_card.with_previous(latest.select("card_num", "transaction_id", *shown), shown)
     return by_card.with_position(linked, "seq_no").select(
         "card_num",
@@ -57,18 +56,11 @@ def timeline(deliveries: DataFrame) -> DataFrame:
 
 def velocity(deliveries: DataFrame) -> DataFrame:
     """Per transaction, its card's rejections in 20 minutes, attempts in 1 hour and money in 24."""
-    card_and_time = ["card_num", "transaction_date"]
-    by_card = Sequences.plan(deliveries.dropna(subset=card_and_time), ["card_num"], ["transaction_date"])
+    by_card = Sequences.plan(card_uses(deliveries), ["card_num"], ["transaction_date"])
+    shown = ["transaction_id", "card_num", "transaction_date"]
     cents = F.coalesce(F.when(is_success(), (F.col("amount") * 100).cast("long")), F.lit(0))
-    attempts = (
-        latest_rows(deliveries, "transaction_id")
-        .dropna(subset=card_and_time)
-        .select(
-            "transaction_id",
-            *card_and_time,
-            is_reject().cast("int").alias("rejects"),
-            cents.alias("cents"),
-        )
+    attempts = card_uses(latest_transactions(deliveries)).select(
+        *shown, is_reject().cast("int").alias("rejects"), cents.alias("cents")
     )
     sums = {
         "n_rejects_20m": (F.col("rejects"), timedelta(minutes=20)),
@@ -76,8 +68,7 @@ def velocity(deliveries: DataFrame) -> DataFrame:
         "cents_24h": (F.col("cents"), timedelta(hours=24)),
     }
     return with_trailing_sums(attempts, by_card, sums).select(
-        "transaction_id",
-        *card_and_time,
+        *shown,
         "n_rejects_20m",
         "n_attempts_1h",
         as_total(F.col("cents_24h").cast("decimal(20,0)") / 100).alias("success_amount_24h"),
@@ -86,7 +77,7 @@ def velocity(deliveries: DataFrame) -> DataFrame:
 
 def as_sessions(transactions: DataFrame) -> DataFrame:
     """Each dated row of a card as a session of its own, ready for ``merge_sessions``."""
-    return transactions.dropna(subset=["card_num", "transaction_date"]).select(
+    return card_uses(transactions).select(
         "card_num",
         F.col("transaction_date").alias("first_dt"),
         F.col("transaction_date").alias("last_dt"),

@@ -56,10 +56,11 @@ def near_duplicates(clients: DataFrame) -> DataFrame:
 def shared_identifiers(clients: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each client, as ``node``, with each passport, phone or account it shares, as ``group``."""
     holders = accounts.withColumnRenamed("client", "client_id")
+    client_ids = clients.select("client_id").distinct()
     holdings = {
         "passport_num": clients,
         "phone": clients.where(F.col("phone") != PLACEHOLDER_PHONE),
-        "account": lookup(holders, clients.select("client_id").distinct(), "client_id", "left_semi"),
+        "account": lookup(holders, client_ids, "client_id", "left_semi"),
     }
     held = union_all(
         rows.where(F.col(name) != "").select(
@@ -95,7 +96,9 @@ def rings(clients: DataFrame, accounts: DataFrame, blacklist: DataFrame) -> Data
     )
 
 
-def distance_to_blacklist(clients: DataFrame, accounts: DataFrame, blacklist: DataFrame) -> DataFrame:
+def distance_to_blacklist(
+    clients: DataFrame, accounts: DataFrame, blacklist: DataFrame
+) -> DataFrame:
     """How many shared identifiers separate each client from one on the latest blacklist."""
     sources = _listed_clients(clients, latest_delivery(blacklist))
     found = nearest_sources(shared_identifiers(clients, accounts), sources)

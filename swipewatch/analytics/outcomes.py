@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.fraud.report import EVENT_TYPES
+from swipewatch.fraud.report import EVENT_TYPES, HIT_KEY, unreported
 from swipewatch.functions.clock import day_of
 from swipewatch.functions.money import as_total, is_success
-from swipewatch.operators.dedup import latest_rows
 from swipewatch.operators.joins import lookup, union_all
+from swipewatch.operators.transactions import latest_transactions
 from swipewatch.session import materialize
 from swipewatch.sources.bank import Bank
 
@@ -52,7 +52,7 @@ def exposure(report: DataFrame, deliveries: DataFrame, bank: Bank) -> DataFrame:
         "reported",
     )
     watched_cards = lookup(bank.distinct_owners("passport"), reported, "passport")
-    successes = latest_rows(deliveries, "transaction_id").where(is_success())
+    successes = latest_transactions(deliveries).where(is_success())
     later = (
         lookup(successes, watched_cards, "card_num")
         .where(F.col("transaction_date") >= F.col("first_hit_dt"))
@@ -63,6 +63,17 @@ def exposure(report: DataFrame, deliveries: DataFrame, bank: Bank) -> DataFrame:
     return joined.withColumn("later_amount", as_total(F.col("later_amount")))
 
 
+def outdated(report: DataFrame, current_hits: DataFrame) -> DataFrame:
+    """Reported hits that the rules no longer find, because late rows undid or antedated them.
+
+    ``current_event_dt`` is the passport's earliest hit under that rule now; null clears it.
+    """
+    stale = unreported(report.dropna(subset=HIT_KEY), current_hits).select(HIT_KEY).distinct()
+    by_rule = current_hits.groupBy("passport", "event_type")
+    now = by_rule.agg(F.min("event_dt").alias("current_event_dt"))
+    return lookup(stale, now, ["passport", "event_type"], "left")
+
+
 def precision(report: DataFrame, disputes: DataFrame, bank: Bank) -> DataFrame:
     """Each rule's precision and recall over passports, judged by the verdicts on their cards.
 

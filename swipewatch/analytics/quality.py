@@ -89,7 +89,7 @@ def load_counts(deliveries: DataFrame, feed: Feed) -> DataFrame:
     # One row per day is left, so the calendar bounds this window.
     so_far = Window.partitionBy("feed").orderBy("feed_date")
     n_history = F.sum(F.col("n_new") + F.col("n_changed")).over(so_far).alias("n_history")
-    return per_day.select("feed", "feed_date", "n_fact", "n_new", "n_changed", "n_deleted", n_history)
+    return per_day.select("feed", *per_day.drop("feed").columns, n_history)
 
 
 def faulty_keys(table_name: str, rows: DataFrame, key: Column) -> DataFrame:
@@ -111,8 +111,9 @@ def faulty_keys(table_name: str, rows: DataFrame, key: Column) -> DataFrame:
 
 def broken_links(transactions: DataFrame, terminals: DataFrame, bank: Bank) -> DataFrame:
     """The values that point to no card, terminal, account or client, and how many rows do."""
+    card_numbers = bank.card_accounts().select("card_num")
     links = {
-        "transaction_card": (transactions.select("card_num"), bank.card_accounts().select("card_num")),
+        "transaction_card": (transactions.select("card_num"), card_numbers),
         "transaction_terminal": (transactions.select("terminal"), terminals.select("terminal_id")),
         "card_account": (bank.cards.select("account"), bank.accounts.select("account")),
         "account_client": (bank.accounts.select("client"), bank.clients.select("client_id")),
@@ -147,7 +148,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _cells(table_name: str, rows: DataFrame) -> DataFrame:
-    """Every cell as text, after a blank row of weight 0 that keeps an empty table in the profile."""
+    """Every cell as text, and a blank row of weight 0 that keeps an empty table listed."""
     blank = rows.sparkSession.range(0, 1, numPartitions=1).toDF("count")
     cells = [
         F.struct(

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from swipewatch.fraud.places import latest_cities
 from swipewatch.functions.money import as_total, is_reject
-from swipewatch.operators.dedup import latest_rows
 from swipewatch.operators.joins import lookup
+from swipewatch.operators.transactions import card_uses, latest_transactions
 from swipewatch.session import materialize
 
 PANE = timedelta(minutes=5)
@@ -23,7 +23,7 @@ def reject_ranking(
 ) -> DataFrame:
     """In each city, the terminals with the highest share of rejected transactions."""
     rates = (
-        latest_rows(deliveries, "transaction_id")
+        latest_transactions(deliveries)
         .groupBy("terminal")
         .agg(F.count("*").alias("n_transactions"), F.count_if(is_reject()).alias("n_rejects"))
         .where(F.col("n_transactions") >= min_transactions)
@@ -79,9 +79,8 @@ def points_of_compromise(deliveries: DataFrame, disputes: DataFrame) -> DataFram
     """
     time = F.col("transaction_date")
     frauds = _confirmed(disputes, "transaction_id")
-    latest = latest_rows(deliveries, "transaction_id")
     visits = materialize(
-        lookup(latest.dropna(subset=["card_num", "transaction_date"]), frauds, "transaction_id", "left")
+        lookup(card_uses(latest_transactions(deliveries)), frauds, "transaction_id", "left")
         .groupBy("card_num", "terminal")
         .agg(
             F.min(time).alias("first_visit"),

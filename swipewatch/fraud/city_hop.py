@@ -11,31 +11,19 @@ from pyspark.sql import functions as F
 from swipewatch.fraud.places import with_city
 from swipewatch.fraud.report import CITY_HOP
 from swipewatch.fraud.sweeps import count_alerts
-from swipewatch.operators.dedup import latest_rows
 from swipewatch.operators.joins import lookup
-from swipewatch.operators.sequences import Sequences, previous
+from swipewatch.operators.sequences import previous
+from swipewatch.operators.transactions import card_uses, in_time_order, latest_transactions
 
 WITHIN = timedelta(hours=1)
 
 
-def in_time_order(transactions: DataFrame) -> Sequences:
-    """Each card's transactions by time, then by id."""
-    with_card = transactions.dropna(subset=["card_num"])
-    return Sequences.plan(with_card, ["card_num"], ["transaction_date", "transaction_id"])
-
-
 def is_hop(within: timedelta = WITHIN) -> Column:
     """Whether a row's city differs from the previous row's, less than ``within`` later."""
     soon = F.col("transaction_date") < previous("transaction_date") + within
     return (F.col("city") != previous("city")) & soon
 
 
-def sightings(transactions: DataFrame, cities: DataFrame) -> DataFrame:
-    """Pair each dated transaction of a card with the rows that ``cities`` has for its terminal."""
-    dated = transactions.dropna(subset=["card_num", "transaction_date"])
-    return lookup(dated, cities, "terminal")
-
-
 def city_hop_hits(
     transactions: DataFrame, terminals: DataFrame, within: timedelta = WITHIN
 ) -> DataFrame:
@@ -44,10 +32,12 @@ def city_hop_hits(
     So a single transaction at a terminal that has moved is a hop. ``point_in_time_hops`` does not
     have that weakness.
     """
-    by_card = in_time_order(transactions).then_by("city")
-    seen = sightings(transactions, _deciding_cities(terminals)).select("card_num", *by_card.order)
+    by_card = in_time_order(transactions)
+    uses = card_uses(transactions).select("card_num", *by_card.order, "terminal")
+    seen = lookup(by_card.with_copies(uses), _deciding_cities(terminals), "terminal")
     return (
-        by_card.with_previous(by_card.with_copies(seen), ["transaction_date", "city"])
+        by_card.then_by("city")
+        .with_previous(seen.drop("terminal", "copies"), ["transaction_date", "city"])
         .where(is_hop(within))
         .groupBy("card_num")
         .agg(F.min("transaction_date").alias("event_dt"), F.lit(CITY_HOP).alias("event_type"))
@@ -72,9 +62,8 @@ def _deciding_cities(terminals: DataFrame) -> DataFrame:
 
 def journeys(deliveries: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each transaction once, in the city of that day, beside the card's previous one."""
-    latest = latest_rows(deliveries, "transaction_id")
     placed = (
-        with_city(latest.dropna(subset=["card_num", "transaction_date"]), snapshots)
+        with_city(card_uses(latest_transactions(deliveries)), snapshots)
         .dropna(subset=["city"])
         .select("card_num", "transaction_date", "transaction_id", "city")
     )

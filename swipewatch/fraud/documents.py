@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +69,7 @@ def stop_list(clients: DataFrame, blacklist: DataFrame, at: datetime) -> DataFra
         F.lit(True).alias("ever_listed"),
         (F.col("feed_date") == last_day).alias("listed_now"),
     )
-    flags = [(F.count_if(name) > 0).alias(name) for name in ("expired", "ever_listed", "listed_now")]
+    flags = [(F.count_if(one) > 0).alias(one) for one in ("expired", "ever_listed", "listed_now")]
     return (
         union_all([held, listed])
         .dropna(subset=["passport"])
@@ -79,6 +79,32 @@ def stop_list(clients: DataFrame, blacklist: DataFrame, at: datetime) -> DataFra
     )
 
 
+def expiring(transactions: DataFrame, bank: Bank, at: datetime, within: timedelta) -> DataFrame:
+    """The owners of used cards whose passport or account is valid at ``at`` but soon will not be.
+
+    The document rules report past use, so each of them is reported the day after, unless the
+    document is renewed first. ``n_cards`` counts the used cards that the expiry affects.
+    """
+    used = transactions.groupBy("card_num").agg(F.max("transaction_date").alias("last_use_dt"))
+
+    def ending(document: str) -> tuple[Column, Column]:
+        end = F.col(f"{document}_valid_to")
+        is_soon = (end >= moment(at)) & (end < moment(at + within))
+        return is_soon, F.struct(F.lit(document).alias("document"), end.alias("valid_to"))
+
+    endings = F.inline(those_that_apply([ending("passport"), ending("account")]))
+    owners = bank.distinct_owners("passport").dropna(subset=["passport"])
+    return (
+        lookup(owners.select("card_num", "passport", endings), used, "card_num")
+        .groupBy("passport", "document")
+        .agg(
+            F.min("valid_to").alias("valid_to"),
+            F.count("*").alias("n_cards"),
+            F.max("last_use_dt").alias("last_use_dt"),
+        )
+    )
+
+
 def offences(transactions: DataFrame, blacklist: DataFrame, bank: Bank) -> DataFrame:
     """Per passport and reason, the transactions made after a document stopped being valid.
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.operators.changes import change_log
 from swipewatch.operators.dedup import daily_rows, latest_rows
 from swipewatch.operators.joins import feed_days, join_as_of
+from swipewatch.schemas import TERMINALS
 
 
 def _cities(snapshots: DataFrame) -> DataFrame:
@@ -20,6 +22,19 @@ def latest_cities(snapshots: DataFrame) -> DataFrame:
     return latest_rows(_cities(snapshots), "terminal").select("terminal", "city").dropna()
 
 
+def moves(snapshots: DataFrame) -> DataFrame:
+    """The terminals whose city is another than on the delivery day before."""
+    log = change_log(snapshots, TERMINALS, feed_days(snapshots))
+    old, new = F.col("old.terminal_city"), F.col("new.terminal_city")
+    return log.where(old != new).select(
+        "feed_date",
+        "terminal_id",
+        old.alias("old_city"),
+        new.alias("new_city"),
+        (F.lower(F.trim(old)) == F.lower(F.trim(new))).alias("only_respelled"),
+    )
+
+
 def with_city(transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the ``city`` of the terminal as last listed on or before the transaction's day."""
     listings = daily_rows(_cities(snapshots), "terminal")
@@ -32,6 +47,8 @@ def with_terminal(transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
     return _as_last_listed(transactions, listings, snapshots)
 
 
-def _as_last_listed(transactions: DataFrame, listings: DataFrame, snapshots: DataFrame) -> DataFrame:
+def _as_last_listed(
+    transactions: DataFrame, listings: DataFrame, snapshots: DataFrame
+) -> DataFrame:
     dated = listings.withColumnRenamed("feed_date", "snapshot_date")
     return join_as_of(transactions, dated, "terminal", "transaction_date", feed_days(snapshots))

@@ -11,13 +11,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.fraud.city_hop import in_time_order
 from swipewatch.fraud.report import AMOUNT_PROBING
 from swipewatch.fraud.sweeps import count_alerts
 from swipewatch.functions.money import is_reject, is_success
-from swipewatch.operators.dedup import latest_rows
 from swipewatch.operators.joins import lookup
 from swipewatch.operators.sequences import Sequences, previous
+from swipewatch.operators.transactions import card_uses, in_time_order, latest_transactions
 from swipewatch.schemas import REJECT
 from swipewatch.session import materialize
 
@@ -75,8 +74,8 @@ def sweep_thresholds(
     """Count hits and their cards for each number of rejections with each time limit."""
     attempts, by_card = attempts_in_id_order(deliveries, "feed_date")
     settings = [
-        ({"n_rejects": rejects, "limit_minutes": limit}, is_probing(rejects, timedelta(minutes=limit)))
-        for rejects, limit in product(reject_counts, limits_minutes)
+        ({"n_rejects": count, "limit_minutes": limit}, is_probing(count, timedelta(minutes=limit)))
+        for count, limit in product(reject_counts, limits_minutes)
     ]
     ordered = by_card.with_previous(attempts, EVIDENCE, max(reject_counts))
     return count_alerts(ordered, settings, "n_hits")
@@ -90,10 +89,8 @@ def probing_runs(
     One row per success, with the number of rejections that led to it and the first of them.
     """
     by_card = in_time_order(deliveries)
-    attempts = (
-        latest_rows(deliveries, "transaction_id")
-        .dropna(subset=["card_num", "transaction_date"])
-        .select("card_num", "transaction_date", "transaction_id", "amount", "oper_result")
+    attempts = card_uses(latest_transactions(deliveries)).select(
+        "card_num", "transaction_date", "transaction_id", "amount", "oper_result"
     )
     # A step leads from a rejection to a lower attempt. Consecutive steps form a chain, which a
     # success can only end. Steps are rare, so they are stored before being joined to themselves.

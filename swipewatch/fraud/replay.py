@@ -16,15 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.fraud import city_hop, documents, probing, report
-from swipewatch.fraud.rules import Limits, Rules
-from swipewatch.functions.clock import moments, run_time_of
+from swipewatch.fraud.rules import STANDARD, Limits, Rules
+from swipewatch.functions.clock import moment, moments, run_time_of
 from swipewatch.functions.ordering import count_up_to
 from swipewatch.operators.growing import with_previous_by_run
 from swipewatch.operators.joins import feed_days, lookup
+from swipewatch.operators.transactions import card_uses, in_time_order
 from swipewatch.schemas import FEEDS, REPORT
 from swipewatch.session import concurrently, materialize
 from swipewatch.sources.bank import Bank
-from swipewatch.storage.history_table import HistoryTable
+from swipewatch.storage.history_table import HistoryTable, last_run
 from swipewatch.storage.warehouse import Warehouse
 
 
@@ -37,7 +38,7 @@ def replay_days(
     *,
     first_day: date = date.min,
     last_day: date = date.max,
-    limits: Limits = Limits(),
+    limits: Limits = STANDARD,
 ) -> list[date]:
     """Apply the delivered days in a range that come after the warehouse's last run.
 
@@ -46,11 +47,11 @@ def replay_days(
     spark, deliveries = warehouse.spark, (transactions, blacklist, terminals)
     tables = [HistoryTable(feed) for feed in FEEDS]
     with warehouse.change() as change:
-        last_run = max(table.last_run(change) for table in tables)
+        done_until = last_run(change)
 
         def extend(table: HistoryTable, rows: DataFrame) -> list[date]:
             in_range = [day for day in feed_days(rows) if first_day <= day <= last_day]
-            pending = [day for day in in_range if run_time_of(day) > last_run]
+            pending = [day for day in in_range if run_time_of(day) > done_until]
             table.apply_days(change, rows, pending)
             return pending
 
@@ -90,10 +91,14 @@ class Replay:
             report.report_card_owners(hops.unionByName(probes), bank, report_dt)
         )
 
+    @property
+    def _n_runs(self) -> int:
+        return len(self.run_times)
+
     def _first_run_after(self, time: Column) -> Column:
         """The number, from 0, of the first run after a time; null if there is none."""
-        run = count_up_to(moments(self.run_times), len(self.run_times), time)
-        return F.when(time < moments(self.run_times)[len(self.run_times) - 1], run)
+        run = count_up_to(moments(self.run_times), self._n_runs, time)
+        return F.when(time < moment(self.run_times[-1]), run)
 
     def _visible(self, history: DataFrame) -> DataFrame:
         """Versions with their ``first_run``: the one that wrote them, or 0 if they are older."""
@@ -102,8 +107,8 @@ class Replay:
 
     def _each_run(self, hits: DataFrame) -> DataFrame:
         """A row for each ``run`` from ``first_run`` to ``last_run``, by default the very last."""
-        last_run = "last_run" if "last_run" in hits.columns else F.lit(len(self.run_times) - 1)
-        return hits.withColumn("run", F.explode(F.sequence("first_run", last_run)))
+        last = "last_run" if "last_run" in hits.columns else F.lit(self._n_runs - 1)
+        return hits.withColumn("run", F.explode(F.sequence("first_run", last)))
 
     def _earliest_per_run(self, hits: DataFrame, key: str, event_type: str) -> DataFrame:
         earliest = self._each_run(hits).groupBy(key, "run").agg(F.min("event_dt").alias("event_dt"))
@@ -154,14 +159,15 @@ class Replay:
         return cities.withColumn("nth", F.row_number().over(by_age)).where(F.col("nth") <= 2)
 
     def _city_hops(self) -> DataFrame:
-        by_card = city_hop.in_time_order(self.rules.transactions).then_by("city", "first_run")
+        by_card = in_time_order(self.rules.transactions).then_by("city", "first_run")
+        uses = card_uses(self._visible(self.rules.transactions))
         seen = (
-            city_hop.sightings(self._visible(self.rules.transactions), self._deciding_cities())
+            lookup(uses, self._deciding_cities(), "terminal")
             .withColumn("first_run", F.greatest("first_run", "city_from"))
             .select("card_num", *by_card.order)
         )
         hops = (
-            with_previous_by_run(seen, by_card, ["transaction_date", "city"], 1, len(self.run_times))
+            with_previous_by_run(seen, by_card, ["transaction_date", "city"], 1, self._n_runs)
             .where(city_hop.is_hop(self.rules.limits.hop_within))
             .groupBy("card_num", "first_run", "last_run")
             .agg(F.min("transaction_date").alias("event_dt"))
@@ -172,7 +178,7 @@ class Replay:
         rejects, within = self.rules.limits.probing_rejects, self.rules.limits.probing_within
         attempts, by_card = probing.attempts_in_id_order(self.rules.transactions, "effective_from")
         ordered = with_previous_by_run(
-            self._visible(attempts), by_card, probing.EVIDENCE, rejects, len(self.run_times)
+            self._visible(attempts), by_card, probing.EVIDENCE, rejects, self._n_runs
         )
         return self._each_run(ordered.where(probing.is_probing(rejects, within))).select(
             "card_num",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import day_of
 from swipewatch.operators.joins import lookup
@@ -39,7 +38,8 @@ def report_passport_holders(hits: DataFrame, bank: Bank, report_dt: Column) -> D
 
 def unreported(hits: DataFrame, report: DataFrame) -> DataFrame:
     """The hits whose time, passport and rule are not in the report. Nulls never match."""
-    return lookup(hits, report.select(HIT_KEY).distinct(), HIT_KEY, "left_anti").select(hits.columns)
+    reported = report.select(HIT_KEY).distinct()
+    return lookup(hits, reported, HIT_KEY, "left_anti").select(hits.columns)
 
 
 def read_report(snapshot: Snapshot, run_day: date | None = None) -> DataFrame:

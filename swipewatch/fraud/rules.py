@@ -26,6 +26,9 @@ class Limits:
     probing_within: timedelta = probing.WITHIN
 
 
+STANDARD = Limits()
+
+
 @dataclass(frozen=True, eq=False)
 class Rules:
     """The rules over everything known about the three feeds.
@@ -38,10 +41,10 @@ class Rules:
     terminals: DataFrame
     bank: Bank
     version: str = "feed_date"
-    limits: Limits = Limits()
+    limits: Limits = STANDARD
 
     @classmethod
-    def over_histories(cls, snapshot: Snapshot, bank: Bank, limits: Limits) -> Rules:
+    def over_histories(cls, snapshot: Snapshot, bank: Bank, limits: Limits = STANDARD) -> Rules:
         """Read all stored versions, closed and deleted ones too."""
         histories = [HistoryTable(feed).read(snapshot) for feed in FEEDS]
         return cls(*histories, bank, "effective_from", limits)

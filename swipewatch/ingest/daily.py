@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.fraud.report import append_hits
-from swipewatch.fraud.rules import Limits, Rules
+from swipewatch.fraud.rules import STANDARD, Limits, Rules
 from swipewatch.functions.clock import run_time_of
 from swipewatch.ingest import facts, staging, validation
 from swipewatch.schemas import COUNT, DAY, FEEDS, INBOX, TERMINALS, TEXT, Feed, schema_of
 from swipewatch.session import concurrently
 from swipewatch.sources.bank import Bank
 from swipewatch.sources.inbox import feed_files, feed_name
-from swipewatch.storage.history_table import HistoryTable
+from swipewatch.storage.history_table import HistoryTable, last_run
 from swipewatch.storage.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,7 +56,8 @@ def archive_name() -> Column:
 
 def received_names(snapshot: Snapshot) -> DataFrame:
     """The names of all files that are waiting or archived."""
-    waiting, archived = (snapshot.read(table, schema=INBOX) for table in (INBOX_TABLE, ARCHIVE_TABLE))
+    waiting = snapshot.read(INBOX_TABLE, schema=INBOX)
+    archived = snapshot.read(ARCHIVE_TABLE, schema=INBOX)
     return waiting.unionByName(archived).select("file_name")
 
 
@@ -71,7 +72,7 @@ class InboxJob:
     warehouse: Warehouse
     bank: Bank
     quarantine: bool = False
-    limits: Limits = Limits()
+    limits: Limits = STANDARD
 
     def adopt_terminal_history(self, versions: DataFrame) -> None:
         """Start from a terminal history left by earlier runs, unless the warehouse has one."""
@@ -79,11 +80,20 @@ class InboxJob:
             HistoryTable(TERMINALS).adopt(change, versions)
 
     def receive(self, files: DataFrame) -> None:
-        """Copy the files whose names are new into the working inbox."""
+        """Copy new files into the working inbox.
+
+        A later arrival replaces a waiting file of the same name, which is how a sender corrects a
+        refused day. Names that are already archived are passed over.
+        """
+        day = F.when(feed_name().isNull(), STRAY).otherwise(F.col("feed_date").cast("string"))
         with self.warehouse.change() as change:
-            new_files = files.join(received_names(change), "file_name", "left_anti")
-            day = F.when(feed_name().isNull(), STRAY).otherwise(F.col("feed_date").cast("string"))
-            change.append(INBOX_TABLE, new_files.select(INBOX.names), by=day)
+            waiting = change.read(INBOX_TABLE, schema=INBOX)
+            archived = change.read(ARCHIVE_TABLE, schema=INBOX)
+            no_news = [files.file_name == waiting.file_name, files.arrived_at <= waiting.arrived_at]
+            new = files.join(waiting, no_news, "left_anti").join(archived, "file_name", "left_anti")
+            corrected = change.labels_holding(INBOX_TABLE, new.select("file_name"), day)
+            kept = change.read(INBOX_TABLE, corrected, INBOX).join(new, "file_name", "left_anti")
+            change.replace(INBOX_TABLE, kept.unionByName(new), by=day, labels=corrected)
 
     def pending_days(self) -> list[date]:
         """The days with waiting feed files that come after the last loaded day, in order."""
@@ -143,17 +153,17 @@ class DayRun:
         self._label = day.isoformat()
         self._run_time = run_time or run_time_of(day)
         self._change = job.warehouse.begin()
-        last_run = max(HistoryTable(feed).last_run(self._change) for feed in FEEDS)
-        if self._run_time <= last_run or self._label <= self._change.mark(_LAST_DAY, ""):
-            raise DayRefused(f"{day} does not come after the warehouse's last run, at {last_run}")
+        previous = last_run(self._change)
+        if self._run_time <= previous or self._label <= self._change.mark(_LAST_DAY, ""):
+            raise DayRefused(f"{day} does not come after the warehouse's last run, at {previous}")
 
     def load_files(self) -> None:
         """Replace the staging and fact tables with the day's rows, if the day is acceptable."""
         change = self._change
         files = change.read(INBOX_TABLE, [self._label], INBOX)
         self._require_all_files(files)
-        staged = concurrently(change.spark, [partial(staging.stage, change, files, f) for f in FEEDS])
-        decoded = dict(zip(FEEDS, staged, strict=True))
+        stages = [partial(staging.stage, change, files, feed) for feed in FEEDS]
+        decoded = dict(zip(FEEDS, concurrently(change.spark, stages), strict=True))
 
         steps = [partial(self._require_valid_files, files, decoded)]
         for feed, rows in decoded.items():

@@ -30,7 +30,9 @@ def store_facts(change: Change, decoded: DataFrame, feed: Feed, days: Collection
     _replace_days(change, fact_table(feed), validation.valid_rows(decoded, feed), days)
 
 
-def store_quarantine(change: Change, decoded: DataFrame, feed: Feed, days: Collection[date]) -> None:
+def store_quarantine(
+    change: Change, decoded: DataFrame, feed: Feed, days: Collection[date]
+) -> None:
     """Put the invalid rows in place of those stored for ``days``."""
     _replace_days(change, quarantine_table(feed), validation.bad_rows(decoded, feed), days)
 

@@ -41,7 +41,8 @@ def land(change: Change, files: DataFrame, feed: Feed, table: str) -> DataFrame:
     if not feed.is_workbook:
         return change.append(table, decoded).rows
     mixed = f"{table}_decoded"
-    written = change.append(mixed, decoded, by=F.when(F.col("readable"), "rows").otherwise("faults"))
+    part = F.when(F.col("readable"), "rows").otherwise("faults")
+    written = change.append(mixed, decoded, by=part)
     change.move("rows", mixed, table, decoded.drop("readable").schema)
     change.move("faults", mixed, f"{table}_unreadable", _FILE_LIST)
     change.drop(mixed)

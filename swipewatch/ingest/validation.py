@@ -67,7 +67,8 @@ def faults(feed: Feed) -> Column:
 
 def valid_rows(decoded: DataFrame, feed: Feed) -> DataFrame:
     """The rows without a fault, typed, with their ``feed_date``."""
-    return decoded.where(~is_bad(feed)).select(*[typed(feed, name) for name in feed.columns], "feed_date")
+    columns = [typed(feed, name) for name in feed.columns]
+    return decoded.where(~is_bad(feed)).select(*columns, "feed_date")
 
 
 def bad_rows(decoded: DataFrame, feed: Feed) -> DataFrame:

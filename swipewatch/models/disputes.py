@@ -23,8 +23,9 @@ UNINFORMED_SCORE = 0.5
 
 def case_evidence(cases: DataFrame, observations: DataFrame, habits: Habits) -> DataFrame:
     """One stored row per case, with the ``evidence`` on its transaction. No verdict enters it."""
-    disputed = observations.join(cases.select("transaction_id").distinct(), "transaction_id")
-    joined = lookup(cases.drop("card_num"), habits.with_surprises(disputed), "transaction_id", "left")
+    disputed_ids = cases.select("transaction_id").distinct()
+    disputed = habits.with_surprises(observations.join(disputed_ids, "transaction_id"))
+    joined = lookup(cases.drop("card_num"), disputed, "transaction_id", "left")
     evidence = [F.coalesce(one.cast("double"), F.lit(0.0)) for one in _features()]
     rows = joined.select("case_id", "opened_at", "is_fraud", F.array(evidence).alias("evidence"))
     return materialize(rows, "evidence")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from swipewatch.fraud.places import with_city
 from swipewatch.functions.clock import seconds_between
 from swipewatch.functions.money import is_reject
-from swipewatch.operators.dedup import latest_rows
 from swipewatch.operators.joins import lookup
 from swipewatch.operators.sequences import Sequences
+from swipewatch.operators.transactions import latest_transactions
 from swipewatch.session import concurrently, materialize
 from swipewatch.storage.warehouse import Change, Snapshot
 
@@ -44,7 +44,7 @@ def observe(deliveries: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     ``pause`` is the time in seconds to the card's nearest other transaction, before or after.
     """
-    seen = with_city(latest_rows(deliveries, "transaction_id"), snapshots).select(
+    seen = with_city(latest_transactions(deliveries), snapshots).select(
         "transaction_id",
         "transaction_date",
         "card_num",
@@ -88,7 +88,7 @@ def learn_habits(change: Change, observations: DataFrame) -> None:
 
 @dataclass(frozen=True, eq=False)
 class Habits:
-    """Stored habits, ready to judge the transactions that they were learned from, or later ones."""
+    """Stored habits, ready to score the transactions that they were learned from, or later ones."""
 
     cards: DataFrame
     cities: DataFrame

@@ -24,14 +24,14 @@ MAX_LOCAL_MEMBERSHIPS = 200_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with the least node of its ``component``.
 
-    ``edges`` has two text columns. Every pass contracts what each partition can see and then
+    ``edges`` has two text columns. Every pass collapses what each partition can see and then
     rewires the rest with the large-star and small-star steps of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014). Passes grow with the logarithm of a chain's length.
     """
     pointers = _oriented(edges)
     while True:
-        contracted = pointers.hint("rebalance", "node").mapInPandas(_contract, pointers.schema)
-        pointers = materialize(contracted, "components")
+        collapsed = pointers.hint("rebalance", "node").mapInPandas(_collapse, pointers.schema)
+        pointers = materialize(collapsed, "components")
         if _is_star_forest(pointers):
             roots = pointers.select(F.col("root").alias("node"), "root").distinct()
             return pointers.unionByName(roots).withColumnRenamed("root", "component")
@@ -70,7 +70,7 @@ def _is_star_forest(pointers: DataFrame) -> bool:
     return roles.where((F.col("side") == 0) & (F.col("n") > 1)).isEmpty()
 
 
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace one partition's pointers by stars that connect the same nodes."""
     pairs = [batch.to_numpy() for batch in batches]
     if not pairs:
@@ -109,7 +109,8 @@ def nearest_sources(
     labelled = lookup(memberships, components_of_groups(memberships), "node")
     sizes = labelled.groupBy("component").agg((F.count("*") > max_local).alias("is_large"))
     flagged = sources.withColumn("is_source", F.lit(True))
-    graph = materialize(lookup(lookup(labelled, sizes, "component"), flagged, "node", "left"), "graph")
+    sized = lookup(labelled, sizes, "component")
+    graph = materialize(lookup(sized, flagged, "node", "left"), "graph")
 
     in_small = (
         graph.where(~F.col("is_large"))

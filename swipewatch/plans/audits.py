@@ -39,7 +39,7 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "bank_accounts": F.col("account"),
         "bank_cards": F.rtrim("card_num"),
     }
-    return union_all(quality.faulty_keys(name, tables.read(name), key) for name, key in keys.items())
+    return union_all(quality.faulty_keys(name, tables.read(name), keys[name]) for name in keys)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,16 @@ FAULTY_KEYS = " UNION ALL ".join(
     ]
 )
 
+_LINKS = {
+    "transaction_card": ("card_num FROM card_transactions", "rtrim(card_num, ' ') FROM bank_cards"),
+    "transaction_terminal": (
+        "terminal FROM card_transactions",
+        "terminal_id FROM terminal_snapshots",
+    ),
+    "card_account": ("account FROM bank_cards", "account FROM bank_accounts"),
+    "account_client": ("client FROM bank_accounts", "client_id FROM bank_clients"),
+}
+
 BROKEN_LINKS = " UNION ALL ".join(
     f"""
     SELECT '{link}' AS link, missing_value, count(*) AS n_rows
@@ -66,10 +76,5 @@ BROKEN_LINKS = " UNION ALL ".join(
     ANTI JOIN (SELECT {targets}) targets(missing_value) USING (missing_value)
     GROUP BY 2
     """
-    for link, pointers, targets in [
-        ("transaction_card", "card_num FROM card_transactions", "rtrim(card_num, ' ') FROM bank_cards"),
-        ("transaction_terminal", "terminal FROM card_transactions", "terminal_id FROM terminal_snapshots"),
-        ("card_account", "account FROM bank_cards", "account FROM bank_accounts"),
-        ("account_client", "client FROM bank_accounts", "client_id FROM bank_clients"),
-    ]
+    for link, (pointers, targets) in _LINKS.items()
 )

@@ -29,7 +29,9 @@ def approx_heavy_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.heavy_cards(Tables(spark, data_dir).transactions)
 
 
-def approx_blacklist_screen(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def approx_blacklist_screen(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Store a Bloom filter of all passports ever listed, and test the customers' against it."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, root)
     size_mark = f"{BLACKLIST_SCREEN}.n_words"

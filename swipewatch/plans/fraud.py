@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.analytics import outcomes
-from swipewatch.fraud import city_hop, documents, probing
+from swipewatch.fraud import city_hop, documents, places, probing
 from swipewatch.fraud.replay import replay_days
 from swipewatch.fraud.report import (
     REPORT_TABLE,
@@ -19,8 +19,10 @@ from swipewatch.fraud.report import (
 )
 from swipewatch.fraud.rules import Rules
 from swipewatch.functions.clock import moment
-from swipewatch.operators.dedup import latest_rows
+from swipewatch.operators.transactions import latest_transactions
+from swipewatch.session import materialize
 from swipewatch.sources.tables import Tables
+from swipewatch.storage.history_table import last_run
 from swipewatch.storage.warehouse import Warehouse
 
 RUN_TIME = datetime(2024, 3, 15)
@@ -103,6 +105,29 @@ def fraud_report_backfill(
     return read_report(warehouse.snapshot())
 
 
+def fraud_report_outdated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the daily report up to date, and list its hits that the last run no longer finds.
+
+    Stored rows never change, so this is how investigators learn which cases to close or redate.
+    """
+    warehouse = Warehouse(spark, root)
+    report = fraud_report_backfill(spark, data_dir, warehouse.root)
+    state = warehouse.snapshot()
+    hits = Rules.over_histories(state, Tables(spark, data_dir).bank).all_hits(last_run(state))
+    return outcomes.outdated(report, materialize(hits, "current-hits"))
+
+
+def expiring_documents(spark: SparkSession, data_dir: str, at: datetime = RUN_TIME) -> DataFrame:
+    """Customers whom the document rules will report within 30 days, unless they renew first."""
+    tables = Tables(spark, data_dir)
+    return documents.expiring(tables.transactions, tables.bank, at, timedelta(days=30))
+
+
+def terminal_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminals that changed city, after which the city rule flags every card ever used there."""
+    return places.moves(Tables(spark, data_dir).terminals)
+
+
 def bad_passport_list(
     spark: SparkSession, data_dir: str, root: str | None = None, at: datetime = RUN_TIME
 ) -> DataFrame:
@@ -115,7 +140,7 @@ def bad_passport_list(
 def fraud_documents_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use made after a passport expired or was blocked, or after an account ended."""
     tables = Tables(spark, data_dir)
-    latest = latest_rows(tables.transactions, "transaction_id")
+    latest = latest_transactions(tables.transactions)
     return documents.offences(latest, tables.blacklist, tables.bank)
 
 

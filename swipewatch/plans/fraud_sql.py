@@ -8,6 +8,7 @@ from swipewatch.plans.history_sql import (
 )
 from swipewatch.plans.shared_sql import (
     DAILY_CITIES,
+    DAILY_TERMINALS,
     LATEST_BLACKLIST,
     LATEST_TRANSACTIONS,
     OWNERS,
@@ -121,6 +122,38 @@ APPENDED_HITS = f"""
 """
 REPLAYED_REPORT = f"{_DAILY_RUNS}, hits AS MATERIALIZED ({_ALL_RULES}) {_NEW_HITS}"
 
+OUTDATED_HITS = f"""
+{_DAILY_RUNS}, hits AS MATERIALIZED ({_ALL_RULES}),
+latest AS (FROM hits WHERE report_dt = (SELECT max(report_dt) FROM runs))
+SELECT DISTINCT passport, event_type, event_dt, current_event_dt
+FROM hits ANTI JOIN latest USING (event_dt, passport, event_type)
+LEFT JOIN (SELECT passport, event_type, min(event_dt) AS current_event_dt FROM latest GROUP BY ALL)
+    USING (passport, event_type)
+WHERE event_dt IS NOT NULL AND passport IS NOT NULL
+"""
+
+EXPIRING_DOCUMENTS = f"""
+WITH endings AS (
+    SELECT card_num, passport, 'passport' AS document, min(passport_valid_to) AS ends
+    FROM ({OWNERS}) GROUP BY ALL
+    UNION ALL SELECT card_num, passport, 'account', min(valid_to) FROM ({OWNERS}) GROUP BY ALL)
+SELECT passport, document, min(ends) AS valid_to, count(DISTINCT card_num) AS n_cards,
+       max(transaction_date) AS last_use_dt
+FROM endings JOIN card_transactions USING (card_num)
+WHERE passport IS NOT NULL AND ends >= TIMESTAMP '2024-03-15' AND ends < TIMESTAMP '2024-04-14'
+GROUP BY ALL
+"""
+
+TERMINAL_MOVES = f"""
+SELECT feed_date, terminal_id, lag(terminal_city) OVER days AS old_city, terminal_city AS new_city,
+       lower(trim(old_city, ' ')) = lower(trim(new_city, ' ')) AS only_respelled
+FROM ({DAILY_TERMINALS})
+JOIN (SELECT feed_date, lag(feed_date) OVER (ORDER BY feed_date) AS day_before
+      FROM terminal_snapshots GROUP BY 1) USING (feed_date)
+WINDOW days AS (PARTITION BY terminal_id ORDER BY feed_date)
+QUALIFY old_city <> new_city AND lag(feed_date) OVER days = day_before
+"""
+
 PASSPORT_STOP_LIST = f"""
 WITH lapsed AS (SELECT passport FROM ({PEOPLE}) WHERE passport_valid_to < TIMESTAMP '2024-03-15'),
 bad AS (FROM lapsed UNION SELECT passport FROM blacklist_snapshots)

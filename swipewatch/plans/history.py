@@ -54,37 +54,49 @@ def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.field_changes(Tables(spark, data_dir).transactions, TRANSACTIONS)
 
 
-def terminal_history_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def terminal_history_build(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep every version of every terminal from the daily snapshots."""
     table = HistoryTable(TERMINALS)
     return _extend(Warehouse(spark, root), table, Tables(spark, data_dir).terminals)
 
 
-def blacklist_history_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def blacklist_history_build(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep every version of every blacklist entry, including removals and returns."""
     table = HistoryTable(BLACKLIST)
     return _extend(Warehouse(spark, root), table, Tables(spark, data_dir).blacklist)
 
 
-def blacklist_history_tombstones(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def blacklist_history_tombstones(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep a blacklist history that records each removal as a flagged version of its own."""
     table = HistoryTable(BLACKLIST, history.Policy(tombstones=True), "history_with_removals")
     return _extend(Warehouse(spark, root), table, Tables(spark, data_dir).blacklist)
 
 
-def transaction_history_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def transaction_history_build(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep the transaction history that the rules read, taking each delivery as a snapshot."""
     table = HistoryTable(TRANSACTIONS)
     return _extend(Warehouse(spark, root), table, Tables(spark, data_dir).transactions)
 
 
-def transaction_history_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def transaction_history_upsert(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep a transaction history from increments, where only a correction closes a version."""
     table = HistoryTable(TRANSACTIONS, history.INCREMENTS, "history_of_corrections")
     return _extend(Warehouse(spark, root), table, Tables(spark, data_dir).transactions)
 
 
-def terminal_history_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def terminal_history_merge(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Merge the first terminal snapshot into a stored copy of the existing history."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, root)
     table = _copy_of_terminal_history(warehouse, tables)
@@ -102,7 +114,9 @@ def _copy_of_terminal_history(warehouse: Warehouse, tables: Tables) -> HistoryTa
     return table
 
 
-def transactions_latest_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def transactions_latest_upsert(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep one up-to-date row per transaction: store the earlier days, then merge the latest."""
     deliveries, warehouse = Tables(spark, data_dir).transactions, Warehouse(spark, root)
     days = feed_days(deliveries)

@@ -34,17 +34,23 @@ def _stage(tables: Tables, warehouse: Warehouse, feed: Feed) -> DataFrame:
     return warehouse.read(staging.staging_table(feed))
 
 
-def stage_transaction_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stage_transaction_files(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Replace the staging table with the lines of all transaction files, as text."""
     return _stage(Tables(spark, data_dir), Warehouse(spark, root), TRANSACTIONS)
 
 
-def stage_blacklist_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stage_blacklist_workbooks(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Replace the staging table with the rows of all blacklist workbooks; list unreadable ones."""
     return _stage(Tables(spark, data_dir), Warehouse(spark, root), BLACKLIST)
 
 
-def stage_terminal_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stage_terminal_workbooks(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Replace the staging table with the rows of all terminal workbooks; list unreadable ones."""
     return _stage(Tables(spark, data_dir), Warehouse(spark, root), TERMINALS)
 
@@ -55,7 +61,9 @@ def _load(tables: Tables, warehouse: Warehouse, feed: Feed) -> DataFrame:
     return warehouse.read(facts.fact_table(feed))
 
 
-def load_transaction_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def load_transaction_facts(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Load the transaction files into a typed fact table by day, keeping invalid rows apart."""
     return _load(Tables(spark, data_dir), Warehouse(spark, root), TRANSACTIONS)
 
@@ -130,7 +138,9 @@ def inbox_backfill_quarantine(
     return read_report(job.warehouse.snapshot())
 
 
-def inbox_restart_and_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def inbox_restart_and_archive(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """A recovery drill that shows each file being consumed and archived exactly once.
 
     The first day is abandoned after its histories are written. The job is then started anew, and

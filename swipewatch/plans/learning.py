@@ -12,6 +12,8 @@ from swipewatch.models import disputes, habits, segments
 from swipewatch.sources.tables import Tables
 from swipewatch.storage.warehouse import Warehouse
 
+TRAINING_CUTOFF = datetime(2024, 3, 12)
+
 
 def _learn_habits(tables: Tables, warehouse: Warehouse) -> tuple[DataFrame, habits.Habits]:
     observations = habits.observe(tables.transactions, tables.terminals)
@@ -20,14 +22,16 @@ def _learn_habits(tables: Tables, warehouse: Warehouse) -> tuple[DataFrame, habi
     return observations, habits.Habits.load(warehouse.snapshot())
 
 
-def transaction_anomaly_scores(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def transaction_anomaly_scores(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Score, without labels, how unusual each transaction is in amount, hour, place and pace."""
     observations, learned = _learn_habits(Tables(spark, data_dir), Warehouse(spark, root))
     return learned.score(observations)
 
 
 def fraud_score_model(
-    spark: SparkSession, data_dir: str, root: str | None = None, at: datetime = datetime(2024, 3, 12)
+    spark: SparkSession, data_dir: str, root: str | None = None, at: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn from the cases opened before ``at``, score the later ones and record the quality."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, root)
@@ -40,7 +44,9 @@ def fraud_score_model(
     return scores
 
 
-def card_behaviour_segments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def card_behaviour_segments(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Learn five segments of cards with similar behaviour, and place each card in one."""
     warehouse = Warehouse(spark, root)
     with warehouse.change() as change:

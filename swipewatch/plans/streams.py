@@ -31,20 +31,26 @@ def _keep(table: str, step: sink.Step, tables: Tables, root: str | None) -> Data
     return sink.catch_up(tables.stream("card_transactions"), warehouse, table, step).read(table)
 
 
-def stream_transaction_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_transaction_dedup(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Pass each transaction on once, dropping repeats and resends but not corrections."""
     tables = Tables(spark, data_dir)
     return _keep(transactions.DISTINCT_TRANSACTIONS, transactions.pass_on_once, tables, root)
 
 
-def stream_document_screening(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_document_screening(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Screen arriving transactions against that day's blacklist and their owners' documents."""
     tables = Tables(spark, data_dir)
     step = partial(transactions.screen_documents, blacklist=tables.blacklist, bank=tables.bank)
     return _keep(transactions.DOCUMENT_ALERTS, step, tables, root)
 
 
-def stream_city_hop_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_city_hop_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep an alert per card used in two cities within an hour, corrected by late rows."""
     tables = Tables(spark, data_dir)
     step = partial(transactions.alert_city_hops, snapshots=tables.terminals)
@@ -57,7 +63,9 @@ def stream_probing_alerts(spark: SparkSession, data_dir: str, root: str | None =
     return _keep(transactions.PROBING_ALERTS, transactions.alert_probing, tables, root)
 
 
-def stream_terminal_reject_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_terminal_reject_windows(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Watch for bursts of rejections at a terminal, in sliding 20-minute windows."""
     tables = Tables(spark, data_dir)
     return _keep(transactions.REJECT_WINDOWS, transactions.watch_rejections, tables, root)
@@ -69,7 +77,9 @@ def stream_card_sessions(spark: SparkSession, data_dir: str, root: str | None =
     return _keep(transactions.CARD_SESSIONS, transactions.extend_sessions, tables, root)
 
 
-def stream_terminal_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_terminal_history(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep the terminal history from a stream of snapshots, noticing changes to and from null."""
     tables = Tables(spark, data_dir)
     history = HistoryTable(TERMINALS, Policy(null_is_change=True), "history_streamed")

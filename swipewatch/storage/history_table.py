@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.clock import TICK, day_of, moment, run_time_of
 from swipewatch.operators import history
 from swipewatch.operators.joins import feed_days
-from swipewatch.schemas import Feed
+from swipewatch.schemas import FEEDS, Feed
 from swipewatch.storage.warehouse import Change, Snapshot
 
 LIVE = "live"
@@ -57,7 +57,8 @@ class HistoryTable:
         if self.policy != history.SNAPSHOTS:
             raise ValueError(f"{self.name} has a policy of its own; use apply_days")
         if run_time > self.last_run(change):
-            merged = history.merge_snapshot(self.read(change, [LIVE]), snapshot, self.feed, run_time)
+            live = self.read(change, [LIVE])
+            merged = history.merge_snapshot(live, snapshot, self.feed, run_time)
             self._store(change, merged, run_time, in_place_of=[LIVE])
 
     def apply_days(
@@ -105,3 +106,8 @@ class HistoryTable:
         part = F.when(F.col("effective_to") >= moment(run_time), live).otherwise(CLOSED)
         change.replace(self.name, versions, by=part, labels=in_place_of)
         change.set_mark(self._mark, run_time.isoformat())
+
+
+def last_run(snapshot: Snapshot) -> datetime:
+    """The latest run time at which any of the three feeds' histories was updated."""
+    return max(HistoryTable(feed).last_run(snapshot) for feed in FEEDS)

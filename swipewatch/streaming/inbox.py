@@ -29,17 +29,18 @@ def landing_table(feed: Feed) -> str:
 
 
 def land_files(change: Change, batch: DataFrame) -> None:
-    """Append the raw rows of new feed files, and archive each file or set it aside as unreadable."""
+    """Append the raw rows of new feed files, and archive each or set it aside as unreadable."""
     unseen = feed_files(batch).join(_consumed_files(change), "file_name", "left_anti")
     files = materialize(unseen.select(INBOX.names), "arrivals")
     landings = [partial(staging.land, change, files, feed, landing_table(feed)) for feed in FEEDS]
     decoded = union_all(concurrently(change.spark, landings))
     unreadable = decoded.where(~F.col("readable")).select("file_name")
-    archived = files.join(unreadable, "file_name", "left_anti")
+    readable = files.join(unreadable, "file_name", "left_anti")
+    archived = readable.withColumn("archive_name", archive_name())
     concurrently(
         change.spark,
         [
-            lambda: change.append(LANDED_FILES, archived.withColumn("archive_name", archive_name())),
+            lambda: change.append(LANDED_FILES, archived),
             lambda: change.append(UNREADABLE_FILES, files.join(unreadable, "file_name")),
         ],
     )

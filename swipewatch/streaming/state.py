@@ -72,9 +72,9 @@ class NearbyView:
 
 
 def _days_around(labels: Iterable[str], days: int) -> set[str]:
-    ordinals = {
-        date.fromisoformat(label).toordinal() + offset
-        for label in labels
-        for offset in range(-days, days + 1)
+    centres = [date.fromisoformat(label).toordinal() for label in labels]
+    return {
+        date.fromordinal(ordinal).isoformat()
+        for centre in centres
+        for ordinal in range(max(centre - days, 1), min(centre + days, date.max.toordinal()) + 1)
     }
-    return {date.fromordinal(one).isoformat() for one in ordinals if 0 < one <= date.max.toordinal()}

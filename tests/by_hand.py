@@ -1,11 +1,12 @@
-"""The inbox job done by hand: plain loops over lists, with nothing shared with the library."""
+"""The inbox job done by hand: plain loops over lists, sharing no logic with the library."""
 
 import csv
 import io
 import re
 import zipfile
-from collections import defaultdict
-from datetime import datetime, timedelta
+from collections import defaultdict, namedtuple
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import pairwise
 from xml.dom import minidom
@@ -24,23 +25,54 @@ LAYOUTS = {
 }
 KEYS = {"transactions": 0, "passport": 1, "terminals": 0}
 
+Version = namedtuple("Version", "values flag start end")
+Use = namedtuple("Use", "id version time amount card kind result terminal")
+
 
 def table(data_dir, name):
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+    stored = pq.read_table(f"{data_dir}/{name}.parquet")
+    row = namedtuple(name, stored.column_names)
+    return [row(**values) for values in stored.to_pylist()]
 
 
 def nulls_last(values):
     return [(value is None, value) for value in values]
 
 
+def index(rows, key):
+    """Rows by a key, where null finds nothing."""
+    found = defaultdict(list)
+    for row in rows:
+        if key(row) is not None:
+            found[key(row)].append(row)
+    return found
+
+
+@dataclass
+class StagedFile:
+    name: str
+    day: date
+    feed: str
+    readable: bool
+    rows: list
+
+    @property
+    def keys(self):
+        return {row[KEYS[self.feed]] for row in self.rows} - {None}
+
+    @property
+    def valid(self):
+        typed = [typed_row(row, LAYOUTS[self.feed]) for row in self.rows]
+        return [row for row in typed if row]
+
+
 def staged_files(data_dir):
-    """Per feed file: name, day, prefix and its rows as text, or None if it is unreadable."""
-    return [
-        (name, day, prefix, read_text(content) if prefix == "transactions" else read_book(content, layout))
-        for name, day, _, content in table(data_dir, "inbox_files")
-        for prefix, layout in LAYOUTS.items()
-        if name.startswith(prefix)
-    ]
+    files = []
+    for name, day, _, content in table(data_dir, "inbox_files"):
+        for feed in filter(name.startswith, LAYOUTS):
+            rows = read_text(content) if feed == "transactions" else read_book(content, feed)
+            files.append(StagedFile(name, day, feed, rows is not None, rows or []))
+    return files
 
 
 def read_text(content):
@@ -49,17 +81,18 @@ def read_text(content):
     return [[field or None for field in row] + [None] * (7 - len(row)) for row in rows]
 
 
-def read_book(content, layout):
+def read_book(content, feed):
     if not zipfile.is_zipfile(io.BytesIO(content)):
         return None
-    book = zipfile.ZipFile(io.BytesIO(content))
+    book, layout = zipfile.ZipFile(io.BytesIO(content)), LAYOUTS[feed]
 
     def elements(member, tag):
         found = [name for name in book.namelist() if name.endswith(member.lstrip("/"))]
         return minidom.parseString(book.read(found[0])).getElementsByTagName(tag) if found else []
 
     def text(element, tag):
-        return "".join(one.data for part in element.getElementsByTagName(tag) for one in part.childNodes)
+        parts = element.getElementsByTagName(tag)
+        return "".join(node.data for part in parts for node in part.childNodes)
 
     links = elements("workbook.xml.rels", "Relationship")
     targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
@@ -77,8 +110,14 @@ def read_book(content, layout):
     return [row for number, row in rows.items() if number > 1 and any(row)]
 
 
+def typed_row(row, layout):
+    try:
+        return tuple(typed_value(text, kind) for text, kind in zip(row, layout, strict=True))
+    except ValueError:
+        return None
+
+
 def typed_value(text, kind):
-    """Raises ValueError for text that does not fit."""
     if text is None or (isinstance(kind, int) and len(text) <= kind):
         return text
     if kind == "time" and re.fullmatch(r"\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?", text, re.ASCII):
@@ -90,121 +129,111 @@ def typed_value(text, kind):
     raise ValueError(text)
 
 
-def typed_rows(rows, prefix):
-    """The valid ones among staged rows."""
-    valid = []
-    for row in rows or []:
-        try:
-            valid.append(tuple(typed_value(*one) for one in zip(row, LAYOUTS[prefix], strict=True)))
-        except ValueError:
-            continue
-    return valid
+def merge(history, snapshot, key, now):
+    """A list of versions after one more snapshot."""
+    listed = index(snapshot, lambda row: row[key])
+    delivered = {name: min(rows, key=nulls_last) for name, rows in listed.items()}
+    in_force = [one.values for one in history if one.flag == 0 and one.start <= now <= one.end]
+    current = index(in_force, lambda values: values[key])
+
+    def agrees(name):
+        pairs = [pair for old in current[name] for pair in zip(old, delivered[name], strict=True)]
+        return all(None in (old, new) or old == new for old, new in pairs)
+
+    unchanged = set(filter(agrees, set(current) & set(delivered)))
+    closing, end = set(current) - unchanged, now - timedelta(seconds=1)
+    kept = [
+        one._replace(end=end) if one.end == OPEN and one.values[key] in closing else one
+        for one in history
+    ]
+    return kept + [Version(delivered[name], 0, now, OPEN) for name in set(delivered) - unchanged]
 
 
-def merge(history, snapshot, key, now):
-    """Versions are (values, flag, start, end)."""
-    delivered = {row[key]: row for row in sorted(snapshot, key=nulls_last, reverse=True)}
-    current = defaultdict(list)
-    for values, flag, start, end in history:
-        if flag == 0 and start <= now <= end:
-            current[values[key]].append(values)
-    moved = {
-        name
-        for name in (set(current) | set(delivered)) - {None}
-        if name not in current
-        or name not in delivered
-        or any(
-            None not in pair and pair[0] != pair[1]
-            for old in current[name]
-            for pair in zip(old, delivered[name], strict=True)
-        )
-    }
-    closing = moved & set(current)
+def owners(data_dir):
+    """Each chain from a card number to an account row and a client row."""
+    accounts = index(table(data_dir, "bank_accounts"), lambda row: row.account)
+    clients = index(table(data_dir, "bank_clients"), lambda row: row.client_id)
     return [
-        (values, flag, start, now - timedelta(seconds=1))
-        if end == OPEN and values[key] in closing
-        else (values, flag, start, end)
-        for values, flag, start, end in history
-    ] + [(delivered[name], 0, now, OPEN) for name in moved & set(delivered)]
+        (card.card_num.rstrip(" "), account, client)
+        for card in table(data_dir, "bank_cards")
+        for account in accounts[card.account]
+        for client in clients[account.client]
+        if card.card_num is not None
+    ]
 
 
 def hits(histories, data_dir, now):
     """The report rows of the four rules."""
     clients = table(data_dir, "bank_clients")
-    chains = defaultdict(list)
-    for account, ends, holder, *_ in table(data_dir, "bank_accounts"):
-        chains[account] += [(ends, one) for one in clients if None not in (account, holder) and one[0] == holder]
-    owners, cities, rows_of = defaultdict(list), defaultdict(set), defaultdict(list)
-    for card, account, *_ in table(data_dir, "bank_cards"):
-        if card is not None:
-            owners[card.rstrip(" ")] += chains[account]
-    for (terminal, _, city, _), *_ in histories["terminals"]:
-        if terminal is not None:
-            cities[terminal].add(city)
-    for values, _, start, _ in histories["transactions"]:
-        rows_of[values[3]].append((values[0], start, *values[1:]))
-    bad = {values[1] for values, *_ in histories["passport"]}
-    bad |= {client[5] for client in clients if client[6] and client[6] < now}
-
-    found, uses = [], defaultdict(list)
-    for card, rows in rows_of.items():
-        events = [(time, CITY_HOP) for time in hop_times(rows, cities)[:1]]
-        events += [(time, AMOUNT_PROBING) for time in probe_times(rows)]
-        for ends, client in owners[card]:
-            found += [(time, client, label) for time, label in events]
-            if client[5] in bad:
-                uses[client[5], BAD_PASSPORT] += [row[2] for row in rows]
-            if ends and ends < now:
-                uses[client[5], EXPIRED_ACCOUNT] += [row[2] for row in rows]
-    for (passport, label), times in uses.items():
-        first = min(filter(None, times), default=None)
-        found += [(first, one, label) for one in clients if passport is not None and one[5] == passport]
+    terminals = index([one.values for one in histories["terminals"]], lambda values: values[0])
+    all_uses = [Use(one.values[0], one.start, *one.values[1:]) for one in histories["transactions"]]
+    uses = index(all_uses, lambda use: use.card)
+    bad = {one.values[1] for one in histories["passport"]}
+    bad |= {one.passport_num for one in clients if (one.passport_valid_to or now) < now}
+
+    found, times = [], defaultdict(list)
+    for card, account, client in owners(data_dir):
+        found += [(time, client, CITY_HOP) for time in hop_times(uses[card], terminals)[:1]]
+        found += [(time, client, AMOUNT_PROBING) for time in probe_times(uses[card])]
+        for use in uses[card]:
+            if client.passport_num in bad:
+                times[client.passport_num, BAD_PASSPORT].append(use.time)
+            if (account.valid_to or now) < now:
+                times[client.passport_num, EXPIRED_ACCOUNT].append(use.time)
+    holders = index(clients, lambda client: client.passport_num)
+    for (passport, label), own_times in times.items():
+        first = min(filter(None, own_times), default=None)
+        found += [(first, client, label) for client in holders[passport]]
+    return [(time, one.passport_num, name_of(one), one.phone, why, now) for time, one, why in found]
+
+
+def name_of(client):
+    return " ".join(part or "" for part in (client.last_name, client.first_name, client.patronymic))
+
+
+def hop_times(uses, terminals):
+    seen = [(use.time, use.id, city) for use in uses for _, _, city, _ in terminals[use.terminal]]
     return [
-        (time, client[5], " ".join(part or "" for part in client[1:4]), client[7], label, now)
-        for time, client, label in found
+        time
+        for (time_before, _, city_before), (time, _, city) in pairwise(sorted(seen, key=nulls_last))
+        if None not in (time, city, city_before)
+        and city != city_before
+        and time - time_before < timedelta(hours=1)
     ]
 
 
-def hop_times(rows, cities):
-    seen = [(row[2], row[0], city) for row in rows if row[2] for city in cities[row[7]]]
-    return [
-        after[0]
-        for before, after in pairwise(sorted(seen, key=nulls_last))
-        if None not in (before[2], after[2])
-        and before[2] != after[2]
-        and after[0] - before[0] < timedelta(hours=1)
-    ]
-
-
-def probe_times(rows):
-    ordered = sorted(rows, key=nulls_last)
+def probe_times(uses):
+    ordered = sorted(uses, key=nulls_last)
     runs = [ordered[start : start + 4] for start in range(len(ordered))]
     return [
-        run[3][2]
+        run[-1].time
         for run in runs
-        if [row[6] for row in run] == ["REJECT", "REJECT", "REJECT", "SUCCESS"]
-        and None not in [run[0][2], run[3][2], *[row[3] for row in run]]
-        and all(before[3] > after[3] for before, after in pairwise(run))
-        and run[3][2] - run[0][2] < timedelta(minutes=20)
+        if [use.result for use in run] == ["REJECT", "REJECT", "REJECT", "SUCCESS"]
+        and None not in [run[0].time, run[-1].time, *[use.amount for use in run]]
+        and all(before.amount > after.amount for before, after in pairwise(run))
+        and run[-1].time - run[0].time < timedelta(minutes=20)
     ]
 
 
+def loads(files, quarantine):
+    """Whether one day's files are accepted."""
+    counts = {sum(file.feed == feed for file in files) for feed in LAYOUTS}
+    faultless = all(len(file.valid) == len(file.rows) for file in files)
+    return len(counts) == 1 and all(file.readable for file in files) and (quarantine or faultless)
+
+
 def report(data_dir, quarantine=False, max_days=None):
     """The report after working through the inbox."""
-    files = staged_files(data_dir)
-    histories = {prefix: [] for prefix in LAYOUTS}
-    histories["terminals"] = [(row[:4], *row[4:]) for row in table(data_dir, "terminal_history")]
-    stored = []
-    for day in sorted({day for _, day, _, _ in files})[:max_days]:
-        sent = {feed: [one[3] for one in files if one[1:3] == (day, feed)] for feed in LAYOUTS}
-        if len({len(one) for one in sent.values()}) > 1 or any(None in one for one in sent.values()):
-            break
-        staged = {feed: [row for rows in sent[feed] for row in rows] for feed in LAYOUTS}
-        valid = {feed: typed_rows(staged[feed], feed) for feed in LAYOUTS}
-        if not quarantine and any(len(valid[feed]) < len(staged[feed]) for feed in LAYOUTS):
+    earlier = [Version(row[:4], *row[4:]) for row in table(data_dir, "terminal_history")]
+    histories, stored = {"transactions": [], "passport": [], "terminals": earlier}, []
+    files_of = index(staged_files(data_dir), lambda file: file.day)
+    for day in sorted(files_of)[:max_days]:
+        if not loads(files_of[day], quarantine):
             break
         now = datetime(day.year, day.month, day.day) + timedelta(days=1)
-        histories = {feed: merge(histories[feed], valid[feed], KEYS[feed], now) for feed in LAYOUTS}
-        known = {(row[0], row[1], row[4]) for row in stored if None not in row[:2]}
+        for feed, key in KEYS.items():
+            snapshot = [row for file in files_of[day] if file.feed == feed for row in file.valid]
+            histories[feed] = merge(histories[feed], snapshot, key, now)
+        known = {(*row[:2], row[4]) for row in stored if None not in row[:2]}
         stored += [hit for hit in hits(histories, data_dir, now) if (*hit[:2], hit[4]) not in known]
     return stored

@@ -88,7 +88,8 @@ def workbook_of_xml(sheet_data, shared_strings=None):
         '<sheets><sheet name="data" sheetId="2" r:id="rId7"/>'
         '<sheet name="notes" sheetId="1" r:id="rId1"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": "<Relationships>"
-        f'<Relationship Id="rId1" Type="{LINK_NAMESPACE}/worksheet" Target="worksheets/sheet1.xml"/>'
+        f'<Relationship Id="rId1" Type="{LINK_NAMESPACE}/worksheet" '
+        'Target="worksheets/sheet1.xml"/>'
         f'<Relationship Id="rId7" Type="{LINK_NAMESPACE}/worksheet" '
         'Target="/xl/worksheets/sheet2.xml"/></Relationships>',
     }

@@ -55,7 +55,7 @@ def tables(seed):
 def inbox(transactions, blacklist, terminals, days):
     """The rows of some days as dropped files, from two offices. Files give times to the second."""
     transactions = [
-        (number, when and when.replace(microsecond=0), *rest) for number, when, *rest in transactions
+        (key, when and when.replace(microsecond=0), *rest) for key, when, *rest in transactions
     ]
     kinds = [
         ("transactions", "txt", text_file, transactions),
@@ -173,8 +173,9 @@ def _bank(dice):
         )
         for _ in range(36)
     ]
+    holders = [*ids, "nobody"]
     accounts = [
-        (dice.one_of(numbers), dice.midnight(), dice.one_of([*ids, "nobody"]), dice.midnight(), None)
+        (dice.one_of(numbers), dice.midnight(), dice.one_of(holders), dice.midnight(), None)
         for _ in range(32)
     ]
     cards = [

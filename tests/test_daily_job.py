@@ -34,7 +34,8 @@ def job_with(spark, data_dir, root, files, quarantine=False):
 
 
 def test_one_day(spark, medium_dir):
-    assert_same_rows(inbox.daily_fraud_run(spark, medium_dir), by_hand.report(medium_dir, max_days=1))
+    expected = by_hand.report(medium_dir, max_days=1)
+    assert_same_rows(inbox.daily_fraud_run(spark, medium_dir), expected)
 
 
 def test_quarantine_lets_more_days_load(spark, medium_dir):
@@ -50,8 +51,8 @@ def test_restart_leaves_what_an_undisturbed_run_would(spark, tangled_dir, tmp_pa
     assert_same_rows(
         states,
         [
-            (name, day, "archived", f"archive/{name}.backup", len(rows))
-            for name, day, _, rows in by_hand.staged_files(tangled_dir)
+            (file.name, file.day, "archived", f"archive/{file.name}.backup", len(file.rows))
+            for file in by_hand.staged_files(tangled_dir)
         ],
     )
     left = Warehouse(spark, str(tmp_path)).snapshot()
@@ -100,6 +101,18 @@ def test_refused_day_holds_up_later_days(spark, tangled_dir, tmp_path, fault, qu
     assert job.warehouse.snapshot().version == version
 
 
+def test_a_corrected_file_releases_a_refused_day(spark, tangled_dir, tmp_path):
+    faulty = delivery(FIRST, terminals=b"cut")
+    job = job_with(spark, tangled_dir, tmp_path, faulty)
+    assert job.run_pending().refusal
+
+    corrected = (faulty[-1][0], FIRST, at("2024-03-21"), workbook([]))
+    for sent in ([corrected], faulty):
+        job.receive(frame(spark, sent, INBOX))
+    assert job.run_pending().loaded == [FIRST]
+    assert_same_rows(job.warehouse.read(ARCHIVE_TABLE), [*faulty[:-1], corrected])
+
+
 def test_files_without_rows_are_an_empty_snapshot(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data")
     files = delivery(FIRST, terminals=workbook([["T1", "POS", "Ufa", "a"]])) + delivery(SECOND)

@@ -34,6 +34,10 @@ def test_distinct_cards(spark, data_dir):
     assert all(abs(found[row[:3]] - row[3]) <= max(2, 0.05 * row[3]) for row in exact)
 
 
+def test_distinct_cards_of_nothing_still_have_a_total(spark, empty_dir):
+    assert_same_rows(estimates.approx_distinct_cards(spark, empty_dir), [(None, None, 0, 0)])
+
+
 def test_amount_quantiles(spark, data_dir):
     statement = """SELECT oper_type, oper_result, list(amount) FROM card_transactions
                    WHERE amount IS NOT NULL GROUP BY ALL"""
@@ -44,7 +48,8 @@ def test_amount_quantiles(spark, data_dir):
         amounts = groups[row[:2]]
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:], strict=True):
             assert estimate in amounts
-            assert (amounts < estimate).mean() - 0.002 <= share <= (amounts <= estimate).mean() + 0.002
+            assert (amounts < estimate).mean() <= share + 0.002
+            assert (amounts <= estimate).mean() >= share - 0.002
 
 
 def test_heavy_cards_among_more_cards_than_counters(spark):
@@ -81,9 +86,12 @@ def test_blacklist_screen(spark, data_dir):
 
 
 def test_anomaly_scores_find_confirmed_fraud(spark, medium_dir):
-    scores = {row[0]: row[2] for row in learning.transaction_anomaly_scores(spark, medium_dir).collect()}
-    cases = by_hand.table(medium_dir, "dispute_cases")
-    judged = [(scores[case[1]], case[4]) for case in cases if case[1] in scores and case[4] in (0, 1)]
+    scores = dict(learning.transaction_anomaly_scores(spark, medium_dir).drop("card_num").collect())
+    judged = [
+        (scores[case.transaction_id], case.is_fraud)
+        for case in by_hand.table(medium_dir, "dispute_cases")
+        if case.transaction_id in scores and case.is_fraud in (0, 1)
+    ]
     assert area_under_roc(*zip(*judged, strict=True)) >= 0.85
 
 
@@ -116,7 +124,8 @@ def with_verdicts(source_dir, folder, verdict):
 
 
 def test_verdicts_of_scored_cases_do_not_influence_scores(spark, small_dir, tmp_path):
-    altered = with_verdicts(small_dir, tmp_path, lambda day, old: old if day < at("2024-03-12") else 1)
+    cutoff = at("2024-03-12")
+    altered = with_verdicts(small_dir, tmp_path, lambda opened, old: old if opened < cutoff else 1)
     assert_same_rows(
         learning.fraud_score_model(spark, altered).drop("is_fraud"),
         learning.fraud_score_model(spark, small_dir).drop("is_fraud"),
@@ -157,7 +166,6 @@ def test_segments_of_a_single_card(spark, small_dir, tmp_path):
 @pytest.mark.parametrize(
     "job",
     [
-        estimates.approx_distinct_cards,
         estimates.approx_amount_quantiles,
         estimates.approx_heavy_cards,
         estimates.approx_blacklist_screen,

@@ -10,9 +10,18 @@ from swipewatch.functions.text import parse_amount, parse_time
 from swipewatch.ingest import facts, listing, staging, validation
 from swipewatch.plans import inbox
 from swipewatch.schemas import BLACKLIST, FEEDS, INBOX, TERMINALS, TRANSACTIONS
+from swipewatch.sources import delimited
 from swipewatch.sources.inbox import read_drop_folder
 from tests import by_hand
-from tests.support import assert_same_rows, at, frame, text_file, workbook, workbook_of_xml
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    settings,
+    text_file,
+    workbook,
+    workbook_of_xml,
+)
 
 DAY = date(2024, 3, 15)
 NEXT_DAY = date(2024, 3, 16)
@@ -58,6 +67,16 @@ def test_very_long_quoted_field_is_kept_whole(spark):
     assert decoded(spark, TRANSACTIONS, content) == [line('x;"' * 50_000, "end")]
 
 
+def test_lines_of_a_large_file_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 100)
+    dropped = files(spark, {"large": text_file([[n] for n in range(99)]), "small": b"h\nx"})
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = delimited.read_delimited(dropped, ["value"])
+        tasks = dict(rows.select("value", F.spark_partition_id()).collect())
+    assert set(tasks) == {"x", *map(str, range(99))}
+    assert len(set(tasks.values())) > 4
+
+
 def test_workbook_cells(spark):
     shared = (
         "<si><t>head</t></si><si><t/></si>"
@@ -67,7 +86,8 @@ def test_workbook_cells(spark):
         '<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
         '<row r="2"><c r="A2"><v>0012</v></c><c r="C2" t="s"><v>2</v></c></row>'
         '<row r="3"/><row r="4"><c r="B4" t="s"><v>1</v></c><c r="AA4"><v>5</v></c></row>'
-        '<row><c t="inlineStr"><is><t>a&amp;b</t></is></c><c/><c t="str"><f>x</f><v>sum</v></c></row>'
+        '<row><c t="inlineStr"><is><t>a&amp;b</t></is></c><c/>'
+        '<c t="str"><f>x</f><v>sum</v></c></row>'
     )
     assert decoded(spark, TERMINALS, workbook_of_xml(sheet, shared)) == [
         ("0012", None, " Омск", None, True),
@@ -207,7 +227,8 @@ def test_missing_file_shifts_the_manifest(spark):
 def test_drop_folder_takes_the_day_from_the_name(spark, tmp_path):
     (tmp_path / "transactions_15032024 copy.txt").write_bytes(b"lines")
     (tmp_path / "notes.txt").write_bytes(b"stray")
-    found = {row.file_name: row for row in read_drop_folder(spark, str(tmp_path), "ddMMyyyy").collect()}
+    dropped = read_drop_folder(spark, str(tmp_path), "ddMMyyyy")
+    found = {row.file_name: row for row in dropped.collect()}
     assert found["transactions_15032024 copy.txt"].feed_date == DAY
     assert found["notes.txt"].content == b"stray"
 
@@ -224,17 +245,17 @@ def test_drop_folder_takes_the_day_from_the_name(spark, tmp_path):
     ],
 )
 def test_sample_workbooks_match_reading_by_hand(spark, medium_dir, prefix, stage, load):
-    own = [one for one in by_hand.staged_files(medium_dir) if one[2] == prefix]
-    staged = [(name, day, *row) for name, day, _, rows in own for row in rows or []]
+    own = [file for file in by_hand.staged_files(medium_dir) if file.feed == prefix]
+    staged = [(file.name, file.day, *row) for file in own for row in file.rows]
     assert_same_rows(stage(spark, medium_dir), staged)
-    valid = [(*row, day) for _, day, _, rows in own for row in by_hand.typed_rows(rows, prefix)]
+    valid = [(*row, file.day) for file in own for row in file.valid]
     assert_same_rows(load(spark, medium_dir), valid)
 
 
 def test_sample_verdicts_match_checking_by_hand(spark, medium_dir):
     expected = {
-        name: (rows is not None, len(rows or []), len(rows or []) - len(by_hand.typed_rows(rows, feed)))
-        for name, _, feed, rows in by_hand.staged_files(medium_dir)
+        file.name: (file.readable, len(file.rows), len(file.rows) - len(file.valid))
+        for file in by_hand.staged_files(medium_dir)
     }
     verdicts = inbox.feed_file_validation(spark, medium_dir).collect()
     assert {row.file_name: (row.readable, row.n_rows, row.n_bad) for row in verdicts} == expected

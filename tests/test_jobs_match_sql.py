@@ -47,6 +47,9 @@ STATEMENTS = {
     fraud.fraud_report_full: fraud_sql.FULL_REPORT,
     fraud.fraud_report_append: fraud_sql.APPENDED_HITS,
     fraud.fraud_report_backfill: fraud_sql.REPLAYED_REPORT,
+    fraud.fraud_report_outdated: fraud_sql.OUTDATED_HITS,
+    fraud.expiring_documents: fraud_sql.EXPIRING_DOCUMENTS,
+    fraud.terminal_moves: fraud_sql.TERMINAL_MOVES,
     fraud.bad_passport_list: fraud_sql.PASSPORT_STOP_LIST,
     fraud.fraud_documents_event_time: fraud_sql.DOCUMENT_OFFENCES,
     fraud.fraud_city_hop_point_in_time: fraud_sql.POINT_IN_TIME_HOPS,

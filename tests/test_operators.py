@@ -26,7 +26,10 @@ def random_rows(seed, count=150):
     dice = random.Random(seed)
     times = [at("2024-03-10 01:50") + timedelta(minutes=5 * step) for step in range(20)]
     times += [None, times[3] + timedelta(microseconds=1)]
-    rows = [(dice.choice(KEYS), dice.choice(times), n, dice.randrange(N_RUNS)) for n in range(count)]
+    rows = [
+        (dice.choice(KEYS), dice.choice(times), number, dice.randrange(N_RUNS))
+        for number in range(count)
+    ]
     return [*rows, ("alone", times[0], count, 2)]
 
 
@@ -73,6 +76,16 @@ def test_look_back_and_running_values(spark, plan):
     )
 
 
+def test_look_ahead(spark, plan):
+    rows = random_rows(seed=5)
+    table = frame(spark, rows, SCHEMA)
+    linked = plan(table, ["time", "id"]).look_around(
+        table, lambda window: {"later": F.lead("id", 2).over(window)}, back=1, ahead=2
+    )
+    expected = [(ids[1], row[2]) for row, ids in with_earlier(rows) if len(ids) > 1]
+    assert_same_rows(linked.select("id", "later").dropna(), expected)
+
+
 def test_look_back_for_all_runs_at_once(spark, plan):
     rows = random_rows(seed=2)
     table = frame(spark, rows, SCHEMA)

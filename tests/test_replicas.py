@@ -7,12 +7,13 @@ from contextlib import closing
 import pytest
 from pyspark.sql import functions as F
 
-from swipewatch.schemas import BANK_TABLES, TIME
+from swipewatch.schemas import BANK_TABLES, TEXT, TIME
 from swipewatch.sources.database import Database
 from swipewatch.sources.tables import Tables
 from swipewatch.storage.replicas import ReplicationError, copy_bank_tables, extract_bank_tables
 from tests.support import assert_same_rows, at
 
+SQL_TYPES = {TEXT: "VARCHAR(40)", TIME: "TIMESTAMP"}
 KEYS = [None, None, "", " ", "007", "7", "7 ", "7\t", " 7", "o'clock", "Ёж", *["same"] * 9]
 TIMES = [None, at("2024-03-10 02:30:00.25"), at("2023-11-05 01:30"), at("2999-12-31 23:59:59")]
 CARD_ROWS = [(key, str(n), TIMES[n % len(TIMES)], None) for n, key in enumerate(KEYS)]
@@ -29,8 +30,8 @@ def url(spark):
     address = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
     with closing(jvm.java.sql.DriverManager.getConnection(f"{address};create=true")) as connection:
         for name, schema in BANK_TABLES.items():
-            columns = [f"{c.name} {'TIMESTAMP' if c.dataType == TIME else 'VARCHAR(40)'}" for c in schema]
-            connection.createStatement().execute(f"CREATE TABLE {name} ({', '.join(columns)})")
+            columns = ", ".join(f"{field.name} {SQL_TYPES[field.dataType]}" for field in schema)
+            connection.createStatement().execute(f"CREATE TABLE {name} ({columns})")
         insert = connection.prepareStatement("INSERT INTO bank_cards VALUES (?, ?, ?, ?)")
         for row in CARD_ROWS:
             for position, value in enumerate(row, start=1):

@@ -60,7 +60,8 @@ def test_any_batching_gives_the_batch_result(spark, tangled_dir, tmp_path, job,
 
 
 def use(number, time, amount=1, result="SUCCESS", terminal="T1"):
-    return (str(number), at(time), Decimal(amount), "card", "PAYMENT", result, terminal, tangled.DAYS[0])
+    when = at(time)
+    return (str(number), when, Decimal(amount), "card", "PAYMENT", result, terminal, when.date())
 
 
 def test_late_row_completes_and_undoes_a_run_across_midnight(spark, tmp_path):
@@ -89,7 +90,9 @@ def test_late_row_joins_two_sessions(spark, tmp_path):
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-def test_stop_in_mid_batch_neither_loses_nor_repeats(spark, tmp_path, monkeypatch, after_publishing):
+def test_stop_in_mid_batch_neither_loses_nor_repeats(
+    spark, tmp_path, monkeypatch, after_publishing
+):
     feed = Growing(tmp_path, "card_transactions", {})
     feed.deliver([use(1, "2024-03-05 10:00")])
     publish = Warehouse.publish
@@ -135,16 +138,12 @@ def test_each_file_lands_once(spark, medium_dir, tmp_path):
         landed = streams.stream_inbox_ingest(spark, feed.data_dir, feed.root)
 
     staged = by_hand.staged_files(medium_dir)
+    status = {True: "landed", False: "unreadable"}
     assert_same_rows(
         landed.select("file_name", "status", "n_rows", "n_keys"),
-        [
-            (name, "unreadable", 0, 0)
-            if rows is None
-            else (name, "landed", len(rows), len({row[by_hand.KEYS[feed]] for row in rows} - {None}))
-            for name, _, feed, rows in staged
-        ],
+        [(file.name, status[file.readable], len(file.rows), len(file.keys)) for file in staged],
     )
     set_aside = Warehouse(spark, feed.root).read(inbox.UNREADABLE_FILES)
-    unreadable = {name for name, _, _, rows in staged if rows is None}
+    unreadable = {file.name for file in staged if not file.readable}
     assert unreadable
     assert_same_rows(set_aside, [file for file in files if file[0] in unreadable])

@@ -20,6 +20,7 @@ def test_tables_of_a_failed_change_stay_as_they_were(spark, warehouse):
     reopened = Warehouse(spark, warehouse.root).snapshot()
     assert (reopened.tables(), reopened.mark("progress")) == (["first"], None)
     assert reopened.read("first").count() == 1
+    assert len(reopened.unlisted_folders()) == 2
 
 
 def test_a_reader_keeps_its_snapshot_while_a_table_is_rewritten_from_itself(spark, warehouse):
@@ -40,6 +41,13 @@ def test_labelled_parts_are_read_and_replaced_alone(spark, warehouse):
     assert_same_rows(warehouse.read("numbers"), [(0,), (3,), (7,)])
 
 
+def test_only_the_parts_that_hold_a_key_are_named(spark, warehouse):
+    label = F.col("id") % 5
+    warehouse.store("numbers", spark.range(10), by=label)
+    holding = warehouse.snapshot().labels_holding("numbers", spark.range(8, 99), label)
+    assert sorted(holding) == ["3", "4"]
+
+
 def test_the_second_of_two_writers_is_refused(warehouse):
     first, second = warehouse.begin(), warehouse.begin()
     first.set_mark("winner", "first")
