@@ -19,7 +19,7 @@ from swipewatch.fraud import city_hop, documents, probing, report
 from swipewatch.fraud.rules import STANDARD, Limits, Rules
 from swipewatch.functions.clock import moment, moments, run_time_of
 from swipewatch.functions.ordering import count_up_to
-from swipewatch.operators.growing import with_previous_by_run
+from swipewatch.operators.growing import matches_by_run
 from swipewatch.operators.joins import feed_days, lookup
 from swipewatch.operators.transactions import card_uses, in_time_order
 from swipewatch.schemas import FEEDS, REPORT
@@ -166,21 +166,22 @@ class Replay:
             .withColumn("first_run", F.greatest("first_run", "city_from"))
             .select("card_num", *by_card.order)
         )
+        is_hop = city_hop.is_hop(self.rules.limits.hop_within)
         hops = (
-            with_previous_by_run(seen, by_card, ["transaction_date", "city"], 1, self._n_runs)
-            .where(city_hop.is_hop(self.rules.limits.hop_within))
+            matches_by_run(seen, by_card, ["transaction_date", "city"], 1, is_hop, self._n_runs)
             .groupBy("card_num", "first_run", "last_run")
             .agg(F.min("transaction_date").alias("event_dt"))
         )
         return self._earliest_per_run(hops, "card_num", report.CITY_HOP)
 
     def _probes(self) -> DataFrame:
-        rejects, within = self.rules.limits.probing_rejects, self.rules.limits.probing_within
+        rejects = self.rules.limits.probing_rejects
+        is_hit = probing.is_probing(rejects, self.rules.limits.probing_within)
         attempts, by_card = probing.attempts_in_id_order(self.rules.transactions, "effective_from")
-        ordered = with_previous_by_run(
-            self._visible(attempts), by_card, probing.EVIDENCE, rejects, self._n_runs
+        hits = matches_by_run(
+            self._visible(attempts), by_card, probing.EVIDENCE, rejects, is_hit, self._n_runs
         )
-        return self._each_run(ordered.where(probing.is_probing(rejects, within))).select(
+        return self._each_run(hits).select(
             "card_num",
             "run",
             F.col("transaction_date").alias("event_dt"),

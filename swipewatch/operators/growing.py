@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 from swipewatch.operators.sequences import Sequences, previous_rows
 
 
-def with_previous_by_run(
-    rows: DataFrame, sequences: Sequences, columns: Sequence[str], depth: int, n_runs: int
+def matches_by_run(
+    rows: DataFrame,
+    sequences: Sequences,
+    columns: Sequence[str],
+    depth: int,
+    condition: Column,
+    n_runs: int,
 ) -> DataFrame:
-    """Like ``Sequences.with_previous``, as seen by each of the runs 0 to ``n_runs - 1``.
+    """The rows that meet ``condition`` in any of the runs 0 to ``n_runs - 1``.
 
-    A row is visible from the run in its ``first_run`` column on. The result has the row once per
-    period, from ``first_run`` to ``last_run`` inclusive, in which it had the given predecessors.
+    A row is visible from the run in its ``first_run`` column on. The condition may read
+    ``columns`` of the ``depth`` visible rows before it, as after ``Sequences.with_previous``.
+    A row is returned once per period, ``first_run`` to ``last_run`` inclusive, in which it matches.
     """
-    first_run = F.col("first_run")
+    first_run, run, settled = F.col("first_run"), F.col("_run"), F.col("_settled")
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         steps = range(1, depth + 1)
@@ -38,19 +44,19 @@ def with_previous_by_run(
             "_surrounded": F.greatest(first_run, *before, *after),
         }
 
+    # An unsettled row and its predecessors of that run all lie within `depth` of a missing row,
+    # so only such rows are copied into the run. A lasting match travels along under a null run.
+    surrounded = F.col("_surrounded")
+    beside_gap = F.when(first_run < surrounded, F.sequence(first_run, surrounded - 1))
+    lasting = F.when(condition, F.array(F.lit(None).cast("int")))
+    runs = F.concat(beside_gap.otherwise(F.array()), lasting.otherwise(F.array()))
     final = sequences.look_around(rows, neighbours, back=depth)
-    lasting = final.withColumns({"first_run": F.col("_settled"), "last_run": F.lit(n_runs - 1)})
-
-    # An unsettled row and all its predecessors of that run lie within `depth` of a missing row.
-    beside_gap = (
-        final.where(first_run < F.col("_surrounded"))
-        .withColumn("first_run", F.explode(F.sequence(first_run, F.col("_surrounded") - 1)))
-        .select(*rows.columns, "_settled")
-    )
-    passing = (
-        sequences.within("first_run")
-        .with_previous(beside_gap, columns, depth)
-        .where(first_run < F.col("_settled"))
-        .withColumn("last_run", first_run)
+    copies = final.select(*rows.columns, settled, F.explode(runs).alias("_run"))
+    period = {"first_run": F.coalesce(run, settled), "last_run": F.coalesce(run, F.lit(n_runs - 1))}
+    return (
+        sequences.within("_run")
+        .with_previous(copies, columns, depth)
+        .where(run.isNull() | ((run < settled) & condition))
+        .withColumns(period)
+        .select(*rows.columns, "last_run")
     )
-    return lasting.drop("_surrounded").unionByName(passing).drop("_settled")

@@ -77,7 +77,8 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, feed: Feed, at: date
     changed = differs(F.col("lowest"), new, feed.values)
     changed |= differs(F.col("highest"), new, feed.values)
 
-    closing = keys.where(new.isNull() | changed).select(feed.key, F.lit(True).alias("closes"))
+    closing = keys.where(known & (new.isNull() | changed))
+    closing = closing.select(feed.key, F.lit(True).alias("closes"))
     end = F.when(F.col("closes") & is_open(), moment(at - TICK)).otherwise(F.col("effective_to"))
     kept = lookup(history, closing, feed.key, "left").withColumn("effective_to", end)
     opened = keys.where(~known | changed).select(

@@ -22,14 +22,14 @@ def feed_files(files: DataFrame) -> DataFrame:
 
 
 def files_to_decode(files: DataFrame, feed: Feed) -> DataFrame:
-    """One feed's files, spread over all cores if they lie in too few partitions.
+    """One feed's files, spread anew if they lie in fewer partitions than there are cores.
 
     Decoding costs far more per byte than a scan, by which Spark sizes its partitions.
     """
     own = files.where(F.col("file_name").startswith(feed.prefix))
     own = own.select("file_name", "feed_date", "content")
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return own.repartition(cores, "file_name") if own.rdd.getNumPartitions() < cores else own
+    return own.hint("rebalance") if own.rdd.getNumPartitions() < cores else own
 
 
 def read_drop_folder(spark: SparkSession, folder: str, date_format: str = "yyyyMMdd") -> DataFrame:

@@ -44,8 +44,8 @@ def _first_hop(hops: DataFrame, *keys: str) -> DataFrame:
 
 
 def _hops_per_day(sightings: DataFrame) -> DataFrame:
-    order = ["transaction_date", "city"]
-    ordered = Sequences.plan(sightings, ["card_num"], order).with_previous(sightings, order)
+    by_card = Sequences.plan(sightings, ["card_num"], ["transaction_date", "city"])
+    ordered = by_card.with_previous(by_card.with_copies(sightings), by_card.order)
     hops = ordered.where(city_hop.is_hop()).select(
         "card_num",
         day_of("transaction_date").alias("day"),
@@ -70,7 +70,7 @@ _DAILY_HOPS = NearbyView(
 def alert_city_hops(change: Change, batch: DataFrame, snapshots: DataFrame) -> None:
     """Keep one alert per hopping card, placing each terminal in its latest city."""
     placed = lookup(batch, latest_cities(snapshots), "terminal")
-    sightings = placed.select("card_num", "transaction_date", "city").dropna().distinct()
+    sightings = placed.select("card_num", "transaction_date", "city").dropna()
     touched = _DAILY_HOPS.update(change, sightings)
     daily = change.read(_DAILY_HOPS.results).join(touched, "card_num", "left_semi")
     fresh = _first_hop(daily, "card_num")
@@ -107,7 +107,7 @@ def alert_probing(change: Change, batch: DataFrame) -> None:
     """Keep one alert per run of guessed amounts, in true time order and counting resends once."""
     identity = ["card_num", "transaction_date", "transaction_id"]
     attempts = batch.select(*identity, "amount", "oper_result").dropna(subset=identity)
-    _PROBING.update(change, attempts.distinct())
+    _PROBING.update(change, attempts)
 
 
 _REJECT_WINDOWS = NearbyView(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from swipewatch.operators.bloom import BloomFilter
 from swipewatch.operators.dedup import least_rows
 from swipewatch.operators.graph import connected_components, nearest_sources
-from swipewatch.operators.growing import with_previous_by_run
+from swipewatch.operators.growing import matches_by_run
 from swipewatch.operators.sequences import Sequences, previous
 from swipewatch.operators.similarity import one_edit_apart
 from swipewatch.operators.spans import with_trailing_sums
@@ -86,17 +86,20 @@ def test_look_ahead(spark, plan):
     assert_same_rows(linked.select("id", "later").dropna(), expected)
 
 
-def test_look_back_for_all_runs_at_once(spark, plan):
+@pytest.mark.parametrize("remainder", [0, 1, 2])
+def test_matches_of_all_runs_at_once(spark, plan, remainder):
     rows = random_rows(seed=2)
     table = frame(spark, rows, SCHEMA)
-    periods = with_previous_by_run(table, plan(table, ["time", "id"]), ["id"], 3, N_RUNS)
-    each_run = F.explode(F.sequence("first_run", "last_run"))
+    checksum = sum(F.coalesce(previous("id", back), F.lit(0)) for back in (1, 2, 3))
+    sequences = plan(table, ["time", "id"])
+    periods = matches_by_run(table, sequences, ["id"], 3, checksum % 3 == remainder, N_RUNS)
     assert_same_rows(
-        periods.select(each_run, *[previous("id", n).alias(f"id_{n}") for n in range(4)]),
+        periods.select(F.explode(F.sequence("first_run", "last_run")), "id"),
         [
-            (run, row[2], *nearest_three(ids))
+            (run, row[2])
             for run in range(N_RUNS)
             for row, ids in with_earlier([row for row in rows if row[3] <= run])
+            if sum(ids[:3]) % 3 == remainder
         ],
     )
 
