@@ -66,8 +66,8 @@ def run_job(args: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of typed tables."""
     job = jobs()[args.job]
     options = {name: value for name in JOB_OPTIONS if (value := getattr(args, name))}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{args.job} does not take {JOB_OPTIONS[name][0]}")
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} does not take {JOB_OPTIONS[min(unknown)][0]}")
     result = job(build_session(), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
@@ -85,8 +85,9 @@ def load_drop_folder(args: argparse.Namespace) -> None:
     """Load all pending days from a folder of dropped files and extend the fraud report."""
     job = _inbox_job(args)
     job.receive(read_drop_folder(job.warehouse.spark, args.drop_folder, args.date_format))
-    if refusal := job.run_pending().refusal:
-        raise SystemExit(str(refusal))
+    outcome = job.run_next(args.at) if args.at else job.run_pending()
+    if outcome.refusal:
+        raise SystemExit(str(outcome.refusal))
 
 
 def follow_drop_folder(args: argparse.Namespace) -> None:
@@ -140,6 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
         loader.add_argument("--bank", help="folder of the bank tables; by default the extract")
         loader.add_argument("--date-format", default="yyyyMMdd", help="of the day in file names")
         loader.add_argument("--quarantine", action="store_true", help="set bad rows aside")
+    load.add_argument("--at", type=datetime.fromisoformat, help="load one day, at this run time")
     watch.add_argument("--listing", required=True, help="table of file_name and feed_date")
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 

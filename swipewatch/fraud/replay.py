@@ -7,7 +7,7 @@ version is tagged with the first run that saw it, and each hit with the runs tha
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -22,18 +22,19 @@ from swipewatch.functions.ordering import count_up_to
 from swipewatch.operators.growing import matches_by_run
 from swipewatch.operators.joins import feed_days, lookup
 from swipewatch.operators.transactions import card_uses, in_time_order
-from swipewatch.schemas import FEEDS, REPORT
+from swipewatch.schemas import REPORT, Feed
 from swipewatch.session import concurrently, materialize
 from swipewatch.sources.bank import Bank
 from swipewatch.storage.history_table import HistoryTable, last_run
 from swipewatch.storage.warehouse import Warehouse
 
+# A hit is copied into every run that finds it, so long ranges are replayed in stretches.
+MAX_RUNS_PER_PASS = 32
+
 
 def replay_days(
     warehouse: Warehouse,
-    transactions: DataFrame,
-    blacklist: DataFrame,
-    terminals: DataFrame,
+    deliveries: Mapping[Feed, DataFrame],
     bank: Bank,
     *,
     first_day: date = date.min,
@@ -42,25 +43,25 @@ def replay_days(
 ) -> list[date]:
     """Apply the delivered days in a range that come after the warehouse's last run.
 
-    Histories and report are published together. Returns the days that were applied.
+    A feed that lacks a day keeps its history as it is. Histories and report are published
+    together, stretch by stretch. Returns the days that were applied.
     """
-    spark, deliveries = warehouse.spark, (transactions, blacklist, terminals)
-    tables = [HistoryTable(feed) for feed in FEEDS]
-    with warehouse.change() as change:
-        done_until = last_run(change)
-
-        def extend(table: HistoryTable, rows: DataFrame) -> list[date]:
-            in_range = [day for day in feed_days(rows) if first_day <= day <= last_day]
-            pending = [day for day in in_range if run_time_of(day) > done_until]
-            table.apply_days(change, rows, pending)
-            return pending
-
-        updates = [partial(extend, *pair) for pair in zip(tables, deliveries, strict=True)]
-        days = sorted(set().union(*concurrently(spark, updates)))
-        if days:
+    spark, done_until = warehouse.spark, last_run(warehouse.snapshot())
+    delivered = concurrently(spark, [partial(feed_days, rows) for rows in deliveries.values()])
+    in_range = [day for day in sorted(set().union(*delivered)) if first_day <= day <= last_day]
+    pending = [day for day in in_range if run_time_of(day) > done_until]
+
+    for start in range(0, len(pending), MAX_RUNS_PER_PASS):
+        days = pending[start : start + MAX_RUNS_PER_PASS]
+        with warehouse.change() as change:
+            updates = [
+                partial(HistoryTable(feed).apply_days, change, rows, sorted(set(days) & set(own)))
+                for (feed, rows), own in zip(deliveries.items(), delivered, strict=True)
+            ]
+            concurrently(spark, updates)
             rules = Rules.over_histories(change, bank, limits)
             report.append_hits(change, Replay(rules, [run_time_of(day) for day in days]).new_hits())
-    return days
+    return pending
 
 
 @dataclass(frozen=True, eq=False)

@@ -8,7 +8,7 @@ point has done either the whole day or nothing, and is simply started again.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
@@ -19,7 +19,7 @@ from swipewatch.fraud.report import append_hits
 from swipewatch.fraud.rules import STANDARD, Limits, Rules
 from swipewatch.functions.clock import run_time_of
 from swipewatch.ingest import facts, staging, validation
-from swipewatch.schemas import COUNT, DAY, FEEDS, INBOX, TERMINALS, TEXT, Feed, schema_of
+from swipewatch.schemas import COUNT, DAY, FEEDS, INBOX, TEXT, Feed, schema_of
 from swipewatch.session import concurrently
 from swipewatch.sources.bank import Bank
 from swipewatch.sources.inbox import feed_files, feed_name
@@ -41,11 +41,11 @@ class DayRefused(Exception):
     """A day cannot be loaded as delivered. The message says why."""
 
 
-@dataclass
+@dataclass(frozen=True)
 class Outcome:
     """The days that a start of the job loaded, and why it stopped early, if it did."""
 
-    loaded: list[date] = field(default_factory=list)
+    loaded: list[date]
     refusal: DayRefused | None = None
 
 
@@ -57,8 +57,8 @@ def archive_name() -> Column:
 def received_names(snapshot: Snapshot) -> DataFrame:
     """The names of all files that are waiting or archived."""
     waiting = snapshot.read(INBOX_TABLE, schema=INBOX)
-    archived = snapshot.read(ARCHIVE_TABLE, schema=INBOX)
-    return waiting.unionByName(archived).select("file_name")
+    archived = snapshot.read(CONSUMED_TABLE, schema=_CONSUMED)
+    return waiting.select("file_name").union(archived.select("file_name"))
 
 
 @dataclass(frozen=True)
@@ -74,10 +74,10 @@ class InboxJob:
     quarantine: bool = False
     limits: Limits = STANDARD
 
-    def adopt_terminal_history(self, versions: DataFrame) -> None:
-        """Start from a terminal history left by earlier runs, unless the warehouse has one."""
+    def adopt_history(self, feed: Feed, versions: DataFrame) -> None:
+        """Start from a feed's history left by earlier runs, unless the warehouse has one."""
         with self.warehouse.change() as change:
-            HistoryTable(TERMINALS).adopt(change, versions)
+            HistoryTable(feed).adopt(change, versions)
 
     def receive(self, files: DataFrame) -> None:
         """Copy new files into the working inbox.
@@ -88,7 +88,7 @@ class InboxJob:
         day = F.when(feed_name().isNull(), STRAY).otherwise(F.col("feed_date").cast("string"))
         with self.warehouse.change() as change:
             waiting = change.read(INBOX_TABLE, schema=INBOX)
-            archived = change.read(ARCHIVE_TABLE, schema=INBOX)
+            archived = change.read(CONSUMED_TABLE, schema=_CONSUMED)
             no_news = [files.file_name == waiting.file_name, files.arrived_at <= waiting.arrived_at]
             new = files.join(waiting, no_news, "left_anti").join(archived, "file_name", "left_anti")
             corrected = change.labels_holding(INBOX_TABLE, new.select("file_name"), day)
@@ -112,18 +112,22 @@ class InboxJob:
         run.update_report()
         run.archive_and_publish()
 
+    def run_next(self, run_time: datetime | None = None) -> Outcome:
+        """Load the first pending day, if there is one and it is not refused."""
+        return self._run_in_order(self.pending_days()[:1], run_time)
+
     def run_pending(self, through: date = date.max) -> Outcome:
         """Load the pending days up to ``through`` in order, stopping at the first refused one."""
-        outcome = Outcome()
-        for day in (day for day in self.pending_days() if day <= through):
+        return self._run_in_order([day for day in self.pending_days() if day <= through])
+
+    def _run_in_order(self, days: list[date], run_time: datetime | None = None) -> Outcome:
+        for n_loaded, day in enumerate(days):
             try:
-                self.run_day(day)
+                self.run_day(day, run_time)
             except DayRefused as refusal:
                 log.warning("%s; this day and later ones stay in the inbox", refusal)
-                outcome.refusal = refusal
-                break
-            outcome.loaded.append(day)
-        return outcome
+                return Outcome(days[:n_loaded], refusal)
+        return Outcome(days)
 
     def file_states(self) -> DataFrame:
         """Every received file as ``archived``, ``pending`` or, if of no feed, ``ignored``."""

@@ -19,6 +19,11 @@ def staging_table(feed: Feed) -> str:
     return f"{feed.name}_staged"
 
 
+def unreadable_table(table: str) -> str:
+    """The table that lists the workbooks whose rows are missing from ``table``."""
+    return f"{table}_unreadable"
+
+
 def decode(files: DataFrame, feed: Feed) -> DataFrame:
     """The rows of the inbox files that belong to a feed, with ``file_name`` and ``feed_date``.
 
@@ -33,7 +38,7 @@ def decode(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def land(change: Change, files: DataFrame, feed: Feed, table: str) -> DataFrame:
-    """Append a feed's rows to ``table``, and its unreadable workbooks to ``<table>_unreadable``.
+    """Append a feed's rows to ``table``, and list its unreadable workbooks beside it.
 
     Files are decoded once. Returns what ``decode`` gives, but read back from storage.
     """
@@ -44,7 +49,7 @@ def land(change: Change, files: DataFrame, feed: Feed, table: str) -> DataFrame:
     part = F.when(F.col("readable"), "rows").otherwise("faults")
     written = change.append(mixed, decoded, by=part)
     change.move("rows", mixed, table, decoded.drop("readable").schema)
-    change.move("faults", mixed, f"{table}_unreadable", _FILE_LIST)
+    change.move("faults", mixed, unreadable_table(table), _FILE_LIST)
     change.drop(mixed)
     return written.rows
 
@@ -53,5 +58,5 @@ def stage(change: Change, files: DataFrame, feed: Feed) -> DataFrame:
     """Like ``land``, but in place of the feed's staging table."""
     table = staging_table(feed)
     change.drop(table)
-    change.drop(f"{table}_unreadable")
+    change.drop(unreadable_table(table))
     return land(change, files, feed, table)

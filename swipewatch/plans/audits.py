@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from swipewatch.analytics import quality
 from swipewatch.operators.joins import union_all
-from swipewatch.schemas import FEEDS
 from swipewatch.session import concurrently
 from swipewatch.sources.tables import Tables
 from swipewatch.storage.warehouse import Warehouse
@@ -17,9 +16,8 @@ from swipewatch.storage.warehouse import Warehouse
 
 def load_audit_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store, per day and feed, how many rows were loaded, new, changed and deleted."""
-    tables = Tables(spark, data_dir)
-    feeds = zip((tables.transactions, tables.blacklist, tables.terminals), FEEDS, strict=True)
-    counts = concurrently(spark, [partial(quality.load_counts, rows, feed) for rows, feed in feeds])
+    feeds = Tables(spark, data_dir).feeds.items()
+    counts = concurrently(spark, [partial(quality.load_counts, rows, feed) for feed, rows in feeds])
     return Warehouse(spark, root).store("load_audit", union_all(counts))
 
 

@@ -100,8 +100,7 @@ def fraud_report_backfill(
     ``report_dt`` shows on which day each hit was reported. Finished days are not run again.
     """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, root)
-    feeds = (tables.transactions, tables.blacklist, tables.terminals)
-    replay_days(warehouse, *feeds, tables.bank, first_day=first_day, last_day=last_day)
+    replay_days(warehouse, tables.feeds, tables.bank, first_day=first_day, last_day=last_day)
     return read_report(warehouse.snapshot())
 
 

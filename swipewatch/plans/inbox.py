@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from contextlib import suppress
 from datetime import date, datetime
 
@@ -15,8 +14,6 @@ from swipewatch.schemas import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS, Feed
 from swipewatch.sources.tables import Tables
 from swipewatch.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def feed_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class the files by name, and group the i-th file of each feed into a numbered batch."""
@@ -94,7 +91,7 @@ def feed_rejected_values(spark: SparkSession, data_dir: str, root: str | None =
 def open_job(tables: Tables, root: str | None, *, quarantine: bool = False) -> InboxJob:
     """The daily job on a warehouse that starts from the existing terminal history."""
     job = InboxJob(Warehouse(tables.spark, root), tables.bank, quarantine)
-    job.adopt_terminal_history(tables.terminal_history)
+    job.adopt_history(TERMINALS, tables.terminal_history)
     return job
 
 
@@ -112,11 +109,7 @@ def daily_fraud_run(
     The run time ``at`` defaults to the midnight after that day.
     """
     job = _job_with_files(Tables(spark, data_dir), root)
-    for day in job.pending_days()[:1]:
-        try:
-            job.run_day(day, at)
-        except DayRefused as refusal:
-            log.warning("%s; nothing was changed", refusal)
+    job.run_next(at)
     return read_report(job.warehouse.snapshot())
 
 

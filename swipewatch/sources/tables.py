@@ -57,6 +57,14 @@ class Tables:
     def terminals(self) -> DataFrame:
         return self.read("terminal_snapshots")
 
+    @property
+    def feeds(self) -> dict[schemas.Feed, DataFrame]:
+        return {
+            schemas.TRANSACTIONS: self.transactions,
+            schemas.BLACKLIST: self.blacklist,
+            schemas.TERMINALS: self.terminals,
+        }
+
     @cached_property
     def terminal_history(self) -> DataFrame:
         return self.read("terminal_history")

@@ -146,6 +146,12 @@ class Change(Snapshot):
             self._parts(table).pop(label, None)
         return self.append(table, rows, by)
 
+    def consolidate(self, table: str, max_folders: int) -> None:
+        """Rewrite as one folder each part that appends have spread over more than that many."""
+        for label, folders in list(self._parts(table).items()):
+            if len(folders) > max_folders:
+                self.replace(table, self.read(table, [label]), by=label, labels=[label])
+
     def move(self, label: str, source: str, target: str, schema: StructType) -> None:
         """Hand a part to another table, which reads it under ``schema``. No data is copied."""
         self.create(target, schema)

@@ -14,7 +14,7 @@ from swipewatch.ingest import staging
 from swipewatch.ingest.daily import InboxJob, archive_name, received_names
 from swipewatch.operators.joins import union_all
 from swipewatch.schemas import FEEDS, INBOX, TEXT, Feed, schema_of
-from swipewatch.session import concurrently, materialize
+from swipewatch.session import concurrently
 from swipewatch.sources.inbox import feed_files
 from swipewatch.storage.warehouse import Change, Snapshot
 from swipewatch.streaming import sink
@@ -31,10 +31,12 @@ def landing_table(feed: Feed) -> str:
 def land_files(change: Change, batch: DataFrame) -> None:
     """Append the raw rows of new feed files, and archive each or set it aside as unreadable."""
     unseen = feed_files(batch).join(_consumed_files(change), "file_name", "left_anti")
-    files = materialize(unseen.select(INBOX.names), "arrivals")
-    landings = [partial(staging.land, change, files, feed, landing_table(feed)) for feed in FEEDS]
-    decoded = union_all(concurrently(change.spark, landings))
-    unreadable = decoded.where(~F.col("readable")).select("file_name")
+    files = unseen.select(INBOX.names)
+    tables = {feed: landing_table(feed) for feed in FEEDS}
+    concurrently(change.spark, [partial(staging.land, change, files, *to) for to in tables.items()])
+
+    lists = [staging.unreadable_table(table) for feed, table in tables.items() if feed.is_workbook]
+    unreadable = union_all(map(change.read, lists)).select("file_name")
     readable = files.join(unreadable, "file_name", "left_anti")
     archived = readable.withColumn("archive_name", archive_name())
     concurrently(
@@ -58,11 +60,12 @@ def _consumed_files(snapshot: Snapshot) -> DataFrame:
 
 def landing_report(snapshot: Snapshot) -> DataFrame:
     """Per consumed file: its status, and its rows and distinct keys in the landing tables."""
-    keys = union_all(
-        snapshot.read(landing_table(feed), schema=schema_of(file_name=TEXT, **{feed.key: TEXT}))
-        .withColumnRenamed(feed.key, "key")
-        for feed in FEEDS
-    )
+
+    def landed_keys(feed: Feed) -> DataFrame:
+        columns = schema_of(file_name=TEXT, **{feed.key: TEXT})
+        return snapshot.read(landing_table(feed), schema=columns).toDF("file_name", "key")
+
+    keys = union_all(map(landed_keys, FEEDS))
     counts = keys.groupBy("file_name").agg(
         F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys")
     )

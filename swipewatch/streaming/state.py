@@ -13,6 +13,9 @@ from swipewatch.functions.clock import day_of
 from swipewatch.operators.joins import lookup
 from swipewatch.storage.warehouse import UNLABELLED, Change
 
+# Every batch adds a folder to the days that it touches; beyond this many, a day is rewritten.
+MAX_FOLDERS_PER_DAY = 32
+
 
 def append_unseen(change: Change, table: str, rows: DataFrame, day: Column) -> None:
     """Append the distinct rows that a table does not hold yet; nulls are equal.
@@ -26,6 +29,7 @@ def append_unseen(change: Change, table: str, rows: DataFrame, day: Column) -> N
         same = [unseen[name].eqNullSafe(stored[name]) for name in rows.columns]
         unseen = unseen.join(stored, same, "left_anti")
     change.append(table, unseen, by=day)
+    change.consolidate(table, MAX_FOLDERS_PER_DAY)
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,7 @@ class NearbyView:
         """Store new events and bring the results up to date. Returns the keys that were touched."""
         is_first = not change.labels(self.events)
         stored = change.append(self.events, arrivals, by=day_of(self.event_time))
+        change.consolidate(self.events, MAX_FOLDERS_PER_DAY)
         stale_days = _days_around(stored.labels, 1)
         if is_first:
             results = self.compute(stored.rows)

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from swipewatch.fraud import replay
 from swipewatch.fraud.report import read_report
 from swipewatch.functions.clock import OPEN_END, TICK, run_time_of
 from swipewatch.operators import history
@@ -129,7 +130,8 @@ def test_upserts_may_come_in_any_order_and_twice(spark, tangled_dir, warehouse):
     assert_same_rows(warehouse.read(upserts.TRANSACTIONS_WITHOUT_ID), without_id)
 
 
-def test_replay_in_two_ranges_equals_one_replay(spark, tangled_dir, warehouse):
+def test_replay_in_stretches_equals_one_replay(spark, tangled_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(replay, "MAX_RUNS_PER_PASS", 3)
     fraud.fraud_report_backfill(spark, tangled_dir, warehouse.root, last_day=tangled.DAYS[2])
     report = fraud.fraud_report_backfill(spark, tangled_dir, warehouse.root)
     expected = sql_rows(tangled_dir, fraud_sql.REPLAYED_REPORT)

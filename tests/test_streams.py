@@ -15,7 +15,7 @@ from swipewatch.schemas import TERMINALS
 from swipewatch.sources.tables import SCHEMAS, Tables
 from swipewatch.storage.history_table import HistoryTable
 from swipewatch.storage.warehouse import Warehouse
-from swipewatch.streaming import inbox, sink, snapshots
+from swipewatch.streaming import inbox, sink, snapshots, state
 from tests import by_hand, tangled
 from tests.support import arrow_table, assert_same_rows, at, sql_rows
 
@@ -48,7 +48,10 @@ class Growing:
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_any_batching_gives_the_batch_result(spark, tangled_dir, tmp_path, job, statement):
+def test_any_batching_gives_the_batch_result(
+    spark, tangled_dir, tmp_path, monkeypatch, job, statement
+):
+    monkeypatch.setattr(state, "MAX_FOLDERS_PER_DAY", 2)
     tables = tangled.tables(seed=1)
     feed = Growing(tmp_path, "card_transactions", tables)
     rows = tables["card_transactions"]

@@ -48,6 +48,15 @@ def test_only_the_parts_that_hold_a_key_are_named(spark, warehouse):
     assert sorted(holding) == ["3", "4"]
 
 
+def test_consolidation_keeps_the_rows_in_fewer_folders(spark, warehouse):
+    with warehouse.change() as change:
+        for number, label in enumerate("aaab"):
+            change.append("numbers", spark.range(number, number + 1), by=label)
+        change.consolidate("numbers", max_folders=2)
+    assert_same_rows(warehouse.read("numbers", ["a"]), [(0,), (1,), (2,)])
+    assert len(warehouse.snapshot().unlisted_folders()) == 3
+
+
 def test_the_second_of_two_writers_is_refused(warehouse):
     first, second = warehouse.begin(), warehouse.begin()
     first.set_mark("winner", "first")
