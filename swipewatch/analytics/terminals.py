@@ -110,37 +110,36 @@ def _confirmed(disputes: DataFrame, column: str) -> DataFrame:
 def spread_risk(
     transactions: DataFrame, disputes: DataFrame, iterations: int = 10, restart: float = 0.15
 ) -> DataFrame:
-    """Personalised PageRank over cards and their terminals, starting at the defrauded cards."""
-    visits = transactions.select("card_num", "terminal").dropna().distinct()
-    edges = lookup(visits, _confirmed(disputes, "card_num"), "card_num", "left")
-    edges = materialize(edges.fillna({"confirmed": False}), "network")
-    n_sources = edges.where("confirmed").select("card_num").distinct().count()
-
-    def arc(is_card: bool, node_id: str, target_id: str, is_source: Column) -> Column:
-        return F.struct(
-            F.lit(is_card).alias("is_card"),
-            F.col(node_id).alias("node_id"),
-            F.col(target_id).alias("target_id"),
-            is_source.alias("target_is_source"),
-        )
+    """Personalised PageRank over cards and their terminals, starting at the defrauded cards.
 
-    both_ways = F.array(
-        arc(True, "card_num", "terminal", F.lit(False)),
-        arc(False, "terminal", "card_num", F.col("confirmed")),
+    Cards hear only from terminals and terminals only from cards. So each step crosses the edges
+    in one direction only, carrying that side's risk of this iteration and of the next.
+    """
+    visits = transactions.select("card_num", "terminal").dropna().distinct()
+    flagged = lookup(visits, _confirmed(disputes, "card_num"), "card_num", "left")
+    edges = materialize(flagged.withColumnRenamed("card_num", "card"), "network")
+    n_sources = edges.where("confirmed").select("card").distinct().count()
+    start = {
+        "card": F.when(F.some("confirmed"), 1 / max(n_sources, 1)).otherwise(0.0),
+        "terminal": F.lit(0.0),
+    }
+    degree = F.count("*").alias("degree")
+
+    def received(side: str, column: str) -> Column:
+        inflow = F.sum(F.col(column) / F.col("degree"))
+        return (restart * start[side] + (1 - restart) * inflow).alias(column)
+
+    def risks(nodes: DataFrame, side: str, column: str) -> DataFrame:
+        return nodes.select(F.lit(side), side, column).toDF("node_type", "node_id", "risk")
+
+    side, other = "card", "terminal"
+    nodes = edges.groupBy(side).agg(
+        degree, start[side].alias("risk"), (restart * start[side]).alias("next_risk")
     )
-    arcs = edges.select(F.inline(both_ways))
-    start = F.when(F.some("target_is_source"), 1 / max(n_sources, 1)).otherwise(0.0)
-
-    def at_targets(incoming: DataFrame, risk: Column) -> DataFrame:
-        """Every neighbour sends one arc, so counting them gives the target's degree."""
-        target = [(~F.col("is_card")).alias("is_card"), F.col("target_id").alias("node_id")]
-        return incoming.groupBy(target).agg(risk.alias("risk"), F.count("*").alias("degree"))
-
-    nodes = at_targets(arcs, start)
-    next_risk = restart * start + (1 - restart) * F.sum(F.col("risk") / F.col("degree"))
-    for done in range(iterations):
-        if done and done % ITERATIONS_PER_CHECKPOINT == 0:
-            nodes = materialize(nodes, "risk")
-        nodes = at_targets(lookup(arcs, nodes, ["is_card", "node_id"]), next_risk)
-    node_type = F.when(F.col("is_card"), "card").otherwise("terminal").alias("node_type")
-    return nodes.select(node_type, "node_id", "risk")
+    senders = edges.groupBy(other).agg(start[other].alias("next_risk"))
+    for step in range(1, iterations + 1):
+        senders = nodes if step % ITERATIONS_PER_CHECKPOINT else materialize(nodes, "risk")
+        receivers = lookup(edges, senders, side).groupBy(other)
+        nodes = receivers.agg(degree, received(other, "risk"), received(other, "next_risk"))
+        side, other = other, side
+    return risks(nodes, side, "risk").union(risks(senders, other, "next_risk"))

@@ -24,11 +24,15 @@ def count_up_to(ascending: Column, size: int, value: Column) -> Column:
     """
     strides = [1 << bit for bit in reversed(range(max(size.bit_length(), 1)))]
 
-    def advance(count: Column, stride: Column) -> Column:
-        reached = F.try_element_at(ascending, count + stride) <= value
-        return F.when(reached, count + stride).otherwise(count)
+    def search(sought: Column) -> Column:
+        def advance(count: Column, stride: Column) -> Column:
+            reached = F.try_element_at(ascending, count + stride) <= sought
+            return F.when(reached, count + stride).otherwise(count)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+    # As a lambda's argument the value is computed once, and not again for every stride.
+    return F.transform(F.array(value), search)[0]
 
 
 def those_that_apply(cases: Iterable[tuple[Column, Column | str]]) -> Column:

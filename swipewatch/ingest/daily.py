@@ -19,6 +19,7 @@ from swipewatch.fraud.report import append_hits
 from swipewatch.fraud.rules import STANDARD, Limits, Rules
 from swipewatch.functions.clock import run_time_of
 from swipewatch.ingest import facts, staging, validation
+from swipewatch.operators.joins import feed_days
 from swipewatch.schemas import COUNT, DAY, FEEDS, INBOX, TEXT, Feed, schema_of
 from swipewatch.session import concurrently
 from swipewatch.sources.bank import Bank
@@ -91,6 +92,8 @@ class InboxJob:
             archived = change.read(CONSUMED_TABLE, schema=_CONSUMED)
             no_news = [files.file_name == waiting.file_name, files.arrived_at <= waiting.arrived_at]
             new = files.join(waiting, no_news, "left_anti").join(archived, "file_name", "left_anti")
+            # The names alone tell which days have news, so other days' contents are not read.
+            new = new.where(F.col("feed_date").isin(feed_days(new)))
             corrected = change.labels_holding(INBOX_TABLE, new.select("file_name"), day)
             kept = change.read(INBOX_TABLE, corrected, INBOX).join(new, "file_name", "left_anti")
             change.replace(INBOX_TABLE, kept.unionByName(new), by=day, labels=corrected)

@@ -12,6 +12,7 @@ from swipewatch.ingest import staging, validation
 from swipewatch.operators.joins import feed_days
 from swipewatch.schemas import Feed
 from swipewatch.session import concurrently
+from swipewatch.sources.inbox import files_of
 from swipewatch.storage.warehouse import Change
 
 
@@ -39,7 +40,7 @@ def store_quarantine(
 
 def load_facts(change: Change, files: DataFrame, feed: Feed) -> None:
     """Stage a feed's files and load them. Days for which no file is given stay as they are."""
-    own = files.where(F.col("file_name").startswith(feed.prefix))
+    own = files_of(files, feed)
     decoded, days = concurrently(
         change.spark, [lambda: staging.stage(change, own, feed), lambda: feed_days(own)]
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.schemas import DAY, TEXT, TIME, Feed, schema_of
 from swipewatch.sources.delimited import read_delimited
-from swipewatch.sources.inbox import files_to_decode
+from swipewatch.sources.inbox import files_of
 from swipewatch.sources.workbook import read_workbooks
 from swipewatch.storage.warehouse import Change
 
@@ -30,7 +30,7 @@ def decode(files: DataFrame, feed: Feed) -> DataFrame:
     Text files add ``extra_fields``. Workbooks add ``readable``, which is false on the one row that
     stands for a workbook that cannot be opened.
     """
-    own = files_to_decode(files, feed)
+    own = files_of(files, feed)
     if not feed.is_workbook:
         return read_delimited(own, feed.columns)
     dates = [name for name, kind in feed.types.items() if kind == TIME]

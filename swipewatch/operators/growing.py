@@ -52,10 +52,11 @@ def matches_by_run(
     runs = F.concat(beside_gap.otherwise(F.array()), lasting.otherwise(F.array()))
     final = sequences.look_around(rows, neighbours, back=depth)
     copies = final.select(*rows.columns, settled, F.explode(runs).alias("_run"))
+    # Tied rows must keep their order, in which the one that settles last comes first.
+    by_run = sequences.within("_run").then_by("_tie")
     period = {"first_run": F.coalesce(run, settled), "last_run": F.coalesce(run, F.lit(n_runs - 1))}
     return (
-        sequences.within("_run")
-        .with_previous(copies, columns, depth)
+        by_run.with_previous(copies.withColumn("_tie", -settled), columns, depth)
         .where(run.isNull() | ((run < settled) & condition))
         .withColumns(period)
         .select(*rows.columns, "last_run")

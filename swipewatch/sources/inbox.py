@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.schemas import FEEDS, TIME, Feed
+from swipewatch.functions.clock import day_of
+from swipewatch.schemas import FEEDS, INBOX, TIME, Feed
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -21,15 +22,10 @@ def feed_files(files: DataFrame) -> DataFrame:
     return files.withColumn("feed", feed_name()).dropna(subset=["feed"])
 
 
-def files_to_decode(files: DataFrame, feed: Feed) -> DataFrame:
-    """One feed's files, spread anew if they lie in fewer partitions than there are cores.
-
-    Decoding costs far more per byte than a scan, by which Spark sizes its partitions.
-    """
+def files_of(files: DataFrame, feed: Feed) -> DataFrame:
+    """The name, day and content of one feed's files."""
     own = files.where(F.col("file_name").startswith(feed.prefix))
-    own = own.select("file_name", "feed_date", "content")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return own.hint("rebalance") if own.rdd.getNumPartitions() < cores else own
+    return own.select("file_name", "feed_date", "content")
 
 
 def read_drop_folder(spark: SparkSession, folder: str, date_format: str = "yyyyMMdd") -> DataFrame:
@@ -44,9 +40,14 @@ def watch_drop_folder(spark: SparkSession, folder: str, date_format: str = "yyyy
 
 
 def _as_inbox(files: DataFrame, date_format: str) -> DataFrame:
-    name, arrived_at = F.col("file_name"), F.col("modificationTime").cast(TIME)
-    named_day = F.try_to_date(F.regexp_extract(name, r"\d{8}", 0), date_format)
-    undated = F.raise_error(F.concat(F.lit(f"no {date_format} day in the feed file name "), name))
-    day = F.coalesce(named_day, F.when(feed_name().isNull(), arrived_at.cast("date")), undated)
-    named = files.withColumn("file_name", F.substring_index("path", "/", -1))
-    return named.select(name, day.alias("feed_date"), arrived_at.alias("arrived_at"), "content")
+    """Name and time come from file metadata, so a filter on them skips files unopened."""
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    arrived_at = F.col("_metadata.file_modification_time").cast(TIME)
+    complaint = F.concat(F.lit(f"no {date_format} day in the feed file name "), "file_name")
+    day = F.coalesce(
+        F.try_to_date(F.regexp_extract("file_name", r"\d{8}", 0), date_format),
+        F.when(feed_name().isNull(), day_of("arrived_at")),
+        F.raise_error(complaint),
+    )
+    named = files.withColumns({"file_name": name, "arrived_at": arrived_at})
+    return named.withColumn("feed_date", day).select(INBOX.names)

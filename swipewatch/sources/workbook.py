@@ -62,7 +62,9 @@ def read_workbooks(
 
     texts = ", ".join(f"{name} string" for name in columns)
     schema = f"file_name string, feed_date date, {texts}, readable boolean"
-    return files.select("file_name", "feed_date", "content").mapInArrow(decode, schema)
+    # Decoding costs far more per byte than a shuffle, so the workbooks are first spread evenly.
+    spread = files.select("file_name", "feed_date", "content").hint("rebalance")
+    return spread.mapInArrow(decode, schema)
 
 
 def _data_rows(content: bytes, dates: Sequence[bool]) -> Iterator[Cells]:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import epoch_micros, moment
-from swipewatch.operators.dedup import daily_rows, least_rows
-from swipewatch.schemas import CLIENTS, TRANSACTIONS
+from swipewatch.operators.dedup import least_rows
+from swipewatch.operators.joins import union_all
+from swipewatch.schemas import CLIENTS, COUNT, DAY, TRANSACTIONS, schema_of
 from swipewatch.session import concurrently
 from swipewatch.storage.warehouse import Change
 
@@ -18,6 +19,10 @@ LATEST_TRANSACTIONS = "transactions_latest"
 TRANSACTIONS_WITHOUT_ID = "transactions_without_id"
 CLIENT_COPY = "bank_clients_synced"
 
+_LATEST_SCHEMA = schema_of(
+    **TRANSACTIONS.types, feed_date=DAY, first_feed_date=DAY, n_deliveries=COUNT
+)
+
 
 def upsert_transactions(change: Change, deliveries: DataFrame, days: Iterable[date]) -> None:
     """Merge the deliveries of ``days`` into the table of latest transactions.
@@ -34,21 +39,19 @@ def upsert_transactions(change: Change, deliveries: DataFrame, days: Iterable[da
 
     key = TRANSACTIONS.key
     arrived = deliveries.where(F.col("feed_date").isin(new_days))
-    increment = daily_rows(arrived, key).select(
-        *TRANSACTIONS.fact_schema.names,
-        F.col("feed_date").alias("first_feed_date"),
-        F.lit(1).cast("long").alias("n_deliveries"),
-    )
     part = F.col("first_feed_date")
     touched = change.labels_holding(LATEST_TRANSACTIONS, arrived.select(key), part)
+    stored = change.read(LATEST_TRANSACTIONS, touched, _LATEST_SCHEMA)
+    # A set of days, which the calendar bounds however often an id is repeated.
+    n_new_days = F.size(F.collect_set(F.when(F.isnull("n_deliveries"), F.col("feed_date"))))
     latest = least_rows(
-        change.read(LATEST_TRANSACTIONS, touched, increment.schema).unionByName(increment),
+        union_all([stored, arrived.dropna(subset=[key])]),
         [key],
         [*TRANSACTIONS.values, "feed_date"],
         highest=F.unix_date("feed_date"),
         measures=[
-            F.min("first_feed_date").alias("first_feed_date"),
-            F.sum("n_deliveries").alias("n_deliveries"),
+            F.min(F.coalesce(part, "feed_date")).alias("first_feed_date"),
+            (F.coalesce(F.sum("n_deliveries"), F.lit(0)) + n_new_days).alias("n_deliveries"),
         ],
     )
     concurrently(

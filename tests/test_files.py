@@ -225,13 +225,16 @@ def test_missing_file_shifts_the_manifest(spark):
 
 
 def test_drop_folder_takes_the_day_from_the_name(spark, tmp_path):
-    (tmp_path / "transactions_15032024 copy.txt").write_bytes(b"lines")
+    (tmp_path / "transactions 15032024+копия%.txt").write_bytes(b"lines")
     (tmp_path / "notes.txt").write_bytes(b"stray")
     dropped = read_drop_folder(spark, str(tmp_path), "ddMMyyyy")
     found = {row.file_name: row for row in dropped.collect()}
-    assert found["transactions_15032024 copy.txt"].feed_date == DAY
+    assert found["transactions 15032024+копия%.txt"].feed_date == DAY
     assert found["notes.txt"].content == b"stray"
 
+    (tmp_path / "notes.txt").unlink()
+    assert dropped.where(F.col("feed_date") == DAY).collect()[0].content == b"lines"
+
     (tmp_path / "terminals.xlsx").write_bytes(b"undated")
     with pytest.raises(Exception, match="terminals.xlsx"):
         read_drop_folder(spark, str(tmp_path), "ddMMyyyy").collect()

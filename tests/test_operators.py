@@ -119,9 +119,19 @@ def test_trailing_sums(spark, plan):
     )
 
 
-def test_a_busy_key_is_cut_evenly_and_others_not_at_all(spark):
-    rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id")
-    sequences = Sequences.plan(rows, ["key"], ["id"])
+@pytest.mark.parametrize(
+    "value",
+    [
+        "id",
+        "concat('Ё\"', id)",
+        "CAST(id / 100 AS DECIMAL(10, 2))",
+        "date_add(DATE '2000-01-01', int(id % 9000))",
+        "TIMESTAMP_NTZ '2024-03-10 02:30:00' + id * INTERVAL 1 MICROSECOND",
+    ],
+)
+def test_a_busy_key_is_cut_evenly_and_others_not_at_all(spark, value):
+    rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", f"{value} value")
+    sequences = Sequences.plan(rows, ["key"], ["value"])
     slices = rows.groupBy("key", sequences.slice_number).count().collect()
     assert max(row["count"] for row in slices) < 60_000
     assert {row.key for row in slices if row[1] is not None} == {-1}
