@@ -126,13 +126,16 @@ def offences(transactions: DataFrame, blacklist: DataFrame, bank: Bank) -> DataF
     )
 
 
-def screen(deliveries: DataFrame, blacklist: DataFrame, bank: Bank) -> DataFrame:
-    """Distinct alerts for delivered rows, each checked against the blacklist of its own day."""
+def screen(deliveries: DataFrame, blacklist: DataFrame, owners: DataFrame) -> DataFrame:
+    """The alerts on delivered rows, each checked against the blacklist of its own day.
+
+    ``owners`` is ``Bank.distinct_owners`` by client and passport.
+    """
     listed = blacklist.select("passport", "feed_date", F.lit(True).alias("listed")).distinct()
-    owned = lookup(deliveries, bank.distinct_owners("client_id", "passport"), "card_num")
+    owned = lookup(deliveries, owners, "card_num")
     checked = lookup(owned, listed, ["passport", "feed_date"], "left")
     reason = _reasons(blacklisted=F.col("listed"))
-    return checked.select("transaction_id", "feed_date", "card_num", "client_id", reason).distinct()
+    return checked.select("transaction_id", "feed_date", "card_num", "client_id", reason)
 
 
 def _reasons(blacklisted: Column) -> Column:

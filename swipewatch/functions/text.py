@@ -34,7 +34,7 @@ def as_text(value: Column, kind: DataType) -> Column:
 
 def split_lines(content: Column) -> Column:
     """The non-empty lines of UTF-8 bytes, without byte order mark; bad bytes become U+FFFD."""
-    text = F.regexp_replace(F.make_valid_utf8(content.cast("string")), r"\A﻿", "")
+    text = F.regexp_replace(F.make_valid_utf8(content.cast("string")), r"\A\x{FEFF}", "")
     return F.array_remove(F.split(text, r"\r?\n"), "")
 
 

@@ -60,7 +60,8 @@ def _repeat(rows: DataFrame, copies: str, block: int = 10_000) -> DataFrame:
     last = F.col(copies) - 1
     blocks = rows.withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(block))))
     in_block = F.sequence("_start", F.least(F.col("_start") + block - 1, last))
-    return blocks.withColumn("_copy", F.explode(in_block)).drop(copies, "_start", "_copy")
+    repeated = blocks.hint("rebalance").withColumn("_copy", F.explode(in_block))
+    return repeated.drop(copies, "_start", "_copy")
 
 
 def change_log(snapshots: DataFrame, feed: Feed, days: Sequence[date]) -> DataFrame:

@@ -25,6 +25,7 @@ from swipewatch.sources.tables import Tables
 from swipewatch.storage.history_table import last_run
 from swipewatch.storage.warehouse import Warehouse
 
+# The default run time is the midnight after the sample tables' last day. Pass ``at`` for another.
 RUN_TIME = datetime(2024, 3, 15)
 
 

@@ -10,12 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.fraud.places import latest_cities
 from swipewatch.fraud.report import read_report
 from swipewatch.functions.clock import epoch_micros
 from swipewatch.operators.history import Policy
 from swipewatch.plans.history import with_end_as_text
 from swipewatch.plans.inbox import open_job
 from swipewatch.schemas import TERMINALS
+from swipewatch.session import materialize
 from swipewatch.sources.tables import Tables
 from swipewatch.storage.history_table import HistoryTable
 from swipewatch.storage.warehouse import Warehouse
@@ -44,7 +46,7 @@ def stream_document_screening(
 ) -> DataFrame:
     """Screen arriving transactions against that day's blacklist and their owners' documents."""
     tables = Tables(spark, data_dir)
-    step = partial(transactions.screen_documents, blacklist=tables.blacklist, bank=tables.bank)
+    step = transactions.document_screening(tables.blacklist, tables.bank)
     return _keep(transactions.DOCUMENT_ALERTS, step, tables, root)
 
 
@@ -53,7 +55,8 @@ def stream_city_hop_alerts(
 ) -> DataFrame:
     """Keep an alert per card used in two cities within an hour, corrected by late rows."""
     tables = Tables(spark, data_dir)
-    step = partial(transactions.alert_city_hops, snapshots=tables.terminals)
+    cities = materialize(latest_cities(tables.terminals), "cities")
+    step = partial(transactions.alert_city_hops, cities=cities)
     return _keep(transactions.CITY_HOP_ALERTS, step, tables, root)
 
 

@@ -80,19 +80,29 @@ def _data_rows(content: bytes, dates: Sequence[bool]) -> Iterator[Cells]:
 
 def _first_sheet(book: zipfile.ZipFile) -> tuple[str, list[str]]:
     """The archive member that holds the first tab, and the workbook's shared strings."""
-    members = {}
-    for link in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")):
-        member = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-        members[link.attrib["Id"]] = members[posixpath.basename(link.get("Type", ""))] = member
-    tab = ElementTree.fromstring(book.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")[0]
-    link_ids = [value for attribute, value in tab.items() if attribute.endswith("}id")]
-    shared = members.get("sharedStrings", "xl/sharedStrings.xml")
-    items = _elements(book, shared, "si") if shared in book.namelist() else ()
-    return members[link_ids[0]], [_full_text(item) for item in items]
+    main = _links(book, "").get("officeDocument", "xl/workbook.xml")
+    members = _links(book, main)
+    tab = ElementTree.fromstring(book.read(main)).findall("{*}sheets/{*}sheet")[0]
+    (link_id,) = [value for attribute, value in tab.items() if attribute.endswith("}id")]
+    shared = _elements(book, members.get("sharedStrings", "xl/sharedStrings.xml"), "si")
+    sheet = book.getinfo(members[link_id])
+    return sheet.filename, [_full_text(item) for item in shared]
+
+
+def _links(book: zipfile.ZipFile, member: str) -> dict[str, str]:
+    """The members that one links to, under both the id and the kind of each link."""
+    folder, name = posixpath.split(member)
+    targets = {}
+    for link in _elements(book, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
+        target = posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"])).lstrip("/")
+        targets[link.attrib["Id"]] = targets[posixpath.basename(link.get("Type", ""))] = target
+    return targets
 
 
 def _elements(book: zipfile.ZipFile, member: str, tag: str) -> Iterator[Element]:
-    """Stream the elements with a tag, freeing each after use."""
+    """Stream the elements with a tag, freeing each after use. An absent member has none."""
+    if member not in book.namelist():
+        return
     with book.open(member) as stream:
         for _, element in ElementTree.iterparse(stream):
             if element.tag.rpartition("}")[2] == tag:

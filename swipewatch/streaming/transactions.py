@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from swipewatch.analytics import cards, terminals
 from swipewatch.fraud import city_hop, documents, probing
-from swipewatch.fraud.places import latest_cities
 from swipewatch.functions.clock import day_of
 from swipewatch.operators.dedup import least_rows
 from swipewatch.operators.joins import lookup
 from swipewatch.operators.sequences import Sequences, previous
 from swipewatch.schemas import TRANSACTIONS
+from swipewatch.session import materialize
 from swipewatch.sources.bank import Bank
 from swipewatch.storage.warehouse import Change
+from swipewatch.streaming.sink import Step
 from swipewatch.streaming.state import NearbyView, append_unseen
 
 DISTINCT_TRANSACTIONS = "distinct_transactions"
@@ -31,10 +32,18 @@ def pass_on_once(change: Change, batch: DataFrame) -> None:
     append_unseen(change, DISTINCT_TRANSACTIONS, rows, day_of("transaction_date"))
 
 
-def screen_documents(change: Change, batch: DataFrame, blacklist: DataFrame, bank: Bank) -> None:
-    """Append an alert for each new use of a blacklisted or expired document."""
-    alerts = documents.screen(batch, blacklist, bank)
-    append_unseen(change, DOCUMENT_ALERTS, alerts, F.col("feed_date"))
+def document_screening(blacklist: DataFrame, bank: Bank) -> Step:
+    """A step that appends an alert for each new use of a blacklisted or expired document.
+
+    The cards' owners are worked out once, and not for every batch.
+    """
+    owners = materialize(bank.distinct_owners("client_id", "passport"), "owners")
+
+    def screen(change: Change, batch: DataFrame) -> None:
+        alerts = documents.screen(batch, blacklist, owners)
+        append_unseen(change, DOCUMENT_ALERTS, alerts, F.col("feed_date"))
+
+    return screen
 
 
 def _first_hop(hops: DataFrame, *keys: str) -> DataFrame:
@@ -67,9 +76,9 @@ _DAILY_HOPS = NearbyView(
 )
 
 
-def alert_city_hops(change: Change, batch: DataFrame, snapshots: DataFrame) -> None:
-    """Keep one alert per hopping card, placing each terminal in its latest city."""
-    placed = lookup(batch, latest_cities(snapshots), "terminal")
+def alert_city_hops(change: Change, batch: DataFrame, cities: DataFrame) -> None:
+    """Keep one alert per hopping card. ``cities`` gives each ``terminal`` one ``city``."""
+    placed = lookup(batch, cities, "terminal")
     sightings = placed.select("card_num", "transaction_date", "city").dropna()
     touched = _DAILY_HOPS.update(change, sightings)
     daily = change.read(_DAILY_HOPS.results).join(touched, "card_num", "left_semi")

@@ -4,6 +4,7 @@ All names, passports, phones and card numbers are made up for the tests.
 """
 
 import random
+import unicodedata
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
@@ -15,9 +16,10 @@ from tests.support import text_file, workbook
 DAYS = [date(2024, 3, day) for day in (5, 6, 7, 9, 10, 13, 14)]
 CARDS = ["busy", "busy", "busy", "c1", "c2", "c3", "c4", " c5", "c1 ", "unknown"]
 TERMINALS = [f"T{number}" for number in range(12)]
-CITIES = ["Омск", "ОМСК", "Омск ", "Tver", "Ufa", "\U0001f3d9", "Ａ"]
+CITIES = ["Омск", "ОМСК", "Омск ", "Tver", "Ufa", "\U0001f3d9", "\N{FULLWIDTH DIGIT ONE}"]
 PASSPORTS = [f"P{number}" for number in range(25)] + [""]
-LAST_NAMES = ["Йолкин", "Йолкин", " ЙОЛКИН", "Йолкина", "Юолкин", "Йоклин", "олкин", "", "я"]
+DECOMPOSED = unicodedata.normalize("NFD", "Йолкин")
+LAST_NAMES = ["Йолкин", DECOMPOSED, " ЙОЛКИН", "Йолкина", "Юолкин", "Йоклин", "олкин", "", "я"]
 RESULTS = ["REJECT"] * 5 + ["SUCCESS"] * 4 + ["REJECT ", "success"]
 
 

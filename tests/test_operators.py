@@ -20,6 +20,7 @@ from tests.support import assert_same_rows, at, frame, settings
 SCHEMA = "key string, time timestamp_ntz, id int, first_run int"
 KEYS = ["busy"] * 6 + [None] * 3 + ["quiet"]
 N_RUNS = 5
+WIDE_A = "\N{FULLWIDTH LATIN CAPITAL LETTER A}"
 
 
 def random_rows(seed, count=150):
@@ -145,9 +146,9 @@ def test_a_pile_of_copies_is_counted_before_it_is_sorted(spark):
 
 
 def test_least_row_is_chosen_by_code_point_with_nulls_last(spark):
-    rows = [(1, None, 0), (1, "\U0001f3d9", 1), (1, "Ａ", None), (1, "Ａ", 2), (2, None, 3)]
+    rows = [(1, None, 0), (1, "\U0001f3d9", 1), (1, WIDE_A, None), (1, WIDE_A, 2), (2, None, 3)]
     table = frame(spark, rows, "key int, text string, number int")
-    assert_same_rows(least_rows(table, ["key"]), [(1, "Ａ", 2), (2, None, 3)])
+    assert_same_rows(least_rows(table, ["key"]), [(1, WIDE_A, 2), (2, None, 3)])
 
 
 @pytest.fixture
