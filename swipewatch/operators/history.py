@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import OPEN_END, TICK, days_up_to, moment, moments, run_time_of
@@ -115,14 +115,21 @@ def trace_versions(
     if open_versions is not None:
         listings = union_all([listings, open_versions.withColumn("run", F.lit(0))])
 
-    # A key has at most one listing per day here, so the number of days bounds its list.
-    listing = F.struct("run", *feed.values, "deleted_flg", "effective_from")
-    per_key = listings.groupBy(feed.key).agg(F.sort_array(F.collect_list(listing)).alias("all"))
-    folded = per_key.select(feed.key, _fold_listings(F.col("all"), feed, policy).alias("all"))
-    linked = F.transform(
-        "all", lambda one, index: one.withField("next_run", F.get("all", index + 1)["run"])
+    # A key has at most one listing per day here, so the number of days bounds this window.
+    by_run = Window.partitionBy(feed.key).orderBy("run")
+    whole_key = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = ["run", "last_seen", "next_run"]
+    listing = F.struct(*runs, *feed.values, "deleted_flg", "effective_from")
+    versions = (
+        listings.withColumns({"last_seen": F.col("run"), "next_run": F.lit(None).cast("int")})
+        .select(
+            feed.key,
+            F.collect_list(listing).over(whole_key).alias("listings"),
+            F.lag("run").over(by_run).isNull().alias("is_first"),
+        )
+        .where("is_first")
+        .select(feed.key, F.inline(_fold_listings(F.col("listings"), feed, policy)))
     )
-    versions = folded.select(feed.key, F.inline(linked))
 
     next_run, gone_from = F.col("next_run"), F.col("last_seen") + 1
     can_vanish = F.lit(policy.close_missing) & (F.col("deleted_flg") == 0)
@@ -152,28 +159,25 @@ def trace_versions(
 
 
 def _fold_listings(listings: Column, feed: Feed, policy: Policy) -> Column:
-    """Reduce a key's listings to those that open a version, each with the run that last saw it.
+    """Reduce a key's listings to those that open a version.
 
+    Each gets the run in which its version was ``last_seen`` and the ``next_run`` that opens one.
     This is a fold and not a lag, because a listing is compared with the values that opened the
     version. Those can differ from yesterday's when changes to and from null are overlooked.
     """
 
-    def opened_by(listing: Column) -> Column:
-        return listing.withField("last_seen", listing["run"])
-
     def step(versions: Column, listing: Column) -> Column:
-        last = F.element_at(versions, -1)
+        last, run = F.element_at(versions, -1), listing["run"]
         changed = differs(last, listing, feed.values, null_is_change=policy.null_is_change)
         continues = (last["deleted_flg"] == 0) & ~changed
         if policy.close_missing:
-            continues &= last["last_seen"] + 1 == listing["run"]
+            continues &= last["last_seen"] + 1 == run
+        prolonged = F.array(last.withField("last_seen", run))
+        succeeded = F.array(last.withField("next_run", run), listing)
         earlier = F.slice(versions, 1, F.size(versions) - 1)
-        prolonged = F.concat(earlier, F.array(last.withField("last_seen", listing["run"])))
-        extended = F.concat(versions, F.array(opened_by(listing)))
-        return F.when(continues, prolonged).otherwise(extended)
+        return F.concat(earlier, F.when(continues, prolonged).otherwise(succeeded))
 
-    first = F.transform(F.slice(listings, 1, 1), opened_by)
-    return F.aggregate(F.slice(listings, 2, F.size(listings)), first, step)
+    return F.aggregate(F.slice(listings, 2, F.size(listings)), F.slice(listings, 1, 1), step)
 
 
 def roll_back(history: DataFrame, restore_point: datetime) -> DataFrame:
