@@ -62,6 +62,13 @@ def received_names(snapshot: Snapshot) -> DataFrame:
     return waiting.select("file_name").union(archived.select("file_name"))
 
 
+def _not_yet_received(files: DataFrame, snapshot: Snapshot) -> DataFrame:
+    waiting = snapshot.read(INBOX_TABLE, schema=INBOX)
+    archived = snapshot.read(CONSUMED_TABLE, schema=_CONSUMED)
+    no_newer = [files.file_name == waiting.file_name, files.arrived_at <= waiting.arrived_at]
+    return files.join(waiting, no_newer, "left_anti").join(archived, "file_name", "left_anti")
+
+
 @dataclass(frozen=True)
 class InboxJob:
     """Works through an inbox day by day.
@@ -86,17 +93,16 @@ class InboxJob:
         A later arrival replaces a waiting file of the same name, which is how a sender corrects a
         refused day. Names that are already archived are passed over.
         """
-        day = F.when(feed_name().isNull(), STRAY).otherwise(F.col("feed_date").cast("string"))
+        part = F.when(feed_name().isNull(), STRAY).otherwise(F.col("feed_date").cast("string"))
         with self.warehouse.change() as change:
-            waiting = change.read(INBOX_TABLE, schema=INBOX)
-            archived = change.read(CONSUMED_TABLE, schema=_CONSUMED)
-            no_news = [files.file_name == waiting.file_name, files.arrived_at <= waiting.arrived_at]
-            new = files.join(waiting, no_news, "left_anti").join(archived, "file_name", "left_anti")
+            new = _not_yet_received(files, change)
             # The names alone tell which days have news, so other days' contents are not read.
-            new = new.where(F.col("feed_date").isin(feed_days(new)))
-            corrected = change.labels_holding(INBOX_TABLE, new.select("file_name"), day)
-            kept = change.read(INBOX_TABLE, corrected, INBOX).join(new, "file_name", "left_anti")
-            change.replace(INBOX_TABLE, kept.unionByName(new), by=day, labels=corrected)
+            if days := feed_days(new):
+                new = new.where(F.col("feed_date").isin(days))
+                corrected = change.labels_holding(INBOX_TABLE, new.select("file_name"), part)
+                waiting = change.read(INBOX_TABLE, corrected, INBOX)
+                kept = waiting.join(new, "file_name", "left_anti")
+                change.replace(INBOX_TABLE, kept.unionByName(new), by=part, labels=corrected)
 
     def pending_days(self) -> list[date]:
         """The days with waiting feed files that come after the last loaded day, in order."""

@@ -10,6 +10,7 @@ A table's folders carry labels, such as a day, by which parts of it can be read
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -89,16 +90,19 @@ class Snapshot:
 
         The library never deletes them. An operator may, once no job or reader is running.
         """
-        listed = {
-            folder.partition(f"/{_LABEL_COLUMN}=")[0]
-            for table in self._tables
-            for folders in self._parts(table).values()
-            for folder in folders
-        }
+        parts = [folders for table in self._tables for folders in self._parts(table).values()]
+        listed = set().union(*parts)
+        partly_listed = {posixpath.dirname(folder) for folder in listed}
+
+        def inside(folder: str) -> list[str]:
+            names = Folder(self.spark, f"{self.root}/{folder}").names()
+            return [f"{folder}/{name}" for name in names if not name.startswith("_")]
+
         written = [
-            f"{_DATA}/{table}/{name}"
-            for table in Folder(self.spark, f"{self.root}/{_DATA}").names()
-            for name in Folder(self.spark, f"{self.root}/{_DATA}/{table}").names()
+            folder
+            for table in inside(_DATA)
+            for write in inside(table)
+            for folder in (inside(write) if write in partly_listed else [write])
         ]
         return [f"{self.root}/{folder}" for folder in written if folder not in listed]
 

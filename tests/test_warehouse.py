@@ -39,6 +39,8 @@ def test_labelled_parts_are_read_and_replaced_alone(spark, warehouse):
     assert warehouse.snapshot().labels("numbers") == ["1", UNLABELLED]
     assert_same_rows(warehouse.read("numbers", ["1", "absent"]), [(7,)])
     assert_same_rows(warehouse.read("numbers"), [(0,), (3,), (7,)])
+    unused = [folder.rpartition("/")[2] for folder in warehouse.snapshot().unlisted_folders()]
+    assert unused == ["part=1", "part=2"]
 
 
 def test_only_the_parts_that_hold_a_key_are_named(spark, warehouse):
