@@ -38,6 +38,11 @@ def day_of(timestamp: str) -> Column:
     return F.col(timestamp).cast("date")
 
 
+def epoch_hour(timestamp: str) -> Column:
+    """The number of the clock hour in which a timestamp column lies, counted from 1970."""
+    return F.unix_date(day_of(timestamp)) * 24 + F.hour(timestamp)
+
+
 def days_up_to(days: Sequence[date], day: Column) -> Column:
     """How many of the ascending ``days`` are on or before ``day``; 0 for null.
 

@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import day_of
+from swipewatch.functions.clock import day_of, epoch_hour
 from swipewatch.operators.joins import lookup
+from swipewatch.session import materialize
 from swipewatch.storage.warehouse import UNLABELLED, Change
 
 # Every batch adds a folder to the days that it touches; beyond this many, a day is rewritten.
@@ -34,11 +35,11 @@ def append_unseen(change: Change, table: str, rows: DataFrame, day: Column) -> N
 
 @dataclass(frozen=True)
 class NearbyView:
-    """A result whose rows each depend only on the events of one key less than a day away.
+    """A result whose rows each depend only on the events of one key less than an hour away.
 
     Events are kept in the table ``events`` and the rows that ``compute`` makes of them in
-    ``results``. A new event can add or undo results of its key on its own and the adjacent days.
-    Only those are computed again.
+    ``results``. A new event can add or undo results of its key in its own and the adjacent clock
+    hours. Only those are computed again.
     """
 
     events: str
@@ -53,33 +54,32 @@ class NearbyView:
         is_first = not change.labels(self.events)
         stored = change.append(self.events, arrivals, by=day_of(self.event_time))
         change.consolidate(self.events, MAX_FOLDERS_PER_DAY)
-        stale_days = _days_around(stored.labels, 1)
-        if is_first:
-            results = self.compute(stored.rows)
-        else:
-            context = change.read(self.events, _days_around(stored.labels, 2))
-            fresh = self.compute(self._near(stored.rows, 2, context, self.event_time))
-            old = change.read(self.results, stale_days)
-            kept = self._near(stored.rows, 1, old, self.result_time, "left_anti")
-            results = self._near(stored.rows, 1, fresh, self.result_time).unionByName(kept)
-        change.replace(self.results, results, by=day_of(self.result_time), labels=stale_days)
+        days = _with_adjacent_days(stored.labels)
+        results = self.compute(stored.rows) if is_first else self._revise(change, stored.rows, days)
+        change.replace(self.results, results, by=day_of(self.result_time), labels=days)
         return stored.rows.select(self.key).distinct()
 
-    def _near(
-        self, arrivals: DataFrame, days: int, rows: DataFrame, time: str, how: str = "left_semi"
-    ) -> DataFrame:
-        """The rows at most ``days`` calendar days from an arrival of their key, or the others."""
-        touched = arrivals.select(self.key, F.unix_date(day_of(self.event_time)).alias("_day"))
-        around = F.explode(F.sequence(F.col("_day") - days, F.col("_day") + days))
-        reach = touched.distinct().withColumn("_day", around)
-        dated = rows.withColumn("_day", F.unix_date(day_of(time)))
-        return lookup(dated, reach, [self.key, "_day"], how).select(rows.columns)
+    def _revise(self, change: Change, arrivals: DataFrame, days: set[str]) -> DataFrame:
+        """The results of ``days``, with those near the arrivals computed again."""
+        place = [self.key, "_hour"]
+        touched = arrivals.withColumn("_hour", epoch_hour(self.event_time)).select(place).distinct()
 
+        def near(rows: DataFrame, time: str, hours: int, how: str = "left_semi") -> DataFrame:
+            around = F.explode(F.sequence(F.col("_hour") - hours, F.col("_hour") + hours))
+            timed = rows.withColumn("_hour", epoch_hour(time))
+            return lookup(timed, touched.withColumn("_hour", around), place, how).drop("_hour")
 
-def _days_around(labels: Iterable[str], days: int) -> set[str]:
+        context = near(change.read(self.events, days), self.event_time, hours=2)
+        fresh = near(self.compute(materialize(context, "context")), self.result_time, hours=1)
+        old = change.read(self.results, days)
+        kept = near(old, self.result_time, hours=1, how="left_anti")
+        return fresh.unionByName(kept).select(old.columns)
+
+
+def _with_adjacent_days(labels: Iterable[str]) -> set[str]:
     centres = [date.fromisoformat(label).toordinal() for label in labels]
     return {
         date.fromordinal(ordinal).isoformat()
         for centre in centres
-        for ordinal in range(max(centre - days, 1), min(centre + days, date.max.toordinal()) + 1)
+        for ordinal in range(max(centre - 1, 1), min(centre + 1, date.max.toordinal()) + 1)
     }

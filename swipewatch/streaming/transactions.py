@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.analytics import cards, terminals
 from swipewatch.fraud import city_hop, documents, probing
-from swipewatch.functions.clock import day_of
+from swipewatch.functions.clock import day_of, epoch_hour
 from swipewatch.operators.dedup import least_rows
 from swipewatch.operators.joins import lookup
 from swipewatch.operators.sequences import Sequences, previous
@@ -52,27 +52,27 @@ def _first_hop(hops: DataFrame, *keys: str) -> DataFrame:
     return first.select("card_num", "first_hop_dt", "from_city", "to_city", "n_hops")
 
 
-def _hops_per_day(sightings: DataFrame) -> DataFrame:
+def _hops_per_hour(sightings: DataFrame) -> DataFrame:
     by_card = Sequences.plan(sightings, ["card_num"], ["transaction_date", "city"])
     ordered = by_card.with_previous(by_card.with_copies(sightings), by_card.order)
     hops = ordered.where(city_hop.is_hop()).select(
         "card_num",
-        day_of("transaction_date").alias("day"),
+        epoch_hour("transaction_date").alias("hour"),
         F.col("transaction_date").alias("first_hop_dt"),
         previous("city").alias("from_city"),
         F.col("city").alias("to_city"),
         F.lit(1).alias("n_hops"),
     )
-    return _first_hop(hops, "card_num", "day")
+    return _first_hop(hops, "card_num", "hour")
 
 
-_DAILY_HOPS = NearbyView(
+_HOURLY_HOPS = NearbyView(
     events="card_sightings",
-    results="card_hops_per_day",
+    results="card_hops_per_hour",
     key="card_num",
     event_time="transaction_date",
     result_time="first_hop_dt",
-    compute=_hops_per_day,
+    compute=_hops_per_hour,
 )
 
 
@@ -80,9 +80,9 @@ def alert_city_hops(change: Change, batch: DataFrame, cities: DataFrame) -> None
     """Keep one alert per hopping card. ``cities`` gives each ``terminal`` one ``city``."""
     placed = lookup(batch, cities, "terminal")
     sightings = placed.select("card_num", "transaction_date", "city").dropna()
-    touched = _DAILY_HOPS.update(change, sightings)
-    daily = change.read(_DAILY_HOPS.results).join(touched, "card_num", "left_semi")
-    fresh = _first_hop(daily, "card_num")
+    touched = _HOURLY_HOPS.update(change, sightings)
+    hourly = change.read(_HOURLY_HOPS.results).join(touched, "card_num", "left_semi")
+    fresh = _first_hop(hourly, "card_num")
     kept = change.read(CITY_HOP_ALERTS, schema=fresh.schema).join(touched, "card_num", "left_anti")
     change.replace(CITY_HOP_ALERTS, fresh.unionByName(kept))
 
