@@ -105,11 +105,15 @@ def test_stored_habits_score_odd_rows_of_unknown_cards(spark, small_dir, tangled
     assert np.isfinite([row.score for row in scores.collect()]).all()
 
 
-def test_dispute_model_on_held_out_cases(spark, medium_dir, warehouse):
-    scores = learning.fraud_score_model(spark, medium_dir, warehouse.root)
+def test_every_new_case_is_scored_once(spark, data_dir):
+    scores = learning.fraud_score_model(spark, data_dir)
     new_cases = "SELECT case_id, is_fraud FROM dispute_cases WHERE opened_at >= '2024-03-12'"
-    assert_same_rows(scores.drop("score"), sql_rows(medium_dir, new_cases))
+    assert_same_rows(scores.drop("score"), sql_rows(data_dir, new_cases))
     assert all(0 <= row.score <= 1 for row in scores.collect())
+
+
+def test_dispute_model_on_held_out_cases(spark, medium_dir, warehouse):
+    scores = learning.fraud_score_model(spark, medium_dir, warehouse.root)
     judged = [(row.score, row.is_fraud) for row in scores.collect() if row.is_fraud in (0, 1)]
     area = area_under_roc(*zip(*judged, strict=True))
     assert area >= 0.85
@@ -137,15 +141,15 @@ def test_one_sided_training_gives_equal_scores(spark, tangled_dir, tmp_path):
     assert learning.fraud_score_model(spark, all_cleared).select("score").distinct().count() == 1
 
 
-def test_segments_are_tight(spark, medium_dir):
-    cards = learning.card_behaviour_segments(spark, medium_dir)
+def test_segments_are_tight(spark, data_dir):
+    cards = learning.card_behaviour_segments(spark, data_dir)
     features = """
         SELECT card_num, ln(count(*)), avg(ln(1 + amount)),
                count(*) FILTER (oper_result = 'REJECT') / count(*),
                count(*) FILTER (hour(transaction_date) < 6) / count(*)
         FROM card_transactions
         WHERE card_num NOT NULL AND transaction_date NOT NULL AND amount > 0 GROUP BY 1"""
-    assert_same_rows(cards.drop("segment"), sql_rows(medium_dir, features))
+    assert_same_rows(cards.drop("segment"), sql_rows(data_dir, features))
 
     table = cards.toPandas()
     points = table[segments.FEATURES].to_numpy()

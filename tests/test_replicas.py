@@ -1,5 +1,6 @@
 """Copying the bank's tables from files and from a database. The rows are made up for the tests."""
 
+import json
 import os
 import uuid
 from contextlib import closing
@@ -7,6 +8,7 @@ from contextlib import closing
 import pytest
 from pyspark.sql import functions as F
 
+from swipewatch import cli
 from swipewatch.schemas import BANK_TABLES, TEXT, TIME
 from swipewatch.sources.database import Database
 from swipewatch.sources.tables import Tables
@@ -48,6 +50,14 @@ def test_extract_returns_every_row_once(warehouse, url, slices):
     assert warehouse.read("bank_clients").isEmpty()
 
 
+def test_extract_command_reads_a_settings_file(spark, warehouse, url, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    connection = tmp_path / "bank.json"
+    connection.write_text(json.dumps({"url": url, "tables": {"bank_cards": "app.bank_cards"}}))
+    cli.main(["extract", str(connection), "--warehouse", warehouse.root])
+    assert_same_rows(warehouse.read("bank_cards"), CARD_ROWS)
+
+
 def test_extract_is_not_published_if_counts_disagree(warehouse, url, monkeypatch):
     monkeypatch.setattr(Database, "count", lambda *_: 1)
     with pytest.raises(ReplicationError, match="has 1 rows"):

@@ -17,7 +17,7 @@ from swipewatch.storage.history_table import HistoryTable
 from swipewatch.storage.warehouse import Warehouse
 from swipewatch.streaming import inbox, sink, snapshots, state
 from tests import by_hand, tangled
-from tests.support import arrow_table, assert_same_rows, at, sql_rows
+from tests.support import arrow_table, assert_same_rows, at, sql_rows, write_tables
 
 
 class Growing:
@@ -134,13 +134,16 @@ def test_half_a_snapshot_is_never_applied(spark, tangled_dir, tmp_path, warehous
 
 
 def test_each_file_lands_once(spark, medium_dir, tmp_path):
-    files = by_hand.table(medium_dir, "inbox_files")
+    # Beside the sample's files, some that are made up for the test, with nothing in them.
+    hollow = [(f"{prefix}_", tangled.DAYS[0], at("2024-03-06"), b"") for prefix in by_hand.LAYOUTS]
+    files = by_hand.table(medium_dir, "inbox_files") + hollow
+    files += tangled.tables(seed=1)["inbox_files"]
     feed = Growing(tmp_path, "inbox_files", {})
     for batch in (files[:70], files[50:]):
         feed.deliver(batch)
         landed = streams.stream_inbox_ingest(spark, feed.data_dir, feed.root)
 
-    staged = by_hand.staged_files(medium_dir)
+    staged = by_hand.staged_files(write_tables(tmp_path / "all", inbox_files=files))
     status = {True: "landed", False: "unreadable"}
     assert_same_rows(
         landed.select("file_name", "status", "n_rows", "n_keys"),
