@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import TICK, day_of, time_text
+from swipewatch.functions.clock import TICK, day_of, moment, time_text
 from swipewatch.operators.history import is_open, trace_versions
 from swipewatch.operators.joins import feed_days, union_all
 from swipewatch.schemas import REJECT, SUCCESS, TIME, Feed
@@ -92,6 +93,25 @@ def load_counts(deliveries: DataFrame, feed: Feed) -> DataFrame:
     return per_day.select("feed", *per_day.drop("feed").columns, n_history)
 
 
+def run_counts(facts: DataFrame, history: DataFrame, feed: Feed, run_time: datetime) -> DataFrame:
+    """One row with the figures of ``load_counts`` for one run, read off the stored tables."""
+    opened = F.col("effective_from") == moment(run_time)
+    closed = F.col("effective_to") == moment(run_time) - TICK
+    keys = (
+        history.where(opened | closed)
+        .groupBy(feed.key)
+        .agg(F.some(opened).alias("opened"), F.some(closed).alias("closed"))
+    )
+    fate = F.when(~F.col("closed"), "new").when(F.col("opened"), "changed").otherwise("deleted")
+    items = union_all(
+        rows.select(kind.alias("kind"))
+        for rows, kind in [(facts, F.lit("fact")), (keys, fate), (history, F.lit("history"))]
+    )
+    kinds = ["fact", "new", "changed", "deleted", "history"]
+    counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in kinds]
+    return items.agg(F.lit(feed.name).alias("feed"), *counts)
+
+
 def faulty_keys(table_name: str, rows: DataFrame, key: Column) -> DataFrame:
     """Null and repeated keys, within each ``feed_date`` if the table has one.
 

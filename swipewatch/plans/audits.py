@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.analytics import quality
+from swipewatch.ingest.daily import CONSUMED_TABLE
+from swipewatch.ingest.facts import fact_table
 from swipewatch.operators.joins import union_all
+from swipewatch.plans import inbox
+from swipewatch.schemas import FEEDS, Feed
 from swipewatch.session import concurrently
 from swipewatch.sources.tables import Tables
+from swipewatch.storage.history_table import HistoryTable, last_run
 from swipewatch.storage.warehouse import Warehouse
 
 
@@ -21,6 +26,23 @@ def load_audit_counts(spark: SparkSession, data_dir: str, root: str | None = Non
     return Warehouse(spark, root).store("load_audit", union_all(counts))
 
 
+def audit_row_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per feed, the facts, the new, changed and deleted keys and the versions of the last load.
+
+    A warehouse that has not loaded any files yet first loads the inbox's earliest day.
+    """
+    warehouse = Warehouse(spark, root)
+    if CONSUMED_TABLE not in warehouse.snapshot().tables():
+        inbox.daily_fraud_run(spark, data_dir, warehouse.root)
+    state = warehouse.snapshot()
+
+    def counts(feed: Feed) -> DataFrame:
+        facts = state.read(fact_table(feed), schema=feed.fact_schema)
+        return quality.run_counts(facts, HistoryTable(feed).read(state), feed, last_run(state))
+
+    return union_all(map(counts, FEEDS))
+
+
 def transaction_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each day's transaction delivery: volume, gaps, repeats and lateness."""
     return quality.delivery_profile(Tables(spark, data_dir).transactions)

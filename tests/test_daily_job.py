@@ -6,13 +6,13 @@ import pytest
 
 from swipewatch.fraud.report import read_report
 from swipewatch.ingest.daily import ARCHIVE_TABLE, DayRefused, DayRun
-from swipewatch.plans import inbox, streams
+from swipewatch.plans import audits, audits_sql, inbox, streams
 from swipewatch.schemas import FEEDS, INBOX, TERMINALS
 from swipewatch.sources.tables import Tables
 from swipewatch.storage.history_table import HistoryTable
 from swipewatch.storage.warehouse import Warehouse
 from tests import by_hand, tangled
-from tests.support import assert_same_rows, at, frame, text_file, workbook, write_tables
+from tests.support import assert_same_rows, at, frame, sql_rows, text_file, workbook, write_tables
 
 FIRST, SECOND, THIRD = tangled.DAYS[:3]
 
@@ -63,6 +63,21 @@ def test_restart_leaves_what_an_undisturbed_run_would(spark, tangled_dir, tmp_pa
     assert Warehouse(spark, str(tmp_path)).snapshot().version == left.version
 
 
+def test_counts_of_the_last_load_equal_those_of_the_typed_feeds(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **tangled.tables(seed=1) | {"terminal_history": []})
+    expected = sql_rows(data_dir, audits_sql.LOAD_COUNTS)
+    root = str(tmp_path / "warehouse")
+
+    def counts_of(day):
+        return [(feed, *counts) for feed, feed_date, *counts in expected if feed_date == day]
+
+    no_blacklist_yet = ("blacklist", 0, 0, 0, 0, 0)
+    first = audits.audit_row_counts(spark, data_dir, root)
+    assert_same_rows(first, [*counts_of(FIRST), no_blacklist_yet])
+    inbox.inbox_backfill(spark, data_dir, root)
+    assert_same_rows(audits.audit_row_counts(spark, data_dir, root), counts_of(THIRD))
+
+
 def test_streamed_files_give_the_same_report(spark, tangled_dir):
     expected = by_hand.report(tangled_dir, quarantine=True)
     assert_same_rows(streams.stream_inbox_fraud_report(spark, tangled_dir), expected)

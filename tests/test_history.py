@@ -11,10 +11,11 @@ from swipewatch.fraud import replay
 from swipewatch.fraud.report import read_report
 from swipewatch.functions.clock import OPEN_END, TICK, run_time_of
 from swipewatch.operators import history
-from swipewatch.operators.changes import capture_changes
+from swipewatch.operators.changes import capture_changes, change_log
+from swipewatch.operators.dedup import daily_rows
 from swipewatch.plans import bank, fraud, fraud_sql, history_sql
 from swipewatch.plans.history import terminal_history_merge, with_end_as_text
-from swipewatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS
+from swipewatch.schemas import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS
 from swipewatch.sources.tables import Tables
 from swipewatch.storage import upserts
 from swipewatch.storage.history_table import HistoryTable
@@ -143,6 +144,18 @@ def test_replay_in_stretches_equals_one_replay(spark, tangled_dir, warehouse, mo
     assert warehouse.snapshot().version == finished.version
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_change_capture_agrees_with_the_change_log(spark, tangled_dir, feed):
+    deliveries = Tables(spark, tangled_dir).feeds[feed]
+    days = tangled.DAYS[2:4]
+    before, after = (daily_rows(deliveries, feed.key).where(F.col("feed_date") == d) for d in days)
+    logged = change_log(before.union(after), feed, days).where(F.col("feed_date") == days[1])
+    assert_same_rows(
+        capture_changes(after, before, feed).select("change_type", feed.key),
+        logged.select("change_type", feed.key),
+    )
+
+
 def test_change_capture_keeps_the_product_of_repeats(spark):
     def terminals(city, copies):
         rows = [("T1", "POS", city, None, DAYS[0])] * copies
