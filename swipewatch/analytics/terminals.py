@@ -115,6 +115,8 @@ def spread_risk(
     Cards hear only from terminals and terminals only from cards. So each step crosses the edges
     in one direction only, carrying that side's risk of this iteration and of the next.
     """
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
     visits = transactions.select("card_num", "terminal").dropna().distinct()
     flagged = lookup(visits, _confirmed(disputes, "card_num"), "card_num", "left")
     edges = materialize(flagged.withColumnRenamed("card_num", "card"), "network")
@@ -136,7 +138,6 @@ def spread_risk(
     nodes = edges.groupBy(side).agg(
         degree, start[side].alias("risk"), (restart * start[side]).alias("next_risk")
     )
-    senders = edges.groupBy(other).agg(start[other].alias("next_risk"))
     for step in range(1, iterations + 1):
         senders = nodes if step % ITERATIONS_PER_CHECKPOINT else materialize(nodes, "risk")
         receivers = lookup(edges, senders, side).groupBy(other)

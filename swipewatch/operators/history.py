@@ -104,7 +104,6 @@ def trace_versions(
     continue an earlier history and are returned too. Besides the history columns, ``replaced``
     tells whether a version was closed by a change, rather than by absence or not at all.
     """
-    run_times = moments(run_time_of(day) for day in days)
     listings = daily_rows(deliveries, feed.key).withColumns(
         {
             "run": days_up_to(days, F.col("feed_date")),
@@ -130,7 +129,12 @@ def trace_versions(
         .where("is_first")
         .select(feed.key, F.inline(_fold_listings(F.col("listings"), feed, policy)))
     )
+    return versions.select(*feed.columns, F.inline(_periods(days, policy)))
+
 
+def _periods(days: Sequence[date], policy: Policy) -> Column:
+    """The flag and bounds of a folded version, and of the tombstone after it if there is one."""
+    run_times = moments(run_time_of(day) for day in days)
     next_run, gone_from = F.col("next_run"), F.col("last_seen") + 1
     can_vanish = F.lit(policy.close_missing) & (F.col("deleted_flg") == 0)
     vanishes = can_vanish & (gone_from < F.coalesce(next_run, F.lit(len(days) + 1)))
@@ -150,12 +154,11 @@ def trace_versions(
         F.when(vanishes, gone_from).otherwise(next_run),
         ~vanishes & next_run.isNotNull(),
     )
-    periods = F.array(presence)
-    if policy.tombstones:
-        gone_at = F.try_element_at(run_times, gone_from)
-        absence = period(F.lit(1), gone_at, next_run, next_run.isNotNull())
-        periods = those_that_apply([(F.lit(True), presence), (vanishes, absence)])
-    return versions.select(*feed.columns, F.inline(periods))
+    if not policy.tombstones:
+        return F.array(presence)
+    gone_at = F.try_element_at(run_times, gone_from)
+    absence = period(F.lit(1), gone_at, next_run, next_run.isNotNull())
+    return those_that_apply([(F.lit(True), presence), (vanishes, absence)])
 
 
 def _fold_listings(listings: Column, feed: Feed, policy: Policy) -> Column:
