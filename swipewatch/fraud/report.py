@@ -25,8 +25,11 @@ HIT_KEY = ["event_dt", "passport", "event_type"]
 
 
 def report_card_owners(hits: DataFrame, bank: Bank, report_dt: Column) -> DataFrame:
-    """Report rows for hits on a ``card_num``: one per hit and chain to an owner."""
-    owned = lookup(hits, bank.owners(), "card_num")
+    """Report rows for hits on a ``card_num``: one per hit and chain to an owner.
+
+    Hits are few, so the chain is followed from them and not worked out for every card.
+    """
+    owned = bank.with_holders(lookup(bank.card_accounts(), hits, "card_num"))
     return owned.withColumn("report_dt", report_dt).select(REPORT.names)
 
 

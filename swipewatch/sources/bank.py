@@ -49,8 +49,11 @@ class Bank:
 
     def owners(self) -> DataFrame:
         """One row per matching card row, account row and client row, so repeats multiply."""
-        held = self.card_accounts().join(self.account_holders(), "account")
-        return held.join(self.people(), "client_id")
+        return self.with_holders(self.card_accounts())
+
+    def with_holders(self, rows: DataFrame) -> DataFrame:
+        """Join rows that have an ``account`` to each matching account row and client row."""
+        return rows.join(self.account_holders(), "account").join(self.people(), "client_id")
 
     def distinct_owners(self, *identity: str) -> DataFrame:
         """One row per card and owner, who is told apart by ``passport``, ``client_id`` or both.

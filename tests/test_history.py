@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from swipewatch.fraud import replay
-from swipewatch.fraud.report import read_report
+from swipewatch.fraud.report import append_hits, read_report
+from swipewatch.fraud.rules import Limits, Rules
 from swipewatch.functions.clock import OPEN_END, TICK, run_time_of
 from swipewatch.operators import history
 from swipewatch.operators.changes import capture_changes, change_log
@@ -19,6 +20,7 @@ from swipewatch.schemas import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS
 from swipewatch.sources.tables import Tables
 from swipewatch.storage import upserts
 from swipewatch.storage.history_table import HistoryTable
+from swipewatch.storage.warehouse import Warehouse
 from tests import by_hand, tangled
 from tests.support import assert_same_rows, frame, sql_rows
 
@@ -144,6 +146,21 @@ def test_replay_in_stretches_equals_one_replay(spark, tangled_dir, warehouse, mo
     assert warehouse.snapshot().version == finished.version
 
 
+def test_replay_equals_daily_runs_under_other_limits(spark, tangled_dir, warehouse):
+    tables = Tables(spark, tangled_dir)
+    limits = Limits(timedelta(minutes=5), probing_rejects=2, probing_within=timedelta(hours=1))
+    days = tangled.DAYS[:3]
+    replay.replay_days(warehouse, tables.feeds, tables.bank, last_day=days[-1], limits=limits)
+    with Warehouse(spark).change() as change:
+        for day in days:
+            for feed, rows in tables.feeds.items():
+                snapshot = rows.where(F.col("feed_date") == day)
+                HistoryTable(feed).merge_snapshot(change, snapshot, run_time_of(day))
+            rules = Rules.over_histories(change, tables.bank, limits)
+            append_hits(change, rules.all_hits(run_time_of(day)))
+    assert_same_rows(read_report(warehouse.snapshot()), read_report(change))
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_change_capture_agrees_with_the_change_log(spark, tangled_dir, feed):
     deliveries = Tables(spark, tangled_dir).feeds[feed]
