@@ -22,7 +22,7 @@ from swipewatch.sources.tables import Tables
 from swipewatch.storage.history_table import HistoryTable
 from swipewatch.storage.warehouse import Warehouse
 from swipewatch.streaming import inbox, sink, snapshots, transactions
-from swipewatch.streaming.replay import replay
+from swipewatch.streaming.playback import play_back
 
 INBOX_WAVES = 3
 
@@ -105,5 +105,5 @@ def stream_inbox_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     job = open_job(tables, root=None, quarantine=True)
     start = partial(inbox.start_daily_job, job=job, listing=lambda: tables.inbox)
-    replay(tables.inbox, epoch_micros(F.col("arrived_at")), INBOX_WAVES, start)
+    play_back(tables.inbox, epoch_micros(F.col("arrived_at")), INBOX_WAVES, start)
     return read_report(job.warehouse.snapshot())

@@ -12,7 +12,7 @@ from swipewatch.functions.ordering import count_up_to
 from swipewatch.session import scratch_folder
 
 
-def replay(
+def play_back(
     rows: DataFrame, arrival: Column, n_waves: int, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:
     """Deliver all rows in about equal waves, ordered by the number ``arrival``.
@@ -20,7 +20,7 @@ def replay(
     For each wave the job is started, resumes from its checkpoint, catches up and stops.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
+    folder = scratch_folder(spark, "playback")
     shares = [wave / n_waves for wave in range(n_waves)]
     starts = sorted(set(rows.agg(F.percentile_approx(arrival, shares)).first()[0] or [0]))
     wave_of_row = F.greatest(count_up_to(F.lit(starts), len(starts), arrival), F.lit(1))

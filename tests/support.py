@@ -44,12 +44,17 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-def sql_rows(data_dir, statement):
-    """The result of a DuckDB statement over a data folder."""
+def sql_result(data_dir, statement):
+    """The column names and the rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return connection.execute(statement).fetchall()
+        result = connection.sql(statement)
+        return result.columns, result.fetchall()
+
+
+def sql_rows(data_dir, statement):
+    return sql_result(data_dir, statement)[1]
 
 
 def bag(rows):

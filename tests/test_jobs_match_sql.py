@@ -18,7 +18,7 @@ from swipewatch.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, sql_result, sql_rows
 
 STATEMENTS = {
     inbox.feed_manifest: inbox_sql.FEED_MANIFEST,
@@ -90,7 +90,10 @@ pytestmark = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__na
 
 
 def test_on_sample_tables(spark, small_dir, job):
-    assert_same_rows(job(spark, small_dir), sql_rows(small_dir, STATEMENTS[job]))
+    columns, rows = sql_result(small_dir, STATEMENTS[job])
+    result = job(spark, small_dir)
+    assert result.columns == columns
+    assert_same_rows(result, rows)
 
 
 @pytest.mark.usefixtures("thin_slices")

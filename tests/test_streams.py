@@ -15,7 +15,7 @@ from swipewatch.schemas import TERMINALS
 from swipewatch.sources.tables import SCHEMAS, Tables
 from swipewatch.storage.history_table import HistoryTable
 from swipewatch.storage.warehouse import Warehouse
-from swipewatch.streaming import inbox, sink, snapshots, state
+from swipewatch.streaming import inbox, sink, snapshots, state, transactions
 from tests import by_hand, tangled
 from tests.support import arrow_table, assert_same_rows, at, sql_rows, write_tables
 
@@ -32,8 +32,9 @@ class Growing:
             pq.write_table(rows, folder / f"{other}.parquet")
 
     def deliver(self, rows):
-        number = len(list(self._table.iterdir()))
-        pq.write_table(arrow_table(rows, self._schema), self._table / f"{number}.parquet")
+        number, draft = len(list(self._table.iterdir())), self._table.parent / "draft"
+        pq.write_table(arrow_table(rows, self._schema), draft)
+        draft.rename(self._table / f"{number}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -92,6 +93,21 @@ def test_late_row_joins_two_sessions(spark, tmp_path):
     )
 
 
+def test_a_running_stream_updates_its_table_as_files_arrive(spark, tmp_path, warehouse):
+    feed = Growing(tmp_path, "card_transactions", {})
+    stream = Tables(spark, feed.data_dir).stream("card_transactions")
+    running = sink.start(stream, warehouse, "live", transactions.pass_on_once, every="1 second")
+    try:
+        for count in (1, 2):
+            feed.deliver([use(number, "2024-03-05 10:00") for number in range(count)])
+            # The first wait may end with a trigger that had listed the folder just before.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert warehouse.read(transactions.DISTINCT_TRANSACTIONS).count() == count
+    finally:
+        running.stop()
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_stop_in_mid_batch_neither_loses_nor_repeats(
     spark, tmp_path, monkeypatch, after_publishing
