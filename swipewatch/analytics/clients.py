@@ -9,7 +9,7 @@ from swipewatch.functions.text import normalised_name
 from swipewatch.operators.graph import components_of_groups, nearest_sources
 from swipewatch.operators.joins import latest_delivery, lookup, union_all
 from swipewatch.operators.similarity import one_edit_apart
-from swipewatch.session import materialize
+from swipewatch.session import concurrently, materialize
 
 # Entered where a customer gave no phone number.
 PLACEHOLDER_PHONE = "+999 000 000-00-00"
@@ -100,6 +100,10 @@ def distance_to_blacklist(
     clients: DataFrame, accounts: DataFrame, blacklist: DataFrame
 ) -> DataFrame:
     """How many shared identifiers separate each client from one on the latest blacklist."""
-    sources = _listed_clients(clients, latest_delivery(blacklist))
-    found = nearest_sources(shared_identifiers(clients, accounts), sources)
+    listed = _listed_clients(clients, latest_delivery(blacklist))
+    memberships, sources = concurrently(
+        clients.sparkSession,
+        [lambda: shared_identifiers(clients, accounts), lambda: materialize(listed, "sources")],
+    )
+    found = nearest_sources(memberships, sources)
     return found.withColumnsRenamed({"node": "client_id", "source": "nearest_source"})

@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.operators.dedup import least_rows
 from swipewatch.operators.joins import lookup, union_all
 from swipewatch.session import materialize
 
@@ -103,6 +104,24 @@ def nearest_sources(
     """Each reachable ``node`` with its ``distance`` in shared groups and least nearest ``source``.
 
     ``memberships`` has distinct rows of ``node`` and ``group``, and ``sources`` distinct nodes.
+    A node in a single group lies on no path between others. Such leaves, of which a huge group
+    mostly consists, are left out of the search and get their distance from their group afterwards.
+    """
+    per_node = memberships.groupBy("node").agg(F.count("*").alias("n_groups"))
+    leaves = per_node.where(F.col("n_groups") == 1).join(sources, "node", "left_anti")
+    marked = materialize(lookup(memberships, leaves, "node", "left"), "memberships")
+    is_leaf = F.isnotnull("n_groups")
+
+    core = marked.where(~is_leaf).select("node", "group")
+    found = materialize(_search(core, sources, max_local), "distances")
+    nearest = least_rows(lookup(core, found, "node"), ["group"], ["distance", "source"])
+    beyond = lookup(marked.where(is_leaf), nearest, "group")
+    return found.union(beyond.select("node", F.col("distance") + 1, "source"))
+
+
+def _search(memberships: DataFrame, sources: DataFrame, max_local: int) -> DataFrame:
+    """Breadth-first search from all sources at once.
+
     Components of at most ``max_local`` memberships are spread over the tasks and searched there,
     so that a long chain does not cost a shuffle per link. Larger ones are searched with joins.
     """
