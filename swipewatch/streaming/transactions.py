@@ -135,19 +135,30 @@ def watch_rejections(change: Change, batch: DataFrame) -> None:
 
 
 def extend_sessions(change: Change, batch: DataFrame) -> None:
-    """Merge rows into their cards' sessions.
+    """Merge rows into their cards' sessions, which are kept by their last day.
 
-    Sessions are kept by their last day. Those that ended well before the batch's earliest row
-    cannot change and are not read.
+    Only sessions within reach of their card's new rows are merged again, and only the days that
+    hold such a session are rewritten.
     """
     arrivals = cards.as_sessions(batch)
-    days = change.labels(CARD_SESSIONS)
-    if days:
-        (horizon,) = arrivals.agg((F.min("first_dt") - cards.SESSION_GAP).cast("string")).first()
-        days = [day for day in days if horizon and day >= horizon[: len(day)]]
-    stored = change.read(CARD_SESSIONS, days, arrivals.schema)
-    touched = arrivals.select("card_num").distinct()
-    reopened = lookup(stored, touched, "card_num", "left_semi")
-    kept = lookup(stored, touched, "card_num", "left_anti")
-    sessions = cards.merge_sessions(arrivals.unionByName(reopened)).unionByName(kept)
-    change.replace(CARD_SESSIONS, sessions, by=day_of("last_dt"), labels=days)
+    reach = arrivals.groupBy("card_num").agg(
+        (F.min("first_dt") - cards.SESSION_GAP).alias("reach_from"),
+        (F.max("last_dt") + cards.SESSION_GAP).alias("reach_to"),
+    )
+    overlaps = (F.col("last_dt") > F.col("reach_from")) & (F.col("first_dt") < F.col("reach_to"))
+    last_day = day_of("last_dt").cast("string")
+
+    def stored(days: list[str], *, in_reach: bool) -> DataFrame:
+        sessions = change.read(CARD_SESSIONS, days, arrivals.schema)
+        joined = lookup(sessions, reach, "card_num", "left")
+        return joined.where(overlaps.eqNullSafe(True) == in_reach).select(sessions.columns)
+
+    pieces, days = arrivals, []
+    if all_days := change.labels(CARD_SESSIONS):
+        (horizon,) = reach.agg(F.min(day_of("reach_from")).cast("string")).first()
+        recent = [day for day in all_days if horizon and day >= horizon]
+        reached = materialize(stored(recent, in_reach=True), "sessions")
+        pieces = arrivals.unionByName(reached)
+        days = [day for (day,) in reached.select(last_day).distinct().collect()]
+    updated = cards.merge_sessions(pieces).unionByName(stored(days, in_reach=False))
+    change.replace(CARD_SESSIONS, updated, by=last_day, labels=days)
