@@ -132,7 +132,8 @@ def screen(deliveries: DataFrame, blacklist: DataFrame, owners: DataFrame) -> Da
     ``owners`` is ``Bank.distinct_owners`` by client and passport.
     """
     listed = blacklist.select("passport", "feed_date", F.lit(True).alias("listed")).distinct()
-    owned = lookup(deliveries, owners, "card_num")
+    once = deliveries.select("transaction_id", "transaction_date", "card_num", "feed_date")
+    owned = lookup(once.distinct(), owners, "card_num")
     checked = lookup(owned, listed, ["passport", "feed_date"], "left")
     reason = _reasons(blacklisted=F.col("listed"))
     return checked.select("transaction_id", "feed_date", "card_num", "client_id", reason)

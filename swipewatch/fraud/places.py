@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.operators.changes import change_log
 from swipewatch.operators.dedup import daily_rows, latest_rows
 from swipewatch.operators.joins import feed_days, join_as_of
+from swipewatch.operators.skew import join_busy_keys_apart
 from swipewatch.schemas import TERMINALS
 
 
@@ -38,17 +42,16 @@ def moves(snapshots: DataFrame) -> DataFrame:
 def with_city(transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the ``city`` of the terminal as last listed on or before the transaction's day."""
     listings = daily_rows(_cities(snapshots), "terminal")
-    return _as_last_listed(transactions, listings, snapshots).drop("snapshot_date")
+    return _as_last_listed(transactions, listings, feed_days(snapshots)).drop("snapshot_date")
 
 
 def with_terminal(transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the terminal's type, city and address as last listed, and that ``snapshot_date``."""
     listings = daily_rows(snapshots.withColumnRenamed("terminal_id", "terminal"), "terminal")
-    return _as_last_listed(transactions, listings, snapshots)
+    as_of = partial(_as_last_listed, days=feed_days(snapshots))
+    return join_busy_keys_apart(transactions, listings, "terminal", as_of)
 
 
-def _as_last_listed(
-    transactions: DataFrame, listings: DataFrame, snapshots: DataFrame
-) -> DataFrame:
+def _as_last_listed(transactions: DataFrame, listings: DataFrame, days: list[date]) -> DataFrame:
     dated = listings.withColumnRenamed("feed_date", "snapshot_date")
-    return join_as_of(transactions, dated, "terminal", "transaction_date", feed_days(snapshots))
+    return join_as_of(transactions, dated, "terminal", "transaction_date", days)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from swipewatch.functions.clock import day_of, epoch_hour
 from swipewatch.operators.dedup import least_rows
 from swipewatch.operators.joins import lookup
 from swipewatch.operators.sequences import Sequences, previous
+from swipewatch.operators.skew import join_busy_keys_apart
 from swipewatch.schemas import TRANSACTIONS
 from swipewatch.session import materialize
 from swipewatch.sources.bank import Bank
@@ -78,7 +81,7 @@ _HOURLY_HOPS = NearbyView(
 
 def alert_city_hops(change: Change, batch: DataFrame, cities: DataFrame) -> None:
     """Keep one alert per hopping card. ``cities`` gives each ``terminal`` one ``city``."""
-    placed = lookup(batch, cities, "terminal")
+    placed = join_busy_keys_apart(batch, cities, "terminal", partial(lookup, on="terminal"))
     sightings = placed.select("card_num", "transaction_date", "city").dropna()
     touched = _HOURLY_HOPS.update(change, sightings)
     hourly = change.read(_HOURLY_HOPS.results).join(touched, "card_num", "left_semi")

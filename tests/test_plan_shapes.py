@@ -2,12 +2,14 @@
 
 import inspect
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from swipewatch.cli import jobs
 from swipewatch.operators.joins import lookup
+from swipewatch.operators.skew import join_busy_keys_apart
 from swipewatch.plans import activity, fraud, history, inbox
 from tests.support import settings
 
@@ -57,6 +59,23 @@ def test_lookup_splits_a_busy_key_between_two_aggregates(spark, plan_of, how):
         assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("piled_key", ["0", "NULL"])
+def test_a_pile_of_identical_rows_is_joined_by_many_tasks(spark, piled_key):
+    numbers = spark.range(0, 300_000, numPartitions=8)
+    rows = numbers.selectExpr(f"if(id % 3 = 0, {piled_key}, id) AS key")
+    table = numbers.selectExpr("id AS key", "xxhash64(id) AS value")
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, limits):
+        joined = join_busy_keys_apart(rows, table, "key", partial(lookup, on="key", how="left"))
+        tasks = joined.groupBy(F.spark_partition_id())
+        per_task = tasks.agg(F.count("*"), F.max("value")).collect()
+    assert sum(row[1] for row in per_task) == 300_000
+    assert max(row[1] for row in per_task) < 50_000
+
+
 @pytest.mark.usefixtures("thin_slices")
 def test_rank_limits_apply_before_the_shuffle(spark, small_dir, plan_of):
     for job in (fraud.fraud_amount_probing, activity.terminal_reject_ranking):
