@@ -1,3 +1,10 @@
 """Card-fraud warehouse on Apache Spark: feed ingestion, versioned histories and fraud rules."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Executors receive Python functions with their task, so they need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import sys
 from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,27 +14,26 @@ from swipewatch.operators.dedup import least_rows
 from swipewatch.operators.joins import lookup, union_all
 from swipewatch.session import materialize
 
-# Executors receive the partition helpers with the task, so they need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MAX_LOCAL_MEMBERSHIPS = 200_000
+LINKS_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with the least node of its ``component``.
 
-    ``edges`` has two text columns. Every pass collapses what each partition can see and then
+    ``edges`` has two columns of one type. Every pass collapses what each task can see and then
     rewires the rest with the large-star and small-star steps of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014). Passes grow with the logarithm of a chain's length.
     """
-    pointers = _oriented(edges)
+    pointers = materialize(_oriented(edges), "edges")
     while True:
-        collapsed = pointers.hint("rebalance", "node").mapInPandas(_collapse, pointers.schema)
+        n_parts = pointers.count() // LINKS_PER_TASK + 1
+        collapsed = pointers.repartition(n_parts).mapInPandas(_collapse, pointers.schema)
         pointers = materialize(collapsed, "components")
         if _is_star_forest(pointers):
             roots = pointers.select(F.col("root").alias("node"), "root").distinct()
             return pointers.unionByName(roots).withColumnRenamed("root", "component")
-        pointers = _small_star(_large_star(pointers))
+        pointers = materialize(_small_star(_large_star(pointers)), "edges")
 
 
 def _oriented(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import io
 import posixpath
-import sys
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator, Sequence
@@ -14,12 +13,8 @@ from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# Executors receive the decoder with the task, so they need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Day 0 of spreadsheet date serials.
 SERIAL_EPOCH = datetime(1899, 12, 30)
 
