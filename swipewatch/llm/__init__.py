@@ -8,10 +8,3 @@ or ``source``. Unless its docstring says otherwise, these rules hold:
 - Other columns pass through; one that has the name of a result column is replaced by it.
 - An empty table gives an empty table with the same columns as any other.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Executors receive the batch functions with the task, so they need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

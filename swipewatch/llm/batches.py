@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections import ChainMap
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any
@@ -10,6 +11,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,7 +22,7 @@ from swipewatch.llm.corpus import whole_text, with_fields
 SLICE_BYTES = 2 << 20
 MEMO_ENTRIES = 1 << 19
 
-Measure = Callable[[pa.Array], Mapping[str, Any]]
+Measure = Callable[[pa.Array], dict[str, Any]]
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
@@ -35,19 +37,26 @@ def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in text_slices(batch["text"]))
 
 
-def annotate(docs: DataFrame, start_task: Callable[[], Measure], columns: str) -> DataFrame:
-    """Add ``columns`` (given as DDL) that depend on a row's text alone, without a shuffle.
+@dataclass(frozen=True)
+class Annotator:
+    """Computes columns that depend on a row's text alone."""
+
+    columns: str
+    """Their names and types, as DDL."""
+    start_task: Callable[[], Measure]
+    """Runs once per task. The function that it returns maps texts to the columns."""
+
 
-    ``start_task`` runs once per task. The function that it returns maps texts to the new columns.
-    """
-    schema = StructType.fromDDL(columns)
+def annotate(docs: DataFrame, *annotators: Annotator) -> DataFrame:
+    """Add the columns of all annotators in one pass over the texts, without a shuffle."""
+    schema = StructType.fromDDL(", ".join(annotator.columns for annotator in annotators))
     fields = list(to_arrow_schema(schema))
 
     def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        measure = start_task()
+        measures = [annotator.start_task() for annotator in annotators]
         for texts in batches:
             for part in text_slices(texts):
-                result = measure(texts[part])
+                result = ChainMap(*[measure(texts[part]) for measure in measures])
                 arrays = [pa.array(result[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
@@ -78,6 +87,17 @@ class Words:
         counts = np.bincount(rows, minlength=len(texts))
         return cls(coded.dictionary, coded.indices.to_numpy(), rows, counts)
 
+    def split_at(self, separators: str) -> Words:
+        """The parts of the words that lie between the matches of a pattern."""
+        parts = Words.of(pc.replace_substring_regex(self.distinct, separators, " "))
+        ids, rows = self.expand(lists_of(parts.ids, parts.counts))
+        return Words(parts.distinct, ids, rows, np.bincount(rows, minlength=len(self.counts)))
+
+    def expand(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Given a list per distinct word, the items of all running words and the text of each."""
+        lengths = pc.list_value_length(lists).to_numpy()
+        return lists.take(self.ids).flatten().to_numpy(), np.repeat(self.rows, lengths[self.ids])
+
     def total(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum over its words of a value given per distinct word."""
         return np.bincount(self.rows, values[self.ids], len(self.counts)).astype(np.float64)
@@ -87,6 +107,15 @@ class Words:
         return np.bincount(self.ids, minlength=len(self.distinct))
 
 
+def places_in(known: pa.Array, keys: pa.Array) -> np.ndarray:
+    """Where each of a few distinct keys stands among many distinct known ones, or -1."""
+    # Building the hash table from the smaller side is cheaper.
+    asked = pc.index_in(known, keys).fill_null(-1).to_numpy()
+    places = np.full(len(keys), -1)
+    places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+    return places
+
+
 class Memo:
     """Remembers the results of a function on arrays of distinct keys, and forgets when full."""
 
@@ -98,10 +127,7 @@ class Memo:
         if self._keys is None or len(self._keys) > self._size:
             self._keys, self._values = keys, self._compute(keys)
             return self._values
-        # Hashing the few keys of one call is cheaper than hashing all that are remembered.
-        asked = pc.index_in(self._keys, keys).fill_null(-1).to_numpy()
-        places = np.full(len(keys), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        places = places_in(self._keys, keys)
         new = keys.filter(places < 0)
         places[places < 0] = len(self._keys) + np.arange(len(new))
         self._keys = pa.concat_arrays([self._keys, new])
@@ -160,6 +186,17 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, which is the same in every task."""
+    hashes = map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_numpy(False))
+    return np.fromiter(hashes, np.uint64, len(strings))
+
+
+def logistic(logits: np.ndarray) -> np.ndarray:
+    """Log odds as probabilities, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * logits)
+
+
 def window_hashes(
     items: np.ndarray, rows: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:

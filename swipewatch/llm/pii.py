@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from swipewatch.llm.batches import Measure, annotate
+from swipewatch.llm.batches import Annotator, annotate
 
 CONTEXT_BEFORE, CONTEXT_AFTER = 48, 24
 CONTEXT_BONUS, CONTEXT_PENALTY = 0.35, 0.25
@@ -206,10 +206,8 @@ def find_personal_data(
         spans = [sorted(own, key=lambda span: span[1]) for own in found]
         return {"spans": spans, "redacted": list(map(_redacted, strings, spans)) if redact else []}
 
-    def start_task() -> Measure:
-        return search
-
-    return annotate(docs, start_task, f"{SPANS}, redacted string" if redact else SPANS)
+    columns = f"{SPANS}, redacted string" if redact else SPANS
+    return annotate(docs, Annotator(columns, lambda: search))
 
 
 def _redacted(text: str, spans: Sequence[tuple]) -> str:

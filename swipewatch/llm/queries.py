@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.llm import mixing, packing, pii
-from swipewatch.llm.corpus import read_table
+from swipewatch.llm import fertility, mixing, packing, pii, repetition
+from swipewatch.llm.batches import annotate
+from swipewatch.llm.context_mixing import ContextMixingModel
+from swipewatch.llm.corpus import held_out, read_table
+from swipewatch.llm.jaccard_join import Similarity, jaccard_components
+from swipewatch.llm.language_id import LanguageIdentifier
+from swipewatch.llm.line_templates import drop_recurring_lines
+from swipewatch.llm.toxicity import ToxicityModel
+from swipewatch.llm.unigram import UnigramModel
 from swipewatch.session import materialize
 
 
@@ -14,6 +21,68 @@ def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text", *columns)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability by context mixing and by word counts. A tenth is held out."""
+    docs = _documents(spark, data_dir).withColumn("held_out", held_out(folds=10, fold=0))
+    training = docs.where(~F.col("held_out"))
+    unigrams, mixer = UnigramModel.fit(training), ContextMixingModel.fit(training)
+    return unigrams.score(docs, mixer.annotator()).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(unigrams.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is kept, by its length, its repeats and how it splits into tokens."""
+    docs = _documents(spark, data_dir, "lang")
+    measured = annotate(docs, repetition.text_counts(), fertility.fertility(spark)).drop("text")
+    screened = measured.withColumn("base_failed", repetition.is_short_or_repetitive())
+    screened = materialize(screened, "fertility")
+    judged = fertility.with_faults(screened, fertility.fit_bands(screened.where("not base_failed")))
+    return judged.select(
+        "doc_id",
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
+        (~F.col("base_failed") & (F.size("faults") == 0)).alias("kept"),
+        *("script", "chars_per_token", "fallback_share", "token_entropy", "token_evenness"),
+        F.array_join("faults", ",").alias("faults"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where sharing 85% of their four-word shingles links two documents."""
+    groups = jaccard_components(_documents(spark, data_dir), Similarity(4, threshold=0.85))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines whose template recurs, and the numbers of those lines."""
+    cleaned = drop_recurring_lines(_documents(spark, data_dir))
+    n_dropped = F.size("dropped_lines").cast("long").alias("n_dropped")
+    return cleaned.select("doc_id", "text", "n_lines", n_dropped, "dropped_lines")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from ``labels``. A fifth is held out."""
+    is_held_out = held_out(folds=5, fold=0)
+    docs = _documents(spark, data_dir)
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~is_held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", is_held_out.alias("held_out"), "score", predicted)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learnt from the ``lang`` of others. A quarter is held out."""
+    docs = _documents(spark, data_dir, "lang").withColumn("held_out", held_out(folds=4, fold=2))
+    identifier = LanguageIdentifier.fit(docs.where(~F.col("held_out")))
+    return identifier.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     return piece_digests(packing.pack(_documents(spark, data_dir)))
