@@ -6,6 +6,7 @@ vectors. So an insult can count only next to the mention of a group, which no su
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +32,12 @@ from swipewatch.session import materialize
 
 # The terms of a word are the word and its first characters, by which its inflections share weights.
 STEM_LENGTHS = (4, 5, 6, 7)
-ROWS_PER_STEP = 512
+ROWS_PER_STEP = 128
+
+# There are far more pairs than terms, so a factor needs this many times the evidence of a weight.
+FACTOR_PENALTY = 8
+# Gradients are taken to have been this large at the start, which keeps the first steps small.
+PRIOR_GRADIENT = 0.05
 
 
 @dataclass(frozen=True)
@@ -43,10 +49,9 @@ class Training:
     n_terms: int = 1024
     """The machine sees this many terms that tell most about the label, and as many frequent ones."""
     rank: int = 8
-    steps: int = 600
+    steps: int = 1000
     rate: float = 1.0
-    weight_penalty: float = 0.5
-    factor_penalty: float = 3.0
+    penalty: float = 0.05
     seed: int = 0
 
 
@@ -64,39 +69,48 @@ class FactorizationMachine:
         return self.bias + present @ alone + 0.5 * np.square(present @ self.factors).sum(axis=1)
 
     @classmethod
-    def fit(cls, examples: np.ndarray, labels: np.ndarray, training: Training) -> FactorizationMachine:
-        """Adagrad on the log loss of bit-packed rows, with penalties that set most terms to zero.
+    def fit(cls, rows: np.ndarray, labels: np.ndarray, training: Training) -> FactorizationMachine:
+        """Minimise the log loss of bit-packed rows, in which both labels have the same weight.
 
-        Without that sparsity, chance products of the many terms in a long text would swamp its few
-        telling ones.
+        Penalties set most terms to zero, or chance products of the many terms in a long text would
+        swamp its few telling ones. Factors cannot leave zero, so theirs sets in only after a while.
         """
-        random, n_rows, n_terms = np.random.default_rng(training.seed), len(labels), 8 * examples.shape[1]
-        factors = random.normal(0, 0.01, (n_terms, training.rank)).astype(np.float32)
-        prior = np.log([(labels.sum() + 0.5) / (n_rows - labels.sum() + 1)]).astype(np.float32)
-        machine = cls(prior, np.zeros(n_terms, np.float32), factors)
-        groups = [machine.bias[:, None], machine.weights[:, None], machine.factors]
-        rates = [training.rate, training.rate, training.rate / 10]
-        penalties = [0, training.weight_penalty, training.factor_penalty]
-        squares = [np.full((len(group), 1), 1e-6, np.float32) for group in groups]
-        for _ in range(training.steps if n_rows else 0):
-            rows = random.choice(n_rows, min(n_rows, ROWS_PER_STEP), replace=False)
-            present = np.unpackbits(examples[rows], axis=1).astype(np.float32)
-            gradients = machine._gradients(present, labels[rows].astype(np.float32))
-            for group, gradient, square, rate, penalty in zip(
-                groups, gradients, squares, rates, penalties, strict=True
-            ):
-                square += np.square(gradient).sum(axis=1, keepdims=True)
-                step = rate / np.sqrt(square)
-                group -= step * gradient
-                length = np.linalg.norm(group, axis=1, keepdims=True) + 1e-12
-                group *= np.maximum(1 - step * penalty / n_rows / length, 0)
+        random, n_terms = np.random.default_rng(training.seed), 8 * rows.shape[1]
+        classes = [np.flatnonzero(labels == label) for label in np.unique(labels)]
+        bias = _SparseRows(np.zeros((1, 1)), training.rate)
+        weights = _SparseRows(np.zeros((n_terms, 1)), training.rate)
+        factors = _SparseRows(random.normal(0, 0.01, (n_terms, training.rank)), training.rate / 4)
+        machine = cls(bias.values[:, 0], weights.values[:, 0], factors.values)
+        for step in range(training.steps if classes else 0):
+            drawn = np.concatenate([random.choice(one, ROWS_PER_STEP // 2) for one in classes])
+            present = np.unpackbits(rows[drawn], axis=1).astype(np.float32)
+            errors = logistic(machine.logits(present)) - labels[drawn].astype(np.float32)
+            errors = errors[:, None] / len(drawn)
+            per_term = present.T @ errors
+            per_factor = present.T @ (errors * (present @ factors.values)) - per_term * factors.values
+            penalty = training.penalty / math.sqrt(len(labels))
+            bias.update(errors.sum(keepdims=True), 0)
+            weights.update(per_term, penalty)
+            factors.update(per_factor, FACTOR_PENALTY * penalty * (4 * step > training.steps))
         return machine
 
-    def _gradients(self, present: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        errors = (logistic(self.logits(present)) - labels)[:, None] / len(labels)
-        per_term = present.T @ errors
-        per_factor = present.T @ (errors * (present @ self.factors)) - per_term * self.factors
-        return [errors.sum(keepdims=True), per_term, per_factor]
+
+class _SparseRows:
+    """Parameters under FTRL-Proximal (McMahan et al., 2013), with a penalty on each row's length."""
+
+    def __init__(self, start: np.ndarray, rate: float) -> None:
+        self.values = start.astype(np.float32)
+        self._rate, self._penalty = rate, 0.0
+        self._stiffness = np.full((len(start), 1), PRIOR_GRADIENT / rate, np.float32)
+        self._pull = self._stiffness * self.values
+
+    def update(self, gradient: np.ndarray, penalty: float) -> None:
+        size = np.linalg.norm(gradient, axis=1, keepdims=True)
+        stiffness = np.hypot(self._stiffness, size / self._rate)
+        self._pull += (stiffness - self._stiffness) * self.values - gradient
+        self._stiffness, self._penalty = stiffness, self._penalty + penalty
+        length = np.linalg.norm(self._pull, axis=1, keepdims=True) + 1e-12
+        self.values[:] = self._pull / stiffness * np.maximum(1 - self._penalty / length, 0)
 
 
 @dataclass(frozen=True)
@@ -111,7 +125,7 @@ class ToxicityModel:
         """Learn from the documents to which ``labels`` gives a ``toxic`` of 0 or 1 by ``doc_id``.
 
         Null labels and ids are ignored, and of conflicting labels 1 wins. Copies of a text count
-        once. Without any label, all texts score 1/3.
+        once. Without any label, all texts score 0.5.
         """
         examples = materialize(_examples(docs, labels, training), "examples")
         terms = _choose_terms(examples, training.n_terms)
