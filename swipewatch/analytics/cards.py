@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.money import as_total, is_reject, is_success
 from swipewatch.operators.joins import lookup
 from swipewatch.operators.sequences import Sequences, previous
-from swipewatch.operators.skew import join_busy_keys_apart
+from swipewatch.operators.skew import salted_lookup
 from swipewatch.operators.spans import merge_spans, with_trailing_sums
 from swipewatch.operators.transactions import card_uses, in_time_order, latest_transactions
 from swipewatch.sources.bank import Bank
@@ -23,9 +22,7 @@ def with_owner(transactions: DataFrame, bank: Bank) -> DataFrame:
     """One row per transaction row and chain from its card to a client."""
     own = ["transaction_id", "transaction_date", "amount", "card_num", "feed_date"]
     owner = ["account", "client_id", "passport", "fio", "phone"]
-    by_card = partial(lookup, on="card_num")
-    owned = join_busy_keys_apart(transactions, bank.owners(), "card_num", by_card)
-    return owned.select(*own, *owner)
+    return salted_lookup(transactions.select(own), bank.owners(), "card_num").select(*own, *owner)
 
 
 def multi_city_cards(transactions: DataFrame, terminals: DataFrame) -> DataFrame:

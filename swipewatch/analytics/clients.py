@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.text import normalised_name
-from swipewatch.operators.graph import components_of_groups, nearest_sources
+from swipewatch.operators.distances import nearest_sources
+from swipewatch.operators.graph import components_of_groups
 from swipewatch.operators.joins import latest_delivery, lookup, union_all
 from swipewatch.operators.similarity import one_edit_apart
 from swipewatch.session import concurrently, materialize

@@ -57,10 +57,8 @@ def reject_panes(transactions: DataFrame) -> DataFrame:
 def reject_bursts(panes: DataFrame, min_rejects: int = 3) -> DataFrame:
     """The sliding windows of four panes in which a terminal rejected at least ``min_rejects``."""
     starts = F.array(*[F.col("pane_start") - back * PANE for back in range(PANES_PER_WINDOW)])
-    # The clock bounds a terminal's panes, so they are shuffled before they are copied fourfold.
     return (
-        panes.repartition("terminal")
-        .withColumn("window_start", F.explode(starts))
+        panes.withColumn("window_start", F.explode(starts))
         .groupBy("terminal", "window_start")
         .agg(
             F.sum("n_rows").alias("n_rows"),

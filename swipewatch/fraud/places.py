@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-from functools import partial
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.operators.changes import change_log
 from swipewatch.operators.dedup import daily_rows, latest_rows
-from swipewatch.operators.joins import feed_days, join_as_of
-from swipewatch.operators.skew import join_busy_keys_apart
-from swipewatch.schemas import TERMINALS
+from swipewatch.operators.joins import feed_days, join_as_of, lookup
+from swipewatch.operators.skew import salted_lookup
 
 
 def _cities(snapshots: DataFrame) -> DataFrame:
@@ -27,13 +24,28 @@ def latest_cities(snapshots: DataFrame) -> DataFrame:
 
 
 def moves(snapshots: DataFrame) -> DataFrame:
-    """The terminals whose city is another than on the delivery day before."""
-    log = change_log(snapshots, TERMINALS, feed_days(snapshots))
-    old, new = F.col("old.terminal_city"), F.col("new.terminal_city")
-    return log.where(old != new).select(
+    """Each day on which a terminal is listed in a city that it did not have when it last had one.
+
+    Days without the terminal or without its city are passed over. Where a day lists several
+    cities, the least is the old one, also for the others of a terminal's very first day.
+    """
+    listed = _cities(snapshots).dropna().distinct()
+    # Both windows have one row per day at most, so the calendar bounds them.
+    by_day = Window.partitionBy("terminal").orderBy("feed_date")
+    in_city = Window.partitionBy("terminal", "city").orderBy("feed_date")
+    days = listed.groupBy("terminal", "feed_date").agg(F.min("city").alias("old_city"))
+    before = {
+        "day_before": F.lag("feed_date").over(by_day),
+        "old_city": F.coalesce(F.lag("old_city").over(by_day), "old_city"),
+    }
+    stays = listed.withColumn("last_here", F.lag("feed_date").over(in_city))
+    old, new = F.col("old_city"), F.col("city")
+    was_here = (F.col("last_here") == F.col("day_before")).eqNullSafe(True)
+    compared = lookup(stays, days.withColumns(before), ["terminal", "feed_date"])
+    return compared.where((old != new) & ~was_here).select(
         "feed_date",
-        "terminal_id",
-        old.alias("old_city"),
+        F.col("terminal").alias("terminal_id"),
+        old,
         new.alias("new_city"),
         (F.lower(F.trim(old)) == F.lower(F.trim(new))).alias("only_respelled"),
     )
@@ -41,17 +53,18 @@ def moves(snapshots: DataFrame) -> DataFrame:
 
 def with_city(transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the ``city`` of the terminal as last listed on or before the transaction's day."""
-    listings = daily_rows(_cities(snapshots), "terminal")
-    return _as_last_listed(transactions, listings, feed_days(snapshots)).drop("snapshot_date")
+    return _as_last_listed(transactions, _cities(snapshots), lookup).drop("snapshot_date")
 
 
 def with_terminal(transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the terminal's type, city and address as last listed, and that ``snapshot_date``."""
-    listings = daily_rows(snapshots.withColumnRenamed("terminal_id", "terminal"), "terminal")
-    as_of = partial(_as_last_listed, days=feed_days(snapshots))
-    return join_busy_keys_apart(transactions, listings, "terminal", as_of)
+    named = snapshots.withColumnRenamed("terminal_id", "terminal")
+    return _as_last_listed(transactions, named, salted_lookup)
 
 
-def _as_last_listed(transactions: DataFrame, listings: DataFrame, days: list[date]) -> DataFrame:
-    dated = listings.withColumnRenamed("feed_date", "snapshot_date")
-    return join_as_of(transactions, dated, "terminal", "transaction_date", days)
+def _as_last_listed(
+    transactions: DataFrame, snapshots: DataFrame, join: Callable[..., DataFrame]
+) -> DataFrame:
+    dated = daily_rows(snapshots, "terminal").withColumnRenamed("feed_date", "snapshot_date")
+    days = feed_days(snapshots)
+    return join_as_of(transactions, dated, "terminal", "transaction_date", days, join)

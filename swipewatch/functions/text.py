@@ -32,12 +32,6 @@ def as_text(value: Column, kind: DataType) -> Column:
     return time_text(value) if kind == TIME else value.cast("string")
 
 
-def split_lines(content: Column) -> Column:
-    """The non-empty lines of UTF-8 bytes, without byte order mark; bad bytes become U+FFFD."""
-    text = F.regexp_replace(F.make_valid_utf8(content.cast("string")), r"\A\x{FEFF}", "")
-    return F.array_remove(F.split(text, r"\r?\n"), "")
-
-
 def split_fields(line: Column, separator: str) -> Column:
     """The fields of a line. A field in double quotes may hold separators and doubled quotes."""
     mark = re.escape(separator)

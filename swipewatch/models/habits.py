@@ -29,7 +29,6 @@ NIGHT_HOURS = 6
 PRIOR_WEIGHT = 5
 MIN_LOG_AMOUNT_VARIANCE = 0.01
 MIN_SHARE = 0.001
-MAX_AMOUNT_SURPRISE = 4.0
 MIN_PAUSE_SECONDS = 30
 DAY_SECONDS = 86_400
 
@@ -121,10 +120,10 @@ class Habits:
         return total / (F.col(weight) + PRIOR_WEIGHT)
 
     def _amount(self) -> Column:
-        """Standard deviations above the card's usual amount."""
+        """How far the amount is above the card's usual one, on a scale that suits heavy tails."""
         variance = self._blended("amount_variance", "n_amounts") + MIN_LOG_AMOUNT_VARIANCE
         above = (F.col("log_amount") - self._blended("mean_amount", "n_amounts")) / F.sqrt(variance)
-        return F.when(above > 0, F.least(above, F.lit(MAX_AMOUNT_SURPRISE)))
+        return F.when(above > 0, F.log1p(above * above))
 
     def _hour(self) -> Column:
         """How much less the card is used in this part of the day than its length would suggest."""

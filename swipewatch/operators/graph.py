@@ -1,8 +1,7 @@
-"""Connected components and distances in graphs that may have both hubs and long chains."""
+"""Connected components of graphs that may have both hubs and long chains."""
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,11 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.operators.dedup import least_rows
-from swipewatch.operators.joins import lookup, union_all
+from swipewatch.operators.joins import lookup
 from swipewatch.session import materialize
 
-MAX_LOCAL_MEMBERSHIPS = 200_000
 LINKS_PER_TASK = 250_000
 
 
@@ -93,86 +90,3 @@ def components_of_groups(memberships: DataFrame) -> DataFrame:
     """
     leaders = memberships.groupBy("group").agg(F.min("node").alias("leader"))
     return connected_components(lookup(memberships, leaders, "group").select("node", "leader"))
-
-
-def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, max_local: int = MAX_LOCAL_MEMBERSHIPS
-) -> DataFrame:
-    """Each reachable ``node`` with its ``distance`` in shared groups and least nearest ``source``.
-
-    ``memberships`` has distinct rows of ``node`` and ``group``, and ``sources`` distinct nodes.
-    A node in a single group lies on no path between others. Such leaves, of which a huge group
-    mostly consists, are left out of the search and get their distance from their group afterwards.
-    """
-    per_node = memberships.groupBy("node").agg(F.count("*").alias("n_groups"))
-    leaves = per_node.where(F.col("n_groups") == 1).join(sources, "node", "left_anti")
-    marked = materialize(lookup(memberships, leaves, "node", "left"), "memberships")
-    is_leaf = F.isnotnull("n_groups")
-
-    core = marked.where(~is_leaf).select("node", "group")
-    found = materialize(_search(core, sources, max_local), "distances")
-    nearest = least_rows(lookup(core, found, "node"), ["group"], ["distance", "source"])
-    beyond = lookup(marked.where(is_leaf), nearest, "group")
-    return found.union(beyond.select("node", F.col("distance") + 1, "source"))
-
-
-def _search(memberships: DataFrame, sources: DataFrame, max_local: int) -> DataFrame:
-    """Breadth-first search from all sources at once.
-
-    Components of at most ``max_local`` memberships are spread over the tasks and searched there,
-    so that a long chain does not cost a shuffle per link. Larger ones are searched with joins.
-    """
-    labelled = lookup(memberships, components_of_groups(memberships), "node")
-    sizes = labelled.groupBy("component").agg((F.count("*") > max_local).alias("is_large"))
-    flagged = sources.withColumn("is_source", F.lit(True))
-    sized = lookup(labelled, sizes, "component")
-    graph = materialize(lookup(sized, flagged, "node", "left"), "graph")
-
-    in_small = (
-        graph.where(~F.col("is_large"))
-        .repartition("component")
-        .select("node", "group", F.isnotnull("is_source").alias("is_source"))
-        .mapInPandas(_search_partition, "node string, distance int, source string")
-    )
-    in_large = _search_with_joins(graph.where("is_large"))
-    return union_all([_at_distance_zero(sources), in_small, *in_large])
-
-
-def _at_distance_zero(sources: DataFrame) -> DataFrame:
-    return sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("source"))
-
-
-def _search_with_joins(graph: DataFrame) -> list[DataFrame]:
-    """Breadth-first search, one table per distance from 1 on."""
-    memberships = graph.select("node", "group")
-    least_source = F.min("source").alias("source")
-    levels = [_at_distance_zero(graph.where("is_source")).distinct()]
-    while not levels[-1].isEmpty():
-        groups = lookup(memberships, levels[-1], "node").groupBy("group").agg(least_source)
-        reached = lookup(memberships, groups, "group").groupBy("node").agg(least_source)
-        # Links go both ways, so a step can only lead back into the last two levels.
-        new = reached.join(union_all(levels[-2:]), "node", "left_anti")
-        levels.append(materialize(new.withColumn("distance", F.lit(len(levels))), "frontier"))
-    return levels[1:]
-
-
-def _search_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Breadth-first search of whole components. Lesser sources start first, and so win ties."""
-    groups_of, members_of, sources = defaultdict(list), defaultdict(list), set()
-    for batch in batches:
-        sources.update(batch["node"][batch["is_source"]])
-        for node, group in zip(batch["node"], batch["group"], strict=True):
-            groups_of[node].append(group)
-            members_of[group].append(node)
-
-    queue = deque((source, 0, source) for source in sorted(sources))
-    seen, found = set(sources), []
-    while queue:
-        node, distance, source = queue.popleft()
-        for group in groups_of[node]:
-            for member in set(members_of.pop(group, ())) - seen:
-                seen.add(member)
-                found.append((member, distance + 1, source))
-                queue.append(found[-1])
-    if found:
-        yield pd.DataFrame(found, columns=["node", "distance", "source"])

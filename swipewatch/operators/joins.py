@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -44,7 +44,12 @@ def latest_delivery(deliveries: DataFrame) -> DataFrame:
 
 
 def join_as_of(
-    rows: DataFrame, snapshots: DataFrame, key: str, time: str, days: Sequence[date]
+    rows: DataFrame,
+    snapshots: DataFrame,
+    key: str,
+    time: str,
+    days: Sequence[date],
+    join: Callable[..., DataFrame] = lookup,
 ) -> DataFrame:
     """Give each row its key's latest snapshot on or before the day of ``time``, or nulls.
 
@@ -58,5 +63,5 @@ def join_as_of(
     carried = listed.withColumn("_day", F.sequence("_day", next_listing - 1))
     carried = carried.withColumn("_day", F.explode("_day"))
     dated = rows.withColumn("_day", days_up_to(days, day_of(time)))
-    joined = lookup(dated, carried, [key, "_day"], "left")
+    joined = join(dated, carried, [key, "_day"], "left")
     return joined.select(*rows.columns, *snapshots.drop(key).columns)

@@ -1,32 +1,43 @@
-"""Joining raw rows, among which one row may be repeated very many times."""
+"""Joining raw rows, among which one key or even one whole row may be repeated very many times."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.operators.sequences import Sequences
-from swipewatch.session import materialize
 
-MAX_BROADCAST_ROWS = 100_000
+COPIES_PER_BUNDLE = 1000
+SALTS_PER_PARTITION = 8
 
 
-def join_busy_keys_apart(
-    rows: DataFrame, table: DataFrame, key: str, join: Callable[[DataFrame, DataFrame], DataFrame]
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Apply a ``join`` on ``key`` once to the keys that are busy in ``rows``, and once to the rest.
+    """An inner or left join that spreads the rows of busy keys over all tasks.
 
-    Spark detects skew by compressed size, and so overlooks a pile of identical rows. The busy keys'
-    share of ``table`` is counted and, if small, broadcast, so that their rows are joined where they
-    lie. Otherwise all keys take the ordinary join.
+    Spark detects skew by compressed size, and so overlooks a pile of identical rows. Here the rows
+    of busy keys are counted, cut into bundles of copies, salted by their hash, joined, and only
+    then repeated again. The busy keys' share of ``table`` is copied once per salt.
     """
-    keys = Sequences.plan(rows, [key], order=[])
-    if keys.slice_number is None:
-        return join(rows, table)
-    share = materialize(table.where(keys.is_cut), "busy-keys")
-    if share.count() > MAX_BROADCAST_ROWS:
-        return join(rows, table)
-    others = join(rows.where(~keys.is_cut), table)
-    return others.unionByName(join(rows.where(keys.is_cut), F.broadcast(share)))
+    keys = [on] if isinstance(on, str) else list(on)
+    is_busy = Sequences.plan(rows, keys, order=[]).is_cut
+    n_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    piles = rows.where(is_busy).groupBy(rows.columns).agg(F.count("*").alias("_left"))
+    counting_down = F.sequence("_left", F.lit(1), F.lit(-COPIES_PER_BUNDLE))
+    bundles = piles.withColumn("_left", F.explode(counting_down)).select(
+        *rows.columns,
+        F.pmod(F.hash(*rows.columns, "_left"), n_salts).alias("_salt"),
+        F.least("_left", F.lit(COPIES_PER_BUNDLE)).cast("int").alias("_copies"),
+    )
+    singles = rows.where(~is_busy).withColumns({"_salt": F.lit(0), "_copies": F.lit(1)})
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_busy, n_salts - 1).otherwise(0)))
+    return (
+        singles.unionByName(bundles)
+        .join(table.withColumn("_salt", salts), [*keys, "_salt"], how)
+        .withColumn("_copies", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+        .drop("_salt", "_copies")
+    )

@@ -7,22 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.text import split_fields, split_lines
+from swipewatch.functions.text import split_fields
 
-LARGE_FILE_BYTES = 16 << 20
+BLOCK_CHARACTERS = 1 << 18
+
+# A byte order mark, empty lines and the first line that is not empty.
+_HEADER = r"\A\x{FEFF}?+(?:\r?\n)*+[^\n]*+"
 
 
 def read_delimited(files: DataFrame, columns: Sequence[str], separator: str = ";") -> DataFrame:
     """One row per data line of each file's ``content``, with its fields as text, by position.
 
     The first non-empty line is a header. Empty and missing fields are null, and ``extra_fields``
-    marks lines that have too many. The files' other columns are kept.
+    marks lines that have too many. The files' other columns are kept. Bytes that are no UTF-8
+    become U+FFFD.
     """
     origin = files.drop("content").columns
-    # Only the lines of large files are shuffled, so that no task has to parse such a file alone.
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    spread = _data_lines(files.where(is_large)).hint("rebalance")
-    lines = _data_lines(files.where(~is_large)).unionByName(spread)
+    # Files are dealt out in blocks of whole lines, so that no task parses a large one alone.
+    blocks = files.select(*origin, F.explode_outer(_blocks(F.col("content"))).alias("block"))
+    line = F.explode_outer(F.split("block", r"\r?\n")).alias("line")
+    lines = blocks.hint("rebalance").select(*origin, line).where(F.col("line") != "")
 
     def field(position: int, name: str) -> Column:
         text = F.get("fields", position)
@@ -35,6 +39,6 @@ def read_delimited(files: DataFrame, columns: Sequence[str], separator: str = ";
     )
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
-    lines = F.posexplode(split_lines(F.col("content"))).alias("index", "line")
-    return files.select(*files.drop("content").columns, lines).where("index > 0").drop("index")
+def _blocks(content: Column) -> Column:
+    data = F.regexp_replace(F.make_valid_utf8(content.cast("string")), _HEADER, "")
+    return F.regexp_extract_all(data, F.lit(rf"(?s).{{1,{BLOCK_CHARACTERS}}}+[^\n]*+\n?"), 0)

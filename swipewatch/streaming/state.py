@@ -33,6 +33,15 @@ def append_unseen(change: Change, table: str, rows: DataFrame, day: Column) -> N
     change.consolidate(table, MAX_FOLDERS_PER_DAY)
 
 
+@dataclass(frozen=True)
+class Revision:
+    """The days whose results an update rewrote, with those results before and after."""
+
+    days: list[str]
+    before: DataFrame
+    after: DataFrame
+
+
 @dataclass(frozen=True)
 class NearbyView:
     """A result whose rows each depend only on the events of one key less than an hour away.
@@ -49,15 +58,16 @@ class NearbyView:
     result_time: str
     compute: Callable[[DataFrame], DataFrame]
 
-    def update(self, change: Change, arrivals: DataFrame) -> DataFrame:
-        """Store new events and bring the results up to date. Returns the keys that were touched."""
+    def update(self, change: Change, arrivals: DataFrame) -> Revision:
+        """Store new events and bring the results up to date."""
         is_first = not change.labels(self.events)
         stored = change.append(self.events, arrivals, by=day_of(self.event_time))
         change.consolidate(self.events, MAX_FOLDERS_PER_DAY)
         days = _with_adjacent_days(stored.labels)
         results = self.compute(stored.rows) if is_first else self._revise(change, stored.rows, days)
-        change.replace(self.results, results, by=day_of(self.result_time), labels=days)
-        return stored.rows.select(self.key).distinct()
+        before = change.read(self.results, days, results.schema)
+        after = change.replace(self.results, results, by=day_of(self.result_time), labels=days)
+        return Revision(sorted(days), before, after.rows)
 
     def _revise(self, change: Change, arrivals: DataFrame, days: set[str]) -> DataFrame:
         """The results of ``days``, with those near the arrivals computed again."""

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.analytics import cards, terminals
 from swipewatch.fraud import city_hop, documents, probing
 from swipewatch.functions.clock import day_of, epoch_hour
+from swipewatch.operators.changes import compare_tables
 from swipewatch.operators.dedup import least_rows
-from swipewatch.operators.joins import lookup
+from swipewatch.operators.joins import lookup, union_all
 from swipewatch.operators.sequences import Sequences, previous
-from swipewatch.operators.skew import join_busy_keys_apart
+from swipewatch.operators.skew import salted_lookup
 from swipewatch.schemas import TRANSACTIONS
 from swipewatch.session import materialize
 from swipewatch.sources.bank import Bank
 from swipewatch.storage.warehouse import Change
 from swipewatch.streaming.sink import Step
-from swipewatch.streaming.state import NearbyView, append_unseen
+from swipewatch.streaming.state import NearbyView, Revision, append_unseen
 
 DISTINCT_TRANSACTIONS = "distinct_transactions"
 DOCUMENT_ALERTS = "document_alerts"
@@ -80,14 +79,46 @@ _HOURLY_HOPS = NearbyView(
 
 
 def alert_city_hops(change: Change, batch: DataFrame, cities: DataFrame) -> None:
-    """Keep one alert per hopping card. ``cities`` gives each ``terminal`` one ``city``."""
-    placed = join_busy_keys_apart(batch, cities, "terminal", partial(lookup, on="terminal"))
-    sightings = placed.select("card_num", "transaction_date", "city").dropna()
-    touched = _HOURLY_HOPS.update(change, sightings)
-    hourly = change.read(_HOURLY_HOPS.results).join(touched, "card_num", "left_semi")
-    fresh = _first_hop(hourly, "card_num")
-    kept = change.read(CITY_HOP_ALERTS, schema=fresh.schema).join(touched, "card_num", "left_anti")
-    change.replace(CITY_HOP_ALERTS, fresh.unionByName(kept))
+    """Keep one alert per hopping card. ``cities`` gives each ``terminal`` one ``city``.
+
+    Alerts are kept by the day of their first hop, and only days with a changed alert are rewritten.
+    """
+    uses = batch.select("card_num", "transaction_date", "terminal").dropna()
+    revision = _HOURLY_HOPS.update(change, salted_lookup(uses, cities, "terminal").drop("terminal"))
+    day, alerts, days = day_of("first_hop_dt"), _first_hop(revision.after, "card_num"), []
+    if change.labels(CITY_HOP_ALERTS):
+        changed = compare_tables(revision.before, revision.after).select("card_num").distinct()
+        changed = materialize(changed, "changed-cards")
+        days = change.labels_holding(CITY_HOP_ALERTS, changed, day)
+        stored = change.read(CITY_HOP_ALERTS, days)
+        kept = stored.join(changed, "card_num", "left_anti")
+        alerts = _revised_alerts(change, stored, revision, changed).unionByName(kept)
+    change.replace(CITY_HOP_ALERTS, alerts, by=day, labels=days)
+
+
+def _revised_alerts(
+    change: Change, stored: DataFrame, revision: Revision, changed: DataFrame
+) -> DataFrame:
+    """The alerts of the ``changed`` cards: as stored, less their revised hops, plus the new ones.
+
+    The hops of other days are read only for a card whose first hop was undone.
+    """
+    first = ["first_hop_dt", "from_city", "to_city"]
+    stands = ~day_of("first_hop_dt").cast("string").isin(revision.days)
+    terms = [
+        stored.withColumns({name: F.when(stands, F.col(name)) for name in first}),
+        revision.before.select("card_num", (-F.col("n_hops")).alias("n_hops")),
+        revision.after,
+    ]
+    summed = _first_hop(union_all(terms).join(changed, "card_num", "left_semi"), "card_num")
+    alerts = materialize(summed.where(F.col("n_hops") > 0), "alerts")
+    was = stored.select("card_num", F.col("first_hop_dt").alias("was"))
+    is_no_later = (F.col("first_hop_dt") <= F.col("was")).eqNullSafe(True)
+    undone = alerts.join(was, "card_num").where(~is_no_later)
+    if undone.isEmpty():
+        return alerts
+    searched = change.read(_HOURLY_HOPS.results).join(undone, "card_num", "left_semi")
+    return alerts.join(undone, "card_num", "left_anti").union(_first_hop(searched, "card_num"))
 
 
 def _probing_alerts(attempts: DataFrame) -> DataFrame:

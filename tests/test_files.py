@@ -68,7 +68,7 @@ def test_very_long_quoted_field_is_kept_whole(spark):
 
 
 def test_lines_of_a_large_file_are_spread_over_tasks(spark, monkeypatch):
-    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(delimited, "BLOCK_CHARACTERS", 10)
     dropped = files(spark, {"large": text_file([[n] for n in range(99)]), "small": b"h\nx"})
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rows = delimited.read_delimited(dropped, ["value"])

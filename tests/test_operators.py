@@ -7,9 +7,11 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from swipewatch.operators import distances
 from swipewatch.operators.bloom import BloomFilter
 from swipewatch.operators.dedup import least_rows
-from swipewatch.operators.graph import connected_components, nearest_sources
+from swipewatch.operators.distances import nearest_sources
+from swipewatch.operators.graph import connected_components
 from swipewatch.operators.growing import matches_by_run
 from swipewatch.operators.sequences import Sequences, previous
 from swipewatch.operators.similarity import one_edit_apart
@@ -172,8 +174,8 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("max_local", [0, 8, 1000])
-def test_nearest_sources(spark, max_local):
+@pytest.mark.parametrize("links_per_task", [30, 1000])
+def test_nearest_sources(spark, links_per_task):
     dice = random.Random(4)
     nodes = [f"n{number}" for number in range(90)]
     groups = {f"g{number}": dice.sample(nodes, dice.choice([1, 2, 2, 3])) for number in range(55)}
@@ -188,11 +190,24 @@ def test_nearest_sources(spark, max_local):
     found = nearest_sources(
         frame(spark, memberships, "node string, group string"),
         frame(spark, [(source,) for source in sources], "node string"),
-        max_local,
+        links_per_task,
     )
     assert_same_rows(found, [(node, *label) for node, label in best.items()])
 
 
+def test_a_long_chain_takes_far_fewer_passes_than_it_has_links(spark, monkeypatch):
+    merge, passes = distances._merge_regions, []
+    monkeypatch.setattr(distances, "_merge_regions", lambda *args: passes.append(1) or merge(*args))
+    links = [(str(number + end), str(number)) for number in range(150) for end in (0, 1)]
+    found = nearest_sources(
+        frame(spark, links, "node string, group string"),
+        frame(spark, [("0",)], "node string"),
+        links_per_task=200,
+    )
+    assert_same_rows(found, [(str(number), number, "0") for number in range(151)])
+    assert len(passes) < 25
+
+
 def test_one_edit_apart_misses_no_pair(spark):
     words = ["".join(word) for size in range(5) for word in product("aя\U0001f3e7", repeat=size)]
     pairs = frame(spark, combinations(sorted(words), 2), "lesser string, greater string")
