@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.fraud.report import EVENT_TYPES, HIT_KEY, unreported
+from swipewatch.fraud.report import AMOUNT_PROBING, EVENT_TYPES
 from swipewatch.functions.clock import day_of
 from swipewatch.functions.money import as_total, is_success
 from swipewatch.operators.joins import lookup, union_all
@@ -66,12 +66,19 @@ def exposure(report: DataFrame, deliveries: DataFrame, bank: Bank) -> DataFrame:
 def outdated(report: DataFrame, current_hits: DataFrame) -> DataFrame:
     """Reported hits that the rules no longer find, because late rows undid or antedated them.
 
-    ``current_event_dt`` is the passport's earliest hit under that rule now; null clears it.
+    Clients without a passport are told apart by name and phone, and null times are equal. Under
+    the rules that report only a first hit, ``current_event_dt`` is the client's earliest one now.
+    If it is null, the case can be closed.
     """
-    stale = unreported(report.dropna(subset=HIT_KEY), current_hits).select(HIT_KEY).distinct()
-    by_rule = current_hits.groupBy("passport", "event_type")
-    now = by_rule.agg(F.min("event_dt").alias("current_event_dt"))
-    return lookup(stale, now, ["passport", "event_type"], "left")
+    nameless = [F.when(F.isnull("passport"), F.col(name)).alias(name) for name in ("fio", "phone")]
+    # Structs compare null fields as equal.
+    keys = {"case": F.struct("event_type", "passport", *nameless), "time": F.struct("event_dt")}
+    current = current_hits.withColumns(keys)
+    reported = report.select("passport", "fio", "phone", "event_type", "event_dt").distinct()
+    stale = reported.withColumns(keys).join(current.select(*keys).distinct(), [*keys], "left_anti")
+    firsts = current.where(F.col("event_type") != AMOUNT_PROBING).groupBy("case")
+    now = firsts.agg(F.min("event_dt").alias("current_event_dt"))
+    return lookup(stale, now, "case", "left").drop(*keys)
 
 
 def precision(report: DataFrame, disputes: DataFrame, bank: Bank) -> DataFrame:

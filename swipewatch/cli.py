@@ -13,7 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from swipewatch.analytics.quality import row_counts
-from swipewatch.ingest.daily import InboxJob
+from swipewatch.ingest import recovery
+from swipewatch.ingest.daily import InboxJob, Outcome
+from swipewatch.ingest.late import load_late_drops
 from swipewatch.plans import (
     activity,
     audits,
@@ -43,6 +45,8 @@ JOB_OPTIONS = {
     "day": ("--day", date.fromisoformat, "the business day that the job is about"),
     "first_day": ("--first-day", date.fromisoformat, "first business day to apply"),
     "last_day": ("--last-day", date.fromisoformat, "last business day to apply"),
+    "feed": ("--feed", str, "transactions, blacklist or terminals"),
+    "totals": ("--totals", str, "table of the senders' n_rows per feed_date"),
 }
 
 
@@ -82,12 +86,30 @@ def _inbox_job(args: argparse.Namespace) -> InboxJob:
 
 
 def load_drop_folder(args: argparse.Namespace) -> None:
-    """Load all pending days from a folder of dropped files and extend the fraud report."""
+    """Load late drops and pending days from a folder of dropped files, and extend the report."""
     job = _inbox_job(args)
     job.receive(read_drop_folder(job.warehouse.spark, args.drop_folder, args.date_format))
-    outcome = job.run_next(args.at) if args.at else job.run_pending()
-    if outcome.refusal:
-        raise SystemExit(str(outcome.refusal))
+    _exit_if_refused(load_late_drops(job), job.run_next(args.at) if args.at else job.run_pending())
+
+
+def _exit_if_refused(*outcomes: Outcome) -> None:
+    if refusals := [str(outcome.refusal) for outcome in outcomes if outcome.refusal]:
+        raise SystemExit("\n".join(refusals))
+
+
+def roll_back_warehouse(args: argparse.Namespace) -> None:
+    """Undo all days after a chosen one, in the histories, the report and the record of files."""
+    recovery.roll_back(Warehouse(build_session(), args.warehouse), args.day)
+
+
+def reset_warehouse(args: argparse.Namespace) -> None:
+    """Empty the histories, the report and the record of files. The archive stays."""
+    recovery.reset(Warehouse(build_session(), args.warehouse))
+
+
+def reload_archive(args: argparse.Namespace) -> None:
+    """Load the archived days again that a rollback or a reset has undone."""
+    _exit_if_refused(recovery.reload(_inbox_job(args)))
 
 
 def follow_drop_folder(args: argparse.Namespace) -> None:
@@ -138,8 +160,10 @@ def build_parser() -> argparse.ArgumentParser:
     load, watch = command("load", load_drop_folder), command("watch", follow_drop_folder)
     for loader in (load, watch):
         loader.add_argument("drop_folder", help="folder into which the offices drop their files")
-        loader.add_argument("--bank", help="folder of the bank tables; by default the extract")
         loader.add_argument("--date-format", default="yyyyMMdd", help="of the day in file names")
+    reload = command("reload", reload_archive)
+    for loader in (load, watch, reload):
+        loader.add_argument("--bank", help="folder of the bank tables; by default the extract")
         loader.add_argument("--quarantine", action="store_true", help="set bad rows aside")
     load.add_argument("--at", type=datetime.fromisoformat, help="load one day, at this run time")
     watch.add_argument("--listing", required=True, help="table of file_name and feed_date")
@@ -147,7 +171,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     extract, status = command("extract", extract_bank), command("status", show_status)
     extract.add_argument("connection", help="JSON file with the database's url and properties")
-    for on_warehouse in (load, watch, extract, status):
+    rollback, reset = command("rollback", roll_back_warehouse), command("reset", reset_warehouse)
+    rollback.add_argument("day", type=date.fromisoformat, help="the last business day to keep")
+    for on_warehouse in (load, watch, reload, extract, status, rollback, reset):
         on_warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     return parser
 

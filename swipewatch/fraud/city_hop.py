@@ -25,25 +25,37 @@ def is_hop(within: timedelta = WITHIN) -> Column:
 
 
 def city_hop_hits(
-    transactions: DataFrame, terminals: DataFrame, within: timedelta = WITHIN
+    transactions: DataFrame,
+    terminals: DataFrame,
+    within: timedelta = WITHIN,
+    by_card: Sequences | None = None,
 ) -> DataFrame:
     """The earliest hop of each card, placing a terminal in every city that it ever had.
 
     So a single transaction at a terminal that has moved is a hop. ``point_in_time_hops`` does not
     have that weakness.
     """
-    by_card = in_time_order(transactions)
-    uses = card_uses(transactions).select("card_num", *by_card.order, "terminal")
-    seen = lookup(by_card.with_copies(uses), _deciding_cities(terminals), "terminal")
+    by_card = by_card or in_time_order(transactions)
     return (
-        by_card.then_by("city")
-        .with_previous(seen.drop("terminal", "copies"), ["transaction_date", "city"])
-        .where(is_hop(within))
+        hops(transactions, _deciding_cities(terminals), by_card, within)
         .groupBy("card_num")
         .agg(F.min("transaction_date").alias("event_dt"), F.lit(CITY_HOP).alias("event_type"))
     )
 
 
+def hops(
+    transactions: DataFrame,
+    cities: DataFrame,
+    by_card: Sequences,
+    within: timedelta,
+    remembered: Sequence[str] = ("transaction_date", "city"),
+) -> DataFrame:
+    """All hops when each ``terminal`` is in all its ``cities``, with the row before each."""
+    uses = card_uses(transactions).select("card_num", *by_card.order, "terminal")
+    seen = lookup(by_card.with_copies(uses), cities, "terminal").drop("terminal", "copies")
+    return by_card.then_by("city").with_previous(seen, remembered).where(is_hop(within))
+
+
 def _deciding_cities(terminals: DataFrame) -> DataFrame:
     """Per terminal, its least and greatest city, and null if it ever lacked one.
 

@@ -19,16 +19,17 @@ def first_use_of_accounts(transactions: DataFrame, bank: Bank, by: Sequence[str]
     """The holders of each used account, with its earliest transaction time as ``event_dt``.
 
     The time is reduced to one row per key before each join, so repeats never multiply. ``by``
-    names further transaction columns to keep apart.
+    names further transaction columns to keep apart. The bank's tables are joined by their own keys,
+    so neither side of a join is skewed and each reuses the shuffle of the aggregate before it.
     """
     cards = transactions.groupBy("card_num", *by).agg(F.min("transaction_date").alias("event_dt"))
-    used = lookup(bank.card_accounts(), cards, "card_num")
-    return lookup(bank.account_holders(), _earliest(used, "account", *by), "account")
+    used = cards.join(bank.card_accounts(), "card_num")
+    return _earliest(used, "account", *by).join(bank.account_holders(), "account")
 
 
 def first_use_of_passports(accounts: DataFrame, bank: Bank, by: Sequence[str] = ()) -> DataFrame:
     """Reduce rows of ``first_use_of_accounts`` to the earliest ``event_dt`` per passport."""
-    used = lookup(bank.people(), _earliest(accounts, "client_id", *by), "client_id")
+    used = _earliest(accounts, "client_id", *by).join(bank.people(), "client_id")
     return _earliest(used, "passport", *by)
 
 
@@ -44,8 +45,7 @@ def bad_passport_hits(
     That transaction may date from when the passport was still good: the rule points investigators
     to the start of the customer's activity.
     """
-    expired = bank.people().where(F.col("passport_valid_to") < moment(at))
-    bad = expired.select("passport").union(blacklist.select("passport")).distinct()
+    bad = _bad_passports(blacklist, bank, at)
     used = first_use_of_passports(first_use_of_accounts(transactions, bank), bank)
     return used.join(bad, "passport", "left_semi").withColumn("event_type", F.lit(BAD_PASSPORT))
 
@@ -56,6 +56,23 @@ def expired_account_hits(transactions: DataFrame, bank: Bank, at: datetime) -> D
     return first_use_of_passports(ended, bank).withColumn("event_type", F.lit(EXPIRED_ACCOUNT))
 
 
+def document_hits(
+    transactions: DataFrame, blacklist: DataFrame, bank: Bank, at: datetime
+) -> DataFrame:
+    """The hits of both rules, from one pass over the transactions and one chain of joins."""
+    ended = F.col("account_valid_to") < moment(at)
+    rules = F.explode(those_that_apply([(F.lit(True), BAD_PASSPORT), (ended, EXPIRED_ACCOUNT)]))
+    accounts = first_use_of_accounts(transactions, bank).withColumn("event_type", rules)
+    bad = _bad_passports(blacklist, bank, at).withColumn("is_bad", F.lit(True))
+    used = first_use_of_passports(accounts, bank, ["event_type"]).join(bad, "passport", "left")
+    return used.where((F.col("event_type") == EXPIRED_ACCOUNT) | F.col("is_bad")).drop("is_bad")
+
+
+def _bad_passports(blacklist: DataFrame, bank: Bank, at: datetime) -> DataFrame:
+    expired = bank.people().where(F.col("passport_valid_to") < moment(at))
+    return expired.select("passport").union(blacklist.select("passport")).distinct()
+
+
 def stop_list(clients: DataFrame, blacklist: DataFrame, at: datetime) -> DataFrame:
     """Every passport that is expired at ``at`` or was ever listed, with its number of clients."""
     last_day = blacklist.agg(F.max("feed_date")).scalar()

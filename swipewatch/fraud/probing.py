@@ -44,23 +44,43 @@ def _follows_higher_reject(back: int = 0) -> Column:
     return (previous("oper_result", back + 1) == REJECT) & fell
 
 
-def attempts_in_id_order(transactions: DataFrame, version: str) -> tuple[DataFrame, Sequences]:
-    """Each card's rows, and their order: by id as text, by ``version``, then by their values."""
-    order = ["transaction_id", version, "transaction_date", "amount", "oper_type", "oper_result"]
-    attempts = transactions.dropna(subset=["card_num"]).select("card_num", *order)
-    by_card = Sequences.plan(attempts, ["card_num"], order)
-    return by_card.with_copies(attempts), by_card
+def id_order(version: str) -> list[str]:
+    """The order of a card's rows: by id as text, by ``version``, then by their values.
 
+    ``version`` names the column that orders the rows of one id, such as ``feed_date``.
+    """
+    return ["transaction_id", version, "transaction_date", "amount", "oper_type", "oper_result"]
 
-def probing_hits(
-    transactions: DataFrame, version: str, rejects: int = REJECTS, within: timedelta = WITHIN
+
+def in_id_order(transactions: DataFrame, version: str = "feed_date") -> Sequences:
+    """Each card's rows in ``id_order``."""
+    return Sequences.plan(transactions.dropna(subset=["card_num"]), ["card_num"], id_order(version))
+
+
+def attempts_of(transactions: DataFrame, by_card: Sequences) -> DataFrame:
+    """The rows that have a card, with the columns that order them and their ``copies``."""
+    with_card = transactions.dropna(subset=["card_num"])
+    return by_card.with_copies(with_card.select("card_num", *by_card.order))
+
+
+def successes(
+    transactions: DataFrame, by_card: Sequences, rejects: int, within: timedelta, *remembered: str
 ) -> DataFrame:
-    """Every success that ends a run of guesses. Repeats and corrections count as attempts.
+    """The rows that end a run of guesses, each with the rejections before it."""
+    attempts = attempts_of(transactions, by_card)
+    ordered = by_card.with_previous(attempts, [*EVIDENCE, *remembered], rejects)
+    return ordered.where(is_probing(rejects, within))
 
-    ``version`` names the column that orders the rows of one id, such as ``feed_date``.
-    """
-    attempts, by_card = attempts_in_id_order(transactions, version)
-    hits = by_card.with_previous(attempts, EVIDENCE, rejects).where(is_probing(rejects, within))
+
+def probing_hits(
+    transactions: DataFrame,
+    version: str,
+    rejects: int = REJECTS,
+    within: timedelta = WITHIN,
+    by_card: Sequences | None = None,
+) -> DataFrame:
+    """Every success that ends a run of guesses. Repeats and corrections count as attempts."""
+    hits = successes(transactions, by_card or in_id_order(transactions, version), rejects, within)
     return hits.select(
         "card_num",
         F.col("transaction_date").alias("event_dt"),
@@ -72,7 +92,8 @@ def sweep_thresholds(
     deliveries: DataFrame, reject_counts: Sequence[int], limits_minutes: Sequence[int]
 ) -> DataFrame:
     """Count hits and their cards for each number of rejections with each time limit."""
-    attempts, by_card = attempts_in_id_order(deliveries, "feed_date")
+    by_card = in_id_order(deliveries)
+    attempts = attempts_of(deliveries, by_card)
     settings = [
         ({"n_rejects": count, "limit_minutes": limit}, is_probing(count, timedelta(minutes=limit)))
         for count, limit in product(reject_counts, limits_minutes)

@@ -21,11 +21,12 @@ from swipewatch.functions.clock import moment, moments, run_time_of
 from swipewatch.functions.ordering import count_up_to
 from swipewatch.operators.growing import matches_by_run
 from swipewatch.operators.joins import feed_days, lookup
-from swipewatch.operators.transactions import card_uses, in_time_order
+from swipewatch.operators.sequences import Sequences
+from swipewatch.operators.transactions import card_uses
 from swipewatch.schemas import REPORT, Feed
 from swipewatch.session import concurrently, materialize
 from swipewatch.sources.bank import Bank
-from swipewatch.storage.history_table import HistoryTable, last_run
+from swipewatch.storage.history_table import HistoryTable
 from swipewatch.storage.warehouse import Warehouse
 
 # A hit is copied into every run that finds it, so long ranges are replayed in stretches.
@@ -41,27 +42,31 @@ def replay_days(
     last_day: date = date.max,
     limits: Limits = STANDARD,
 ) -> list[date]:
-    """Apply the delivered days in a range that come after the warehouse's last run.
+    """Bring the histories and the report up to date with the delivered days in a range.
 
-    A feed that lacks a day keeps its history as it is. Histories and report are published
-    together, stretch by stretch. Returns the days that were applied.
+    Each of these tables catches up from its own last run, so one may be ahead of the others. A
+    feed that lacks a day keeps its history as it is. All are published together, stretch by
+    stretch. Returns the days that were reported.
     """
-    spark, done_until = warehouse.spark, last_run(warehouse.snapshot())
+    spark, reported = warehouse.spark, []
     delivered = concurrently(spark, [partial(feed_days, rows) for rows in deliveries.values()])
     in_range = [day for day in sorted(set().union(*delivered)) if first_day <= day <= last_day]
-    pending = [day for day in in_range if run_time_of(day) > done_until]
 
-    for start in range(0, len(pending), MAX_RUNS_PER_PASS):
-        days = pending[start : start + MAX_RUNS_PER_PASS]
+    for start in range(0, len(in_range), MAX_RUNS_PER_PASS):
+        days = in_range[start : start + MAX_RUNS_PER_PASS]
         with warehouse.change() as change:
             updates = [
                 partial(HistoryTable(feed).apply_days, change, rows, sorted(set(days) & set(own)))
                 for (feed, rows), own in zip(deliveries.items(), delivered, strict=True)
             ]
             concurrently(spark, updates)
-            rules = Rules.over_histories(change, bank, limits)
-            report.append_hits(change, Replay(rules, [run_time_of(day) for day in days]).new_hits())
-    return pending
+            if pending := [day for day in days if run_time_of(day) > report.last_run(change)]:
+                run_times = [run_time_of(day) for day in pending]
+                replay = Replay(Rules.over_histories(change, bank, limits, run_times[-1]), run_times)
+                report.append_hits(change, replay.new_hits())
+                report.set_last_run(change, run_times[-1])
+                reported += pending
+    return reported
 
 
 @dataclass(frozen=True, eq=False)
@@ -86,8 +91,10 @@ class Replay:
         """The report rows that each run finds, with its run time as ``report_dt``."""
         bank, report_dt = self.rules.bank, F.get(moments(self.run_times), "run")
         spark = self.rules.transactions.sparkSession
-        hops, probes = concurrently(spark, [self._city_hops, self._probes])
-        on_passports = self._bad_passports().unionByName(self._expired_accounts())
+        by_time, by_id = self.rules.card_sequences()
+        steps = [partial(self._city_hops, by_time), partial(self._probes, by_id), self._account_uses]
+        hops, probes, uses = concurrently(spark, steps)
+        on_passports = self._bad_passports(uses).unionByName(self._expired_accounts(uses))
         return report.report_passport_holders(on_passports, bank, report_dt).unionByName(
             report.report_card_owners(hops.unionByName(probes), bank, report_dt)
         )
@@ -117,9 +124,10 @@ class Replay:
 
     def _account_uses(self) -> DataFrame:
         transactions = self._visible(self.rules.transactions)
-        return documents.first_use_of_accounts(transactions, self.rules.bank, ["first_run"])
+        uses = documents.first_use_of_accounts(transactions, self.rules.bank, ["first_run"])
+        return materialize(uses, "account-uses")
 
-    def _bad_passports(self) -> DataFrame:
+    def _bad_passports(self, account_uses: DataFrame) -> DataFrame:
         bank = self.rules.bank
         expiry = self._first_run_after(F.col("passport_valid_to")).alias("first_run")
         bad = (
@@ -130,15 +138,14 @@ class Replay:
             .groupBy("passport")
             .agg(F.min("first_run").alias("bad_from"))
         )
-        uses = documents.first_use_of_passports(self._account_uses(), bank, ["first_run"])
+        uses = documents.first_use_of_passports(account_uses, bank, ["first_run"])
         hits = uses.join(bad, "passport")
         hits = hits.withColumn("first_run", F.greatest("first_run", "bad_from"))
         return self._earliest_per_run(hits, "passport", report.BAD_PASSPORT)
 
-    def _expired_accounts(self) -> DataFrame:
+    def _expired_accounts(self, account_uses: DataFrame) -> DataFrame:
         ended = (
-            self._account_uses()
-            .withColumn("ended_from", self._first_run_after(F.col("account_valid_to")))
+            account_uses.withColumn("ended_from", self._first_run_after(F.col("account_valid_to")))
             .dropna(subset=["ended_from"])
             .withColumn("first_run", F.greatest("first_run", "ended_from"))
         )
@@ -159,8 +166,8 @@ class Replay:
         by_age = Window.partitionBy("terminal", F.isnull("city")).orderBy("city_from", "city")
         return cities.withColumn("nth", F.row_number().over(by_age)).where(F.col("nth") <= 2)
 
-    def _city_hops(self) -> DataFrame:
-        by_card = in_time_order(self.rules.transactions).then_by("city", "first_run")
+    def _city_hops(self, by_time: Sequences) -> DataFrame:
+        by_card = by_time.then_by("city", "first_run")
         uses = card_uses(self._visible(self.rules.transactions))
         seen = (
             lookup(uses, self._deciding_cities(), "terminal")
@@ -175,10 +182,10 @@ class Replay:
         )
         return self._earliest_per_run(hops, "card_num", report.CITY_HOP)
 
-    def _probes(self) -> DataFrame:
+    def _probes(self, by_card: Sequences) -> DataFrame:
         rejects = self.rules.limits.probing_rejects
         is_hit = probing.is_probing(rejects, self.rules.limits.probing_within)
-        attempts, by_card = probing.attempts_in_id_order(self.rules.transactions, "effective_from")
+        attempts = probing.attempts_of(self.rules.transactions, by_card)
         hits = matches_by_run(
             self._visible(attempts), by_card, probing.EVIDENCE, rejects, is_hit, self._n_runs
         )

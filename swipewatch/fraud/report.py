@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 
-from swipewatch.functions.clock import day_of
+from swipewatch.functions.clock import day_of, moment
 from swipewatch.operators.joins import lookup
 from swipewatch.schemas import REPORT
 from swipewatch.sources.bank import Bank
@@ -22,6 +22,7 @@ EVENT_TYPES = (BAD_PASSPORT, EXPIRED_ACCOUNT, CITY_HOP, AMOUNT_PROBING)
 
 REPORT_TABLE = "fraud_report"
 HIT_KEY = ["event_dt", "passport", "event_type"]
+_LAST_RUN = f"{REPORT_TABLE}.last_run"
 
 
 def report_card_owners(hits: DataFrame, bank: Bank, report_dt: Column) -> DataFrame:
@@ -55,3 +56,22 @@ def append_hits(change: Change, hits: DataFrame) -> DataFrame:
     """Append the unreported hits, creating the report if absent, and return what was appended."""
     new_hits = unreported(hits, read_report(change))
     return change.append(REPORT_TABLE, new_hits, by=day_of("report_dt")).rows
+
+
+def last_run(snapshot: Snapshot) -> datetime:
+    """The time of the last daily run whose hits the report holds."""
+    return datetime.fromisoformat(snapshot.mark(_LAST_RUN, datetime.min.isoformat()))
+
+
+def set_last_run(change: Change, run_time: datetime) -> None:
+    """Record how far the report has come."""
+    change.set_mark(_LAST_RUN, run_time.isoformat())
+
+
+def undo_runs(change: Change, after: datetime) -> None:
+    """Take out the hits that were appended after a moment. Only that day's part is rewritten."""
+    day = after.date().isoformat()
+    if labels := [label for label in change.labels(REPORT_TABLE) if label >= day]:
+        rows = read_report(change, after.date())
+        change.replace(REPORT_TABLE, rows.where(rows.report_dt <= moment(after)), day, labels)
+    set_last_run(change, min(after, last_run(change)))

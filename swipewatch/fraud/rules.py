@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from swipewatch.fraud import city_hop, documents, probing
 from swipewatch.fraud.report import report_card_owners, report_passport_holders
 from swipewatch.functions.clock import moment
+from swipewatch.operators.sequences import Sequences
+from swipewatch.operators.transactions import TIME_ORDER
 from swipewatch.schemas import FEEDS
 from swipewatch.session import concurrently
 from swipewatch.sources.bank import Bank
@@ -44,25 +46,39 @@ class Rules:
     limits: Limits = STANDARD
 
     @classmethod
-    def over_histories(cls, snapshot: Snapshot, bank: Bank, limits: Limits = STANDARD) -> Rules:
-        """Read all stored versions, closed and deleted ones too."""
+    def over_histories(
+        cls,
+        snapshot: Snapshot,
+        bank: Bank,
+        limits: Limits = STANDARD,
+        begun_by: datetime | None = None,
+    ) -> Rules:
+        """Read all stored versions, closed and deleted ones too, or those begun by some time."""
         histories = [HistoryTable(feed).read(snapshot) for feed in FEEDS]
+        if begun_by:
+            histories = [one.where(one.effective_from <= moment(begun_by)) for one in histories]
         return cls(*histories, bank, "effective_from", limits)
 
+    def card_sequences(self) -> list[Sequences]:
+        """How each card's rows are cut in time order and in id order, from one sample."""
+        with_card = self.transactions.dropna(subset=["card_num"])
+        orders = [TIME_ORDER, probing.id_order(self.version)]
+        return Sequences.plan_several(with_card, ["card_num"], orders)
+
     def all_hits(self, at: datetime) -> DataFrame:
         """The report rows of all four rules at the run time ``at``."""
-        transactions, bank, limits = self.transactions, self.bank, self.limits
-        passports, accounts, hops, probes = concurrently(
-            transactions.sparkSession,
+        rows, bank, limits = self.transactions, self.bank, self.limits
+        by_time, by_id = self.card_sequences()
+        hops, probes = concurrently(
+            rows.sparkSession,
             [
-                lambda: documents.bad_passport_hits(transactions, self.blacklist, bank, at),
-                lambda: documents.expired_account_hits(transactions, bank, at),
-                lambda: city_hop.city_hop_hits(transactions, self.terminals, limits.hop_within),
+                lambda: city_hop.city_hop_hits(rows, self.terminals, limits.hop_within, by_time),
                 lambda: probing.probing_hits(
-                    transactions, self.version, limits.probing_rejects, limits.probing_within
+                    rows, self.version, limits.probing_rejects, limits.probing_within, by_id
                 ),
             ],
         )
-        on_passports = report_passport_holders(passports.unionByName(accounts), bank, moment(at))
+        on_documents = documents.document_hits(rows, self.blacklist, bank, at)
+        on_passports = report_passport_holders(on_documents, bank, moment(at))
         on_cards = report_card_owners(hops.unionByName(probes), bank, moment(at))
         return on_passports.unionByName(on_cards)

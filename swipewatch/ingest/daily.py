@@ -12,31 +12,23 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.fraud.report import append_hits
+from swipewatch.fraud import report
 from swipewatch.fraud.rules import STANDARD, Limits, Rules
-from swipewatch.functions.clock import run_time_of
-from swipewatch.ingest import facts, staging, validation
+from swipewatch.ingest import facts, ledger, staging, validation
+from swipewatch.ingest.ledger import ARCHIVE_TABLE, CONSUMED_TABLE, INBOX_TABLE, archive_name
 from swipewatch.operators.joins import feed_days
-from swipewatch.schemas import COUNT, DAY, FEEDS, INBOX, TEXT, Feed, schema_of
-from swipewatch.session import concurrently
+from swipewatch.schemas import FEEDS, INBOX, Feed
+from swipewatch.session import concurrently, short_lived_scratch
 from swipewatch.sources.bank import Bank
 from swipewatch.sources.inbox import feed_files, feed_name
 from swipewatch.storage.history_table import HistoryTable, last_run
-from swipewatch.storage.warehouse import Snapshot, Warehouse
+from swipewatch.storage.warehouse import Change, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
-INBOX_TABLE = "inbox"
-ARCHIVE_TABLE = "archive"
-CONSUMED_TABLE = "consumed_files"
-STRAY = "stray"
-
-_CONSUMED = schema_of(file_name=TEXT, feed_date=DAY, archive_name=TEXT, n_rows=COUNT, n_bad=COUNT)
-_LAST_DAY = "inbox.last_day"
-
 
 class DayRefused(Exception):
     """A day cannot be loaded as delivered. The message says why."""
@@ -50,23 +42,11 @@ class Outcome:
     refusal: DayRefused | None = None
 
 
-def archive_name() -> Column:
-    """The name under which ``file_name`` is archived."""
-    return F.concat(F.lit("archive/"), "file_name", F.lit(".backup"))
-
-
-def received_names(snapshot: Snapshot) -> DataFrame:
-    """The names of all files that are waiting or archived."""
-    waiting = snapshot.read(INBOX_TABLE, schema=INBOX)
-    archived = snapshot.read(CONSUMED_TABLE, schema=_CONSUMED)
-    return waiting.select("file_name").union(archived.select("file_name"))
-
-
 def _not_yet_received(files: DataFrame, snapshot: Snapshot) -> DataFrame:
-    waiting = snapshot.read(INBOX_TABLE, schema=INBOX)
-    archived = snapshot.read(CONSUMED_TABLE, schema=_CONSUMED)
-    no_newer = [files.file_name == waiting.file_name, files.arrived_at <= waiting.arrived_at]
-    return files.join(waiting, no_newer, "left_anti").join(archived, "file_name", "left_anti")
+    known = ledger.received_files(snapshot)
+    no_newer = [files.file_name == known.file_name, files.arrived_at <= known.arrived_at]
+    consumed = ledger.consumed_files(snapshot)
+    return files.join(known, no_newer, "left_anti").join(consumed, "file_name", "left_anti")
 
 
 @dataclass(frozen=True)
@@ -90,28 +70,26 @@ class InboxJob:
     def receive(self, files: DataFrame) -> None:
         """Copy new files into the working inbox.
 
-        A later arrival replaces a waiting file of the same name, which is how a sender corrects a
-        refused day. Names that are already archived are passed over.
+        A later arrival replaces a file of the same name, which is how a sender corrects a day that
+        was refused or rolled back. Names that are already loaded are passed over.
         """
-        part = F.when(feed_name().isNull(), STRAY).otherwise(F.col("feed_date").cast("string"))
         with self.warehouse.change() as change:
             new = _not_yet_received(files, change)
             # The names alone tell which days have news, so other days' contents are not read.
             if days := feed_days(new):
-                new = new.where(F.col("feed_date").isin(days))
-                corrected = change.labels_holding(INBOX_TABLE, new.select("file_name"), part)
-                waiting = change.read(INBOX_TABLE, corrected, INBOX)
-                kept = waiting.join(new, "file_name", "left_anti")
-                change.replace(INBOX_TABLE, kept.unionByName(new), by=part, labels=corrected)
+                ledger.put_in_inbox(change, new.where(F.col("feed_date").isin(days)))
 
     def pending_days(self) -> list[date]:
-        """The days with waiting feed files that come after the last loaded day, in order."""
+        """The days with feed files that come after the last loaded day, in order."""
         snapshot = self.warehouse.snapshot()
-        waiting = [label for label in snapshot.labels(INBOX_TABLE) if label != STRAY]
-        last_day = snapshot.mark(_LAST_DAY, "")
-        if overdue := [label for label in waiting if label <= last_day]:
-            log.warning("files of %s came after %s was loaded and stay waiting", overdue, last_day)
-        return [date.fromisoformat(label) for label in waiting if label > last_day]
+        days = {*ledger.days_in(snapshot, INBOX_TABLE), *ledger.days_in(snapshot, ARCHIVE_TABLE)}
+        return sorted(day for day in days if day > ledger.last_day(snapshot))
+
+    def screen(self, change: Change, at: datetime) -> None:
+        """Run the rules over all versions and append the hits that are not yet reported."""
+        with short_lived_scratch(change.spark):
+            rules = Rules.over_histories(change, self.bank, self.limits)
+            report.append_hits(change, rules.all_hits(at))
 
     def run_day(self, day: date, run_time: datetime | None = None) -> None:
         """Load one day, by default at its following midnight. Raises DayRefused if it cannot."""
@@ -141,7 +119,7 @@ class InboxJob:
     def file_states(self) -> DataFrame:
         """Every received file as ``archived``, ``pending`` or, if of no feed, ``ignored``."""
         snapshot = self.warehouse.snapshot()
-        archived = snapshot.read(CONSUMED_TABLE, schema=_CONSUMED).select(
+        archived = ledger.consumed_files(snapshot).select(
             "file_name",
             "feed_date",
             F.lit("archived").alias("state"),
@@ -163,24 +141,22 @@ class DayRun:
     def __init__(self, job: InboxJob, day: date, run_time: datetime | None = None) -> None:
         self._job = job
         self._day = day
-        self._label = day.isoformat()
-        self._run_time = run_time or run_time_of(day)
         self._change = job.warehouse.begin()
+        self._run_time = run_time or ledger.run_time(self._change, day)
         previous = last_run(self._change)
-        if self._run_time <= previous or self._label <= self._change.mark(_LAST_DAY, ""):
+        if self._run_time <= previous or day <= ledger.last_day(self._change):
             raise DayRefused(f"{day} does not come after the warehouse's last run, at {previous}")
 
     def load_files(self) -> None:
         """Replace the staging and fact tables with the day's rows, if the day is acceptable."""
         change = self._change
-        files = change.read(INBOX_TABLE, [self._label], INBOX)
+        files = ledger.files_of_day(change, self._day)
         self._require_all_files(files)
-        stages = [partial(staging.stage, change, files, feed) for feed in FEEDS]
-        decoded = dict(zip(FEEDS, concurrently(change.spark, stages), strict=True))
+        decoded = staging.stage_all(change, files)
+        facts.show_only(change, self._day)
 
         steps = [partial(self._require_valid_files, files, decoded)]
         for feed, rows in decoded.items():
-            change.drop(facts.fact_table(feed))
             steps.append(partial(facts.store_facts, change, rows, feed, [self._day]))
             if self._job.quarantine:
                 steps.append(partial(facts.store_quarantine, change, rows, feed, [self._day]))
@@ -197,14 +173,14 @@ class DayRun:
         concurrently(change.spark, [partial(merge, feed) for feed in FEEDS])
 
     def update_report(self) -> None:
-        """Run the rules over all versions and append the hits that are not yet reported."""
-        rules = Rules.over_histories(self._change, self._job.bank, self._job.limits)
-        append_hits(self._change, rules.all_hits(self._run_time))
+        """Append the day's new hits."""
+        self._job.screen(self._change, self._run_time)
+        report.set_last_run(self._change, self._run_time)
 
     def archive_and_publish(self) -> None:
         """Move the day's files, unchanged, to the archive, and make the whole day visible."""
-        self._change.move(self._label, INBOX_TABLE, ARCHIVE_TABLE, INBOX)
-        self._change.set_mark(_LAST_DAY, self._label)
+        ledger.archive_day(self._change, self._day)
+        ledger.record_run(self._change, self._day, self._run_time)
         self._job.warehouse.publish(self._change)
         log.info("loaded %s at run time %s", self._day, self._run_time)
 
@@ -217,7 +193,7 @@ class DayRun:
     def _require_valid_files(self, files: DataFrame, decoded: dict[Feed, DataFrame]) -> None:
         """Record the verdict on each file, and refuse the day if one stands in its way."""
         verdicts = validation.check_files(files, decoded).withColumn("archive_name", archive_name())
-        recorded = self._change.append(CONSUMED_TABLE, verdicts, by=self._label).rows
+        recorded = self._change.append(CONSUMED_TABLE, verdicts, by=self._day.isoformat()).rows
         failed = recorded.where(~F.col("readable" if self._job.quarantine else "passes"))
         n_failed, n_unreadable, example = failed.agg(
             F.count("*"), F.count_if(~F.col("readable")), F.min("file_name")

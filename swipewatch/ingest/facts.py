@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.ingest import staging, validation
-from swipewatch.operators.joins import feed_days
-from swipewatch.schemas import Feed
+from swipewatch.operators.joins import feed_days, union_all
+from swipewatch.schemas import FEEDS, Feed
 from swipewatch.session import concurrently
 from swipewatch.sources.inbox import files_of
-from swipewatch.storage.warehouse import Change
+from swipewatch.storage.warehouse import Change, Snapshot
 
 
 def fact_table(feed: Feed) -> str:
@@ -53,5 +53,36 @@ def load_facts(change: Change, files: DataFrame, feed: Feed) -> None:
     )
 
 
+def add_late_rows(change: Change, decoded: DataFrame, feed: Feed) -> None:
+    """Add rows to the facts and the quarantine of days that are already loaded."""
+    change.append(fact_table(feed), validation.valid_rows(decoded, feed), by=F.col("feed_date"))
+    change.append(quarantine_table(feed), validation.bad_rows(decoded, feed), by=F.col("feed_date"))
+
+
+def show_only(change: Change, day: date) -> None:
+    """Leave one day in the fact tables. The others are shelved, for when histories are repaired."""
+    for feed in FEEDS:
+        for label in change.labels(fact_table(feed)):
+            change.move(label, fact_table(feed), _shelf(feed), feed.fact_schema)
+        change.move(day.isoformat(), _shelf(feed), fact_table(feed), feed.fact_schema)
+
+
+def of_day(snapshot: Snapshot, feed: Feed, day: date) -> DataFrame:
+    """The facts of any loaded day, shelved or not."""
+    tables = [fact_table(feed), _shelf(feed)]
+    return union_all(snapshot.read(one, [day.isoformat()], feed.fact_schema) for one in tables)
+
+
+def forget(change: Change, days: Collection[date]) -> None:
+    """Drop the valid and the quarantined rows of some days."""
+    for feed in FEEDS:
+        for table in (fact_table(feed), _shelf(feed), quarantine_table(feed)):
+            change.drop(table, [day.isoformat() for day in days])
+
+
+def _shelf(feed: Feed) -> str:
+    return f"{feed.name}_earlier_facts"
+
+
 def _replace_days(change: Change, table: str, rows: DataFrame, days: Collection[date]) -> None:
     change.replace(table, rows, by=F.col("feed_date"), labels=[day.isoformat() for day in days])

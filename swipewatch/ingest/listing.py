@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import day_of
@@ -26,17 +26,28 @@ def manifest(files: DataFrame) -> DataFrame:
     return numbered.groupBy("batch").agg(*members, same_day.alias("same_day"))
 
 
-def incomplete_drops(files: DataFrame) -> DataFrame:
-    """The drops that came late or do not have exactly one file of each feed.
+def drop_tag() -> Column:
+    """The part of ``file_name`` between the prefix and the first dot.
 
-    A drop is the files of one day whose names agree between the prefix and the first dot.
+    The files of one day that share it are a drop: what one office sent.
     """
     prefixes = "|".join(feed.prefix for feed in FEEDS)
-    tag = F.regexp_extract("file_name", rf"\A(?:{prefixes})([^.]*)", 1).alias("tag")
+    return F.regexp_extract("file_name", rf"\A(?:{prefixes})([^.]*)", 1)
+
+
+def without_late_drops(files: DataFrame) -> DataFrame:
+    """The files that had come when their day was due."""
+    late = incomplete_drops(files).where("late")
+    tagged = feed_files(files).withColumn("tag", drop_tag())
+    return files.join(tagged.join(late, ["feed_date", "tag"]), "file_name", "left_anti")
+
+
+def incomplete_drops(files: DataFrame) -> DataFrame:
+    """The drops that came late or do not have exactly one file of each feed."""
     counts = {f"n_{feed.name}": F.count_if(F.col("feed") == feed.name) for feed in FEEDS}
     return (
         feed_files(files)
-        .groupBy("feed_date", tag)
+        .groupBy("feed_date", drop_tag().alias("tag"))
         .agg(
             *[count.alias(name) for name, count in counts.items()],
             F.max("arrived_at").alias("last_arrived_at"),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.schemas import DAY, TEXT, TIME, Feed, schema_of
+from swipewatch.schemas import DAY, FEEDS, TEXT, TIME, Feed, schema_of
+from swipewatch.session import concurrently
 from swipewatch.sources.delimited import read_delimited
 from swipewatch.sources.inbox import files_of
 from swipewatch.sources.workbook import read_workbooks
@@ -54,9 +57,19 @@ def land(change: Change, files: DataFrame, feed: Feed, table: str) -> DataFrame:
     return written.rows
 
 
+def clear(change: Change, feed: Feed) -> None:
+    """Drop a feed's staging table."""
+    change.drop(staging_table(feed))
+    change.drop(unreadable_table(staging_table(feed)))
+
+
 def stage(change: Change, files: DataFrame, feed: Feed) -> DataFrame:
     """Like ``land``, but in place of the feed's staging table."""
-    table = staging_table(feed)
-    change.drop(table)
-    change.drop(unreadable_table(table))
-    return land(change, files, feed, table)
+    clear(change, feed)
+    return land(change, files, feed, staging_table(feed))
+
+
+def stage_all(change: Change, files: DataFrame) -> dict[Feed, DataFrame]:
+    """Stage the three feeds side by side."""
+    stages = [partial(stage, change, files, feed) for feed in FEEDS]
+    return dict(zip(FEEDS, concurrently(change.spark, stages), strict=True))

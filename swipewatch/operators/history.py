@@ -53,6 +53,32 @@ def current_rows(history: DataFrame, at: datetime) -> DataFrame:
     return current.drop("deleted_flg", "effective_from", "effective_to")
 
 
+def row_changes(history: DataFrame, feed: Feed) -> DataFrame:
+    """Read a sound history as whole rows with the ``feed_date`` and ``change_type`` of each event.
+
+    A version is ``changed`` if it directly follows another and ``new`` otherwise. One that ends
+    without a successor is also ``deleted``, on the day whose run closed it.
+    """
+    start, end = F.col("effective_from"), F.col("effective_to")
+    # A key has at most one version per run, so the calendar bounds this window.
+    in_order = Window.partitionBy(feed.key).orderBy(start)
+    linked = history.withColumns(
+        {
+            "follows": (F.lag(end).over(in_order) + TICK).eqNullSafe(start),
+            "is_followed": (F.lead(start).over(in_order) - TICK).eqNullSafe(end),
+        }
+    )
+
+    def event(change_type: Column, last_instant: Column) -> Column:
+        day = last_instant.cast("date").alias("feed_date")
+        return F.struct(change_type.alias("change_type"), day)
+
+    opening = event(F.when(F.col("follows"), "changed").otherwise("new"), start - TICK)
+    vanishes = ~is_open() & ~F.col("is_followed")
+    events = those_that_apply([(F.lit(True), opening), (vanishes, event(F.lit("deleted"), end))])
+    return linked.select(F.inline(events), *feed.columns)
+
+
 def merge_snapshot(history: DataFrame, snapshot: DataFrame, feed: Feed, at: datetime) -> DataFrame:
     """Apply one full snapshot to a history at the run time ``at``.
 

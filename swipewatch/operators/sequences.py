@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType
 
 from swipewatch.functions.ordering import count_up_to, nulls_last
 from swipewatch.operators.joins import union_all
-from swipewatch.session import no_rows
+from swipewatch.session import materialize, no_rows
 
 MIN_SLICE_ROWS_SETTING = "spark.swipewatch.minSliceRows"
 MIN_SLICE_ROWS = 20_000
@@ -54,18 +54,29 @@ class Sequences:
         The guide only has to be distributed like the rows to be processed, so a stored table can
         stand in for rows that are costly to derive from it.
         """
+        return cls.plan_several(guide, keys, [order])[0]
+
+    @classmethod
+    def plan_several(
+        cls, guide: DataFrame, keys: Sequence[str], orders: Sequence[Sequence[str]]
+    ) -> list[Sequences]:
+        """Choose the cuts for several orders of the same keys from one sample."""
         key_hash = F.xxhash64(*keys)
-        position = [key_hash.alias("_key"), *nulls_last(order)]
-        sample = _sample(guide).select(position)
-        cuts, has_pile = _choose_cuts(sample.collect())
-        if not cuts:
-            return cls(tuple(keys), tuple(order), F.lit(False))
-
-        encoded = json.dumps([cut.asDict() for cut in cuts], default=str)
-        ascending = F.sort_array(F.from_json(F.lit(encoded), ArrayType(sample.schema)))
-        is_cut = key_hash.isin(sorted({cut["_key"] for cut in cuts}))
-        number = F.when(is_cut, count_up_to(ascending, len(cuts), F.struct(*position)))
-        return cls(tuple(keys), tuple(order), is_cut, number, has_pile)
+        positions = [F.struct(key_hash.alias("_key"), *nulls_last(order)) for order in orders]
+        sample = _sample(guide).select(positions)
+        sampled = sample.collect()
+
+        def planned(index: int) -> Sequences:
+            cuts, has_pile = _choose_cuts([row[index] for row in sampled])
+            if not cuts:
+                return cls(tuple(keys), tuple(orders[index]), F.lit(False))
+            encoded = F.lit(json.dumps([cut.asDict() for cut in cuts], default=str))
+            ascending = F.sort_array(F.from_json(encoded, ArrayType(sample.schema[index].dataType)))
+            is_cut = key_hash.isin(sorted({cut["_key"] for cut in cuts}))
+            number = F.when(is_cut, count_up_to(ascending, len(cuts), positions[index]))
+            return cls(tuple(keys), tuple(orders[index]), is_cut, number, has_pile)
+
+        return [planned(index) for index in range(len(orders))]
 
     def then_by(self, *columns: str) -> Sequences:
         """Break ties by further columns, which the guide need not have."""
@@ -99,7 +110,7 @@ class Sequences:
         """Add window ``columns`` that read at most ``back`` rows before and ``ahead`` after."""
         if self.slice_number is None:
             return rows.withColumns(columns(self._window()))
-        sliced = rows.withColumn("_slice", self.slice_number)
+        sliced = self._sliced(rows)
         borrowed = [
             self._rows_beside_slices(sliced.where(self.is_cut), depth, reverse)
             for depth, reverse in ((back, False), (ahead, True))
@@ -130,6 +141,10 @@ class Sequences:
         """Add the greatest ``value`` among the key's rows before the current one."""
         return self._accumulate(rows, {name: value}, F.max, -1, combine=F.greatest)
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``_slice``, stored so that the summaries do not derive them again."""
+        return materialize(rows.withColumn("_slice", self.slice_number), "slices")
+
     def _window(self, *partition: str, reverse: bool = False) -> WindowSpec:
         direction = F.desc_nulls_first if reverse else F.asc_nulls_last
         return Window.partitionBy(*self.keys, *partition).orderBy(*map(direction, self.order))
@@ -172,7 +187,7 @@ class Sequences:
         if self.slice_number is None:
             return rows.withColumns(running(self._window()))
 
-        sliced = rows.withColumn("_slice", self.slice_number)
+        sliced = self._sliced(rows)
         # Structs compare null fields as equal, so null keys find their totals too.
         place = F.struct(*self.keys, "_slice")
         earlier = Window.partitionBy(*self.keys).orderBy("_slice")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from swipewatch.operators.dedup import latest_rows
 from swipewatch.operators.sequences import Sequences
 
+TIME_ORDER = ("transaction_date", "transaction_id")
+
 
 def latest_transactions(deliveries: DataFrame) -> DataFrame:
     """Each transaction once, as it was last delivered. Rows without an id are left out."""
@@ -21,4 +23,4 @@ def card_uses(transactions: DataFrame) -> DataFrame:
 def in_time_order(transactions: DataFrame) -> Sequences:
     """The order of each card's transactions by time, then by id."""
     with_card = transactions.dropna(subset=["card_num"])
-    return Sequences.plan(with_card, ["card_num"], ["transaction_date", "transaction_id"])
+    return Sequences.plan(with_card, ["card_num"], TIME_ORDER)

@@ -31,9 +31,9 @@ def bank_clients_incremental_sync(
     source, warehouse = Tables(spark, data_dir).clients, Warehouse(spark, root)
     is_recent = upserts.changed_since(at)
     with warehouse.change() as change:
-        upserts.sync_clients(change, source.where(~is_recent), sync_id="first copy")
+        upserts.start_client_copy(change, source.where(~is_recent))
     with warehouse.change() as change:
-        upserts.sync_clients(change, source.where(is_recent), sync_id=f"since {at}")
+        upserts.sync_clients(change, source.where(is_recent))
     return warehouse.read(upserts.CLIENT_COPY)
 
 

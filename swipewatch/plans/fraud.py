@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.analytics import outcomes
-from swipewatch.fraud import city_hop, documents, places, probing
+from swipewatch.fraud import city_hop, documents, evidence, places, probing
 from swipewatch.fraud.replay import replay_days
 from swipewatch.fraud.report import (
     REPORT_TABLE,
     append_hits,
+    last_run,
     read_report,
     report_card_owners,
     report_passport_holders,
@@ -22,7 +23,6 @@ from swipewatch.functions.clock import moment
 from swipewatch.operators.transactions import latest_transactions
 from swipewatch.session import materialize
 from swipewatch.sources.tables import Tables
-from swipewatch.storage.history_table import last_run
 from swipewatch.storage.warehouse import Warehouse
 
 # The default run time is the midnight after the sample tables' last day. Pass ``at`` for another.
@@ -73,6 +73,11 @@ def fraud_report_full(
     return Warehouse(spark, root).store("fraud_report_full", hits)
 
 
+def fraud_hit_evidence(spark: SparkSession, data_dir: str, at: datetime = RUN_TIME) -> DataFrame:
+    """Trace every hit of the combined report to the card and the transactions that caused it."""
+    return evidence.explain_hits(_rules(Tables(spark, data_dir)), at)
+
+
 def fraud_report_append(
     spark: SparkSession, data_dir: str, root: str | None = None, at: datetime = RUN_TIME
 ) -> DataFrame:

@@ -8,7 +8,6 @@ from swipewatch.plans.history_sql import (
 )
 from swipewatch.plans.shared_sql import (
     DAILY_CITIES,
-    DAILY_TERMINALS,
     LATEST_BLACKLIST,
     LATEST_TRANSACTIONS,
     OWNERS,
@@ -123,13 +122,48 @@ APPENDED_HITS = f"""
 REPLAYED_REPORT = f"{_DAILY_RUNS}, hits AS MATERIALIZED ({_ALL_RULES}) {_NEW_HITS}"
 
 OUTDATED_HITS = f"""
-{_DAILY_RUNS}, hits AS MATERIALIZED ({_ALL_RULES}),
+{_DAILY_RUNS}, hits AS MATERIALIZED (
+    SELECT *, to_json(if(passport IS NULL, [fio, phone], [passport]))::VARCHAR AS client
+    FROM ({_ALL_RULES})),
 latest AS (FROM hits WHERE report_dt = (SELECT max(report_dt) FROM runs))
-SELECT DISTINCT passport, event_type, event_dt, current_event_dt
-FROM hits ANTI JOIN latest USING (event_dt, passport, event_type)
-LEFT JOIN (SELECT passport, event_type, min(event_dt) AS current_event_dt FROM latest GROUP BY ALL)
-    USING (passport, event_type)
-WHERE event_dt IS NOT NULL AND passport IS NOT NULL
+SELECT DISTINCT passport, fio, phone, event_type, event_dt, current_event_dt
+FROM hits LEFT JOIN (
+    SELECT client, event_type, min(event_dt) AS current_event_dt FROM latest
+    WHERE event_type <> '{report.AMOUNT_PROBING}' GROUP BY ALL) USING (client, event_type)
+WHERE NOT EXISTS (
+    FROM latest WHERE latest.client = hits.client AND latest.event_type = hits.event_type
+        AND latest.event_dt IS NOT DISTINCT FROM hits.event_dt)
+"""
+
+HIT_EVIDENCE = f"""
+{_ONE_RUN},
+sightings AS MATERIALIZED (
+    SELECT *, row_number() OVER card AS place, city <> lag(city) OVER card
+           AND transaction_date < lag(transaction_date) OVER card + INTERVAL 1 HOUR AS is_hit
+    FROM transactions
+    JOIN (SELECT DISTINCT terminal_id AS terminal, terminal_city AS city FROM terminals)
+        USING (terminal)
+    WINDOW card AS (PARTITION BY card_num ORDER BY transaction_date, transaction_id, city)),
+attempts AS MATERIALIZED (
+    SELECT *, row_number() OVER card AS place, {probing_condition()} AS is_hit FROM transactions
+    WINDOW card AS (PARTITION BY card_num ORDER BY transaction_id, version, {TRANSACTION_VALUES}))
+SELECT event_type, event_dt, passport, 1 AS step, card_num, transaction_id, transaction_date,
+       NULL AS city, NULL AS amount
+FROM ({_BAD_PASSPORT} UNION {_EXPIRED_ACCOUNT})
+JOIN ({OWNERS}) USING (passport) JOIN card_transactions USING (card_num)
+WHERE transaction_date IS NOT DISTINCT FROM event_dt
+  AND (event_type = '{report.BAD_PASSPORT}' OR valid_to < report_dt)
+UNION
+SELECT '{report.CITY_HOP}', hit.transaction_date, passport, one.place - hit.place + 2, card_num,
+       one.transaction_id, one.transaction_date, one.city, NULL
+FROM (FROM sightings WHERE is_hit QUALIFY place = min(place) OVER (PARTITION BY card_num)) hit
+JOIN sightings one USING (card_num) JOIN ({OWNERS}) USING (card_num)
+WHERE hit.place - one.place IN (0, 1)
+UNION
+SELECT '{report.AMOUNT_PROBING}', hit.transaction_date, passport, one.place - hit.place + 4,
+       card_num, one.transaction_id, one.transaction_date, NULL, one.amount
+FROM attempts hit JOIN attempts one USING (card_num) JOIN ({OWNERS}) USING (card_num)
+WHERE hit.is_hit AND hit.place - one.place BETWEEN 0 AND 3
 """
 
 EXPIRING_DOCUMENTS = f"""
@@ -144,14 +178,17 @@ WHERE passport IS NOT NULL AND ends >= TIMESTAMP '2024-03-15' AND ends < TIMESTA
 GROUP BY ALL
 """
 
-TERMINAL_MOVES = f"""
-SELECT feed_date, terminal_id, lag(terminal_city) OVER days AS old_city, terminal_city AS new_city,
+TERMINAL_MOVES = """
+WITH days AS (
+    SELECT feed_date, terminal_id, list(DISTINCT terminal_city) AS cities FROM terminal_snapshots
+    WHERE terminal_id IS NOT NULL AND terminal_city IS NOT NULL GROUP BY ALL),
+compared AS (
+    SELECT *, lag(cities, 1, [list_min(cities)])
+              OVER (PARTITION BY terminal_id ORDER BY feed_date) AS earlier
+    FROM days)
+SELECT feed_date, terminal_id, list_min(earlier) AS old_city, new_city,
        lower(trim(old_city, ' ')) = lower(trim(new_city, ' ')) AS only_respelled
-FROM ({DAILY_TERMINALS})
-JOIN (SELECT feed_date, lag(feed_date) OVER (ORDER BY feed_date) AS day_before
-      FROM terminal_snapshots GROUP BY 1) USING (feed_date)
-WINDOW days AS (PARTITION BY terminal_id ORDER BY feed_date)
-QUALIFY old_city <> new_city AND lag(feed_date) OVER days = day_before
+FROM (SELECT *, unnest(cities) AS new_city FROM compared) WHERE NOT list_contains(earlier, new_city)
 """
 
 PASSPORT_STOP_LIST = f"""

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import run_time_of, time_text
+from swipewatch.functions.clock import moment, run_time_of, time_text
 from swipewatch.operators import changes, history
-from swipewatch.operators.joins import feed_days
+from swipewatch.operators.joins import feed_days, union_all
 from swipewatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS
+from swipewatch.session import concurrently
 from swipewatch.sources.tables import Tables
 from swipewatch.storage import upserts
 from swipewatch.storage.history_table import HistoryTable
@@ -94,6 +96,37 @@ def transaction_history_upsert(
     return _extend(Warehouse(spark, root), table, Tables(spark, data_dir).transactions)
 
 
+def warehouse_feed_views(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    feed: str | None = None,
+    day: date | None = None,
+    at: datetime | None = None,
+) -> DataFrame:
+    """Each day's new, changed and deleted rows of all three feeds, and their current rows.
+
+    The histories are brought up to date first. ``feed`` chooses one of them, ``day`` only that
+    day's changes, and ``at`` the moment at which rows are current.
+    """
+    warehouse, feeds = Warehouse(spark, root), Tables(spark, data_dir).feeds
+    chosen = {HistoryTable(one): rows for one, rows in feeds.items() if feed in (None, one.name)}
+    if not chosen:
+        raise ValueError(f"there is no feed {feed!r}")
+    with warehouse.change() as change:
+        concurrently(spark, [partial(one.apply_days, change, rows) for one, rows in chosen.items()])
+    state = warehouse.snapshot()
+
+    def views(table: HistoryTable) -> DataFrame:
+        last_day = F.date_sub(moment(at or table.last_run(state)).cast("date"), 1)
+        current = table.current(state, at).withColumn("feed_date", last_day)
+        rows = union_all([table.changes(state, day), current]).fillna({"change_type": "current"})
+        named = [F.lit(table.feed.name).alias("feed"), F.col("change_type").alias("view_name")]
+        return rows.select(*named, "feed_date", *table.feed.columns)
+
+    return union_all(map(views, chosen))
+
+
 def terminal_history_merge(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
@@ -123,7 +156,7 @@ def transactions_latest_upsert(
     for step in (days[:-1], days[-1:]):
         with warehouse.change() as change:
             upserts.upsert_transactions(change, deliveries, step)
-    return warehouse.read(upserts.LATEST_TRANSACTIONS)
+    return upserts.latest_transactions(warehouse.snapshot())
 
 
 def terminals_as_of(

@@ -65,6 +65,32 @@ def _history(table: str, feed: Feed, unequal: str = "<>", if_absent: str = "NULL
     """
 
 
+def _views(table: str, feed: Feed) -> str:
+    columns = ", ".join(f"one.{name}" for name in feed.columns)
+    return f"""(
+    {open_after_each_day(table, feed)}, present AS (FROM state WHERE deleted_flg = 0)
+    SELECT '{feed.name}' AS feed, * FROM (
+        SELECT if(before.n IS NULL, 'new', 'changed') AS view_name, feed_date, {columns}
+        FROM present one JOIN days USING (n)
+        LEFT JOIN present before ON before.{feed.key} = one.{feed.key} AND before.n = one.n - 1
+        WHERE before.effective_from IS DISTINCT FROM one.effective_from
+        UNION ALL
+        SELECT 'deleted', feed_date, {columns} FROM present one JOIN days ON days.n = one.n + 1
+        ANTI JOIN present later ON later.{feed.key} = one.{feed.key} AND later.n = days.n
+        UNION ALL
+        SELECT 'current', feed_date, {columns} FROM present one JOIN days USING (n)
+        WHERE n = (SELECT max(n) FROM days)))
+    """
+
+
+FEED_VIEWS = " UNION ALL BY NAME ".join(
+    [
+        _views("card_transactions", TRANSACTIONS),
+        _views("blacklist_snapshots", BLACKLIST),
+        _views("terminal_snapshots", TERMINALS),
+    ]
+)
+
 TERMINAL_VERSIONS = _history("terminal_snapshots", TERMINALS)
 BLACKLIST_VERSIONS = _history("blacklist_snapshots", BLACKLIST)
 TRANSACTION_VERSIONS = _history("card_transactions", TRANSACTIONS)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.fraud.report import read_report
-from swipewatch.ingest import facts, listing, staging, validation
+from swipewatch.ingest import facts, late, listing, recovery, resends, staging, validation
 from swipewatch.ingest.daily import DayRefused, DayRun, InboxJob
+from swipewatch.operators.joins import union_all
 from swipewatch.schemas import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS, Feed
 from swipewatch.sources.tables import Tables
 from swipewatch.storage.warehouse import Warehouse
@@ -150,3 +152,53 @@ def inbox_restart_and_archive(
         job = _job_with_files(tables, job.warehouse.root)
         job.run_pending()
     return job.file_states()
+
+
+def inbox_corrected_resend(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Load until a day is refused, take in the senders' resends, go on, and return the report.
+
+    The table ``resend_log`` then tells which resends were not used, and why.
+    """
+    tables = Tables(spark, data_dir)
+    job = _job_with_files(tables, root)
+    job.run_pending()
+    resends.take_resends(job.warehouse, tables.resends)
+    job.run_pending()
+    return read_report(job.warehouse.snapshot())
+
+
+def inbox_late_drops(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the punctual drops day by day, then fit in the late ones, and return the report."""
+    tables = Tables(spark, data_dir)
+    job = open_job(tables, root, quarantine=True)
+    job.receive(listing.without_late_drops(tables.inbox))
+    job.run_pending()
+    held_up = job.pending_days()
+    job.receive(tables.inbox)
+    late.load_late_drops(job, through=held_up[0] - timedelta(days=1) if held_up else date.max)
+    return read_report(job.warehouse.snapshot())
+
+
+def warehouse_reset_and_reload(
+    spark: SparkSession, data_dir: str, root: str | None = None, day: date = date(2024, 3, 15)
+) -> DataFrame:
+    """A recovery drill: load, roll back to ``day``, reload, reset, and rebuild from the archive.
+
+    Returns the size and the last run of each stored table after each of these stages.
+    """
+    job = _job_with_files(Tables(spark, data_dir), root, quarantine=True)
+    stages = {
+        "loaded": job.run_pending,
+        "rolled_back": lambda: recovery.roll_back(job.warehouse, day),
+        "reloaded": lambda: recovery.reload(job),
+        "reset": lambda: recovery.reset(job.warehouse),
+        "rebuilt": lambda: recovery.reload(job),
+    }
+    states = []
+    for name, carry_out in stages.items():
+        carry_out()
+        state = recovery.table_states(job.warehouse.snapshot())
+        states.append(state.select(F.lit(name).alias("stage"), "*"))
+    return union_all(states)

@@ -8,11 +8,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from swipewatch.fraud.places import latest_cities
 from swipewatch.fraud.report import read_report
-from swipewatch.functions.clock import epoch_micros
 from swipewatch.operators.history import Policy
 from swipewatch.plans.history import with_end_as_text
 from swipewatch.plans.inbox import open_job
@@ -22,9 +20,6 @@ from swipewatch.sources.tables import Tables
 from swipewatch.storage.history_table import HistoryTable
 from swipewatch.storage.warehouse import Warehouse
 from swipewatch.streaming import inbox, sink, snapshots, transactions
-from swipewatch.streaming.playback import play_back
-
-INBOX_WAVES = 3
 
 
 def _keep(table: str, step: sink.Step, tables: Tables, root: str | None) -> DataFrame:
@@ -81,12 +76,17 @@ def stream_card_sessions(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def stream_terminal_history(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, totals: str | None = None
 ) -> DataFrame:
-    """Keep the terminal history from a stream of snapshots, noticing changes to and from null."""
+    """Keep the terminal history from a stream of snapshots, noticing changes to and from null.
+
+    ``totals`` is a table of the senders' ``n_rows`` per ``feed_date``, for which each day waits.
+    Without it, a day waits for the rows that the source has by now, and is applied anew if more
+    of them turn up later.
+    """
     tables = Tables(spark, data_dir)
     history = HistoryTable(TERMINALS, Policy(null_is_change=True), "history_streamed")
-    expected = snapshots.control_totals(tables.terminals)
+    expected = spark.read.parquet(totals) if totals else snapshots.control_totals(tables.terminals)
     step = partial(snapshots.apply_complete_days, history=history, expected=expected)
     stream = tables.stream("terminal_snapshots")
     caught_up = sink.catch_up(stream, Warehouse(spark, root), history.name, step)
@@ -100,10 +100,13 @@ def stream_inbox_ingest(spark: SparkSession, data_dir: str, root: str | None = N
     return inbox.landing_report(caught_up)
 
 
-def stream_inbox_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play the inbox back in arrival order through the streaming daily job; return its report."""
+def stream_inbox_fraud_report(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Run the daily job on the inbox's files in the order of their arrival; return its report."""
     tables = Tables(spark, data_dir)
-    job = open_job(tables, root=None, quarantine=True)
-    start = partial(inbox.start_daily_job, job=job, listing=lambda: tables.inbox)
-    play_back(tables.inbox, epoch_micros(F.col("arrived_at")), INBOX_WAVES, start)
+    job = open_job(tables, root, quarantine=True)
+    notices = inbox.arrival_notices(tables.inbox, job.warehouse)
+    fetch = partial(inbox.with_content, inbox=tables.inbox)
+    inbox.start_daily_job(notices, job, lambda: tables.inbox, fetch=fetch).awaitTermination()
     return read_report(job.warehouse.snapshot())

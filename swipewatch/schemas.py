@@ -137,6 +137,7 @@ CARDS = schema_of(card_num=TEXT, account=TEXT, create_dt=TIME, update_dt=TIME)
 BANK_TABLES = {"bank_clients": CLIENTS, "bank_accounts": ACCOUNTS, "bank_cards": CARDS}
 
 INBOX = schema_of(file_name=TEXT, feed_date=DAY, arrived_at=TIME, content=BinaryType())
+RESENDS = StructType([StructField("resend_id", COUNT), *INBOX])
 
 DISPUTES = schema_of(
     case_id=LongType(), transaction_id=TEXT, card_num=TEXT, opened_at=TIME, is_fraud=IntegerType()

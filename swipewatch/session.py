@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +26,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCRATCH_SCOPE = "swipewatch.scratchScope"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,15 +43,36 @@ def build_session(
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="swipewatch-"))
-        shared = context.getCheckpointDir()
+    shared = (
+        context.getLocalProperty(_SCRATCH_SCOPE)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or _folder_of_local_session(context.master)
+    )
     return f"{shared.rstrip('/')}/swipewatch-{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _folder_of_local_session(master: str) -> str:
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="swipewatch-")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block, and the threads that it starts, a new scratch folder that ends with it."""
+    context, folder = spark.sparkContext, scratch_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCRATCH_SCOPE)
+    context.setLocalProperty(_SCRATCH_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_SCOPE, outer)
+        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 

@@ -15,6 +15,7 @@ SCHEMAS = {
     "terminal_snapshots": schemas.TERMINALS.fact_schema,
     "terminal_history": schemas.TERMINALS.history_schema,
     "inbox_files": schemas.INBOX,
+    "inbox_resends": schemas.RESENDS,
     "dispute_cases": schemas.DISPUTES,
     **schemas.BANK_TABLES,
 }
@@ -73,6 +74,10 @@ class Tables:
     def inbox(self) -> DataFrame:
         return self.read("inbox_files")
 
+    @cached_property
+    def resends(self) -> DataFrame:
+        return self.read("inbox_resends")
+
     @cached_property
     def disputes(self) -> DataFrame:
         return self.read("dispute_cases")

@@ -16,6 +16,10 @@ class Folder:
         self._folder = self._path(location)
         self._files = self._folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._folder)
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         if not self._files.exists(self._folder):

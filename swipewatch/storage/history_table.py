@@ -47,19 +47,61 @@ class HistoryTable:
         """The run time up to which deliveries have been applied."""
         return datetime.fromisoformat(snapshot.mark(self._mark, datetime.min.isoformat()))
 
+    def current(self, snapshot: Snapshot, at: datetime | None = None) -> DataFrame:
+        """The rows in force at a moment, by default that of the last run."""
+        at = at or self.last_run(snapshot)
+        only_live = self.policy.close_missing and at >= self.last_run(snapshot)
+        return history.current_rows(self.read(snapshot, [LIVE] if only_live else None), at)
+
+    def changes(self, snapshot: Snapshot, day: date | None = None) -> DataFrame:
+        """The rows that one day, or each, made ``new``, ``changed`` or ``deleted``."""
+        versions = self.read(snapshot)
+        if day is None:
+            return history.row_changes(versions, self.feed)
+        run = moment(run_time_of(day))
+        near = (F.col("effective_from") == run) | (F.col("effective_to") == run - TICK)
+        return history.row_changes(versions.where(near), self.feed).where(F.col("feed_date") == day)
+
     def adopt(self, change: Change, versions: DataFrame) -> None:
         """Start the table from a history kept elsewhere, unless it exists already."""
         if self.name not in change.tables():
             change.replace(self.name, versions.select(self.feed.history_schema.names), by=LIVE)
 
     def merge_snapshot(self, change: Change, snapshot: DataFrame, run_time: datetime) -> None:
-        """Apply one full snapshot. This also works on an adopted history that is damaged."""
+        """Apply one full snapshot. This also works on an adopted history that is damaged.
+
+        The live part that the run replaces is set aside, so that ``undo_runs`` can put it back.
+        """
         if self.policy != history.SNAPSHOTS:
             raise ValueError(f"{self.name} has a policy of its own; use apply_days")
         if run_time > self.last_run(change):
             live = self.read(change, [LIVE])
             merged = history.merge_snapshot(live, snapshot, self.feed, run_time)
-            self._store(change, merged, run_time, in_place_of=[LIVE])
+            label = _label_of(run_time)
+            merges = {**change.mark(self._merges, {}), label: self.last_run(change).isoformat()}
+            change.move(LIVE, self.name, self._replaced, self.feed.history_schema, to=label)
+            self._store(change, merged, run_time, in_place_of=[], closed=label)
+            change.set_mark(self._merges, merges)
+
+    def undo_runs(self, change: Change, after: datetime) -> None:
+        """Restore the table as it was before its runs after a moment.
+
+        Merged snapshots are undone without reading a row, and exactly even in a damaged history.
+        """
+        merges = dict(change.mark(self._merges, {}))
+        while (run := self.last_run(change)) > after and (label := _label_of(run)) in merges:
+            change.drop(self.name, [LIVE, label])
+            change.move(label, self._replaced, self.name, self.feed.history_schema, to=LIVE)
+            change.set_mark(self._mark, merges.pop(label))
+            change.set_mark(self._merges, merges)
+        if run > after:
+            self.roll_back(change, after)
+
+    def clear(self, change: Change) -> None:
+        """Leave the table without versions and without runs."""
+        self._forget_merges(change)
+        change.drop(self.name, change.labels(self.name))
+        change.set_mark(self._mark, datetime.min.isoformat())
 
     def apply_days(
         self, change: Change, deliveries: DataFrame, days: Sequence[date] | None = None
@@ -74,7 +116,11 @@ class HistoryTable:
         change.create(self.name, self.feed.history_schema)
 
     def roll_back(self, change: Change, restore_point: datetime) -> None:
-        """Undo all runs after ``restore_point``, so that their days can be applied again."""
+        """Rewrite the history as it stood at ``restore_point``, judging by its own times.
+
+        This also reaches runs made before it was adopted. Later days can then be applied again.
+        """
+        self._forget_merges(change)
         restored = history.roll_back(self.read(change), restore_point)
         self._store(change, restored, min(restore_point, self.last_run(change)), in_place_of=None)
 
@@ -87,7 +133,21 @@ class HistoryTable:
     def _mark(self) -> str:
         return f"{self.name}.last_run"
 
+    @property
+    def _merges(self) -> str:
+        """The mark that gives, for each merge that can be undone, the run before it."""
+        return f"{self.name}.merges"
+
+    @property
+    def _replaced(self) -> str:
+        return f"{self.name}_replaced"
+
+    def _forget_merges(self, change: Change) -> None:
+        change.drop(self._replaced)
+        change.set_mark(self._merges, {})
+
     def _apply(self, change: Change, deliveries: DataFrame, days: Sequence[date]) -> None:
+        self._forget_merges(change)
         labels = [LIVE]
         if not self.policy.close_missing:
             keys = deliveries.select(self.feed.key)
@@ -100,14 +160,23 @@ class HistoryTable:
         self._store(change, updated, run_time_of(days[-1]), in_place_of=labels)
 
     def _store(
-        self, change: Change, versions: DataFrame, run_time: datetime, in_place_of: list[str] | None
+        self,
+        change: Change,
+        versions: DataFrame,
+        run_time: datetime,
+        in_place_of: list[str] | None,
+        closed: str = CLOSED,
     ) -> None:
         live = LIVE if self.policy.close_missing else day_of("effective_from").cast("string")
-        part = F.when(F.col("effective_to") >= moment(run_time), live).otherwise(CLOSED)
+        part = F.when(F.col("effective_to") >= moment(run_time), live).otherwise(closed)
         change.replace(self.name, versions, by=part, labels=in_place_of)
         change.set_mark(self._mark, run_time.isoformat())
 
 
+def _label_of(run_time: datetime) -> str:
+    return f"{CLOSED}-{run_time:%Y%m%dT%H%M%S%f}"
+
+
 def last_run(snapshot: Snapshot) -> datetime:
     """The latest run time at which any of the three feeds' histories was updated."""
     return max(HistoryTable(feed).last_run(snapshot) for feed in FEEDS)

@@ -7,61 +7,69 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from swipewatch.functions.clock import epoch_micros, moment
 from swipewatch.operators.dedup import least_rows
 from swipewatch.operators.joins import union_all
-from swipewatch.schemas import CLIENTS, COUNT, DAY, TRANSACTIONS, schema_of
-from swipewatch.session import concurrently
-from swipewatch.storage.warehouse import Change
+from swipewatch.schemas import CLIENTS, DAY, TEXT, TRANSACTIONS, schema_of
+from swipewatch.session import concurrently, materialize
+from swipewatch.storage.warehouse import Change, Snapshot
 
 LATEST_TRANSACTIONS = "transactions_latest"
 TRANSACTIONS_WITHOUT_ID = "transactions_without_id"
 CLIENT_COPY = "bank_clients_synced"
 
 _LATEST_SCHEMA = schema_of(
-    **TRANSACTIONS.types, feed_date=DAY, first_feed_date=DAY, n_deliveries=COUNT
+    **TRANSACTIONS.types, feed_date=DAY, first_feed_date=DAY, feed_dates=ArrayType(DAY)
 )
+_COPY_SCHEMA = StructType([*CLIENTS, *schema_of(sync_action=TEXT)])
 
 
 def upsert_transactions(change: Change, deliveries: DataFrame, days: Iterable[date]) -> None:
     """Merge the deliveries of ``days`` into the table of latest transactions.
 
-    The table remembers which days it holds, so days may come in any order or more than once.
-    It is kept by day of first delivery, and only the days that hold a delivered id are rewritten.
-    Rows without an id are set aside in a table of their own.
+    Days may come in any order, more than once and with further rows; a checksum shows which are
+    unchanged. The table is kept by day of first delivery, and only the days that hold a delivered
+    id are rewritten. Rows without an id are set aside in a table of their own.
     """
-    mark = f"{LATEST_TRANSACTIONS}.days"
-    merged_days = change.mark(mark, [])
-    new_days = [day for day in days if day.isoformat() not in merged_days]
-    if not new_days and LATEST_TRANSACTIONS in change.tables():
+    mark, key, day = f"{LATEST_TRANSACTIONS}.checksums", TRANSACTIONS.key, F.col("feed_date")
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)")).cast("string")
+    by_day = deliveries.where(day.isin(list(days))).groupBy(day.cast("string"))
+    merged, offered = change.mark(mark, {}), dict(by_day.agg(checksum).collect())
+    new_days = [label for label in offered if offered[label] != merged.get(label)]
+    if not new_days:
         return
 
-    key = TRANSACTIONS.key
-    arrived = deliveries.where(F.col("feed_date").isin(new_days))
+    arrived = deliveries.where(day.isin([date.fromisoformat(label) for label in new_days]))
     part = F.col("first_feed_date")
     touched = change.labels_holding(LATEST_TRANSACTIONS, arrived.select(key), part)
     stored = change.read(LATEST_TRANSACTIONS, touched, _LATEST_SCHEMA)
     # A set of days, which the calendar bounds however often an id is repeated.
-    n_new_days = F.size(F.collect_set(F.when(F.isnull("n_deliveries"), F.col("feed_date"))))
+    all_days = F.array_union(F.collect_set(day), F.coalesce(F.max("feed_dates"), F.array()))
     latest = least_rows(
         union_all([stored, arrived.dropna(subset=[key])]),
         [key],
         [*TRANSACTIONS.values, "feed_date"],
-        highest=F.unix_date("feed_date"),
-        measures=[
-            F.min(F.coalesce(part, "feed_date")).alias("first_feed_date"),
-            (F.coalesce(F.sum("n_deliveries"), F.lit(0)) + n_new_days).alias("n_deliveries"),
-        ],
+        highest=F.unix_date(day),
+        measures=[F.array_min(all_days).alias("first_feed_date"), all_days.alias("feed_dates")],
     )
+    set_aside = change.read(TRANSACTIONS_WITHOUT_ID, new_days, arrived.schema)
+    nameless = arrived.where(F.isnull(key)).exceptAll(set_aside)
     concurrently(
         change.spark,
         [
             lambda: change.replace(LATEST_TRANSACTIONS, latest, by=part, labels=touched),
-            lambda: change.append(TRANSACTIONS_WITHOUT_ID, arrived.where(F.isnull(key))),
+            lambda: change.append(TRANSACTIONS_WITHOUT_ID, nameless, by=day),
         ],
     )
-    change.set_mark(mark, sorted(merged_days + [day.isoformat() for day in new_days]))
+    change.set_mark(mark, merged | offered)
+
+
+def latest_transactions(snapshot: Snapshot) -> DataFrame:
+    """The stored row of each transaction, with the number of days that delivered it."""
+    stored = snapshot.read(LATEST_TRANSACTIONS, schema=_LATEST_SCHEMA)
+    return stored.withColumn("n_deliveries", F.size("feed_dates").cast("long")).drop("feed_dates")
 
 
 def changed_since(cutoff: datetime) -> Column:
@@ -69,31 +77,40 @@ def changed_since(cutoff: datetime) -> Column:
     return (_change_time() >= moment(cutoff)).eqNullSafe(True)
 
 
-def sync_clients(change: Change, changed_rows: DataFrame, sync_id: str) -> None:
+def start_client_copy(change: Change, rows: DataFrame) -> None:
+    """Make the copy from the latest row of each client, unless the warehouse has one."""
+    if CLIENT_COPY not in change.tables():
+        starting = rows.dropna(subset=["client_id"]).withColumn("sync_action", F.lit("kept"))
+        change.append(CLIENT_COPY, _latest_per_client(starting), by=_part_of_client())
+
+
+def sync_clients(change: Change, changed_rows: DataFrame) -> None:
     """Merge changed client rows into the copy, where the latest change of each client wins.
 
-    ``sync_action`` tells what this sync did to each client. ``sync_id`` names the sync, so that
-    repeating it changes nothing.
+    ``sync_action`` tells what the syncs have done to each client. Only the parts in which a client
+    comes out different are rewritten, so repeating a sync changes nothing.
     """
-    mark = f"{CLIENT_COPY}.syncs"
-    finished = change.mark(mark, [])
-    if sync_id in finished:
-        return
-
-    copied = change.read(CLIENT_COPY, schema=CLIENTS).withColumn("synced", F.lit(False))
-    synced = changed_rows.dropna(subset=["client_id"]).withColumn("synced", F.lit(True))
-    action = (
-        F.when(F.every("synced"), "inserted").when(F.some("synced"), "updated").otherwise("kept")
-    )
-    merged = least_rows(
-        copied.unionByName(synced),
-        ["client_id"],
-        CLIENTS.names[1:],
-        highest=epoch_micros(_change_time()),
-        measures=[action.alias("sync_action")],
-    )
-    change.replace(CLIENT_COPY, merged)
-    change.set_mark(mark, [*finished, sync_id])
+    copy = change.read(CLIENT_COPY, schema=_COPY_SCHEMA)
+    synced = changed_rows.dropna(subset=["client_id"]).withColumn("sync_action", F.lit("inserted"))
+    concerned = copy.join(synced, "client_id", "left_semi")
+    merged = _latest_per_client(concerned.unionByName(synced))
+    news = materialize(merged.subtract(concerned), "changed-clients")
+    if not news.isEmpty():
+        parts = change.labels_holding(CLIENT_COPY, news.select("client_id"), _part_of_client())
+        kept = change.read(CLIENT_COPY, parts, _COPY_SCHEMA).join(news, "client_id", "left_anti")
+        change.replace(CLIENT_COPY, kept.union(news), by=_part_of_client(), labels=parts)
+
+
+def _latest_per_client(rows: DataFrame) -> DataFrame:
+    least, greatest = F.min("sync_action"), F.max("sync_action")
+    action = F.when(least == greatest, least).otherwise("updated").alias("sync_action")
+    latest = epoch_micros(_change_time())
+    return least_rows(rows, ["client_id"], CLIENTS.names[1:], highest=latest, measures=[action])
+
+
+def _part_of_client() -> Column:
+    """The quarter of the last change, which gathers the clients that change often in few parts."""
+    return F.trunc(_change_time().cast(DAY), "quarter")
 
 
 def _change_time() -> Column:

@@ -144,10 +144,7 @@ class Change(Snapshot):
         labels: Collection[str] | None = None,
     ) -> Written:
         """Put rows in place of a whole table, or only of its parts with ``labels``."""
-        if labels is None:
-            self._tables.pop(table, None)
-        for label in labels or ():
-            self._parts(table).pop(label, None)
+        self.drop(table, labels)
         return self.append(table, rows, by)
 
     def consolidate(self, table: str, max_folders: int) -> None:
@@ -156,15 +153,23 @@ class Change(Snapshot):
             if len(folders) > max_folders:
                 self.replace(table, self.read(table, [label]), by=label, labels=[label])
 
-    def move(self, label: str, source: str, target: str, schema: StructType) -> None:
-        """Hand a part to another table, which reads it under ``schema``. No data is copied."""
+    def move(
+        self, label: str, source: str, target: str, schema: StructType, to: str | None = None
+    ) -> None:
+        """Hand a part to another table, which reads it under ``schema``. No data is copied.
+
+        The part keeps its label, unless ``to`` gives a new one.
+        """
         self.create(target, schema)
         for folder in self._parts(source).pop(label, []):
-            self._parts(target).setdefault(label, []).append(folder)
+            self._parts(target).setdefault(to or label, []).append(folder)
 
-    def drop(self, table: str) -> None:
-        """Take a table off the manifest, if it is there. Its files stay."""
-        self._tables.pop(table, None)
+    def drop(self, table: str, labels: Collection[str] | None = None) -> None:
+        """Take a table, or its parts with ``labels``, off the manifest. The files stay."""
+        if labels is None:
+            self._tables.pop(table, None)
+        for label in labels or ():
+            self._parts(table).pop(label, None)
 
     def set_mark(self, name: str, value: Any) -> None:
         """Record progress, to be published together with the tables."""

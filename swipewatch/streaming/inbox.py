@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swipewatch.functions.clock import day_of
 from swipewatch.ingest import staging
-from swipewatch.ingest.daily import InboxJob, archive_name, received_names
-from swipewatch.operators.joins import union_all
+from swipewatch.ingest.daily import InboxJob
+from swipewatch.ingest.late import load_late_drops
+from swipewatch.ingest.ledger import archive_name, received_files
+from swipewatch.operators.joins import feed_days, union_all
 from swipewatch.schemas import FEEDS, INBOX, TEXT, Feed, schema_of
 from swipewatch.session import concurrently
 from swipewatch.sources.inbox import feed_files
-from swipewatch.storage.warehouse import Change, Snapshot
+from swipewatch.storage.folders import Folder
+from swipewatch.storage.warehouse import Change, Snapshot, Warehouse
 from swipewatch.streaming import sink
 
 LANDED_FILES = "landed_files_archive"
@@ -72,25 +76,52 @@ def landing_report(snapshot: Snapshot) -> DataFrame:
     return _consumed_files(snapshot).join(counts, "file_name", "left").fillna(0)
 
 
+def arrival_notices(inbox: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The names of an inbox table's files as a stream, one batch per day of arrival, in order.
+
+    A table has no order of its own, so new names are first added to a log in the warehouse.
+    """
+    spark, folder = warehouse.spark, f"{warehouse.root}/_arrivals"
+    notices = inbox.drop("content")
+    Folder(spark, folder).create()
+    logged = spark.read.schema(notices.schema).parquet(folder)
+    new = notices.join(logged, notices.columns, "left_anti")
+    for (day,) in sorted(new.select(day_of("arrived_at")).distinct().collect()):
+        new.where(day_of("arrived_at") == day).repartition(1).write.mode("append").parquet(folder)
+    return spark.readStream.schema(notices.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+def with_content(notices: DataFrame, inbox: DataFrame) -> DataFrame:
+    """The files that some notices name. Only the days that these concern are read."""
+    of_days = inbox.where(F.col("feed_date").isin(feed_days(notices)))
+    return of_days.join(notices, notices.columns, "left_semi")
+
+
 def start_daily_job(
-    files: DataFrame, job: InboxJob, listing: Callable[[], DataFrame], every: str | None = None
+    arrivals: DataFrame,
+    job: InboxJob,
+    listing: Callable[[], DataFrame],
+    every: str | None = None,
+    fetch: Callable[[DataFrame], DataFrame] = lambda files: files,
 ) -> StreamingQuery:
     """Run the daily job on a stream of files, each day as soon as it and all before it are whole.
 
-    ``listing`` gives the ``file_name`` and ``feed_date`` of every file to be expected. Receiving a
-    file twice or starting a finished day has no effect, so a repeated batch is harmless.
+    ``listing`` gives the ``file_name`` and ``feed_date`` of every file to be expected; others are
+    fitted in as late drops. ``fetch`` turns a batch into files if the stream only names them.
+    Receiving a file twice or starting a finished day has no effect, so a batch may be repeated.
     """
 
     def run_whole_days(batch: DataFrame, _: int) -> None:
-        job.receive(batch)
+        job.receive(fetch(batch))
+        load_late_drops(job)
         job.run_pending(through=_last_whole_day(listing(), job.warehouse.snapshot()))
 
-    return sink.start_batches(files, job.warehouse, "daily_job", run_whole_days, every)
+    return sink.start_batches(arrivals, job.warehouse, "daily_job", run_whole_days, every)
 
 
 def _last_whole_day(listing: DataFrame, snapshot: Snapshot) -> date:
     """The day up to which all listed files have been received."""
-    received = received_names(snapshot).withColumn("received", F.lit(True))
+    received = received_files(snapshot).select("file_name", F.lit(True).alias("received"))
     first_missing, last_listed = (
         feed_files(listing)
         .join(received, "file_name", "left")

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from swipewatch.session import no_rows
+from swipewatch.session import no_rows, short_lived_scratch
 from swipewatch.storage.warehouse import Change, Snapshot, Warehouse
 
 Step = Callable[[Change, DataFrame], None]
@@ -29,7 +29,12 @@ def start_batches(
 
     It stops when it has caught up, unless ``every`` gives an interval such as ``"1 minute"``.
     """
-    writer = stream.writeStream.foreachBatch(on_batch)
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(warehouse.spark):
+            on_batch(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
 

@@ -8,7 +8,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import run_time_of
+from swipewatch.functions.clock import TICK, run_time_of
 from swipewatch.storage.history_table import HistoryTable
 from swipewatch.storage.warehouse import Change
 
@@ -24,10 +24,12 @@ def apply_complete_days(
     """Land a batch, then apply the next days in order for as long as they are complete.
 
     Half a snapshot would close every key that it lacks, and a stream cannot tell by itself that a
-    day is whole. So ``expected`` gives the sender's control totals.
+    day is whole. So ``expected`` gives each day's number of rows. If rows nevertheless come for a
+    day that is applied, the history is taken back to before that day and built again from there.
     """
     landing = f"{history.name}_landed"
-    change.append(landing, batch, by=F.col("feed_date"))
+    if days := change.append(landing, batch, by=F.col("feed_date")).labels:
+        history.undo_runs(change, after=run_time_of(date.fromisoformat(days[0])) - TICK)
 
     totals = _per_day(expected)
     pending = sorted(day for day in totals if run_time_of(day) > history.last_run(change))

@@ -224,6 +224,17 @@ def loads(files, quarantine):
 
 def report(data_dir, quarantine=False, max_days=None):
     """The report after working through the inbox."""
+    return load(data_dir, quarantine, max_days)[1]
+
+
+def extended(stored, found):
+    """A report with those hits added that it does not hold yet."""
+    known = {(*row[:2], row[4]) for row in stored if None not in row[:2]}
+    return stored + [hit for hit in found if (*hit[:2], hit[4]) not in known]
+
+
+def load(data_dir, quarantine=False, max_days=None):
+    """The histories and the report after working through the inbox."""
     earlier = [Version(row[:4], *row[4:]) for row in table(data_dir, "terminal_history")]
     histories, stored = {"transactions": [], "passport": [], "terminals": earlier}, []
     files_of = index(staged_files(data_dir), lambda file: file.day)
@@ -234,6 +245,5 @@ def report(data_dir, quarantine=False, max_days=None):
         for feed, key in KEYS.items():
             snapshot = [row for file in files_of[day] if file.feed == feed for row in file.valid]
             histories[feed] = merge(histories[feed], snapshot, key, now)
-        known = {(*row[:2], row[4]) for row in stored if None not in row[:2]}
-        stored += [hit for hit in hits(histories, data_dir, now) if (*hit[:2], hit[4]) not in known]
-    return stored
+        stored = extended(stored, hits(histories, data_dir, now))
+    return histories, stored

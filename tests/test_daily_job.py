@@ -3,9 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from swipewatch.fraud.report import read_report
-from swipewatch.ingest.daily import ARCHIVE_TABLE, DayRefused, DayRun
+from swipewatch.ingest.daily import DayRefused, DayRun
+from swipewatch.ingest.ledger import ARCHIVE_TABLE
 from swipewatch.plans import audits, audits_sql, inbox, streams
 from swipewatch.schemas import FEEDS, INBOX, TERMINALS
 from swipewatch.sources.tables import Tables
@@ -78,9 +80,19 @@ def test_counts_of_the_last_load_equal_those_of_the_typed_feeds(spark, tmp_path)
     assert_same_rows(audits.audit_row_counts(spark, data_dir, root), counts_of(THIRD))
 
 
-def test_streamed_files_give_the_same_report(spark, tangled_dir):
-    expected = by_hand.report(tangled_dir, quarantine=True)
-    assert_same_rows(streams.stream_inbox_fraud_report(spark, tangled_dir), expected)
+def test_streamed_files_give_the_same_report_after_a_stop(spark, tangled_dir, tmp_path, monkeypatch):
+    update_report = DayRun.update_report
+
+    def stop_on_second_day(run):
+        if run._day == SECOND:
+            raise InterruptedError
+        update_report(run)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DayRun, "update_report", stop_on_second_day)
+        streams.stream_inbox_fraud_report(spark, tangled_dir, str(tmp_path))
+    resumed = streams.stream_inbox_fraud_report(spark, tangled_dir, str(tmp_path))
+    assert_same_rows(resumed, by_hand.report(tangled_dir, quarantine=True))
 
 
 def test_nothing_of_a_day_shows_before_it_is_complete(spark, tangled_dir, tmp_path):

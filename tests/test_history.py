@@ -11,18 +11,25 @@ from swipewatch.fraud import replay
 from swipewatch.fraud.report import append_hits, read_report
 from swipewatch.fraud.rules import Limits, Rules
 from swipewatch.functions.clock import OPEN_END, TICK, run_time_of
+from swipewatch.ingest import recovery
 from swipewatch.operators import history
 from swipewatch.operators.changes import capture_changes, change_log
 from swipewatch.operators.dedup import daily_rows
 from swipewatch.plans import bank, fraud, fraud_sql, history_sql
-from swipewatch.plans.history import terminal_history_merge, with_end_as_text
+from swipewatch.plans.history import (
+    history_rollback,
+    terminal_history_build,
+    terminal_history_merge,
+    warehouse_feed_views,
+    with_end_as_text,
+)
 from swipewatch.schemas import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS
 from swipewatch.sources.tables import Tables
 from swipewatch.storage import upserts
 from swipewatch.storage.history_table import HistoryTable
 from swipewatch.storage.warehouse import Warehouse
 from tests import by_hand, tangled
-from tests.support import assert_same_rows, frame, sql_rows
+from tests.support import assert_same_rows, at, frame, sql_rows, write_tables
 
 DAYS = [date(2024, 3, 1) + timedelta(days=offset) for offset in range(5)]
 T1, T2, T3 = map(run_time_of, DAYS[:3])
@@ -124,11 +131,13 @@ def test_a_retry_changes_nothing(spark, tangled_dir, warehouse, job):
 
 def test_upserts_may_come_in_any_order_and_twice(spark, tangled_dir, warehouse):
     deliveries = Tables(spark, tangled_dir).transactions
+    with warehouse.change() as change:
+        upserts.upsert_transactions(change, deliveries.where("amount > 50"), tangled.DAYS[1:3])
     for days in (tangled.DAYS[4:], tangled.DAYS[::2], tangled.DAYS):
         with warehouse.change() as change:
             upserts.upsert_transactions(change, deliveries, days)
     expected = sql_rows(tangled_dir, history_sql.UPSERTED_TRANSACTIONS)
-    assert_same_rows(warehouse.read(upserts.LATEST_TRANSACTIONS), expected)
+    assert_same_rows(upserts.latest_transactions(warehouse.snapshot()), expected)
     without_id = deliveries.where(F.isnull("transaction_id"))
     assert_same_rows(warehouse.read(upserts.TRANSACTIONS_WITHOUT_ID), without_id)
 
@@ -146,6 +155,53 @@ def test_replay_in_stretches_equals_one_replay(spark, tangled_dir, warehouse, mo
     assert warehouse.snapshot().version == finished.version
 
 
+def test_each_table_catches_up_from_its_own_last_run(spark, tangled_dir, warehouse):
+    expected = sql_rows(tangled_dir, fraud_sql.REPLAYED_REPORT)
+    terminal_history_build(spark, tangled_dir, warehouse.root)
+    fraud.fraud_report_backfill(spark, tangled_dir, warehouse.root, last_day=tangled.DAYS[3])
+    recovery.roll_back(warehouse, tangled.DAYS[1])
+    early = [row for row in expected if row[5] <= run_time_of(tangled.DAYS[1])]
+    assert_same_rows(read_report(warehouse.snapshot()), early)
+
+    history_rollback(spark, tangled_dir, warehouse.root, at=run_time_of(tangled.DAYS[0]))
+    assert_same_rows(fraud.fraud_report_backfill(spark, tangled_dir, warehouse.root), expected)
+    versions = HistoryTable(TERMINALS).read(warehouse.snapshot())
+    assert_same_rows(versions, sql_rows(tangled_dir, history_sql.TERMINAL_VERSIONS))
+
+
+def test_views_of_one_feed_day_and_moment(spark, tangled_dir):
+    day = tangled.DAYS[3]
+    views = warehouse_feed_views(spark, tangled_dir, feed="blacklist", day=day, at=run_time_of(day))
+    logged = f"""
+        SELECT view_name, feed_date, passport_date, passport FROM ({history_sql.FEED_VIEWS})
+        WHERE feed = 'blacklist' AND feed_date <= '{day}' ORDER BY feed_date"""
+    changes = sql_rows(tangled_dir, logged)
+    latest = {row[3]: row for row in changes}.values()
+    current = [("current", day, *row[2:]) for row in latest if row[0] != "deleted"]
+    assert_same_rows(views.drop("feed"), [row for row in changes if row[1] == day] + current)
+
+
+def test_a_second_sync_takes_new_changes_and_leaves_other_parts(spark, tmp_path, warehouse):
+    def client(number, phone, changed):
+        return (str(number), *[None] * 6, phone, at("2020-01-01"), changed and at(changed))
+
+    def sync(folder, *rows):
+        data_dir = write_tables(tmp_path / folder, bank_clients=rows)
+        return bank.bank_clients_incremental_sync(spark, data_dir, warehouse.root)
+
+    old = client(1, "a", None)
+    before = sync("first", old, client(2, "b", "2023-05-01"), client(3, "c", "2024-03-09"))
+    rows = [old, client(2, "B", "2024-03-02"), client(4, "d", "2024-03-10")]
+    after, version = sync("second", *rows), warehouse.snapshot().version
+    assert_same_rows(
+        after.select("client_id", "phone", "sync_action"),
+        [("1", "a", "kept"), ("2", "B", "updated"), ("3", "c", "inserted"), ("4", "d", "inserted")],
+    )
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 2
+    sync("third", *rows)
+    assert warehouse.snapshot().version == version
+
+
 def test_replay_equals_daily_runs_under_other_limits(spark, tangled_dir, warehouse):
     tables = Tables(spark, tangled_dir)
     limits = Limits(timedelta(minutes=5), probing_rejects=2, probing_within=timedelta(hours=1))

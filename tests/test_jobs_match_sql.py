@@ -25,6 +25,7 @@ STATEMENTS = {
     inbox.incomplete_drops: inbox_sql.INCOMPLETE_DROPS,
     inbox.stage_transaction_files: inbox_sql.STAGED_TRANSACTIONS,
     inbox.load_transaction_facts: inbox_sql.TRANSACTION_FACTS,
+    history.warehouse_feed_views: history_sql.FEED_VIEWS,
     history.terminal_changes: history_sql.TERMINAL_CHANGES,
     history.blacklist_changes: history_sql.BLACKLIST_CHANGES,
     history.transaction_corrections: history_sql.TRANSACTION_CORRECTIONS,
@@ -45,6 +46,7 @@ STATEMENTS = {
     fraud.fraud_city_hop: fraud_sql.CITY_HOP_HITS,
     fraud.fraud_amount_probing: fraud_sql.AMOUNT_PROBING_HITS,
     fraud.fraud_report_full: fraud_sql.FULL_REPORT,
+    fraud.fraud_hit_evidence: fraud_sql.HIT_EVIDENCE,
     fraud.fraud_report_append: fraud_sql.APPENDED_HITS,
     fraud.fraud_report_backfill: fraud_sql.REPLAYED_REPORT,
     fraud.fraud_report_outdated: fraud_sql.OUTDATED_HITS,

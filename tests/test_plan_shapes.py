@@ -2,18 +2,18 @@
 
 import inspect
 import re
-from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from swipewatch.cli import jobs
 from swipewatch.operators.joins import lookup
-from swipewatch.operators.skew import join_busy_keys_apart
+from swipewatch.operators.skew import salted_lookup
 from swipewatch.plans import activity, fraud, history, inbox
 from tests.support import settings
 
-USES_PYTHON = {"feed_file_validation", "blacklist_link_distance"}
+USES_PYTHON = {"feed_file_validation"}
 PLAIN_QUERIES = {
     name: job
     for name, job in jobs().items()
@@ -60,20 +60,52 @@ def test_lookup_splits_a_busy_key_between_two_aggregates(spark, plan_of, how):
 
 
 @pytest.mark.parametrize("piled_key", ["0", "NULL"])
-def test_a_pile_of_identical_rows_is_joined_by_many_tasks(spark, piled_key):
+@pytest.mark.parametrize("n_matches", [1, 3])
+def test_a_pile_of_identical_rows_is_joined_by_many_tasks(spark, plan_of, piled_key, n_matches):
     numbers = spark.range(0, 300_000, numPartitions=8)
     rows = numbers.selectExpr(f"if(id % 3 = 0, {piled_key}, id) AS key")
-    table = numbers.selectExpr("id AS key", "xxhash64(id) AS value")
-    limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, limits):
-        joined = join_busy_keys_apart(rows, table, "key", partial(lookup, on="key", how="left"))
+    table = numbers.selectExpr("id AS key", f"explode(sequence(1, {n_matches})) AS value")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = salted_lookup(rows, table, "key", "left")
         tasks = joined.groupBy(F.spark_partition_id())
-        per_task = tasks.agg(F.count("*"), F.max("value")).collect()
-    assert sum(row[1] for row in per_task) == 300_000
-    assert max(row[1] for row in per_task) < 50_000
+        per_task = [row[1] for row in tasks.agg(F.count("*"), F.max("value")).collect()]
+    assert sum(per_task) == 200_000 * n_matches + 100_000 * (n_matches if piled_key == "0" else 1)
+    assert max(per_task) < sum(per_task) / 6
+    assert "Broadcast" not in plan_of(joined)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that is written, to the warehouse or to scratch space."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.mark.usefixtures("thin_slices", "plan_of")
+@pytest.mark.parametrize(
+    ("job", "table", "max_scans", "max_exchanges"),
+    [
+        (fraud.fraud_bad_passport, "card_transactions", 1, 10),
+        (fraud.fraud_report_full, "card_transactions", 3, 26),
+        (fraud.fraud_report_backfill, "transactions_history", 3, 58),
+        (activity.card_velocity, "card_transactions", 1, 8),
+        (inbox.stage_transaction_files, "inbox_files", 1, 1),
+    ],
+)
+def test_each_rule_reads_its_input_once_with_keys_cut(
+    spark, small_dir, tmp_path, written_plans, job, table, max_scans, max_exchanges
+):
+    job(spark, small_dir).write.parquet(str(tmp_path / "result"))
+    plans = "\n".join(written_plans)
+    assert 0 < len(re.findall(f"FileScan.*/{table}", plans)) <= max_scans
+    assert plans.count("Exchange ") <= max_exchanges
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython", plans)
 
 
 @pytest.mark.usefixtures("thin_slices")

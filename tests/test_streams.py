@@ -3,6 +3,8 @@
 import random
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from swipewatch.operators.history import Policy
 from swipewatch.plans import history_sql, streams, streams_sql
 from swipewatch.plans.history import with_end_as_text
 from swipewatch.schemas import TERMINALS
+from swipewatch.session import concurrently, materialize
 from swipewatch.sources.tables import SCHEMAS, Tables
 from swipewatch.storage.history_table import HistoryTable
 from swipewatch.storage.warehouse import Warehouse
@@ -149,6 +152,48 @@ def test_half_a_snapshot_is_never_applied(spark, tangled_dir, tmp_path, warehous
     )
 
 
+def test_the_rest_of_an_applied_day_is_not_lost(spark, tangled_dir, tmp_path):
+    rows = sorted(by_hand.table(tangled_dir, "terminal_snapshots"), key=lambda row: row[-1])
+    half_of_second_day = [row[-1] for row in rows].index(tangled.DAYS[1]) + 5
+    feed = Growing(tmp_path, "terminal_snapshots", {})
+    for batch in (rows[2:half_of_second_day], rows[half_of_second_day:], rows[:2]):
+        feed.deliver(batch)
+        history = streams.stream_terminal_history(spark, feed.data_dir, feed.root)
+    assert_same_rows(history, sql_rows(tangled_dir, history_sql.TERMINAL_HISTORY_WITH_NULL_CHANGES))
+
+
+def test_hop_alerts_of_other_days_are_not_rewritten(spark, tmp_path):
+    places = [(city, "POS", city, "a", tangled.DAYS[0]) for city in "AB"]
+    feed = Growing(tmp_path, "card_transactions", {"terminal_snapshots": places})
+
+    def hop(card, day):
+        uses = [use(0, f"2024-03-{day} 10:0{n}", terminal=city) for n, city in enumerate("AB")]
+        return [(*row[:3], card, *row[4:]) for row in uses]
+
+    feed.deliver(hop("quiet", "01") + hop("busy", "10"))
+    before = streams.stream_city_hop_alerts(spark, feed.data_dir, feed.root)
+    feed.deliver(hop("busy", "20"))
+    after = streams.stream_city_hop_alerts(spark, feed.data_dir, feed.root)
+    assert_same_rows(
+        after.select("card_num", "first_hop_dt", "n_hops"),
+        [("quiet", at("2024-03-01 10:01"), 1), ("busy", at("2024-03-10 10:01"), 2)],
+    )
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
+
+
+def test_a_batch_frees_its_scratch_space(spark, tmp_path, warehouse):
+    feed, files = Growing(tmp_path, "card_transactions", {}), []
+    feed.deliver([use(1, "2024-03-05 10:00")])
+
+    def step(change, batch):
+        (stored,) = concurrently(spark, [lambda: materialize(batch, "copy")])
+        files.extend(Path(urlparse(file).path) for file in stored.inputFiles())
+        assert files[0].exists()
+
+    sink.catch_up(Tables(spark, feed.data_dir).stream("card_transactions"), warehouse, "copy", step)
+    assert not files[0].exists()
+
+
 def test_each_file_lands_once(spark, medium_dir, tmp_path):
     # Beside the sample's files, some that are made up for the test, with nothing in them.
     hollow = [(f"{prefix}_", tangled.DAYS[0], at("2024-03-06"), b"") for prefix in by_hand.LAYOUTS]
