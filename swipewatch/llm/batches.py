@@ -89,7 +89,11 @@ class Words:
 
     def split_at(self, separators: str) -> Words:
         """The parts of the words that lie between the matches of a pattern."""
-        parts = Words.of(pc.replace_substring_regex(self.distinct, separators, " "))
+        return self.rewritten(pc.replace_substring_regex(self.distinct, separators, " "))
+
+    def rewritten(self, spellings: pa.Array) -> Words:
+        """The words that result if each distinct word is replaced by a text of its own."""
+        parts = Words.of(spellings)
         ids, rows = self.expand(lists_of(parts.ids, parts.counts))
         return Words(parts.distinct, ids, rows, np.bincount(rows, minlength=len(self.counts)))
 
@@ -161,7 +165,7 @@ def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 
 
 def parcels(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per ``bucket`` with its values as lists, which shuffles far faster than a row each."""
+    """One row per ``bucket`` with its values as lists, which is far cheaper to shuffle."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     names, lengths = np.unique(buckets, return_counts=True)
     lists = {name: lists_of(values[order], lengths) for name, values in columns.items()}

@@ -70,30 +70,34 @@ def fertility(
         def measure(texts: pa.Array) -> dict[str, np.ndarray]:
             words = Words.of(texts)
             each = [_token_measures(words, memo(words.distinct), raw) for memo, raw in memos]
-            return {"script": _scripts(words), **dict(zip(names, np.mean(each, axis=0), strict=True))}
+            return dict(zip(names, np.mean(each, axis=0), strict=True), script=_scripts(words))
 
         return measure
 
     return Annotator(", ".join(["script string", *(f"{n} double" for n in names)]), start_task)
 
 
-def fit_bands(measured: DataFrame, bands: Sequence[Band] = BANDS, min_documents: int = 30) -> DataFrame:
+def fit_bands(
+    measured: DataFrame, bands: Sequence[Band] = BANDS, min_documents: int = 30
+) -> DataFrame:
     """The ``limits`` of each ``group``: a script with a language, or with a null one for any.
 
     They come from the quartiles of all measured documents, which are taken from histograms, so
     that a large group costs no more than a small one. Groups below ``min_documents`` get none.
     """
     groups = F.explode(F.array_distinct(F.array(_group(F.col("lang")), _group(F.lit(None)))))
-    rows = measured.select(groups.alias("group"), *[F.round(band.measure, 3).alias(band.measure) for band in bands])
+    rows = measured.select(groups.alias("group"), *[band.measure for band in bands])
 
     def limits(band: Band) -> Column:
-        quartiles = F.percentile(F.least(band.measure, F.lit(band.most)), [0.25, 0.5, 0.75])
+        binned = F.round(F.least(band.measure, F.lit(band.most)), 3)
+        quartiles = F.percentile(binned, [0.25, 0.5, 0.75])
         deviation = (quartiles[2] - quartiles[0]) / QUARTILE_RANGE_IN_DEVIATIONS
         reach = F.greatest(band.deviations * deviation, F.lit(band.min_reach))
         low, high = (quartiles[1] - reach).alias("low"), (quartiles[1] + reach).alias("high")
         return F.struct(low, high).alias(band.measure)
 
-    fitted = rows.groupBy("group").agg(F.count("*").alias("n"), F.struct(*map(limits, bands)).alias("limits"))
+    all_limits = F.struct(*map(limits, bands)).alias("limits")
+    fitted = rows.groupBy("group").agg(F.count("*").alias("n"), all_limits)
     return materialize(fitted.where(F.col("n") >= min_documents), "bands")
 
 
@@ -123,7 +127,9 @@ def _group(lang: Column) -> Column:
     return F.struct("script", lang.cast("string").alias("lang"))
 
 
-def _token_measures(words: Words, ids: pa.ListArray, fallback_ids: Sequence[int]) -> list[np.ndarray]:
+def _token_measures(
+    words: Words, ids: pa.ListArray, fallback_ids: Sequence[int]
+) -> list[np.ndarray]:
     n_texts = len(words.counts)
     tokens, rows = words.expand(ids)
     n_tokens = np.bincount(rows, minlength=n_texts)

@@ -67,13 +67,9 @@ def jaccard_components(
     separate documents. Null ids come last, and ``component_id`` is null if a group has no other.
     Other input columns are ignored.
     """
-    width = similarity.shingle_words
-    texts = docs.select("doc_id", "text", _text_hash())
-    members = materialize(with_set_ids(texts, width).drop("text"), "set-members")
+    members = _members(docs, similarity)
     with without_spent_shuffles(docs.sparkSession):
-        sets = _linkable_sets(texts, members, similarity)
-        if boundary is None:
-            boundary = cheapest_boundary(sets, similarity)
+        sets = _linkable_sets(docs, members, similarity)
         components = _connect(sets, _list_entries(sets, similarity, boundary), similarity)
 
     document = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "text_hash")
@@ -90,6 +86,21 @@ def jaccard_components(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), boundary: float | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between distinct sets (``a``, ``b``, ``jaccard``), and each row's ``set_id``.
+
+    Exact copies share a set, but a group of near copies can have as many links as pairs. Where
+    only the groups matter, ``jaccard_components`` avoids that. Odd rows fare as they do there.
+    """
+    members = _members(docs, similarity)
+    with without_spent_shuffles(docs.sparkSession):
+        sets = _linkable_sets(docs, members, similarity)
+        entries = _list_entries(sets, similarity, boundary).withColumn("component", F.col("set_id"))
+        return _confirmed_links(_pairs_across_components(entries), sets, similarity), members
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the first document of each group of ``jaccard_components``, once even if repeated."""
     key, copy = free_name(docs, "document"), free_name(docs, "copy")
@@ -119,19 +130,24 @@ def _text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
+def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    with_sets = with_set_ids(docs.select("doc_id", "text"), similarity.shingle_words)
+    return materialize(with_sets.select("doc_id", _text_hash(), "set_id", "n_shingles"), "members")
+
+
 def _prefix_length(similarity: Similarity) -> Column:
     """How many of a set's rarest shared shingles it takes for every partner to have one."""
     return (F.size("shingles") - similarity.least_overlap(F.col("size")) + 1).cast("int")
 
 
-def _linkable_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _linkable_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that share enough to have a link: ``size``, and shared ``shingles``, rarest first.
 
     ``scan_cost`` is the total length of the inverted lists of a set's prefix.
     """
     can_link = _prefix_length(similarity) > 0
     n_postings = members.agg(F.sum("n_shingles")).first()[0] or 0
-    postings = shared_shingles(texts, similarity.shingle_words, n_postings)
+    postings = shared_shingles(docs, similarity.shingle_words, n_postings)
     # A text's length bounds each of these groups, and they would not shrink before a shuffle.
     shared = postings.repartition("set_id").groupBy("set_id")
     shared = shared.agg(F.array_distinct(F.collect_list("shingle")).alias("shingles"))
@@ -148,14 +164,19 @@ def _linkable_sets(texts: DataFrame, members: DataFrame, similarity: Similarity)
     return materialize(linkable.select("set_id", "size", "shingles", scan_cost), "linkable-sets")
 
 
-def _list_entries(sets: DataFrame, similarity: Similarity, boundary: float) -> DataFrame:
+def _list_entries(sets: DataFrame, similarity: Similarity, boundary: float | None) -> DataFrame:
     """The entries of each set in lists, such that two linked sets are in some ``list`` together.
 
     ``reach`` is the largest partner that the set can have if they share nothing rarer than the
     list's own shingles. ``shared`` is the part of the set that others have.
     """
+    if boundary is None:
+        boundary = cheapest_boundary(sets, similarity)
     size, shingles, prefix = F.col("size"), F.col("shingles"), _prefix_length(similarity)
 
+    def rarest(count: Column, if_wanted: Column) -> Column:
+        return F.slice(shingles, 1, F.when(if_wanted, count).otherwise(0))
+
     def entry(name: Column, n_skipped: Column) -> Column:
         reach = similarity.largest_partner(size, F.size(shingles) - n_skipped)
         return F.struct(name.alias("list"), reach.alias("reach"))
@@ -166,9 +187,10 @@ def _list_entries(sets: DataFrame, similarity: Similarity, boundary: float) -> D
 
     # Inverted lists also hold the small sets that a large one can be linked to, and those that are
     # so tiny that a link may rest on one shingle.
-    is_listed = (size >= boundary * float(similarity.ratio) - 1) | (size <= math.floor(1 / similarity.ratio))
-    subsets = F.transform(F.slice(shingles, 1, F.when(size < boundary, prefix + 1).otherwise(0)), subsets_ending_with)
-    singles = F.transform(F.slice(shingles, 1, F.when(is_listed, prefix).otherwise(0)), entry)
+    is_tiny = size <= math.floor(1 / similarity.ratio)
+    is_listed = (size + 1 >= boundary * float(similarity.ratio)) | is_tiny
+    subsets = F.transform(rarest(prefix + 1, size < boundary), subsets_ending_with)
+    singles = F.transform(rarest(prefix, is_listed), entry)
     shared = (F.size(shingles) / size).alias("shared")
     return sets.select("set_id", "size", shared, F.inline(F.concat(F.flatten(subsets), singles)))
 
@@ -183,11 +205,12 @@ def _connect(sets: DataFrame, entries: DataFrame, similarity: Similarity) -> Dat
     own = F.struct("shared", "set_id", "size", "reach")
     leaders = entries.groupBy("list").agg(F.max(own).alias("other"))
     led = lookup(entries, leaders, "list").where(F.col("set_id") != F.col("other.set_id"))
-    links = _confirmed_links(led, sets, similarity)
-    components = connected_components(links)
+    components = connected_components(_confirmed_links(led, sets, similarity).drop("jaccard"))
     remaining = _pairs_across_components(_with_component(entries.drop("shared"), components))
-    more_links = _confirmed_links(remaining, sets, similarity)
-    return components if more_links.isEmpty() else connected_components(components.union(more_links))
+    more_links = _confirmed_links(remaining, sets, similarity).drop("jaccard")
+    if more_links.isEmpty():
+        return components
+    return connected_components(components.union(more_links))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -202,7 +225,9 @@ def _pairs_across_components(entries: DataFrame) -> DataFrame:
     of bounded size, which different tasks scan.
     """
     entries = materialize(entries, "list-entries")
-    parts = entries.groupBy("list", "component").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+    parts = entries.groupBy("list", "component").agg(
+        F.count("*").alias("n"), F.min("size").alias("size")
+    )
     lists = parts.groupBy("list").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"),
         F.ceil(F.sum("n") / ENTRIES_PER_TILE).alias("n_tiles"),
@@ -232,5 +257,7 @@ def _confirmed_links(met: DataFrame, sets: DataFrame, similarity: Similarity) ->
         content = F.struct("size", "shingles").alias(f"set_{end}")
         pairs = lookup(pairs, sets.select(F.col("set_id").alias(end), content), end)
     overlap = F.size(F.array_intersect("set_a.shingles", "set_b.shingles"))
-    is_link = F.col("set_b.size") <= similarity.largest_partner(F.col("set_a.size"), overlap)
-    return materialize(pairs.where(is_link).select("a", "b"), "links")
+    size_a, size_b = F.col("set_a.size"), F.col("set_b.size")
+    links = pairs.where(size_b <= similarity.largest_partner(size_a, overlap))
+    jaccard = (overlap / (size_a + size_b - overlap)).alias("jaccard")
+    return materialize(links.select("a", "b", jaccard), "links")

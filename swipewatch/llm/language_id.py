@@ -141,7 +141,9 @@ class LanguageIdentifier:
     """A row per language, and a last, uniform one that stands for all unknown languages."""
 
     @classmethod
-    def fit(cls, docs: DataFrame, vocabulary: str = PIECE_BPE, steps: int = 3) -> LanguageIdentifier:
+    def fit(
+        cls, docs: DataFrame, vocabulary: str = PIECE_BPE, steps: int = 3
+    ) -> LanguageIdentifier:
         """Learn from all documents that have a ``lang``. Each step reads their distinct words."""
         context = docs.sparkSession.sparkContext
         pieces = Vocabulary.open(docs.sparkSession, vocabulary).pieces()

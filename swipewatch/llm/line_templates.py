@@ -147,8 +147,8 @@ def _with_templates(lines: DataFrame, templates: Templates) -> DataFrame:
     fixed = F.filter("cells", lambda one: one["n"] >= least_support)["cell"]
     general = shared.where(least_support.isNotNull())
     general = general.select("shape", F.xxhash64(F.sort_array(fixed)).alias("template"))
-    joined = lookup(lines.drop("leaf", "fields"), materialize(general, "templates"), "shape", "left")
-    return joined.withColumn("template", F.coalesce("template", "shape")).drop("shape")
+    joined = lookup(lines, materialize(general, "templates"), "shape", "left")
+    return joined.withColumn("template", F.coalesce("template", "shape"))
 
 
 def _recurring(uses: DataFrame, templates: Templates, n_documents: int) -> DataFrame:
@@ -164,4 +164,5 @@ def _recurring(uses: DataFrame, templates: Templates, n_documents: int) -> DataF
     for_short = max(templates.min_documents, templates.short_share * n_documents)
     needed = F.when(F.col("n_fixed") < templates.min_fixed_tokens, for_short)
     needed = needed.when(F.col("n_fixed") > F.lit(templates.passage_tokens), 2)
-    return counted.where(F.col("n") >= needed.otherwise(templates.min_documents)).select("template", "first")
+    recurs = F.col("n") >= needed.otherwise(templates.min_documents)
+    return counted.where(recurs).select("template", "first")

@@ -49,7 +49,9 @@ def with_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
     return docs.withColumns({"size": word_count(whole_text()), "mix_key": key})
 
 
-def plan_mix(sized: DataFrame, weights: Weights, share: float = 1.0, max_epochs: int = 3) -> DataFrame:
+def plan_mix(
+    sized: DataFrame, weights: Weights, share: float = 1.0, max_epochs: int = 3
+) -> DataFrame:
     """Add ``source_size``, the source's ``target`` and the words ``taken`` from each document.
 
     ``sized`` has ``source`` and the columns of ``with_sizes``. The sources divide ``share`` of all
@@ -124,5 +126,6 @@ def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
             F.sum(F.when(~is_capped & (weight > 0), weight)),
         ).first()
         if not open_weight or (raised := (share * total - capped) / open_weight) <= level:
-            return sources.withColumn("target", F.greatest(F.least(weight * level, cap), F.lit(0.0)))
+            target = F.greatest(F.least(weight * level, cap), F.lit(0.0))
+            return sources.withColumn("target", target)
         level = raised

@@ -53,4 +53,5 @@ def with_rank(rows: DataFrame, key: str, name: str) -> DataFrame:
     sizes = dict(parted.groupBy(part).count().collect())
     before = accumulate((sizes.get(number, 0) for number in range(len(ends))), initial=0)
     within = F.row_number().over(Window.partitionBy(part).orderBy(F.asc_nulls_last(key)))
-    return parted.withColumn(name, literal_array(before, "long")[F.col(part)] + within - 1).drop(part)
+    rank = literal_array(before, "long")[F.col(part)] + within - 1
+    return parted.withColumn(name, rank).drop(part)

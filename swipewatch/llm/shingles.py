@@ -43,7 +43,7 @@ class ShingleSets(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> ShingleSets:
-        """A-Z count as lower case. All words of a text with fewer than ``width`` are one shingle."""
+        """A-Z count as lower case. A text of fewer than ``width`` words is one shingle."""
         words = Words.of(pc.ascii_lower(texts))
         items = string_hashes(words.distinct)[words.ids]
         missing = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)

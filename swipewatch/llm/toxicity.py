@@ -47,11 +47,12 @@ class Training:
     max_examples: int = 20_000
     """The labelled documents that are learnt from, chosen by the hash of their id."""
     n_terms: int = 1024
-    """The machine sees this many terms that tell most about the label, and as many frequent ones."""
+    """The machine sees this many of the most telling terms, and as many of the most frequent."""
     rank: int = 8
     steps: int = 1000
     rate: float = 1.0
     penalty: float = 0.05
+    """On the size of each weight, divided by the square root of the number of examples."""
     seed: int = 0
 
 
@@ -87,7 +88,8 @@ class FactorizationMachine:
             errors = logistic(machine.logits(present)) - labels[drawn].astype(np.float32)
             errors = errors[:, None] / len(drawn)
             per_term = present.T @ errors
-            per_factor = present.T @ (errors * (present @ factors.values)) - per_term * factors.values
+            sums = present @ factors.values
+            per_factor = present.T @ (errors * sums) - per_term * factors.values
             penalty = training.penalty / math.sqrt(len(labels))
             bias.update(errors.sum(keepdims=True), 0)
             weights.update(per_term, penalty)
@@ -96,7 +98,7 @@ class FactorizationMachine:
 
 
 class _SparseRows:
-    """Parameters under FTRL-Proximal (McMahan et al., 2013), with a penalty on each row's length."""
+    """Parameters under FTRL-Proximal (McMahan et al., 2013), penalised by each row's length."""
 
     def __init__(self, start: np.ndarray, rate: float) -> None:
         self.values = start.astype(np.float32)
@@ -121,7 +123,9 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, training: Training = Training()
+    ) -> ToxicityModel:
         """Learn from the documents to which ``labels`` gives a ``toxic`` of 0 or 1 by ``doc_id``.
 
         Null labels and ids are ignored, and of conflicting labels 1 wins. Copies of a text count
@@ -135,15 +139,17 @@ class ToxicityModel:
             return {"bits": [row.tobytes() for block in blocks for row in block]}
 
         packed = annotate(examples, Annotator("bits binary", lambda: pack_terms))
-        table = packed.select("bits", "toxic").toArrow().sort_by([("bits", "ascending"), ("toxic", "ascending")])
+        table = packed.select("bits", "toxic").toArrow()
+        table = table.sort_by([(name, "ascending") for name in table.column_names])
         bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8)
         rows = bits.reshape(len(table), -(-len(terms) // 8))
         machine = FactorizationMachine.fit(rows, table["toxic"].to_numpy(), training)
         used = np.flatnonzero(((machine.weights != 0) | machine.factors.any(axis=1))[: len(terms)])
-        return cls(terms[used], FactorizationMachine(machine.bias, machine.weights[used], machine.factors[used]))
+        pruned = FactorizationMachine(machine.bias, machine.weights[used], machine.factors[used])
+        return cls(terms[used], pruned)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, from 0 to 1, which depends on the text alone. An empty text has the bias."""
+        """Add a ``score`` from 0 to 1 for the text alone. That of an empty text is the bias."""
 
         def measure(texts: pa.Array) -> dict[str, np.ndarray]:
             blocks = (block.astype(np.float64) for block in _presence(texts, self.terms))
@@ -188,7 +194,7 @@ def _presence(texts: pa.Array, terms: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _choose_terms(examples: DataFrame, n_terms: int) -> np.ndarray:
-    """The terms with the highest chi-squared, and the most frequent, which may tell only in pairs."""
+    """The terms of highest chi-squared, and the most frequent, which may tell only in pairs."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, hashes = _terms_of(batch["text"])

@@ -71,7 +71,8 @@ class UnigramModel:
         looked_up = annotate(docs, self._common_words(common), *alongside).drop("text")
         rows = materialize(looked_up.withColumn(key, F.monotonically_increasing_id()), "scores")
         uses = rows.select(key, F.explode(f"{common}.others").alias("word"))
-        totals = F.struct(F.count("*").alias("n"), F.sum(F.log10(1 + F.col("n") / SMOOTHING)).alias("gain"))
+        gain = F.sum(F.log10(1 + F.col("n") / SMOOTHING)).alias("gain")
+        totals = F.struct(F.count("*").alias("n"), gain)
         known = lookup(uses, self.counts.where(~self.is_common), "word")
         joined = rows.join(known.groupBy(key).agg(totals.alias(rare)), key, "left")
 
@@ -92,6 +93,7 @@ class UnigramModel:
         table = self.counts.where(self.is_common).toArrow()
         shared = self.counts.sparkSession.sparkContext.broadcast(table)
         n_ends = pc.sum(table.filter(pc.equal(table["word"], END))["n"], min_count=0).as_py()
+        end_gain = math.log10(1 + n_ends / SMOOTHING)
 
         def look_up(texts: pa.Array) -> dict[str, pa.Array]:
             words = Words.of(pc.ascii_lower(texts))
@@ -102,7 +104,7 @@ class UnigramModel:
             fields = {
                 "n_tokens": words.counts + 1,
                 "n": n_common + (n_ends > 0),
-                "gain": words.total(np.log10(1 + counts / SMOOTHING)) + np.log10(1 + n_ends / SMOOTHING),
+                "gain": words.total(np.log10(1 + counts / SMOOTHING)) + end_gain,
                 "others": lists_of(others, words.counts - n_common),
             }
             return {name: pa.record_batch(fields).to_struct_array()}

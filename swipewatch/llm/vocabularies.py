@@ -109,8 +109,8 @@ def _load_rank_file(content: bytes) -> Encoder:
     encoding = tiktoken.Encoding(
         "ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
-    partial = [rank for piece, rank in ranks.items() if piece.decode(errors="ignore").encode() != piece]
-    return Encoder(lambda strings: [encoding.encode_ordinary(f" {s}") for s in strings], partial)
+    raw_bytes = [ranks[piece] for piece in ranks if piece.decode(errors="ignore").encode() != piece]
+    return Encoder(lambda strings: [encoding.encode_ordinary(f" {s}") for s in strings], raw_bytes)
 
 
 _LOADERS = {".json": _load_tokenizer, ".model": _load_piece_model, ".tiktoken": _load_rank_file}

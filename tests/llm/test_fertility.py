@@ -37,8 +37,8 @@ def test_measures_equal_those_of_whole_texts(spark, small_slices):
 
 
 def test_each_language_has_its_own_bands_and_the_script_stands_in(spark):
-    english = "The people of this country have always thought that their children should learn".split()
-    varied = [" ".join(english[n % 7 :] + english[: n % 7]) for n in range(40)]
+    english = "The people of this country have always thought that their children should learn"
+    varied = [" ".join(words(english)[n % 7 :] + words(english)[: n % 7]) for n in range(40)]
     # Junk that is made up for the test.
     runes, chant = " ".join(chr(0x16A0 + n % 60) * 2 + "ing" for n in range(60)), "ein ich " * 60
     rows = [

@@ -12,20 +12,24 @@ from swipewatch.llm.jaccard_join import (
     cheapest_boundary,
     drop_near_duplicates,
     jaccard_components,
+    similar_pairs,
 )
 from tests.llm.texts import UNUSUAL_TEXTS, documents, lower_words, prose, rows_of, with_clashes
 from tests.support import assert_same_rows, frame
 
 
+def shingle_set(text, width):
+    words = lower_words(text)
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return frozenset(tuple(words[start : start + width]) for start in starts)
+
+
 def all_pairs(texts, similarity):
-    width = similarity.shingle_words
-    sets = [
-        {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
-        for words in map(lower_words, texts)
-    ]
+    sets = [shingle_set(text, similarity.shingle_words) for text in texts]
     labels = list(range(len(texts)))
     for (a, left), (b, right) in combinations(enumerate(sets), 2):
-        if left and len(left & right) >= similarity.ratio * len(left | right):
+        common = len(left & right)
+        if left and common >= similarity.ratio * (len(left) + len(right) - common):
             low, high = sorted([labels[a], labels[b]])
             labels = [low if label == high else label for label in labels]
     return [(n, len(sets[n]), label) for n, label in enumerate(labels)]
@@ -39,7 +43,8 @@ def families():
         for _ in range(35):
             child, place = list(chance.choice(family)), chance.choice([0, length, None])
             place = chance.randrange(length) if place is None else place
-            child[place : place + chance.randint(0, 2)] = chance.sample("aBbc", chance.randint(0, 2))
+            inserted = chance.sample("aBbc", chance.randint(0, 2))
+            child[place : place + chance.randint(0, 2)] = inserted
             family.append(child)
         texts += map(" ".join, family)
     chance.shuffle(texts)
@@ -65,6 +70,17 @@ def test_components_equal_all_pairs(spark, monkeypatch, small_slices, similarity
     assert_same_rows(found.select(columns), all_pairs(texts, similarity))
 
 
+@pytest.mark.parametrize("boundary", [0, 19, math.inf])
+def test_no_boundary_loses_a_link(spark, boundary):
+    texts = families()
+    links, members = similar_pairs(documents(spark, rows_of(texts)), Similarity(2, 0.75), boundary)
+    sets = {row.set_id: shingle_set(texts[row.doc_id], 2) for row in members.collect()}
+    assert len(sets) == len({shingle_set(text, 2) for text in texts})
+    overlaps = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(sets), 2)]
+    shares = [(a, b, n / (len(sets[a]) + len(sets[b]) - n)) for a, b, n in overlaps]
+    assert_same_rows(links, [pair for pair in shares if pair[2] >= 0.75])
+
+
 def test_a_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     confirm, n_met = jaccard_join._confirmed_links, []
 

@@ -22,7 +22,7 @@ def segmentations(data):
 
 
 def labelled(seeds, n_words):
-    return [row for lang in SYLLABLES for row in rows_of([prose(n, n_words, lang) for n in seeds], lang)]
+    return [(n, prose(n, n_words, lang), lang, None, None) for lang in SYLLABLES for n in seeds]
 
 
 @pytest.fixture(scope="module")

@@ -45,7 +45,8 @@ def test_windows_stay_bounded_and_all_but_one_are_full(lengths, limit, max_paddi
         closed += windows.place_all([piece])
         assert len(windows.fullest_first) <= limit
     closed += windows.close()
-    placed = [(p.doc_id, p.start + n) for one in closed for p in one.pieces for n in range(p.length)]
+    pieces = [piece for window in closed for piece in window.pieces]
+    placed = [(piece.doc_id, piece.start + n) for piece in pieces for n in range(piece.length)]
     assert sorted(placed) == [(doc, n) for doc, length in enumerate(lengths) for n in range(length)]
     assert all(0 <= window.room < 32 for window in closed)
     assert sum(window.room > max_padding for window in closed) <= 1

@@ -33,7 +33,8 @@ def plain_spans(text):
 
 
 def search(spark, texts, **options):
-    return find_personal_data(documents(spark, rows_of(texts)), **options).orderBy("doc_id").collect()
+    docs = documents(spark, rows_of(texts))
+    return find_personal_data(docs, **options).orderBy("doc_id").collect()
 
 
 def test_core_kinds_equal_the_plain_patterns(spark, small_slices):

@@ -111,7 +111,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
         docs = with_clashes(docs, "score", "size", "epoch", "taken")
 
     ids = {name: {row.doc_id for row in kept} for name, kept in results.items()}
-    assert {row[0] for row in rows} - ids["language_id"] == {0, 1, 2, 4}
+    without_letters, in_french = {0, 1, 2, 4}, {5}
+    assert {row[0] for row in rows} - ids["language_id"] == without_letters | in_french
     assert ids["language_id"] - ids["line_dedup"] == {131}
     assert [row.doc_id for row in results["line_dedup"] if notice in row.text] == [100]
     assert ids["line_dedup"] - ids["near_duplicates"] == {11, 130}
