@@ -6,6 +6,8 @@ but the last return the columns of ``documents``. Odd rows fare as the operators
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from swipewatch.llm import jaccard_join, line_templates, mixing, packing
 from swipewatch.llm.corpus import DOCUMENT_COLUMNS, WORD, read_table
 from swipewatch.llm.language_id import LanguageIdentifier
 from swipewatch.llm.queries import piece_digests
-from swipewatch.session import materialize
+from swipewatch.session import build_session, materialize
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -80,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the padded sequences")
+    args = parser.parse_args()
+    packing.assemble(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
