@@ -16,7 +16,8 @@ from swipewatch.operators.sequences import Sequences, previous
 from swipewatch.session import materialize
 
 _TRANSACTION = ("transaction_id", "transaction_date")
-COLUMNS = ("event_type", "event_dt", "passport", "step", "card_num", *_TRANSACTION, "city", "amount")
+_HIT = ("event_type", "event_dt", "passport")
+COLUMNS = (*_HIT, "step", "card_num", *_TRANSACTION, "city", "amount")
 
 
 def explain_hits(rules: Rules, at: datetime) -> DataFrame:

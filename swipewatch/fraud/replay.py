@@ -62,8 +62,8 @@ def replay_days(
             concurrently(spark, updates)
             if pending := [day for day in days if run_time_of(day) > report.last_run(change)]:
                 run_times = [run_time_of(day) for day in pending]
-                replay = Replay(Rules.over_histories(change, bank, limits, run_times[-1]), run_times)
-                report.append_hits(change, replay.new_hits())
+                rules = Rules.over_histories(change, bank, limits, begun_by=run_times[-1])
+                report.append_hits(change, Replay(rules, run_times).new_hits())
                 report.set_last_run(change, run_times[-1])
                 reported += pending
     return reported
@@ -92,8 +92,8 @@ class Replay:
         bank, report_dt = self.rules.bank, F.get(moments(self.run_times), "run")
         spark = self.rules.transactions.sparkSession
         by_time, by_id = self.rules.card_sequences()
-        steps = [partial(self._city_hops, by_time), partial(self._probes, by_id), self._account_uses]
-        hops, probes, uses = concurrently(spark, steps)
+        on_cards = [partial(self._city_hops, by_time), partial(self._probes, by_id)]
+        hops, probes, uses = concurrently(spark, [*on_cards, self._account_uses])
         on_passports = self._bad_passports(uses).unionByName(self._expired_accounts(uses))
         return report.report_passport_holders(on_passports, bank, report_dt).unionByName(
             report.report_card_owners(hops.unionByName(probes), bank, report_dt)

@@ -8,7 +8,7 @@ Between passes, neighbouring regions of edges merge, so that ever longer paths l
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, product
 
 import numpy as np
 import pandas as pd
@@ -48,12 +48,7 @@ def nearest_sources(
             break
         if number:
             edges = materialize(_merge_regions(edges, links_per_task // 2, number), "regions")
-        flat = edges.select(*_ENDS, "region", F.col("node_label.*"), F.col("group_label.*"))
-        flat = flat.toDF(*_ENDS, "region", "node_steps", "node_source", "group_steps", "group_source")
-        found = flat.repartition(n_tasks, "region").mapInPandas(
-            _search, "vertex string, steps int, source string"
-        )
-        offers = labels.union(found.select("vertex", F.struct("steps", "source")))
+        offers = labels.union(_search_by_region(edges, n_tasks))
         labels = materialize(offers.groupBy("vertex").agg(F.min("label").alias("label")), "labels")
 
     return labels.where(F.col("vertex").startswith("n")).select(
@@ -70,13 +65,22 @@ def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled
 
 
+def _search_by_region(edges: DataFrame, n_tasks: int) -> DataFrame:
+    fields = product(_ENDS, ("steps", "source"))
+    labels = [F.col(f"{end}_label.{field}").alias(f"{end}_{field}") for end, field in fields]
+    dealt = edges.repartition(n_tasks, "region").select(*_ENDS, *labels)
+    found = dealt.mapInPandas(_search, "vertex string, steps int, source string")
+    return found.select("vertex", F.struct("steps", "source").alias("label"))
+
+
 def _merge_regions(edges: DataFrame, max_size: int, seed: int) -> DataFrame:
     """Let a random half of the small regions join a neighbour of the other half.
 
     If too many choose the same neighbour, they are divided into lots of about ``max_size`` edges.
     """
     small = edges.groupBy("region").count().where(F.col("count") < max_size)
-    touches = edges.select("region", F.explode(F.array(*_ENDS)).alias("vertex")).join(small, "region")
+    ends = edges.select("region", F.explode(F.array(*_ENDS)).alias("vertex"))
+    touches = ends.join(small, "region")
     is_host = F.xxhash64("region", F.lit(seed)) < 0
     hosts = touches.where(is_host).groupBy("vertex").agg(F.min("region").alias("host"))
     choices = lookup(touches.where(~is_host), hosts, "vertex").groupBy("region", "count")

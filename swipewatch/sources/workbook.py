@@ -9,6 +9,7 @@ import zlib
 from collections.abc import Collection, Iterator, Sequence
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame
 # Day 0 of spreadsheet date serials.
 SERIAL_EPOCH = datetime(1899, 12, 30)
 
+ROWS_PER_BATCH = 10_000
+
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -46,14 +49,14 @@ def read_workbooks(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, day, content in zip(*batch.columns, strict=True):
+                # Damage may show only at the end, so rows wait until then, in Arrow's compact form.
                 try:
-                    rows, readable = list(_data_rows(content.as_py(), dates)), True
+                    chunks, readable = list(_as_columns(_data_rows(content.as_py(), dates))), True
                 except _DAMAGE:
-                    rows, readable = [[None] * len(dates)], False
-                if rows:
-                    origin = [pa.repeat(name, len(rows)), pa.repeat(day, len(rows))]
-                    cells = [pa.array(column, pa.string()) for column in zip(*rows, strict=True)]
-                    yield pa.record_batch([*origin, *cells, pa.repeat(readable, len(rows))], names)
+                    chunks, readable = [[pa.nulls(1, pa.string())] * len(dates)], False
+                for cells in chunks:
+                    *origin, flag = (pa.repeat(one, len(cells[0])) for one in (name, day, readable))
+                    yield pa.record_batch([*origin, *cells, flag], names)
 
     texts = ", ".join(f"{name} string" for name in columns)
     schema = f"file_name string, feed_date date, {texts}, readable boolean"
@@ -62,6 +65,11 @@ def read_workbooks(
     return spread.mapInArrow(decode, schema)
 
 
+def _as_columns(rows: Iterator[Cells]) -> Iterator[list[pa.Array]]:
+    while chunk := list(islice(rows, ROWS_PER_BATCH)):
+        yield [pa.array(column, pa.string()) for column in zip(*chunk, strict=True)]
+
+
 def _data_rows(content: bytes, dates: Sequence[bool]) -> Iterator[Cells]:
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         sheet, strings = _first_sheet(book)

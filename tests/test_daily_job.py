@@ -80,7 +80,7 @@ def test_counts_of_the_last_load_equal_those_of_the_typed_feeds(spark, tmp_path)
     assert_same_rows(audits.audit_row_counts(spark, data_dir, root), counts_of(THIRD))
 
 
-def test_streamed_files_give_the_same_report_after_a_stop(spark, tangled_dir, tmp_path, monkeypatch):
+def test_a_stopped_stream_resumes_to_the_same_report(spark, tangled_dir, tmp_path, monkeypatch):
     update_report = DayRun.update_report
 
     def stop_on_second_day(run):

@@ -2,8 +2,6 @@
 
 from datetime import datetime, time, timedelta
 
-import pytest
-
 from swipewatch.fraud.report import read_report
 from swipewatch.functions.clock import run_time_of
 from swipewatch.ingest import ledger, recovery, resends
@@ -119,7 +117,7 @@ def test_each_stage_of_the_recovery_drill(spark, tmp_path):
     )
 
 
-def test_a_rolled_back_day_takes_a_corrected_file_and_keeps_its_run_time(spark, empty_dir, tmp_path):
+def test_an_undone_day_takes_a_corrected_file_and_keeps_its_run_time(spark, empty_dir, tmp_path):
     bad_row, wrong_city = text_file([["1", "yesterday"]]), workbook([["T1", "POS", "Ufa", "a"]])
     wrong = delivery(FIRST, transactions=bad_row, terminals=wrong_city)
     job = job_with(spark, empty_dir, tmp_path, wrong, quarantine=True)
