@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.clock import epoch_micros
 from swipewatch.operators.joins import lookup
 from swipewatch.operators.sequences import Sequences
+from swipewatch.session import materialize
 
 TrailingSums = Mapping[str, tuple[Column, timedelta]]
 
@@ -47,6 +48,7 @@ def with_trailing_sums(rows: DataFrame, sequences: Sequences, sums: TrailingSums
     """
     if sequences.slice_number is None:
         return _by_running_totals(rows, sequences, sums)
+    rows = materialize(rows, "trailing-sums")
     quiet = _by_running_totals(rows.where(~sequences.is_cut), sequences, sums)
     busy = _by_entries_and_exits(rows.where(sequences.is_cut), sequences, sums)
     return quiet.unionByName(busy)

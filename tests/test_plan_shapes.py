@@ -92,9 +92,9 @@ def written_plans(monkeypatch):
     ("job", "table", "max_scans", "max_exchanges"),
     [
         (fraud.fraud_bad_passport, "card_transactions", 1, 10),
-        (fraud.fraud_report_full, "card_transactions", 3, 26),
+        (fraud.fraud_report_full, "card_transactions", 3, 28),
         (fraud.fraud_report_backfill, "transactions_history", 3, 58),
-        (activity.card_velocity, "card_transactions", 1, 8),
+        (activity.card_velocity, "card_transactions", 1, 9),
         (inbox.stage_transaction_files, "inbox_files", 1, 1),
     ],
 )
