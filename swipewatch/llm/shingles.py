@@ -18,7 +18,6 @@ from swipewatch.llm.batches import (
     Words,
     annotate,
     parcels,
-    scramble,
     sliced,
     string_hashes,
     unparcel,

@@ -23,6 +23,9 @@ WORD_BPE = "word_bpe_49k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 MULTILINGUAL_BYTE_BPE = "byte_bpe_multi_50k.tiktoken"
 
+# tiktoken overflows its stack on a very long word, so it is given this many characters at a time.
+RANK_FILE_RUN = 1024
+
 # The pattern by which text is split before the merges of a .tiktoken rank file apply.
 RANK_FILE_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -110,7 +113,14 @@ def _load_rank_file(content: bytes) -> Encoder:
         "ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     raw_bytes = [ranks[piece] for piece in ranks if piece.decode(errors="ignore").encode() != piece]
-    return Encoder(lambda strings: [encoding.encode_ordinary(f" {s}") for s in strings], raw_bytes)
+
+    def encode(string: str) -> list[int]:
+        ids = encoding.encode_ordinary(f" {string[:RANK_FILE_RUN]}")
+        for start in range(RANK_FILE_RUN, len(string), RANK_FILE_RUN):
+            ids += encoding.encode_ordinary(string[start : start + RANK_FILE_RUN])
+        return ids
+
+    return Encoder(lambda strings: map(encode, strings), raw_bytes)
 
 
 _LOADERS = {".json": _load_tokenizer, ".model": _load_piece_model, ".tiktoken": _load_rank_file}

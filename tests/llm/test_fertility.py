@@ -59,6 +59,11 @@ def test_each_language_has_its_own_bands_and_the_script_stands_in(spark):
     assert "token_evenness" in faults[902]
 
 
+def test_a_word_of_a_million_characters(spark):
+    docs = documents(spark, rows_of(["ab" * 600_000]))
+    assert annotate(docs, fertility.fertility(spark)).first().token_evenness < 0.1
+
+
 def test_awkward_rows(spark, awkward):
     rows = judge(spark, with_clashes(awkward, "script", "faults", "group", "own")).collect()
     assert len(rows) == len(AWKWARD_ROWS)

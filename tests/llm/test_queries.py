@@ -71,7 +71,8 @@ def test_context_mixing_beats_word_counts_on_held_out_texts(spark, small_dir):
 
 def test_quality_verdicts_agree_with_labels(spark, medium_dir):
     labels = read_table(spark, medium_dir, "labels")
-    rows = queries.quality_verdicts(spark, medium_dir).where("NOT base_failed").join(labels, "doc_id")
+    verdicts = queries.quality_verdicts(spark, medium_dir)
+    rows = verdicts.where("NOT base_failed").join(labels, "doc_id")
     assert mean(rows.where("quality = 1"), "kept") > 0.99
     assert mean(rows.where("quality = 0"), "kept") < 0.1
 
