@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +25,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_SCRATCH = "spark.swipewatch.localScratch"
 _SCRATCH_SCOPE = "swipewatch.scratchScope"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -47,16 +47,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         context.getLocalProperty(_SCRATCH_SCOPE)
         or spark.conf.get("spark.checkpoint.dir", None)
         or context.getCheckpointDir()
-        or _folder_of_local_session(context.master)
+        or _folder_of_local_session(spark)
     )
     return f"{shared.rstrip('/')}/swipewatch-{purpose}-{uuid.uuid4().hex}"
 
 
-@cache
-def _folder_of_local_session(master: str) -> str:
+def _folder_of_local_session(spark: SparkSession) -> str:
+    master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="swipewatch-")
+    if not spark.conf.get(_LOCAL_SCRATCH, None):
+        spark.conf.set(_LOCAL_SCRATCH, tempfile.mkdtemp(prefix="swipewatch-"))
+    return spark.conf.get(_LOCAL_SCRATCH)
 
 
 @contextmanager

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.driver.memory": "4g",
+            # As on a cluster, Python workers cannot import the package from the working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
