@@ -69,9 +69,9 @@ def set_last_run(change: Change, run_time: datetime) -> None:
 
 
 def undo_runs(change: Change, after: datetime) -> None:
-    """Take out the hits that were appended after a moment. Only that day's part is rewritten."""
-    day = after.date().isoformat()
-    if labels := [label for label in change.labels(REPORT_TABLE) if label >= day]:
-        rows = read_report(change, after.date())
+    """If a daily run came after a moment, take out all hits that were appended after it."""
+    if last_run(change) > after:
+        day, rows = after.date().isoformat(), read_report(change, after.date())
+        labels = [label for label in change.labels(REPORT_TABLE) if label >= day]
         change.replace(REPORT_TABLE, rows.where(rows.report_dt <= moment(after)), day, labels)
-    set_last_run(change, min(after, last_run(change)))
+        set_last_run(change, after)
