@@ -63,10 +63,13 @@ def test_report_runs_no_python(spark, small_dir, capsys, report):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
-def test_context_mixing_beats_word_counts_on_held_out_texts(spark, small_dir):
-    rows = queries.language_model_scores(spark, small_dir).collect()
+def test_context_mixing_beats_word_counts_on_held_out_texts(spark, medium_dir):
+    rows = queries.language_model_scores(spark, medium_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 10 == 0) for row in rows)
-    assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+    # Word counts never pay for spelling an unknown word, so they compare only where those are few.
+    comparable = [row for row in rows if row.held_out and row.n_known > 0.8 * row.n_tokens]
+    assert len(comparable) > 50
+    assert sum(row.score - row.base_score for row in comparable) > 0
 
 
 def test_quality_verdicts_agree_with_labels(spark, medium_dir):
