@@ -66,6 +66,19 @@ def test_load_waits_for_a_missing_file_and_leaves_the_folder_alone(
     assert "transactions_history" in capsys.readouterr().out
 
 
+def test_rollback_and_reset_are_undone_by_reload(one_day, tmp_path, warehouse):
+    data_dir, files = one_day
+    place, bank = ["--warehouse", warehouse.root], ["--bank", data_dir]
+    cli.main(["load", drop(tmp_path / "drop", files), *place, *bank])
+    cli.main(["rollback", "2024-01-01", *place])
+    assert read_report(warehouse.snapshot()).isEmpty()
+    cli.main(["reload", *place, *bank])
+    assert_same_rows(read_report(warehouse.snapshot()), by_hand.report(data_dir))
+    cli.main(["reset", *place])
+    assert warehouse.read("terminals_history").isEmpty()
+    assert warehouse.read("archive").count() == len(files)
+
+
 def test_watch_loads_a_day_once_all_listed_files_are_there(one_day, tmp_path, warehouse):
     data_dir, files = one_day
     command = ["watch", drop(tmp_path / "drop", files[:3]), "--bank", data_dir]

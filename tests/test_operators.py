@@ -7,7 +7,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from swipewatch.operators import distances
+from swipewatch.operators import distances, graph
 from swipewatch.operators.bloom import BloomFilter
 from swipewatch.operators.dedup import least_rows
 from swipewatch.operators.distances import nearest_sources
@@ -154,8 +154,9 @@ def test_least_row_is_chosen_by_code_point_with_nulls_last(spark):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def many_partitions(spark, monkeypatch):
     """Keep small data spread out, as large data would be."""
+    monkeypatch.setattr(graph, "LINKS_PER_TASK", 500)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
