@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from swipewatch.llm.batches import Memo, Words, sliced
+from swipewatch.llm.batches import MEMO_ENTRIES, Memo, Words, sliced
 from swipewatch.llm.corpus import whole_text
-from swipewatch.llm.vocabularies import WORD_BPE, Encoder, Vocabulary
+from swipewatch.llm.vocabularies import PLAIN_LETTERS, WORD_BPE, Encoder, Vocabulary
 from swipewatch.session import materialize
 
 ID_TYPE = np.dtype("<u4")
 PARTITIONS_PER_MERGE = 16
 WINDOWS_PER_BATCH = 256
+PLAIN_WORD = f"^[A-Z{PLAIN_LETTERS}]+[.,]?$"
 
 PLACED_PIECES = pa.schema(
     {
@@ -183,13 +184,17 @@ def assemble(pieces: DataFrame, capacity: int = Packing.capacity, pad_id: int =
 def _text_encoder(encoder: Encoder) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray]]:
     """A function from texts to all their ids and the number that each text has.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands, so each
-    distinct word is encoded only once.
+    A tokenizer that drops white space and case gives a word the same ids wherever it stands. If a
+    probe shows that, each distinct word is encoded only once.
     """
-    memo = Memo(encoder)
+    memo = Memo(encoder, 2 * MEMO_ENTRIES)
 
     def by_word(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         words = Words.of(texts)
+        is_plain = pc.match_substring_regex(words.distinct, PLAIN_WORD)
+        bare = pc.replace_substring(pc.ascii_lower(words.distinct), ".", " .")
+        bare = pc.replace_substring(bare, ",", " ,")
+        words = words.rewritten(pc.if_else(is_plain, bare, words.distinct))
         ids = memo(words.distinct)
         return ids.take(words.ids).flatten(), words.total(pc.list_value_length(ids).to_numpy())
 
@@ -197,7 +202,7 @@ def _text_encoder(encoder: Encoder) -> Callable[[pa.Array], tuple[pa.Array, np.n
         ids = encoder(texts)
         return ids.flatten(), pc.list_value_length(ids).to_numpy()
 
-    probe = pa.array([" It's in the\tend,  1 2\r\n\x0b\x0cin to . . "])
+    probe = pa.array([" It's in the\tend,  1 2\r\n\x0b\x0cin TO Été. . "])
     return by_word if by_word(probe)[0].equals(by_text(probe)[0]) else by_text
 
 

@@ -16,6 +16,7 @@ import tiktoken
 import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers.pre_tokenizers import ByteLevel
 
 from swipewatch.llm.batches import lists_of
 
@@ -31,7 +32,10 @@ RANK_FILE_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-STRINGS_PER_CALL = 2048
+# The lower-case letters of Latin-1, which Unicode normalisation leaves alone.
+PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+
+STRINGS_PER_CALL = 128
 
 
 @dataclass(frozen=True)
@@ -85,14 +89,22 @@ class Vocabulary:
 
 
 def _load_tokenizer(content: bytes) -> Encoder:
+    """Plain words go straight to the model, if a probe shows that this gives the same ids."""
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
+    tokenize, byte_level = tokenizer.model.tokenize, ByteLevel(add_prefix_space=False)
+    as_bytes = {ord(letter): byte_level.pre_tokenize_str(letter)[0][0] for letter in PLAIN_LETTERS}
+
+    def in_full(string: str) -> list[int]:
+        return tokenizer.encode(string, add_special_tokens=False).ids
 
-    def encode_all(strings: list[str]) -> list[list[int]]:
-        return [one.ids for one in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+    def directly(string: str) -> list[int]:
+        if string.strip(PLAIN_LETTERS):
+            return in_full(string)
+        return [token.id for token in tokenize(string.translate(as_bytes))]
 
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(encode_all)
+    probes = [PLAIN_LETTERS, *PLAIN_LETTERS]
+    encode = directly if all(directly(one) == in_full(one) for one in probes) else in_full
+    return Encoder(lambda strings: map(encode, strings))
 
 
 def _load_piece_model(content: bytes) -> Encoder:
