@@ -29,7 +29,10 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut an array into runs of about ``SLICE_BYTES``. No text is divided."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
-    return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
+    for start, stop in pairwise([*starts.tolist(), len(texts)]):
+        yield slice(start, stop)
+        # Arrow would keep what the slice has freed, where numpy cannot use it.
+        pa.default_memory_pool().release_unused()
 
 
 def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

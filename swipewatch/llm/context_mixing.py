@@ -10,6 +10,7 @@ counted distinct events, so the bit-level work grows with its variety and not wi
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -87,8 +88,10 @@ class ContextMixingModel:
         """Computes the columns of ``score``, for a pass over the texts that does more."""
 
         def start_task() -> Measure:
+            # A reused worker may still hold the tables of an earlier model.
+            gc.collect()
             mixer = Mixer(self.counters.value, self.parameters)
-            costs = Memo(lambda events: pa.array(mixer.costs(events.to_numpy())), size=1 << 21)
+            costs = Memo(lambda events: pa.array(mixer.costs(events.to_numpy())), size=1 << 20)
 
             def measure(texts: pa.Array) -> dict[str, np.ndarray]:
                 events, n_bytes = events_of(texts)
