@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -87,18 +87,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def without_spent_shuffles(spark: SparkSession) -> Iterator[None]:
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of Spark's settings for the actions that run within the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def without_spent_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark frees an action's shuffle files when it ends.
 
     Otherwise they stay until the JVM happens to collect garbage. Use this around steps that write
     their results to storage, and so never need those files again.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return with_setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
