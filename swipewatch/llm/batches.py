@@ -18,9 +18,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from swipewatch.llm.corpus import whole_text, with_fields
+from swipewatch.session import materialize, with_setting
 
 SLICE_BYTES = 2 << 20
 MEMO_ENTRIES = 1 << 19
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Measure = Callable[[pa.Array], dict[str, Any]]
 
@@ -40,6 +42,16 @@ def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in text_slices(batch["text"]))
 
 
+def materialize_by_slice(rows: DataFrame, purpose: str) -> DataFrame:
+    """``materialize``, during which Spark sends Python about one slice of texts at a time.
+
+    Its usual batches are tens of megabytes, of which the JVM and the worker each hold copies.
+    """
+    # A batch ends with the text that passes the limit, so leave room for that text.
+    with with_setting(rows.sparkSession, BATCH_BYTES_SETTING, str(SLICE_BYTES * 7 // 8)):
+        return materialize(rows, purpose)
+
+
 @dataclass(frozen=True)
 class Annotator:
     """Computes columns that depend on a row's text alone."""

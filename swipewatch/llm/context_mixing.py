@@ -25,18 +25,17 @@ from pyspark.sql import functions as F
 from swipewatch.llm.batches import (
     Annotator,
     Measure,
-    Memo,
     annotate,
     bytes_of,
     combined_counts,
     logistic,
+    materialize_by_slice,
     parcels,
     scramble,
     sliced,
     unparcel,
 )
 from swipewatch.llm.corpus import whole_text
-from swipewatch.session import materialize
 
 # How many bytes each predictor looks back. Only the current word is seen beyond the first few.
 ORDERS = (0, 1, 2, 3, 4, 5, 7)
@@ -55,7 +54,8 @@ MIXER_RATE, MAP_RATE = 0.1, 0.02
 EVENTS_PER_STEP = 512
 EVENTS_PER_LEARNER = 1 << 18
 EVENTS_PER_CHUNK = 1 << 11
-BLOCK_BITS = 16
+EVENTS_PER_LOOKUP = 1 << 16
+BLOCK_BITS, CACHE_BITS = 16, 21
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ class ContextMixingModel:
         recent = F.col("event").bitwiseAND(0xFFFFFFFF00).alias("recent")
         counted = partial.select("*", recent).repartition("recent").groupBy("recent", "event")
         ordered = counted.agg(F.sum("n").alias("n")).sortWithinPartitions("recent")
-        events = materialize(ordered.drop("recent"), "events")
+        events = materialize_by_slice(ordered.drop("recent"), "events")
         n_events = events.count()
         table_bits = min(max((16 * n_events).bit_length(), BLOCK_BITS), max_table_bits)
         counters = docs.sparkSession.sparkContext.broadcast(_count_bits(events, table_bits))
@@ -90,14 +90,11 @@ class ContextMixingModel:
         def start_task() -> Measure:
             # A reused worker may still hold the tables of an earlier model.
             gc.collect()
-            mixer = Mixer(self.counters.value, self.parameters)
-            costs = Memo(lambda events: pa.array(mixer.costs(events.to_numpy())), size=1 << 20)
+            cache = CostCache(Mixer(self.counters.value, self.parameters))
 
             def measure(texts: pa.Array) -> dict[str, np.ndarray]:
                 events, n_bytes = events_of(texts)
-                coded = pa.array(events).dictionary_encode()
-                per_byte = costs(coded.dictionary).to_numpy()[coded.indices.to_numpy()]
-                bits = np.add.reduceat(per_byte, np.cumsum(n_bytes) - n_bytes)
+                bits = np.add.reduceat(cache.costs(events), np.cumsum(n_bytes) - n_bytes)
                 return {"score": -bits * math.log10(2), "bits_per_byte": bits / n_bytes}
 
             return measure
@@ -233,6 +230,34 @@ class Mixer:
         return knots, share, mixed + self._map[knots] * (1 - share) + self._map[knots + 1] * share
 
 
+class CostCache:
+    """A mixer's costs for recent events, in a table of fixed size with one event per slot."""
+
+    def __init__(self, mixer: Mixer, table_bits: int = CACHE_BITS) -> None:
+        self._mixer = mixer
+        self._table = np.empty(1 << table_bits, [("event", np.int64), ("cost", np.float64)])
+        # No event consists of end marks alone.
+        self._table["event"] = -1
+
+    def costs(self, events: np.ndarray) -> np.ndarray:
+        """The same as ``Mixer.costs``."""
+        costs = np.empty(len(events))
+        for start in range(0, len(events), EVENTS_PER_LOOKUP):
+            chunk = slice(start, start + EVENTS_PER_LOOKUP)
+            costs[chunk] = self._look_up(events[chunk])
+        return costs
+
+    def _look_up(self, events: np.ndarray) -> np.ndarray:
+        slots = scramble(events.view(np.uint64)).view(np.int64) & (len(self._table) - 1)
+        found = self._table.take(slots)
+        missed = np.flatnonzero(found["event"] != events)
+        new, places = np.unique(events[missed], return_inverse=True)
+        found["event"][missed] = events[missed]
+        found["cost"][missed] = self._mixer.costs(new)[places]
+        self._table.put(slots[missed], found.take(missed))
+        return found["cost"]
+
+
 def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         events, counts = np.unique(events_of(batch["text"])[0], return_counts=True)

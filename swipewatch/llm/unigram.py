@@ -18,12 +18,12 @@ from swipewatch.llm.batches import (
     annotate,
     combined_counts,
     lists_of,
+    materialize_by_slice,
     places_in,
     sliced,
 )
 from swipewatch.llm.corpus import free_name, unpack, whole_text
 from swipewatch.operators.joins import lookup
-from swipewatch.session import materialize
 
 # The token that ends every text. No word is empty.
 END = ""
@@ -48,7 +48,7 @@ class UnigramModel:
         """Count the tokens of all documents."""
         texts = docs.select(whole_text().alias("text"))
         partial = texts.mapInArrow(_count_tokens, "word string, n long")
-        counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+        counts = materialize_by_slice(partial.groupBy("word").agg(F.sum("n").alias("n")), "words")
         magnitude = F.floor(4 * F.log2("n")).alias("magnitude")
         levels = counts.groupBy(magnitude).agg(F.count("*"), F.sum("n")).collect()
         n_tokens, n_distinct, least_common = 0, 0, math.inf
@@ -69,7 +69,8 @@ class UnigramModel:
         key, rare = free_name(docs, "row_key"), free_name(docs, "rare")
         common = free_name(docs, "common")
         looked_up = annotate(docs, self._common_words(common), *alongside).drop("text")
-        rows = materialize(looked_up.withColumn(key, F.monotonically_increasing_id()), "scores")
+        keyed = looked_up.withColumn(key, F.monotonically_increasing_id())
+        rows = materialize_by_slice(keyed, "scores")
         uses = rows.select(key, F.explode(f"{common}.others").alias("word"))
         gain = F.sum(F.log10(1 + F.col("n") / SMOOTHING)).alias("gain")
         totals = F.struct(F.count("*").alias("n"), gain)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from swipewatch.llm import context_mixing
-from swipewatch.llm.context_mixing import ContextMixingModel, Mixer, events_of
+from swipewatch.llm.context_mixing import ContextMixingModel, CostCache, Mixer, events_of
 from swipewatch.llm.unigram import UnigramModel
 from tests.llm.texts import AWKWARD_ROWS, documents, lower_words, prose, rows_of, with_clashes
 from tests.support import assert_same_rows
@@ -54,6 +54,15 @@ def test_the_mixer_learns_and_tells_prose_from_noise(model):
     assert bits_per_byte(model, model.parameters, [text[::-1] for text in unseen]) > 2 * learned
 
 
+@pytest.mark.parametrize("table_bits", [0, 6, 20])
+def test_cached_costs_equal_the_mixers_however_events_collide(model, table_bits):
+    mixer = Mixer(model.counters.value, model.parameters)
+    cache = CostCache(mixer, table_bits)
+    for texts in (["\0" * 20, ""], [prose(1, 12_000)], [prose(1, 50), "\0" * 20], [""]):
+        events, _ = events_of(pa.array(texts))
+        np.testing.assert_array_equal(cache.costs(events), mixer.costs(events))
+
+
 def test_partitioning_changes_no_score(spark, model, awkward, small_slices):
     again = ContextMixingModel.fit(documents(spark, rows_of(TRAINING)).repartition(7))
     assert_same_rows(again.score(awkward.repartition(3)), model.score(awkward.coalesce(1)))
