@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import Any
 
 import numpy as np
@@ -187,6 +187,18 @@ def parcels(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": names.astype(np.int64), **lists})
 
 
+def whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The parcels of one bucket at a time, from batches that are sorted by ``bucket``."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        _, starts = np.unique(batch["bucket"].to_numpy(), return_index=True)
+        return (batch[start:stop] for start, stop in pairwise([*starts.tolist(), len(batch)]))
+
+    parts = (part for batch in batches for part in runs(batch))
+    for _, own in groupby(parts, lambda part: part["bucket"][0].as_py()):
+        yield pa.Table.from_batches(own)
+
+
 def unparcel(table: pa.Table, column: str) -> np.ndarray:
     """All values of a column of parcels."""
     return pc.list_flatten(table[column]).to_numpy()

@@ -21,13 +21,15 @@ from swipewatch.llm.batches import (
     sliced,
     string_hashes,
     unparcel,
+    whole_buckets,
     window_hashes,
 )
-from swipewatch.llm.corpus import whole_text
+from swipewatch.llm.corpus import shuffle_partitions, whole_text
 
 NO_SET = 0
 POSTINGS_PER_BUCKET = 1 << 20
 POSTINGS_PER_DELIVERY = 1 << 20
+TASKS_PER_PARTITION = 4
 
 
 class ShingleSets(NamedTuple):
@@ -73,8 +75,12 @@ def shared_shingles(docs: DataFrame, width: int, n_postings: int) -> DataFrame:
     returned twice. Copies of a set are sent once per task. A shingle that several sets of one
     delivery have is known to be shared: its postings are scattered, and its own bucket gets a
     single mark. So neither a pile of copies nor a frequent shingle fills a bucket.
+
+    The number of buckets grows with the corpus, while that of tasks is bounded by the session's
+    shuffle partitions. A task holds only one of its buckets at a time.
     """
     n_buckets = n_postings // POSTINGS_PER_BUCKET + 1
+    n_tasks = min(n_buckets, TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession))
 
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for owners, shingles in _deliveries(batches, width):
@@ -89,15 +95,18 @@ def shared_shingles(docs: DataFrame, width: int, n_postings: int) -> DataFrame:
 
     schema = "bucket long, owners array<long>, shingles array<long>, is_shared array<boolean>"
     delivered = docs.select(whole_text().alias("text")).mapInArrow(deliver, schema)
-    buckets = delivered.repartitionById(n_buckets, F.col("bucket").cast("int"))
-    return buckets.mapInArrow(_keep_shared, "set_id long, shingle long")
+    dealt = delivered.repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int"))
+    in_order = dealt.sortWithinPartitions("bucket")
+    return in_order.mapInArrow(_keep_shared, "set_id long, shingle long")
 
 
 def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for bucket in whole_buckets(batches):
+        yield from _shared_postings(bucket).to_batches()
+
+
+def _shared_postings(bucket: pa.Table) -> pa.Table:
     """The postings of one bucket whose shingle has several owners."""
-    if not (received := list(batches)):
-        return
-    bucket = pa.Table.from_batches(received)
     owners, shingles = unparcel(bucket, "owners"), unparcel(bucket, "shingles")
     codes, distinct = pd.factorize(shingles)
     any_owner = np.empty(len(distinct), np.int64)
@@ -105,7 +114,7 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     has_several = np.bincount(codes[owners != any_owner[codes]], minlength=len(distinct)) > 0
     kept = (has_several[codes] | unparcel(bucket, "is_shared")) & (owners != NO_SET)
     pairs = pa.table({"set_id": owners[kept], "shingle": shingles[kept]})
-    yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
+    return pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
 
 
 def _deliveries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:

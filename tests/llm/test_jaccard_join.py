@@ -2,9 +2,11 @@
 
 import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from swipewatch.llm import jaccard_join, shingles
 from swipewatch.llm.jaccard_join import (
@@ -15,7 +17,7 @@ from swipewatch.llm.jaccard_join import (
     similar_pairs,
 )
 from tests.llm.texts import UNUSUAL_TEXTS, documents, lower_words, prose, rows_of, with_clashes
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings
 
 
 def shingle_set(text, width):
@@ -81,6 +83,24 @@ def test_no_boundary_loses_a_link(spark, boundary):
     assert_same_rows(links, [pair for pair in shares if pair[2] >= 0.75])
 
 
+def test_few_tasks_find_the_shared_shingles_of_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "POSTINGS_PER_BUCKET", 200)
+    texts = families()
+    sets = {shingle_set(text, 3) for text in texts}
+    owners = Counter(shingle for one in sets for shingle in one)
+    docs = documents(spark, rows_of(texts)).repartition(3)
+    cramped = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with settings(spark, cramped):
+        found = shingles.shared_shingles(docs, 3, owners.total())
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows}) == shingles.TASKS_PER_PARTITION
+    n_owners = Counter(shingle for _, shingle in {row[:2] for row in rows})
+    assert sorted(n_owners.values()) == sorted(n for n in owners.values() if n > 1)
+
+
 def test_a_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     confirm, n_met = jaccard_join._confirmed_links, []
 
