@@ -16,6 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipewatch.llm.batches import materialize_by_slice
 from swipewatch.llm.corpus import free_name, whole_text
 from swipewatch.llm.shingles import NO_SET, shared_shingles, with_set_ids
 from swipewatch.operators.graph import connected_components
@@ -132,7 +133,8 @@ def _text_hash() -> Column:
 
 def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with_sets = with_set_ids(docs.select("doc_id", "text"), similarity.shingle_words)
-    return materialize(with_sets.select("doc_id", _text_hash(), "set_id", "n_shingles"), "members")
+    members = with_sets.select("doc_id", _text_hash(), "set_id", "n_shingles")
+    return materialize_by_slice(members, "members")
 
 
 def _prefix_length(similarity: Similarity) -> Column:
@@ -152,7 +154,7 @@ def _linkable_sets(docs: DataFrame, members: DataFrame, similarity: Similarity)
     shared = postings.repartition("set_id").groupBy("set_id")
     shared = shared.agg(F.array_distinct(F.collect_list("shingle")).alias("shingles"))
     sizes = members.groupBy("set_id").agg(F.max("n_shingles").alias("size"))
-    likely = materialize(shared.join(sizes, "set_id").where(can_link), "shared-shingles")
+    likely = materialize_by_slice(shared.join(sizes, "set_id").where(can_link), "shared-shingles")
 
     uses = likely.select("set_id", "size", F.explode("shingles").alias("shingle"))
     counts = uses.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > 1)
