@@ -22,9 +22,6 @@ from swipewatch.session import materialize, without_spent_shuffles
 VARIABLE_TOKEN = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S++"
 MASK = "<*>"
 
-# A line is compared by at most this many fields. In a longer one, a field is a run of tokens.
-MAX_FIELDS = 16
-
 
 @dataclass(frozen=True)
 class Templates:
@@ -83,17 +80,13 @@ def parse_lines(docs: DataFrame, depth: int) -> DataFrame:
     """One narrow row per line that is not blank, with hashes in place of its text.
 
     ``shape`` stands for the masked line, ``leaf`` for its path through the tree and ``fields`` for
-    its parts. A line in which fewer than two tokens would be left is not masked.
+    its tokens. A line in which fewer than two tokens would be left is not masked.
     """
     text, tokens, n_tokens = F.col("text"), F.col("tokens"), F.size("tokens")
 
     def split(line: Column) -> Column:
         return F.array_remove(F.split(line, " "), "")
 
-    def field(number: Column) -> Column:
-        first, stop = (F.floor(edge / MAX_FIELDS * n_tokens) for edge in (number, number + 1))
-        return F.hash(F.slice(tokens, first + 1, stop - first))
-
     spaced = F.regexp_replace(text, r"[\t-\r]", " ")
     masked = split(F.regexp_replace(spaced, VARIABLE_TOKEN, MASK))
     parsed = (
@@ -101,8 +94,6 @@ def parse_lines(docs: DataFrame, depth: int) -> DataFrame:
         .when(F.size(F.array_remove(masked, MASK)) >= 2, masked)
         .otherwise(split(spaced))
     )
-    fields = F.when(n_tokens <= MAX_FIELDS, F.transform(tokens, lambda token: F.hash(token)))
-    fields = fields.otherwise(F.transform(F.sequence(F.lit(0), F.lit(MAX_FIELDS - 1)), field))
     n_fixed = F.when(F.array_contains(tokens, MASK), F.size(F.array_remove(tokens, MASK)))
 
     hashed = docs.select("doc_id", _text_hash(), F.split(whole_text(), "\n").alias("lines"))
@@ -117,7 +108,7 @@ def parse_lines(docs: DataFrame, depth: int) -> DataFrame:
             F.xxhash64(tokens).alias("shape"),
             F.xxhash64(n_tokens, F.slice(tokens, 1, depth)).alias("leaf"),
             n_fixed.otherwise(n_tokens).alias("n_fixed"),
-            fields.alias("fields"),
+            F.transform(tokens, lambda token: F.hash(token)).alias("fields"),
         )
     )
 
@@ -129,8 +120,9 @@ def _text_hash() -> Column:
 def _with_templates(lines: DataFrame, templates: Templates) -> DataFrame:
     """Give each line its ``template``: the hash of its fixed fields, or else its own shape."""
     crowded = lines.groupBy("leaf").agg((F.min("shape") != F.max("shape")).alias("is_crowded"))
-    shapes = lines.select("shape", "leaf", "fields").distinct()
-    exploded = lookup(shapes, crowded.where("is_crowded"), "leaf").select(
+    shapes = lookup(lines.select("shape", "leaf", "fields"), crowded.where("is_crowded"), "leaf")
+    # Storing these frees the shuffle of all lines before their cells are shuffled.
+    exploded = materialize(shapes.distinct(), "crowded-shapes").select(
         "shape",
         "leaf",
         F.ceil(F.size("fields") * templates.similarity).cast("int").alias("n_needed"),
@@ -138,7 +130,7 @@ def _with_templates(lines: DataFrame, templates: Templates) -> DataFrame:
     )
     cells = exploded.select("shape", "n_needed", F.xxhash64("leaf", "place", "field").alias("cell"))
     support = cells.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    # A shape has at most MAX_FIELDS cells.
+    # A line's length bounds each of these groups.
     best_first = F.sort_array(F.collect_list(F.struct("n", "cell")), asc=False).alias("cells")
     shared = lookup(cells, support, "cell").groupBy("shape", "n_needed").agg(best_first)
 

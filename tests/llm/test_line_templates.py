@@ -16,7 +16,7 @@ def cleaned(spark, texts, **options):
 
 
 def clean_by_hand(texts):
-    """The default rules as plain loops, for lines of up to 16 tokens."""
+    """The default rules as plain loops."""
 
     def shape_of(line):
         masked = ["<*>" if re.search("[0-9@]|://", word) else word for word in words(line)]
@@ -45,6 +45,7 @@ def clean_by_hand(texts):
     def stays(line, text):
         template = template_of(shape_of(line))
         needed = 3 if n_fixed.get(template, 0) >= 4 else max(3, 0.01 * len(texts))
+        needed = 2 if n_fixed.get(template, 0) > 50 else needed
         return len(owners[template]) < needed or next(iter(owners[template])) == text
 
     return ["\n".join(line for line in text.split("\n") if stays(line, text)) for text in texts]
@@ -62,6 +63,29 @@ def test_random_lines_equal_plain_loops(spark):
     assert cleaned(spark, texts) == expected != texts
 
 
+def test_long_lines_with_scattered_variable_words_equal_plain_loops(spark):
+    chance = random.Random(0)
+
+    def line():
+        length = chance.choice([17, 33, 50, 51, 100, 147, 400])
+        tokens = words(prose(chance.randrange(12), length))
+        for place in chance.sample(range(2, length), int(length * chance.choice([0.07, 0.2, 0.5]))):
+            tokens[place] = prose(chance.random(), 1, "de")
+        return " ".join(tokens)
+
+    texts = ["\n".join(line() for _ in range(chance.randint(1, 3))) for _ in range(120)]
+    expected = clean_by_hand(texts)
+    assert cleaned(spark, texts) == expected != texts
+
+
+def test_a_few_variable_words_do_not_spoil_a_long_template(spark):
+    def line(name):
+        return " ".join(name if n % 14 == 9 else w for n, w in enumerate(words(prose(0, 100))))
+
+    texts = [f"{name}\n{line(name)}" for name in ("ann", "bob", "cyd")]
+    assert cleaned(spark, texts) == [texts[0], "bob", "cyd"]
+
+
 def test_variable_fields_are_generalised(spark):
     names = ["ann", "bob", "cyd", "dov", "eli"]
     bodies = [prose(n, 30) for n in range(5)]
