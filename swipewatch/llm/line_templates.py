@@ -34,8 +34,8 @@ class Templates:
     min_fixed_tokens: int = 4
     """No template is generalised below this. Lines with fewer tokens can be equal by chance."""
     min_documents: int = 3
-    short_share: float = 0.01
-    """The share of all documents that must have a template with fewer fixed tokens."""
+    short_excess: float = 10.0
+    """A template with fewer fixed tokens must also be this many times as frequent as by chance."""
     passage_tokens: int | None = 50
     """A line with more tokens than this recurs as soon as two documents have it."""
 
@@ -57,7 +57,7 @@ def drop_recurring_lines(
     with without_spent_shuffles(docs.sparkSession):
         lines = materialize(parse_lines(docs, templates.depth), "lines")
         uses = _with_templates(lines, templates)
-        recurring = lookup(uses, _recurring(uses, templates, docs.count()), "template")
+        recurring = lookup(uses, _recurring(lines, uses, templates), "template")
         if keep_first:
             recurring = recurring.where(F.col("text_hash") != F.col("first.text_hash"))
         per_row = recurring.groupBy(F.struct("doc_id", "text_hash").alias(key))
@@ -107,6 +107,7 @@ def parse_lines(docs: DataFrame, depth: int) -> DataFrame:
             "line",
             F.xxhash64(tokens).alias("shape"),
             F.xxhash64(n_tokens, F.slice(tokens, 1, depth)).alias("leaf"),
+            n_tokens.alias("n_tokens"),
             n_fixed.otherwise(n_tokens).alias("n_fixed"),
             F.transform(tokens, lambda token: F.hash(token)).alias("fields"),
         )
@@ -143,18 +144,43 @@ def _with_templates(lines: DataFrame, templates: Templates) -> DataFrame:
     return joined.withColumn("template", F.coalesce("template", "shape"))
 
 
-def _recurring(uses: DataFrame, templates: Templates, n_documents: int) -> DataFrame:
+def _recurring(lines: DataFrame, uses: DataFrame, templates: Templates) -> DataFrame:
     """Each recurring ``template`` with the ``first`` document that has it."""
-    per_text = uses.groupBy("template", "text_hash").agg(
+    per_text = uses.groupBy("template", "n_tokens", "text_hash").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_fixed").alias("n_fixed")
     )
-    counted = per_text.groupBy("template").agg(
+    document = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "text_hash")
+    counted = per_text.groupBy("template", "n_tokens").agg(
         F.count("*").alias("n"),
         F.min("n_fixed").alias("n_fixed"),
-        F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first"),
+        F.min(document).alias("first"),
     )
-    for_short = max(templates.min_documents, templates.short_share * n_documents)
-    needed = F.when(F.col("n_fixed") < templates.min_fixed_tokens, for_short)
-    needed = needed.when(F.col("n_fixed") > F.lit(templates.passage_tokens), 2)
-    recurs = F.col("n") >= needed.otherwise(templates.min_documents)
-    return counted.where(recurs).select("template", "first")
+    counted = materialize(counted, "template-counts")
+    is_short = F.col("n_fixed") < templates.min_fixed_tokens
+    needed = F.when(~is_short & (F.col("n_fixed") > F.lit(templates.passage_tokens)), 2)
+    frequent = counted.where(F.col("n") >= needed.otherwise(templates.min_documents))
+
+    short = frequent.where(is_short)
+    shapes = lookup(uses.select("template", "shape"), short.select("template"), "template")
+    chances = _chances(lines, materialize(shapes.distinct(), "short-shapes"))
+    lengths = counted.groupBy("n_tokens").agg(F.sum("n").alias("n_lines"))
+    judged = lookup(short.join(chances, "template"), lengths, "n_tokens")
+    excessive = F.col("n") >= templates.short_excess * F.col("n_lines") * F.col("chance")
+    recurring = frequent.where(~is_short).union(judged.where(excessive).select(frequent.columns))
+    return materialize(recurring.select("template", "first"), "recurring")
+
+
+def _chances(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each ``template``, the ``chance`` that random words spell one of its ``wanted`` shapes.
+
+    Words are drawn as often as they occur elsewhere in the distinct lines. So neither the repeats
+    of a line nor the number of documents make it look more likely.
+    """
+    words = lines.select("shape", "fields").distinct().select(F.explode("fields").alias("field"))
+    counts = materialize(words.groupBy("field").agg(F.count("*").alias("n")), "line-words")
+    n_words = counts.agg(F.sum("n")).first()[0] or 1
+    spelled = lookup(lines.select("shape", "fields"), wanted, "shape").distinct()
+    own = spelled.select("template", "shape", F.explode("fields").alias("field"))
+    product = F.product((F.col("n") - 1) / n_words).alias("chance")
+    per_shape = lookup(own, counts, "field").groupBy("template", "shape").agg(product)
+    return per_shape.groupBy("template").agg(F.sum("chance").alias("chance"))

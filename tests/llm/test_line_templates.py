@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from swipewatch.llm.line_templates import Templates, drop_recurring_lines
 from tests.llm.texts import AWKWARD_ROWS, documents, prose, rows_of, with_clashes, words
 from tests.support import assert_same_rows
@@ -35,16 +37,24 @@ def clean_by_hand(texts):
             return shape
         return tuple(one for one in cells(shape) if support[one] >= shared[needed - 1])
 
-    owners, n_fixed = defaultdict(dict), {}
+    owners, n_fixed, lengths = defaultdict(dict), {}, {}
     for text in texts:
         for shape in filter(None, map(shape_of, text.split("\n"))):
             template = template_of(shape)
-            owners[template][text] = True
+            owners[template][text], lengths[template] = True, len(shape)
             n_fixed[template] = min(n_fixed.get(template, 99), len(shape) - shape.count("<*>"))
 
+    uses = Counter(word for shape in shapes for word in shape)
+    n_words, n_lines, chances = uses.total(), Counter(), Counter()
+    for template, own in owners.items():
+        n_lines[lengths[template]] += len(own)
+    for shape in shapes:
+        chances[template_of(shape)] += math.prod((uses[word] - 1) / n_words for word in shape)
+
     def stays(line, text):
         template = template_of(shape_of(line))
-        needed = 3 if n_fixed.get(template, 0) >= 4 else max(3, 0.01 * len(texts))
+        by_chance = n_lines[len(words(line))] * chances[template]
+        needed = 3 if n_fixed.get(template, 0) >= 4 else max(3, 10 * by_chance)
         needed = 2 if n_fixed.get(template, 0) > 50 else needed
         return len(owners[template]) < needed or next(iter(owners[template])) == text
 
@@ -98,6 +108,23 @@ def test_variable_fields_are_generalised(spark):
     assert cleaned(spark, texts, keep_first=False) == bodies
 
 
+@pytest.mark.parametrize("n_unrelated", [0, 1500])
+def test_unrelated_documents_do_not_bring_a_short_footer_back(spark, n_unrelated):
+    bodies = [prose(n, 20) for n in range(4)]
+    footer = "All rights reserved.\nPage {} of 9\nAdvertisement"
+    texts = [f"{body}\n{footer.format(n)}" for n, body in enumerate(bodies)]
+    others = [f"{prose(n, 20, 'de')} All of\nx{n}" for n in range(n_unrelated)]
+    others += [None, prose(9)] * n_unrelated
+    assert cleaned(spark, [*texts, *others]) == [texts[0], *bodies[1:], *others]
+
+
+def test_short_lines_that_are_equal_by_chance_stay(spark):
+    chance = random.Random(0)
+    answers = (" ".join(chance.choices(["yes", "no"], k=2)) for _ in range(40))
+    texts = [f"{prose(n, 3)}{' yes no' * (n + 1)}\n{one}" for n, one in enumerate(answers)]
+    assert cleaned(spark, texts) == texts
+
+
 def test_a_long_passage_recurs_in_two_documents_even_with_a_changed_word(spark):
     texts = [f"{own}\n{prose(0, 60)} {own} {prose(1, 9)}" for own in ("first", "second")]
     assert cleaned(spark, texts) == [texts[0], "second"]
