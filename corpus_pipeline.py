@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.llm import jaccard_join, line_templates, mixing, packing
+from swipewatch.llm.batches import materialize_by_slice
 from swipewatch.llm.corpus import DOCUMENT_COLUMNS, WORD, read_table
 from swipewatch.llm.language_id import LanguageIdentifier
 from swipewatch.llm.queries import piece_digests
-from swipewatch.session import build_session, materialize
+from swipewatch.llm.shingles import with_shingles
+from swipewatch.operators.joins import lookup
+from swipewatch.session import build_session, materialize, without_spent_shuffles
 
 MIN_LANGUAGE_SCORE = 0.5
+NEAR_COPY = jaccard_join.Similarity()
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,18 +40,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines, and the documents that had no others.
 
-    Passages that only two documents have stay, so that the next stage sees a pair of near copies
-    whole and removes one of them whole.
+    A near copy keeps the passages that it shares with its original, so that the next stage still
+    links the two and removes the copy whole. All other repeated passages go here.
     """
-    templates = line_templates.Templates(passage_tokens=None)
-    cleaned = line_templates.drop_recurring_lines(docs, templates)
+    lines = line_templates.recurring_lines(docs)
+    lines = lines.withColumn("own", F.struct("doc_id", "text_hash"))
+    spared = _near_copies(docs, lines).withColumn("is_passage", F.lit(True))
+    cleaned = line_templates.drop_lines(docs, lines.join(spared, spared.columns, "left_anti"))
     is_changed = F.size("dropped_lines") > 0
     return _as_documents(cleaned.where(~is_changed | F.col("text").rlike(WORD)), is_changed)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
-    return jaccard_join.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return jaccard_join.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), NEAR_COPY)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +68,31 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return piece_digests(packing.pack(docs), "ids")
 
 
+def _near_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The documents (``own``) that, with their passages, are linked to the first owner of one.
+
+    Texts are compared as the next stage will get them. The first owner may keep or lose passages
+    of still earlier documents, so the link must hold either way.
+    """
+    pairs = lines.where("is_passage").select("own", "first").distinct()
+    wanted = pairs.select(F.explode(F.array("own", "first")).alias("key")).distinct()
+    keyed = docs.select("doc_id", "text", line_templates.document_key().alias("key"))
+
+    def sets(owners: DataFrame, without: DataFrame) -> DataFrame:
+        texts = line_templates.drop_lines(owners, without).select("key", "text")
+        shingled = with_shingles(texts, NEAR_COPY.shingle_words).select("key", "shingles")
+        return materialize_by_slice(shingled, "passage-shingles")
+
+    with without_spent_shuffles(docs.sparkSession):
+        owners = materialize(lookup(keyed, wanted, "key").distinct(), "passage-owners")
+        whole, cut = sets(owners, lines.where("NOT is_passage")), sets(owners, lines)
+        met = lookup(pairs, whole.toDF("own", "copy"), "own")
+        met = lookup(met, whole.union(cut).toDF("first", "original"), "first")
+        holds = F.every(NEAR_COPY.links(F.col("copy"), F.col("original"))).alias("holds")
+        linked = met.groupBy("own", "first").agg(holds).where("holds")
+        return materialize(linked.select("own"), "near-copies")
+
+
 def _as_documents(rows: DataFrame, is_changed: Column) -> DataFrame:
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     return rows.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)

@@ -54,6 +54,11 @@ class Similarity:
         p, q = self.ratio.as_integer_ratio()
         return F.call_function("div", overlap.cast("long") * (p + q), F.lit(p)) - size
 
+    def links(self, one: Column, other: Column) -> Column:
+        """Whether two arrays of distinct shingles reach the threshold."""
+        overlap = F.size(F.array_intersect(one, other))
+        return (F.size(one) > 0) & (F.size(other) <= self.largest_partner(F.size(one), overlap))
+
 
 def jaccard_components(
     docs: DataFrame, similarity: Similarity = Similarity(), boundary: float | None = None

@@ -53,17 +53,35 @@ def drop_recurring_lines(
     deduplication. Repeats within a document do not make a template recur. Blank lines always stay,
     and a text that loses no line, such as a null or empty one, is returned as it is.
     """
-    key, dropped = free_name(docs, "row_key"), free_name(docs, "dropped")
+    return drop_lines(docs, recurring_lines(docs, templates, keep_first))
+
+
+def recurring_lines(
+    docs: DataFrame, templates: Templates = Templates(), keep_first: bool = True
+) -> DataFrame:
+    """The ``doc_id``, ``text_hash`` and ``line`` of all that ``drop_recurring_lines`` removes.
+
+    ``first`` names the first document with the line's template. ``is_passage`` marks the lines
+    that have fewer than ``min_documents`` owners, and recur only because of their length.
+    """
     with without_spent_shuffles(docs.sparkSession):
         lines = materialize(parse_lines(docs, templates.depth), "lines")
         uses = _with_templates(lines, templates)
         recurring = lookup(uses, _recurring(lines, uses, templates), "template")
         if keep_first:
             recurring = recurring.where(F.col("text_hash") != F.col("first.text_hash"))
-        per_row = recurring.groupBy(F.struct("doc_id", "text_hash").alias(key))
+        found = recurring.select("doc_id", "text_hash", "line", "first", "is_passage")
+        return materialize(found, "recurring-lines")
+
+
+def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Like ``drop_recurring_lines``, for any choice among the rows of ``recurring_lines``."""
+    key, dropped = free_name(docs, "row_key"), free_name(docs, "dropped")
+    with without_spent_shuffles(docs.sparkSession):
+        per_row = lines.groupBy(F.struct("doc_id", "text_hash").alias(key))
         drops = materialize(per_row.agg(F.collect_set("line").alias(dropped)), "dropped-lines")
 
-    joined = lookup(docs.withColumn(key, F.struct("doc_id", _text_hash())), drops, key, "left")
+    joined = lookup(docs.withColumn(key, document_key()), drops, key, "left")
     split = joined.withColumn(key, F.split(whole_text(), "\n"))
     all_lines, numbers = F.col(key), F.col(dropped)
     remaining = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), numbers)
@@ -114,6 +132,11 @@ def parse_lines(docs: DataFrame, depth: int) -> DataFrame:
     )
 
 
+def document_key() -> Column:
+    """The ``doc_id`` and ``text_hash`` by which ``recurring_lines`` names a row."""
+    return F.struct("doc_id", _text_hash())
+
+
 def _text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
@@ -167,7 +190,9 @@ def _recurring(lines: DataFrame, uses: DataFrame, templates: Templates) -> DataF
     judged = lookup(short.join(chances, "template"), lengths, "n_tokens")
     excessive = F.col("n") >= templates.short_excess * F.col("n_lines") * F.col("chance")
     recurring = frequent.where(~is_short).union(judged.where(excessive).select(frequent.columns))
-    return materialize(recurring.select("template", "first"), "recurring")
+    first = F.col("first").dropFields("is_unnamed").alias("first")
+    is_passage = (F.col("n") < templates.min_documents).alias("is_passage")
+    return materialize(recurring.select("template", first, is_passage), "recurring")
 
 
 def _chances(lines: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from swipewatch.llm.batches import (
     Annotator,
     Words,
     annotate,
+    lists_of,
     parcels,
     sliced,
     string_hashes,
@@ -68,6 +69,16 @@ def with_set_ids(docs: DataFrame, width: int) -> DataFrame:
     return annotate(docs, Annotator("set_id long, n_shingles long", lambda: measure))
 
 
+def with_shingles(docs: DataFrame, width: int) -> DataFrame:
+    """Add each text's distinct ``shingles``."""
+
+    def measure(texts: pa.Array) -> dict[str, pa.Array]:
+        sets = ShingleSets.of(texts, width)
+        return {"shingles": lists_of(sets.shingles, sets.sizes)}
+
+    return annotate(docs, Annotator("shingles array<long>", lambda: measure))
+
+
 def shared_shingles(docs: DataFrame, width: int, n_postings: int) -> DataFrame:
     """``set_id`` and ``shingle`` for every shingle that two or more distinct sets have.
 

@@ -102,6 +102,25 @@ def test_personal_data_digest(spark, tmp_path):
     assert queries.personal_data(spark, data_dir).collect() == [expected]
 
 
+def test_a_passage_is_spared_only_in_a_near_copy_that_goes_whole(spark):
+    passage, body, quoted, rest = prose(0, 60), prose(1, 200), prose(2, 200), prose(3, 60)
+    texts = [
+        f"{passage}\n{prose(10, 10)}",
+        f"{passage}\n{prose(11, 10)}",
+        f"{body}\n{prose(12, 5)}",
+        f"{body}\n{prose(13, 5)}",
+        # The last two are near copies only until the first of them has lost its quotation.
+        f"{quoted}\n{prose(14, 300)}",
+        f"{quoted}\n{rest}",
+        f"again {quoted}\n{rest}",
+    ]
+    cleaned = corpus_pipeline.drop_boilerplate(spark, documents(spark, rows_of(texts)), "unused")
+    expected = dict(enumerate(texts)) | {1: prose(11, 10), 5: rest, 6: f"again {quoted}"}
+    assert_same_rows(cleaned.select("doc_id", "text"), list(expected.items()))
+    distinct = corpus_pipeline.drop_near_duplicates(spark, materialize(cleaned, "lines"), "unused")
+    assert {row.doc_id for row in distinct.collect()} == expected.keys() - {3}
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     notice = "and thereon hating the nation"
     texts = [f"{prose(n, 100)}\n{notice}" for n in range(100, 130)]
