@@ -1,11 +1,14 @@
 """A bitwise language model by logistic context mixing (after Mahoney, 2005).
 
-Several predictors count which bit followed a hashed context, each with a context of its own length.
+Several predictors count which bit followed a context, each with a context of its own length.
 A mixer adds their log odds under weights that a gate picks by how well the contexts are known, and
 an adaptive probability map refines the sum. The mixer and the map learn online, by gradient steps.
 
 A byte together with its context is an *event* and fits into one long. The corpus is reduced to
 counted distinct events, so the bit-level work grows with its variety and not with its length.
+
+All counts are exact. Events are stored in buckets by the last bytes of their context, so a bucket
+alone holds all that followed its longer contexts. The number of buckets grows with the corpus.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import gc
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,7 @@ from swipewatch.llm.batches import (
     annotate,
     bytes_of,
     combined_counts,
+    lists_of,
     logistic,
     materialize_by_slice,
     parcels,
@@ -35,12 +40,17 @@ from swipewatch.llm.batches import (
     sliced,
     unparcel,
 )
-from swipewatch.llm.corpus import whole_text
+from swipewatch.llm.corpus import free_name, shuffle_partitions, unpack, whole_text
+from swipewatch.session import materialize, without_spent_shuffles
 
 # How many bytes each predictor looks back. Only the current word is seen beyond the first few.
 ORDERS = (0, 1, 2, 3, 4, 5, 7)
 BYTES_ACROSS_WORDS = 4
 
+# This many bytes of context choose a bucket. The alphabet bounds the number of shorter contexts.
+BUCKET_BYTES = 3
+BUCKET_MASK = (1 << 8 * BUCKET_BYTES) - 1
+
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 SPACE, START, END = 0x20, 0xFE, 0xFF
 
@@ -52,62 +62,149 @@ N_WEIGHTS = N_GATES * len(ORDERS)
 
 MIXER_RATE, MAP_RATE = 0.1, 0.02
 EVENTS_PER_STEP = 512
-EVENTS_PER_LEARNER = 1 << 18
+EVENTS_PER_BUCKET = 1 << 18
 EVENTS_PER_CHUNK = 1 << 11
+EVENTS_PER_SEARCH = 1 << 14
 EVENTS_PER_LOOKUP = 1 << 16
-BLOCK_BITS, CACHE_BITS = 16, 21
+USES_PER_SHARD = 1 << 22
+MAX_COMMON_EVENTS = 1 << 20
+CACHE_BITS = 19
+
+# Costs are summed as whole numbers of this unit, which gives the same total in any order.
+UNITS_PER_BIT = 1 << 23
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """Bit counters and mixer parameters, both of bounded size."""
+    """The counted events as a table, and the parts of bounded size that every task gets."""
 
-    counters: Broadcast
+    buckets: DataFrame
+    """Parcels of ``events`` and their counts ``n``, by ``bucket``."""
+    n_buckets: int
+    short: Broadcast
+    """The counts of the events' last ``BUCKET_BYTES`` bytes, which serve the short orders."""
     parameters: np.ndarray
+    common: Broadcast
+    """The table of ``CommonCosts``."""
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_table_bits: int = 23) -> ContextMixingModel:
-        """Learn from all documents. The counters take at most ``8 << max_table_bits`` bytes.
+    def fit(cls, docs: DataFrame, max_common: int = MAX_COMMON_EVENTS) -> ContextMixingModel:
+        """Learn from all documents. ``max_common`` bounds a broadcast and changes no score.
 
-        Texts are read as their words, with A-Z in lower case. Several learners each take a share
-        of the events, and their parameters are averaged.
+        Texts are read as their words, with A-Z in lower case. Each bucket of events has a learner,
+        and their parameters are averaged.
         """
-        texts = docs.select(whole_text().alias("text"))
+        spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
         partial = texts.mapInArrow(_count_events, "event long, n long")
-        # Events with equal recent bytes share most counters, so they are stored side by side.
-        recent = F.col("event").bitwiseAND(0xFFFFFFFF00).alias("recent")
-        counted = partial.select("*", recent).repartition("recent").groupBy("recent", "event")
-        ordered = counted.agg(F.sum("n").alias("n")).sortWithinPartitions("recent")
-        events = materialize_by_slice(ordered.drop("recent"), "events")
-        n_events = events.count()
-        table_bits = min(max((16 * n_events).bit_length(), BLOCK_BITS), max_table_bits)
-        counters = docs.sparkSession.sparkContext.broadcast(_count_bits(events, table_bits))
-        return cls(counters, _train_mixer(events, counters, n_events // EVENTS_PER_LEARNER + 1))
-
-    def annotator(self) -> Annotator:
-        """Computes the columns of ``score``, for a pass over the texts that does more."""
+        # Events with equal recent bytes share a bucket, so they are stored side by side.
+        recent = F.shiftright("event", 8).bitwiseAND(BUCKET_MASK)
+        counted = partial.repartition("event").groupBy("event").agg(F.sum("n").alias("n"))
+        with without_spent_shuffles(spark):
+            events = materialize_by_slice(counted.sortWithinPartitions(recent), "events")
+            n_buckets = events.count() // EVENTS_PER_BUCKET + 1
+            buckets = materialize(_in_buckets(events, n_buckets), "event-buckets")
+        short = spark.sparkContext.broadcast(_count_short_orders(events))
+        parameters = _train_mixer(buckets, n_buckets, short)
+        least = _least_common(events, max_common)
+        common = _common_costs(buckets, n_buckets, short, parameters, least).table
+        return cls(buckets, n_buckets, short, parameters, spark.sparkContext.broadcast(common))
+
+    def score(self, docs: DataFrame, *alongside: Annotator, keep_text: bool = True) -> DataFrame:
+        """Add each text's ``score``, its log10 probability, and its ``bits_per_byte``.
+
+        Common events are looked up where the text lies, and only the others go to their buckets.
+        ``alongside`` are further annotators for the same pass over the texts.
+
+        Nothing is learnt while scoring, so a score depends on its own text alone. An empty text
+        costs its end mark. A model of no documents needs eight bits for every byte.
+        """
+        key, own, rare = (free_name(docs, name) for name in ("row_key", "coded", "rare_cost"))
+        looked_up = annotate(docs, self._common_events(own), *alongside)
+        keyed = looked_up.withColumn(key, F.monotonically_increasing_id())
+        with without_spent_shuffles(docs.sparkSession):
+            rows = materialize_by_slice(keyed if keep_text else keyed.drop("text"), "coded")
+            costs = self._costs_in_buckets(rows.select(F.col(key).alias("key"), f"{own}.others"))
+            costs = materialize_by_slice(costs.toDF(key, rare), "rare-costs")
+        narrow = rows.withColumn(own, F.col(own).dropFields("others"))
+        bits = (F.col(own)["cost"] + F.coalesce(rare, F.lit(0))) / UNITS_PER_BIT
+        result = F.struct(
+            (-bits * math.log10(2)).alias("score"),
+            (bits / F.col(own)["n_bytes"]).alias("bits_per_byte"),
+        )
+        return unpack(narrow.join(costs, key, "left").withColumn(own, result).drop(key, rare), own)
+
+    def _common_events(self, name: str) -> Annotator:
+        """How many events a text has, what its common ones cost, and its others."""
+        common = self.common
 
         def start_task() -> Measure:
             # A reused worker may still hold the tables of an earlier model.
             gc.collect()
-            cache = CostCache(Mixer(self.counters.value, self.parameters))
-
-            def measure(texts: pa.Array) -> dict[str, np.ndarray]:
-                events, n_bytes = events_of(texts)
-                bits = np.add.reduceat(cache.costs(events), np.cumsum(n_bytes) - n_bytes)
-                return {"score": -bits * math.log10(2), "bits_per_byte": bits / n_bytes}
-
             return measure
 
-        return Annotator("score double, bits_per_byte double", start_task)
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add each text's ``score``, its log10 probability, and its ``bits_per_byte``.
-
-        Nothing is learnt while scoring, so a score depends on its own text alone. An empty text
-        costs its end mark. A model of no documents needs eight bits for every byte.
+        def measure(texts: pa.Array) -> dict[str, pa.Array]:
+            events, n_bytes = events_of(texts)
+            costs, missed = CommonCosts(common.value).look_up(events)
+            ends = np.cumsum(n_bytes)
+            fields = {
+                "n_bytes": n_bytes,
+                "cost": np.add.reduceat(costs, ends - n_bytes),
+                "others": lists_of(events[missed], np.diff(missed.searchsorted(ends), prepend=0)),
+            }
+            return {name: pa.record_batch(fields).to_struct_array()}
+
+        columns = f"{name} struct<n_bytes: long, cost: long, others: array<long>>"
+        return Annotator(columns, start_task)
+
+    def _costs_in_buckets(self, rows: DataFrame) -> DataFrame:
+        """For each ``key``, the total ``cost`` of its ``others``.
+
+        A task holds the counts of one bucket at a time and streams the uses past them. If there are
+        many uses per bucket, they are split into shards, each of which gets a copy of the counts.
         """
-        return annotate(docs, self.annotator())
+        n_buckets, short, parameters = self.n_buckets, self.short, self.parameters
+        n_uses = rows.agg(F.sum(F.size("others"))).first()[0] or 0
+        n_shards = n_uses // (n_buckets * USES_PER_SHARD) + 1
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                events = batch["others"].flatten().to_numpy()
+                keys = batch["key"].take(pc.list_parent_indices(batch["others"])).to_numpy()
+                shards = scramble(keys.view(np.uint64)).view(np.int64) % n_shards
+                buckets = shards * n_buckets + buckets_of(events, n_buckets)
+                yield parcels(buckets, events=events, keys=keys)
+
+        def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            kinds = 2 * batch["bucket"].to_numpy() + batch["is_use"].to_numpy(False)
+            _, starts, lengths = np.unique(kinds, return_index=True, return_counts=True)
+            return map(batch.slice, starts.tolist(), lengths.tolist())
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (part for batch in batches for part in runs(batch))
+            for _, own in groupby(parts, lambda part: part["bucket"][0].as_py()):
+                counts, cache = [], None
+                for part in own:
+                    if not part["is_use"][0].as_py():
+                        counts.append(part)
+                        continue
+                    if cache is None:
+                        bucket = pa.Table.from_batches(counts, part.schema)
+                        cache = CostCache(Mixer(Counters(short.value, bucket), parameters))
+                    costs = _in_units(cache.costs(part["events"].flatten().to_numpy()))
+                    keys = part["keys"].flatten().to_numpy()
+                    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+                    sums = np.add.reduceat(costs, starts)
+                    yield pa.record_batch({"key": keys[starts], "n": sums})
+
+        uses = rows.mapInArrow(deal, "bucket long, events array<long>, keys array<long>")
+        copies = F.sequence("bucket", F.lit(n_shards * n_buckets - 1), F.lit(n_buckets))
+        counts = self.buckets.withColumn("bucket", F.explode(copies))
+        both = counts.unionByName(uses, allowMissingColumns=True)
+        dealt = _by_bucket(both.withColumn("is_use", F.isnotnull("keys")), n_shards * n_buckets)
+        answers = dealt.sortWithinPartitions("bucket", "is_use").mapInArrow(
+            lambda batches: combined_counts(answer(batches)), "key long, n long"
+        )
+        return answers.groupBy("key").agg(F.sum("n").alias("cost"))
 
 
 def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,25 +237,65 @@ def bits_of(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (marked & 1).ravel(), (marked >> 1).ravel()
 
 
-def slots_of(events: np.ndarray, n_slots: int) -> np.ndarray:
-    """For each predictor and each bit of each event, the slot that counts its context.
+def buckets_of(events: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The bucket that counts each event's longer contexts."""
+    recent = (events >> 8) & BUCKET_MASK
+    return scramble(recent.view(np.uint64)).view(np.int64) % n_buckets
+
+
+class Predictor:
+    """How often each bit followed each context of one order.
 
-    The 15 slots of a context and half a byte are neighbours, which saves cache misses.
+    Contexts are sorted together with their next byte, so the bytes that begin with the same bits
+    are neighbours, and their count is the difference of two running ``totals``.
     """
-    masks = np.array([(1 << 8 * order) - 1 for order in ORDERS])[:, None]
-    contexts = ((events >> 8) & masks) << 8 | np.arange(len(ORDERS))[:, None] << 5
-    high, low = (events >> 4) & 0xF | 0x10, events & 0xF | 0x10
-    halves = scramble(np.stack([contexts, contexts | high], axis=-1).view(np.uint64))
-    within = (np.stack([high, low], axis=-1)[..., None] >> np.arange(4, 0, -1)).astype(np.int32)
-    first = (halves & np.uint64(n_slots - 1)).astype(np.int32)
-    return (np.repeat(first.reshape(len(ORDERS), -1), 4, axis=1)) ^ within.ravel()
+
+    def __init__(self, order: int, events: np.ndarray, occurrences: np.ndarray) -> None:
+        self._mask = np.uint64((1 << 8 * (order + 1)) - 1).view(np.int64)
+        self._keys, places = np.unique(events & self._mask, return_inverse=True)
+        self.totals = np.append(0.0, np.cumsum(np.bincount(places, occurrences)))
+
+    def counts(self, events: np.ndarray) -> np.ndarray:
+        """For each bit of each event, the zeros (first row) and the ones after its context."""
+        asked, places = np.unique(events & self._mask, return_inverse=True)
+        low = self.totals[self._keys.searchsorted(asked & ~0xFF)]
+        high = self.totals[self._keys.searchsorted(asked | 0xFF, "right")]
+        counts = np.empty((2, len(asked), 8), np.float32)
+        for bit in range(8):
+            half = 0x80 >> bit
+            middle = self.totals[self._keys.searchsorted(asked & -half | half)]
+            counts[0, :, bit], counts[1, :, bit] = middle - low, high - middle
+            is_one = asked & half != 0
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return counts.take(places, axis=1).reshape(2, -1)
+
+
+class Counters:
+    """The predictors of all orders, exact for every context that belongs to the given buckets."""
+
+    def __init__(self, short: pa.Table, buckets: pa.Table) -> None:
+        ends = short["end"].to_numpy(), short["n"].to_numpy()
+        own = unparcel(buckets, "events"), unparcel(buckets, "n")
+        self.predictors = [
+            Predictor(order, *(ends if order < BUCKET_BYTES else own)) for order in ORDERS
+        ]
+
+    def chunks(self, events: np.ndarray, size: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """Runs of at most ``size`` events, each with its zeros and ones by predictor and bit."""
+        for first in range(0, len(events), EVENTS_PER_SEARCH):
+            some = events[first : first + EVENTS_PER_SEARCH]
+            found = [predictor.counts(some) for predictor in self.predictors]
+            for start in range(0, len(some), size):
+                stop = min(start + size, len(some))
+                counts = np.stack([one[:, 8 * start : 8 * stop] for one in found], axis=1)
+                yield slice(first + start, first + stop), counts
 
 
 class Mixer:
     """The gated mixer and the probability map, whose ``parameters`` are one flat array."""
 
-    def __init__(self, counters: np.ndarray, parameters: np.ndarray) -> None:
-        self._pairs = counters.view(np.uint64)
+    def __init__(self, counters: Counters, parameters: np.ndarray) -> None:
+        self._counters = counters
         self._weights = parameters[:N_WEIGHTS].reshape(len(ORDERS), N_GATES)
         self._map = parameters[N_WEIGHTS:]
         self._squares = np.full(len(parameters), 1e-2)
@@ -172,19 +309,23 @@ class Mixer:
     def costs(self, events: np.ndarray) -> np.ndarray:
         """The number of bits that it takes to code each event's byte."""
         costs = np.empty(len(events))
-        for start in range(0, len(events), EVENTS_PER_CHUNK):
-            chunk = slice(start, start + EVENTS_PER_CHUNK)
+        for chunk, counts in self._counters.chunks(events, EVENTS_PER_CHUNK):
             bits, earlier_bits = bits_of(events[chunk])
-            *_, mixed = self._mix(*self._counts(events[chunk]))
+            *_, mixed = self._mix(*counts)
             *_, refined = self._refine(mixed, earlier_bits)
             against = np.clip(refined * (1 - 2 * bits), -2 * MAX_LOGIT, 2 * MAX_LOGIT)
             costs[chunk] = np.log2(1 + np.exp(against)).reshape(-1, 8).sum(axis=1)
         return costs
 
     def learn(self, events: np.ndarray, occurrences: np.ndarray) -> None:
+        """Go through the events once, in the given order."""
+        for step, counts in self._counters.chunks(events, EVENTS_PER_STEP):
+            self._step(events[step], occurrences[step], counts)
+
+    def _step(self, events: np.ndarray, occurrences: np.ndarray, counts: np.ndarray) -> None:
         """Take one Adagrad step. Each bit is predicted from counters that leave that bit out."""
         bits, earlier_bits = bits_of(events)
-        zeros, ones = self._counts(events)
+        zeros, ones = counts
         own = bits.astype(np.float32)
         inputs, gates, mixed = self._mix(zeros - (1 - own), ones - own)
         knots, share, refined = self._refine(mixed, earlier_bits)
@@ -204,14 +345,6 @@ class Mixer:
         self.parameters[:N_WEIGHTS] += MIXER_RATE * step[:N_WEIGHTS]
         self.parameters[N_WEIGHTS:] += MAP_RATE * step[N_WEIGHTS:]
 
-    def _counts(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each predictor and bit, how many zeros and ones followed the context."""
-        counts = self._pairs.take(slots_of(events, len(self._pairs))).view(np.float32)
-        # A context is no more frequent than its own end, so any excess is a hash collision.
-        for longer in range(1, len(ORDERS)):
-            np.minimum(counts[longer], counts[longer - 1], out=counts[longer])
-        return counts[:, 0::2].copy(), counts[:, 1::2].copy()
-
     def _mix(self, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, ...]:
         """The predictors' log odds, the gate of each bit and the mixed log odds."""
         inputs = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT))
@@ -258,6 +391,40 @@ class CostCache:
         return found["cost"]
 
 
+@dataclass(frozen=True)
+class CommonCosts:
+    """The costs of frequent events. Of those that want the same slot, the most frequent gets it."""
+
+    table: np.ndarray
+
+    @classmethod
+    def of(cls, events: np.ndarray, occurrences: np.ndarray, costs: np.ndarray) -> CommonCosts:
+        table = np.zeros(2 << len(events).bit_length(), [("event", np.int64), ("cost", np.int64)])
+        # No event consists of end marks alone.
+        table["event"] = -1
+        common, order = cls(table), np.argsort(-occurrences)
+        slots, firsts = np.unique(common._slots(events[order]), return_index=True)
+        table["event"][slots], table["cost"][slots] = events[order[firsts]], costs[order[firsts]]
+        return common
+
+    def look_up(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each event's cost in units, and the places of the missing events, which get zero."""
+        costs, is_found = np.empty(len(events), np.int64), np.empty(len(events), bool)
+        for start in range(0, len(events), EVENTS_PER_LOOKUP):
+            chunk = slice(start, start + EVENTS_PER_LOOKUP)
+            found = self.table.take(self._slots(events[chunk]))
+            is_found[chunk] = found["event"] == events[chunk]
+            costs[chunk] = found["cost"] * is_found[chunk]
+        return costs, np.flatnonzero(~is_found)
+
+    def _slots(self, events: np.ndarray) -> np.ndarray:
+        return scramble(events.view(np.uint64)).view(np.int64) & (len(self.table) - 1)
+
+
+def _in_units(bits: np.ndarray) -> np.ndarray:
+    return np.rint(bits * UNITS_PER_BIT).astype(np.int64)
+
+
 def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         events, counts = np.unique(events_of(batch["text"])[0], return_counts=True)
@@ -266,57 +433,67 @@ def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return combined_counts(map(count, sliced(batches)))
 
 
-def _count_bits(events: DataFrame, table_bits: int) -> np.ndarray:
-    """The counters: for each slot, its zeros and then its ones. Tasks sum a block each."""
-    n_cells = 2 << table_bits
-    block_size = min(1 << BLOCK_BITS, n_cells)
-
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _in_buckets(events: DataFrame, n_buckets: int) -> DataFrame:
+    def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
         some = batch["event"].to_numpy()
-        cells = 2 * slots_of(some, 1 << table_bits) + bits_of(some)[0].astype(np.int32)
-        counts = np.tile(np.repeat(batch["n"].to_numpy(), 8), len(ORDERS))
-        return pa.record_batch({"cell": cells.ravel(), "n": counts})
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (
-            batch.slice(start, EVENTS_PER_CHUNK)
-            for batch in batches
-            for start in range(0, len(batch), EVENTS_PER_CHUNK)
-        )
-        for sums in combined_counts(map(count, chunks)):
-            cells = sums["cell"].to_numpy()
-            yield parcels(cells // block_size, cells=cells % block_size, n=sums["n"].to_numpy())
+        return parcels(buckets_of(some, n_buckets), events=some, n=batch["n"].to_numpy())
+
+    columns = "bucket long, events array<long>, n array<long>"
+    return events.mapInArrow(lambda batches: map(deal, batches), columns)
+
+
+def _by_bucket(rows: DataFrame, n_buckets: int) -> DataFrame:
+    n_tasks = 4 * min(n_buckets, shuffle_partitions(rows.sparkSession))
+    return rows.repartition(n_tasks, "bucket")
 
-    def add_up(block: pa.Table) -> pa.Table:
-        sums = np.bincount(unparcel(block, "cells"), unparcel(block, "n"), block_size)
-        return pa.table({"bucket": block["bucket"][:1], "sums": [sums.astype("<f4").tobytes()]})
 
-    dealt = events.mapInArrow(deal, "bucket long, cells array<int>, n array<long>")
-    blocks = dealt.groupBy("bucket").applyInArrow(add_up, "bucket long, sums binary").toArrow()
-    counters = np.zeros((n_cells // block_size, block_size), np.float32)
-    for block, sums in zip(*blocks.columns, strict=True):
-        counters[block.as_py()] = np.frombuffer(sums.as_buffer(), "<f4")
-    return counters.ravel()
+def _count_short_orders(events: DataFrame) -> pa.Table:
+    end = F.col("event").bitwiseAND(BUCKET_MASK).alias("end")
+    return events.groupBy(end).agg(F.sum("n").alias("n")).toArrow()
 
 
-def _train_mixer(events: DataFrame, counters: Broadcast, n_learners: int) -> np.ndarray:
+def _train_mixer(buckets: DataFrame, n_buckets: int, short: Broadcast) -> np.ndarray:
     """Each learner goes through its contexts once, in an order that only their hashes decide."""
 
-    def learn(share: pa.Table) -> pa.Table:
-        own, counts = share["event"].to_numpy(), share["n"].to_numpy()
+    def learn(bucket: pa.Table) -> pa.Table:
+        own, counts = unparcel(bucket, "events"), unparcel(bucket, "n")
         order = np.lexsort([own, scramble(own.view(np.uint64) >> np.uint64(8))])
-        mixer = Mixer(counters.value, Mixer.untrained())
-        for start in range(0, len(order), EVENTS_PER_STEP):
-            step = order[start : start + EVENTS_PER_STEP]
-            mixer.learn(own[step], counts[step])
+        mixer = Mixer(Counters(short.value, bucket), Mixer.untrained())
+        mixer.learn(own[order], counts[order])
         return pa.table({"index": np.arange(len(mixer.parameters)), "value": mixer.parameters})
 
-    learner = F.pmod(F.xxhash64(F.shiftright("event", 8)), n_learners)
-    shares = events.withColumn("learner", learner).repartition(4 * n_learners, "learner")
-    learned = shares.groupBy("learner").applyInArrow(learn, "index long, value double")
+    shares = _by_bucket(buckets, n_buckets).groupBy("bucket")
+    learned = shares.applyInArrow(learn, "index long, value double")
     # Decimals add up to the same mean in any order.
     mean = F.avg(F.col("value").cast("decimal(18, 9)")).cast("double").alias("value")
     means = learned.groupBy("index").agg(mean).toArrow()
     parameters = Mixer.untrained()
     parameters[means["index"].to_numpy()] = means["value"].to_numpy()
     return parameters
+
+
+def _least_common(events: DataFrame, max_common: int) -> float:
+    """A count that at most ``max_common`` events reach."""
+    levels = events.groupBy(F.floor(4 * F.log2("n"))).agg(F.min("n"), F.count("*")).collect()
+    least, n_events = math.inf, 0
+    for _, lowest, n_more in sorted(levels, reverse=True):
+        n_events += n_more
+        if n_events <= max_common:
+            least = lowest
+    return least
+
+
+def _common_costs(
+    buckets: DataFrame, n_buckets: int, short: Broadcast, parameters: np.ndarray, least: float
+) -> CommonCosts:
+    """The costs of the events that occur at least ``least`` times."""
+
+    def price(bucket: pa.Table) -> pa.Table:
+        events, counts = unparcel(bucket, "events"), unparcel(bucket, "n")
+        events, counts = events[counts >= least], counts[counts >= least]
+        costs = Mixer(Counters(short.value, bucket), parameters).costs(events)
+        return pa.table({"event": events, "n": counts, "cost": _in_units(costs)})
+
+    shares = _by_bucket(buckets, n_buckets).groupBy("bucket")
+    table = shares.applyInArrow(price, "event long, n long, cost long").toArrow()
+    return CommonCosts.of(*(column.to_numpy() for column in table.columns))

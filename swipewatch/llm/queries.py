@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).withColumn("held_out", held_out(folds=10, fold=0))
     training = docs.where(~F.col("held_out"))
     unigrams, mixer = UnigramModel.fit(training), ContextMixingModel.fit(training)
-    return unigrams.score(docs, mixer.annotator()).select(
+    return unigrams.score(docs, partial(mixer.score, keep_text=False)).select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,16 +59,16 @@ class UnigramModel:
         is_common = (magnitude >= least_common) & (F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
         return cls(counts, n_tokens, n_distinct, is_common | (F.col("word") == END))
 
-    def score(self, docs: DataFrame, *alongside: Annotator) -> DataFrame:
+    def score(self, docs: DataFrame, through: Callable[..., DataFrame] = annotate) -> DataFrame:
         """Replace ``text`` by ``n_tokens``, ``n_known`` and ``base_score``, its log10 probability.
 
         Common words are looked up where the text lies, and only the others are joined to the
-        counts. ``alongside`` are further annotators for the same pass over the texts. An empty
+        counts. ``through`` runs an annotator over the texts, and may do more in that pass. An empty
         text has one token, its end. A model of no documents gives every text the score 0.
         """
         key, rare = free_name(docs, "row_key"), free_name(docs, "rare")
         common = free_name(docs, "common")
-        looked_up = annotate(docs, self._common_words(common), *alongside).drop("text")
+        looked_up = through(docs, self._common_words(common)).drop("text")
         keyed = looked_up.withColumn(key, F.monotonically_increasing_id())
         rows = materialize_by_slice(keyed, "scores")
         uses = rows.select(key, F.explode(f"{common}.others").alias("word"))

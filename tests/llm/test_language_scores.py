@@ -21,8 +21,12 @@ def model(spark):
     return ContextMixingModel.fit(documents(spark, rows_of(TRAINING)))
 
 
+def counters_of(model):
+    return context_mixing.Counters(model.short.value, model.buckets.toArrow())
+
+
 def bits_per_byte(model, parameters, texts):
-    return Mixer(model.counters.value, parameters).costs(events_of(pa.array(texts))[0]).mean()
+    return Mixer(counters_of(model), parameters).costs(events_of(pa.array(texts))[0]).mean()
 
 
 def test_an_event_holds_four_bytes_of_context_or_more_of_its_word():
@@ -36,11 +40,42 @@ def test_an_event_holds_four_bytes_of_context_or_more_of_its_word():
 
 def test_counters_hold_every_training_bit_once_per_predictor(model):
     n_bits = 8 * sum(len(text.encode()) + 2 for text in TRAINING)
-    assert model.counters.value.sum(dtype=float) == n_bits * len(context_mixing.ORDERS)
+    held = [8 * predictor.totals[-1] for predictor in counters_of(model).predictors]
+    assert held == [n_bits] * len(context_mixing.ORDERS)
+
+
+def test_counts_of_seen_and_unseen_contexts_equal_a_plain_loop(model):
+    def cells(event, order):
+        end = int(event) % 256 ** (order + 1)
+        return [(bit, end >> 8 - bit, end >> 7 - bit & 1) for bit in range(8)]
+
+    trained = Counter(events_of(pa.array(TRAINING))[0].tolist())
+    asked = events_of(pa.array([prose(1, 100), prose(2, 20, "de"), prose(3, 20, "ru")]))[0]
+    ((_, found),) = counters_of(model).chunks(asked, len(asked))
+    for place, order in enumerate(context_mixing.ORDERS):
+        counts = Counter()
+        for event, n in trained.items():
+            counts.update(dict.fromkeys(cells(event, order), n))
+        for value in (0, 1):
+            expected = [counts[*one[:2], value] for event in asked for one in cells(event, order)]
+            assert found[value, place].tolist() == expected
+
+
+@pytest.mark.parametrize("max_common", [0, 500])
+def test_scores_from_many_buckets_equal_those_from_all_counts(spark, monkeypatch, max_common):
+    monkeypatch.setattr(context_mixing, "EVENTS_PER_BUCKET", 8000)
+    monkeypatch.setattr(context_mixing, "USES_PER_SHARD", 500)
+    model = ContextMixingModel.fit(documents(spark, rows_of(TRAINING)), max_common)
+    assert model.n_buckets > 2
+    texts = [*TRAINING[:2], prose(1, 300), prose(2, 50, "ru"), "\0" * 20, ""]
+    mixer = Mixer(counters_of(model), model.parameters)
+    expected = [mixer.costs(events_of(pa.array([text]))[0]).mean() for text in texts]
+    scored = model.score(documents(spark, rows_of(texts))).orderBy("doc_id").collect()
+    assert [row.bits_per_byte for row in scored] == pytest.approx(expected, abs=1e-6)
 
 
 def test_the_probabilities_of_all_next_bytes_sum_to_one(model):
-    mixer = Mixer(model.counters.value, model.parameters)
+    mixer = Mixer(counters_of(model), model.parameters)
     for event in events_of(pa.array([prose(1, 5), "unseen #!"]))[0]:
         costs = mixer.costs(event & ~0xFF | np.arange(256))
         assert np.exp2(-costs).sum() == pytest.approx(1, abs=1e-6)
@@ -56,7 +91,7 @@ def test_the_mixer_learns_and_tells_prose_from_noise(model):
 
 @pytest.mark.parametrize("table_bits", [0, 6, 20])
 def test_cached_costs_equal_the_mixers_however_events_collide(model, table_bits):
-    mixer = Mixer(model.counters.value, model.parameters)
+    mixer = Mixer(counters_of(model), model.parameters)
     cache = CostCache(mixer, table_bits)
     for texts in (["\0" * 20, ""], [prose(1, 12_000)], [prose(1, 50), "\0" * 20], [""]):
         events, _ = events_of(pa.array(texts))
@@ -81,7 +116,7 @@ def test_awkward_rows_are_scored_whole(model, awkward):
 def test_models_of_no_documents(spark, nothing):
     docs = documents(spark, rows_of(["a b"]))
     mixer, unigrams = ContextMixingModel.fit(nothing), UnigramModel.fit(nothing)
-    row = unigrams.score(docs, mixer.annotator()).first()
+    row = unigrams.score(docs, mixer.score).first()
     assert (row.n_tokens, row.n_known, row.base_score, row.bits_per_byte) == (3, 0, 0, 8)
 
 
