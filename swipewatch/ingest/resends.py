@@ -32,10 +32,12 @@ def take_resends(warehouse: Warehouse, resends: DataFrame) -> None:
         originals = ledger.received_files(change).groupBy("file_name")
         originals = originals.agg(F.min("feed_date").alias("day"), F.max("arrived_at").alias("had"))
         day = F.coalesce("day", "feed_date")
+        # As text, because the year 1, which stands for no loaded day, makes no date literal.
+        last_day = F.lit(ledger.last_day(change).isoformat()).cast(DAY)
         reason = (
             F.when(feed_name().isNull(), "no_feed")
             .when(recency != F.col("latest"), "superseded")
-            .when(day <= ledger.last_day(change), "day_already_loaded")
+            .when(day <= last_day, "day_already_loaded")
         )
         judged = lookup(new, latest.join(originals, "file_name", "left"), "file_name")
         entries = judged.withColumns({"feed_date": day, "reason": reason}).select(_LOG.names)
@@ -44,6 +46,8 @@ def take_resends(warehouse: Warehouse, resends: DataFrame) -> None:
         files = (
             used.join(originals, "file_name", "left")
             .withColumn("arrived_at", F.greatest("arrived_at", "had"))
+            # Stored contents can be small enough to be broadcast, and yet huge when unpacked.
+            .hint("shuffle_hash")
             .join(resends.select("resend_id", "content"), "resend_id")
         )
         ledger.put_in_inbox(change, files.select(INBOX.names))

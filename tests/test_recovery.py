@@ -7,7 +7,7 @@ from swipewatch.functions.clock import run_time_of
 from swipewatch.ingest import ledger, recovery, resends
 from swipewatch.ingest.late import load_late_drops
 from swipewatch.plans import inbox
-from swipewatch.schemas import FEEDS, INBOX, TERMINALS
+from swipewatch.schemas import FEEDS, INBOX, RESENDS, TERMINALS
 from swipewatch.sources.tables import Tables
 from swipewatch.storage.history_table import HistoryTable
 from swipewatch.storage.warehouse import Warehouse
@@ -83,6 +83,13 @@ def test_the_latest_resend_releases_a_refused_day(spark, tmp_path):
     assert Warehouse(spark, root).snapshot().version == left.version
 
 
+def test_a_resend_is_taken_before_any_day_has_loaded(spark, empty_dir, tmp_path):
+    job = job_with(spark, empty_dir, tmp_path, delivery(FIRST, terminals=b"cut"))
+    mended = delivery(FIRST)
+    resends.take_resends(job.warehouse, frame(spark, [(1, *mended[-1])], RESENDS))
+    assert_same_rows(job.warehouse.read(ledger.INBOX_TABLE), mended)
+
+
 def test_each_stage_of_the_recovery_drill(spark, tmp_path):
     # Opening versions whose bounds look like the work of the runs that are undone.
     run = run_time_of(SECOND)
