@@ -18,7 +18,7 @@ from swipewatch.llm.language_id import LanguageIdentifier
 from swipewatch.llm.queries import piece_digests
 from swipewatch.llm.shingles import with_shingles
 from swipewatch.operators.joins import lookup
-from swipewatch.session import build_session, materialize, without_spent_shuffles
+from swipewatch.session import build_session, free_spent_shuffles, materialize, materialize_alone
 
 MIN_LANGUAGE_SCORE = 0.5
 NEAR_COPY = jaccard_join.Similarity()
@@ -45,7 +45,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     lines = line_templates.recurring_lines(docs)
     lines = lines.withColumn("own", F.struct("doc_id", "text_hash"))
-    spared = _near_copies(docs, lines).withColumn("is_passage", F.lit(True))
+    copies = materialize_alone(spark, lambda: _near_copies(docs, lines), "near-copies")
+    spared = copies.withColumn("is_passage", F.lit(True))
     cleaned = line_templates.drop_lines(docs, lines.join(spared, spared.columns, "left_anti"))
     is_changed = F.size("dropped_lines") > 0
     return _as_documents(cleaned.where(~is_changed | F.col("text").rlike(WORD)), is_changed)
@@ -53,6 +54,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
+    # The stage before may have shuffled all texts, and this one needs the room for its shingles.
+    free_spent_shuffles(spark)
     return jaccard_join.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), NEAR_COPY)
 
 
@@ -83,14 +86,12 @@ def _near_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
         shingled = with_shingles(texts, NEAR_COPY.shingle_words).select("key", "shingles")
         return materialize_by_slice(shingled, "passage-shingles")
 
-    with without_spent_shuffles(docs.sparkSession):
-        owners = materialize(lookup(keyed, wanted, "key").distinct(), "passage-owners")
-        whole, cut = sets(owners, lines.where("NOT is_passage")), sets(owners, lines)
-        met = lookup(pairs, whole.toDF("own", "copy"), "own")
-        met = lookup(met, whole.union(cut).toDF("first", "original"), "first")
-        holds = F.every(NEAR_COPY.links(F.col("copy"), F.col("original"))).alias("holds")
-        linked = met.groupBy("own", "first").agg(holds).where("holds")
-        return materialize(linked.select("own"), "near-copies")
+    owners = materialize(lookup(keyed, wanted, "key").distinct(), "passage-owners")
+    whole, cut = sets(owners, lines.where("NOT is_passage")), sets(owners, lines)
+    met = lookup(pairs, whole.toDF("own", "copy"), "own")
+    met = lookup(met, whole.union(cut).toDF("first", "original"), "first")
+    holds = F.every(NEAR_COPY.links(F.col("copy"), F.col("original"))).alias("holds")
+    return met.groupBy("own", "first").agg(holds).where("holds").select("own")
 
 
 def _as_documents(rows: DataFrame, is_changed: Column) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm.corpus import free_name, unpack, whole_text
 from swipewatch.operators.joins import lookup
-from swipewatch.session import materialize, without_spent_shuffles
+from swipewatch.session import materialize, materialize_alone, without_spent_shuffles
 
 # Tokens with a digit, and mail and web addresses.
 VARIABLE_TOKEN = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S++"
@@ -64,14 +64,16 @@ def recurring_lines(
     ``first`` names the first document with the line's template. ``is_passage`` marks the lines
     that have fewer than ``min_documents`` owners, and recur only because of their length.
     """
-    with without_spent_shuffles(docs.sparkSession):
+
+    def find() -> DataFrame:
         lines = materialize(parse_lines(docs, templates.depth), "lines")
         uses = _with_templates(lines, templates)
         recurring = lookup(uses, _recurring(lines, uses, templates), "template")
         if keep_first:
             recurring = recurring.where(F.col("text_hash") != F.col("first.text_hash"))
-        found = recurring.select("doc_id", "text_hash", "line", "first", "is_passage")
-        return materialize(found, "recurring-lines")
+        return recurring.select("doc_id", "text_hash", "line", "first", "is_passage")
+
+    return materialize_alone(docs.sparkSession, find, "recurring-lines")
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from tests.llm.texts import (
     words,
     write_corpus,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 STATEMENTS = {
     queries.quality_verdicts: queries_sql.TEXT_COUNTS,
@@ -121,6 +121,17 @@ def test_a_passage_is_spared_only_in_a_near_copy_that_goes_whole(spark):
     assert {row.doc_id for row in distinct.collect()} == expected.keys() - {3}
 
 
+def test_the_line_stage_leaves_only_its_verdicts_in_scratch_space(spark, tmp_path):
+    texts = [f"{prose(0, 60)}\n{prose(n, 10)}" for n in (10, 11)]
+    docs = documents(spark, rows_of(texts))
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            cleaned = corpus_pipeline.drop_boilerplate(spark, docs, "unused")
+    left = {one.name.removeprefix("swipewatch-").rpartition("-")[0] for one in tmp_path.iterdir()}
+    assert left == {"recurring-lines", "near-copies", "dropped-lines"}
+    assert_same_rows(cleaned.select("text"), [(texts[0],), (prose(11, 10),)])
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     notice = "and thereon hating the nation"
     texts = [f"{prose(n, 100)}\n{notice}" for n in range(100, 130)]
