@@ -55,18 +55,32 @@ def reject_panes(transactions: DataFrame) -> DataFrame:
 
 
 def reject_bursts(panes: DataFrame, min_rejects: int = 3) -> DataFrame:
-    """The sliding windows of four panes in which a terminal rejected at least ``min_rejects``."""
-    starts = F.array(*[F.col("pane_start") - back * PANE for back in range(PANES_PER_WINDOW)])
-    return (
-        panes.withColumn("window_start", F.explode(starts))
+    """The sliding windows of four panes in which a terminal rejected at least ``min_rejects``.
+
+    The panes with rejections alone tell which windows these are. The many others are not copied
+    into their four windows, but only counted where they lie in a burst.
+    """
+    offsets = [step * PANE for step in range(PANES_PER_WINDOW)]
+    starts = F.array(*[F.col("pane_start") - offset for offset in offsets])
+    bursts = (
+        panes.where(F.col("n_rejects") >= min(min_rejects, 1))
+        .withColumn("window_start", F.explode(starts))
         .groupBy("terminal", "window_start")
         .agg(
-            F.sum("n_rows").alias("n_rows"),
             F.sum("n_rejects").alias("n_rejects"),
             as_total(F.sum("rejected_amount")).alias("rejected_amount"),
         )
         .where(F.col("n_rejects") >= min_rejects)
     )
+    pane = ["terminal", "pane_start"]
+    own_panes = F.array(*[F.col("window_start") + offset for offset in offsets])
+    covered = bursts.withColumn("pane_start", F.explode(own_panes))
+    return (
+        lookup(panes.select(*pane, "n_rows"), covered, pane)
+        .groupBy(bursts.columns)
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .select("terminal", "window_start", "n_rows", "n_rejects", "rejected_amount")
+    )
 
 
 def points_of_compromise(deliveries: DataFrame, disputes: DataFrame) -> DataFrame:
