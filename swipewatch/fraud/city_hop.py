@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.fraud.places import with_city
 from swipewatch.fraud.report import CITY_HOP
 from swipewatch.fraud.sweeps import count_alerts
 from swipewatch.operators.joins import lookup
-from swipewatch.operators.sequences import previous
+from swipewatch.operators.sequences import Sequences, previous
 from swipewatch.operators.transactions import card_uses, in_time_order, latest_transactions
+from swipewatch.session import materialize
 
 WITHIN = timedelta(hours=1)
+CITY_BUCKETS = 1 << 16
 
 
 def is_hop(within: timedelta = WITHIN) -> Column:
@@ -37,7 +39,7 @@ def city_hop_hits(
     """
     by_card = by_card or in_time_order(transactions)
     return (
-        hops(transactions, _deciding_cities(terminals), by_card, within)
+        hops(transactions, numbered(_deciding_cities(terminals)), by_card, within)
         .groupBy("card_num")
         .agg(F.min("transaction_date").alias("event_dt"), F.lit(CITY_HOP).alias("event_type"))
     )
@@ -53,7 +55,19 @@ def hops(
     """All hops when each ``terminal`` is in all its ``cities``, with the row before each."""
     uses = card_uses(transactions).select("card_num", *by_card.order, "terminal")
     seen = lookup(by_card.with_copies(uses), cities, "terminal").drop("terminal", "copies")
-    return by_card.then_by("city").with_previous(seen, remembered).where(is_hop(within))
+    return by_card.then_by("city").where_previous(seen, remembered, is_hop(within))
+
+
+def numbered(cities: DataFrame) -> DataFrame:
+    """Store terminals' rows with a number of its own in place of each non-null ``city``.
+
+    Transactions are cheaper to shuffle with a number than with a name. The numbers sort otherwise,
+    which cannot move the time of a hop: rows that tie but for two cities are a hop in any order.
+    """
+    bucket = F.pmod(F.xxhash64("city"), F.lit(CITY_BUCKETS))
+    rank = F.dense_rank().over(Window.partitionBy(bucket).orderBy("city")).cast("long")
+    number = F.when(F.isnotnull("city"), rank * CITY_BUCKETS + bucket)
+    return materialize(cities.withColumn("city", number), "cities")
 
 
 def _deciding_cities(terminals: DataFrame) -> DataFrame:

@@ -64,13 +64,15 @@ def document_hits(
     rules = F.explode(those_that_apply([(F.lit(True), BAD_PASSPORT), (ended, EXPIRED_ACCOUNT)]))
     accounts = first_use_of_accounts(transactions, bank).withColumn("event_type", rules)
     bad = _bad_passports(blacklist, bank, at).withColumn("is_bad", F.lit(True))
-    used = first_use_of_passports(accounts, bank, ["event_type"]).join(bad, "passport", "left")
+    used = first_use_of_passports(accounts, bank, ["event_type"])
+    used = used.join(bad, ["passport", "event_type"], "left")
     return used.where((F.col("event_type") == EXPIRED_ACCOUNT) | F.col("is_bad")).drop("is_bad")
 
 
 def _bad_passports(blacklist: DataFrame, bank: Bank, at: datetime) -> DataFrame:
     expired = bank.people().where(F.col("passport_valid_to") < moment(at))
-    return expired.select("passport").union(blacklist.select("passport")).distinct()
+    hit = ["passport", F.lit(BAD_PASSPORT).alias("event_type")]
+    return expired.select(hit).union(blacklist.select(hit)).distinct()
 
 
 def stop_list(clients: DataFrame, blacklist: DataFrame, at: datetime) -> DataFrame:

@@ -68,8 +68,8 @@ def successes(
 ) -> DataFrame:
     """The rows that end a run of guesses, each with the rejections before it."""
     attempts = attempts_of(transactions, by_card)
-    ordered = by_card.with_previous(attempts, [*EVIDENCE, *remembered], rejects)
-    return ordered.where(is_probing(rejects, within))
+    is_hit = is_probing(rejects, within)
+    return by_card.where_previous(attempts, [*EVIDENCE, *remembered], is_hit, rejects)
 
 
 def probing_hits(

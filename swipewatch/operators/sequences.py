@@ -123,6 +123,54 @@ class Sequences:
             .drop("_slice", "_own")
         )
 
+    def where_previous(
+        self, rows: DataFrame, columns: Sequence[str], condition: Column, depth: int = 1
+    ) -> DataFrame:
+        """The rows of ``with_previous`` that meet a ``condition``."""
+
+        def look(ordered: DataFrame, window: WindowSpec) -> DataFrame:
+            return ordered.withColumns(previous_rows(window, columns, depth))
+
+        return self.find(rows, look, condition, depth)
+
+    def find(
+        self,
+        rows: DataFrame,
+        look: Callable[[DataFrame, WindowSpec], DataFrame],
+        condition: Column,
+        back: int,
+        ahead: int = 0,
+    ) -> DataFrame:
+        """The rows that meet ``condition`` once ``look`` has added window columns to them.
+
+        These read at most ``back`` rows before and ``ahead`` after. Unlike ``look_around``, this
+        stores only the matches and the edges of slices, which are then looked at end to end.
+        """
+        if self.slice_number is None:
+            return look(rows, self._window()).where(condition)
+        window, place, reach = self._window("_slice"), F.col("_place"), back + ahead
+
+        def at_edge(n_first: int, n_last: int) -> Column:
+            is_last = F.lead("_slice", n_last).over(window).isNull()
+            return F.isnotnull("_slice") & ((F.row_number().over(window) <= n_first) | is_last)
+
+        marks = {
+            "_place": F.row_number().over(window),
+            "_looks_out": at_edge(back, ahead),
+            "_in_sight": at_edge(reach, reach),
+        }
+        local = look(rows.withColumn("_slice", self.slice_number), window).withColumns(marks)
+        kept = materialize(local.where(condition | F.col("_in_sight")).drop("_in_sight"), "matches")
+
+        by_place = replace(self, order=("_slice", "_place"))
+        cut = kept.select(*rows.columns, *by_place.order, "_looks_out").where(F.isnotnull("_slice"))
+        from_end = F.row_number().over(by_place._window("_slice", reverse=True))
+        ends = cut.where(place > reach).withColumn("_rank", from_end).where(F.col("_rank") <= reach)
+        edges = cut.where(place <= reach).union(ends.drop("_rank"))
+        across = look(edges, by_place._window()).where("_looks_out")
+        whole = kept.where("NOT _looks_out").unionByName(across)
+        return whole.where(condition).drop("_slice", *marks)
+
     def with_running_sums(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add the sums of non-null ``values`` from the key's first row to the current one."""
         return self._accumulate(

@@ -3,11 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from swipewatch.analytics.terminals import reject_bursts, reject_panes
+from swipewatch.fraud.city_hop import city_hop_hits
+from swipewatch.fraud.probing import probing_hits
+from swipewatch.schemas import TERMINALS
 from swipewatch.session import materialize
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, frame, settings
 
 DAY = date(2024, 3, 1)
 N_ROWS = 2000
@@ -51,3 +55,24 @@ def test_panes_without_rejections_are_not_copied_into_their_windows(uses):
     assert_same_rows(bursts.select("n_rows", "n_rejects"), [(4, 3), (4, 3)])
     sparse = materialize(reject_panes(uses.where("amount % 4 = 0")), "panes")
     assert n_shuffled(reject_bursts(sparse)) < 1.1 * N_ROWS / 4
+
+
+@pytest.fixture
+def n_stored(spark, monkeypatch):
+    """The number of rows in each table that is written."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counting(writer, folder):
+        write(writer, folder)
+        counts.append(spark.read.parquet(folder).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return counts
+
+
+def test_the_rules_store_little_more_than_the_edges_of_a_cut_card(spark, uses, n_stored):
+    terminals = frame(spark, [("T1", "POS", "Omsk", "a", DAY)], TERMINALS.fact_schema)
+    with settings(spark, {"spark.swipewatch.minSliceRows": "200"}):
+        assert city_hop_hits(uses, terminals).count() == 0
+        assert probing_hits(uses, "feed_date").count() == 1
+    assert 1 < sum(n_stored) < N_ROWS / 10
