@@ -123,10 +123,22 @@ class Replay:
         return earliest.withColumn("event_type", F.lit(event_type))
 
     def _account_uses(self) -> DataFrame:
-        transactions = self._visible(self.rules.transactions)
-        uses = documents.first_use_of_accounts(transactions, self.rules.bank, ["first_run"])
+        uses = documents.first_use_of_accounts(self._first_uses(), self.rules.bank, ["first_run"])
         return materialize(uses, "account-uses")
 
+    def _first_uses(self) -> DataFrame:
+        """Each card's earliest known time, in its first run and in those that find an earlier."""
+        run, time, times = F.col("first_run"), F.col("transaction_date"), F.col("times")
+        earliest = F.array(*[F.min(F.when(run <= one, time)) for one in range(self._n_runs)])
+        is_earlier = ~time.eqNullSafe(F.get(times, run - 1))
+        return (
+            self._visible(self.rules.transactions)
+            .groupBy("card_num")
+            .agg(F.min(run).alias("known_from"), earliest.alias("times"))
+            .select("*", F.posexplode(times).alias("first_run", "transaction_date"))
+            .where((run == F.col("known_from")) | is_earlier)
+        )
+
     def _bad_passports(self, account_uses: DataFrame) -> DataFrame:
         bank = self.rules.bank
         expiry = self._first_run_after(F.col("passport_valid_to")).alias("first_run")
@@ -170,7 +182,7 @@ class Replay:
         by_card = by_time.then_by("city", "first_run")
         uses = card_uses(self._visible(self.rules.transactions))
         seen = (
-            lookup(uses, self._deciding_cities(), "terminal")
+            lookup(uses, city_hop.numbered(self._deciding_cities()), "terminal")
             .withColumn("first_run", F.greatest("first_run", "city_from"))
             .select("card_num", *by_card.order)
         )

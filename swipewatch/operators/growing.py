@@ -3,18 +3,22 @@
 Late rows slip in between rows that were neighbours before, so the predecessors of a row depend
 on the run. Repeating the window for every run would cost rows times runs. But as soon as a row's
 final predecessors are all known, they never change again. One window over the final order
-settles that, and only rows next to a still missing row are looked at run by run.
+settles that. Only rows next to a still missing row are looked at run by run, and only in the runs
+in which some row of their key is not settled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swipewatch.operators.sequences import Sequences, previous_rows
 
+# Sets of runs are the bits of a long. Later runs share this bit, which only makes a set larger.
+LAST_BIT = 61
+
 
 def matches_by_run(
     rows: DataFrame,
@@ -31,33 +35,53 @@ def matches_by_run(
     A row is returned once per period, ``first_run`` to ``last_run`` inclusive, in which it matches.
     """
     first_run, run, settled = F.col("first_run"), F.col("_run"), F.col("_settled")
+    surrounded, matches = F.col("_surrounded"), F.col("_matches")
+
+    def judged(ordered: DataFrame, window: WindowSpec) -> DataFrame:
+        earlier = previous_rows(window, columns, depth)
+        return ordered.withColumns(earlier).withColumn("_matches", condition).drop(*earlier)
 
-    def neighbours(window: WindowSpec) -> dict[str, Column]:
+    def with_gaps(ordered: DataFrame, window: WindowSpec) -> DataFrame:
         steps = range(1, depth + 1)
         before = [F.lag(first_run, step).over(window) for step in steps]
-        # The rows after a cut are out of sight, so they count as missing in every run.
-        out_of_sight = F.when(sequences.is_cut, n_runs)
-        after = [F.coalesce(F.lead(first_run, step).over(window), out_of_sight) for step in steps]
-        return {
-            **previous_rows(window, columns, depth),
+        after = [F.lead(first_run, step).over(window) for step in steps]
+        neighbours = {
             "_settled": F.greatest(first_run, *before),
             "_surrounded": F.greatest(first_run, *before, *after),
         }
+        whole_key = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        unsettled = F.bit_or(_runs_between(first_run, settled)).over(whole_key)
+        # The other slices of a cut key are out of sight, so it counts as unsettled in every run.
+        unsettled = F.when(sequences.is_cut, -1).otherwise(unsettled)
+        gaps = _runs_between(first_run, surrounded).bitwiseAND(unsettled)
+        return judged(ordered, window).withColumns(neighbours).withColumn("_gaps", gaps)
 
     # An unsettled row and its predecessors of that run all lie within `depth` of a missing row,
     # so only such rows are copied into the run. A lasting match travels along under a null run.
-    surrounded = F.col("_surrounded")
-    beside_gap = F.when(first_run < surrounded, F.sequence(first_run, surrounded - 1))
-    lasting = F.when(condition, F.array(F.lit(None).cast("int")))
+    has_gaps = F.col("_gaps") != 0
+    beside_gap = F.when(has_gaps, F.sequence(first_run, surrounded - 1))
+    lasting = F.when(matches, F.array(F.lit(None).cast("int")))
     runs = F.concat(beside_gap.otherwise(F.array()), lasting.otherwise(F.array()))
-    final = sequences.look_around(rows, neighbours, back=depth)
-    copies = final.select(*rows.columns, settled, F.explode(runs).alias("_run"))
+    copies = (
+        sequences.find(rows, with_gaps, has_gaps | matches, back=depth, ahead=depth)
+        .withColumn("_run", F.explode(runs))
+        .where(run.isNull() | (F.col("_gaps").bitwiseAND(_bit(run)) != 0))
+        .select(*rows.columns, settled, run, (-settled).alias("_tie"))
+    )
     # Tied rows must keep their order, in which the one that settles last comes first.
     by_run = sequences.within("_run").then_by("_tie")
     period = {"first_run": F.coalesce(run, settled), "last_run": F.coalesce(run, F.lit(n_runs - 1))}
     return (
-        by_run.with_previous(copies.withColumn("_tie", -settled), columns, depth)
-        .where(run.isNull() | ((run < settled) & condition))
+        by_run.find(copies, judged, run.isNull() | ((run < settled) & matches), back=depth)
         .withColumns(period)
         .select(*rows.columns, "last_run")
     )
+
+
+def _bit(run: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.least(run, F.lit(LAST_BIT)))
+
+
+def _runs_between(start: Column, stop: Column) -> Column:
+    """The bits of the runs from ``start`` to just before ``stop``."""
+    return F.when(start < stop, 2 * _bit(stop - 1) - _bit(start)).otherwise(0)

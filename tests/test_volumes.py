@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from swipewatch.analytics.terminals import reject_bursts, reject_panes
 from swipewatch.fraud.city_hop import city_hop_hits
 from swipewatch.fraud.probing import probing_hits
+from swipewatch.operators.growing import matches_by_run
+from swipewatch.operators.sequences import Sequences, previous
 from swipewatch.schemas import TERMINALS
 from swipewatch.session import materialize
 from tests.support import assert_same_rows, frame, settings
@@ -70,6 +72,18 @@ def n_stored(spark, monkeypatch):
     return counts
 
 
+def test_rows_that_arrive_in_order_are_not_copied_into_runs(spark, n_stored):
+    rows = spark.range(N_ROWS).selectExpr("id DIV 100 AS key", "id", "int(id % 100) AS first_run")
+    one_is_late = rows.withColumn("first_run", F.expr("if(id = 70, 73, first_run)"))
+    sequences, skips = Sequences.plan(rows, ["key"], ["id"]), F.col("id") > previous("id") + 1
+    periods = matches_by_run(one_is_late, sequences, ["id"], 1, skips, n_runs=100)
+    assert_same_rows(periods.select("id", "first_run", "last_run"), [(71, 71, 71), (71, 72, 72)])
+    is_cut = F.col("key") == 0
+    cut = Sequences(("key",), ("id",), is_cut, F.when(is_cut, F.expr("id DIV 71")))
+    assert_same_rows(matches_by_run(one_is_late, cut, ["id"], 1, skips, n_runs=100), periods)
+    assert sum(n_stored) < N_ROWS / 4
+
+
 def test_the_rules_store_little_more_than_the_edges_of_a_cut_card(spark, uses, n_stored):
     terminals = frame(spark, [("T1", "POS", "Omsk", "a", DAY)], TERMINALS.fact_schema)
     with settings(spark, {"spark.swipewatch.minSliceRows": "200"}):
