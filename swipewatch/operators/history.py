@@ -130,7 +130,11 @@ def trace_versions(
     continue an earlier history and are returned too. Besides the history columns, ``replaced``
     tells whether a version was closed by a change, rather than by absence or not at all.
     """
-    listings = daily_rows(deliveries, feed.key).withColumns(
+    # Only busy keys are reduced ahead of the window, which picks the others' rows as it sorts.
+    keyed = deliveries.dropna(subset=[feed.key])
+    is_busy = Sequences.plan(keyed, [feed.key], order=[]).is_cut
+    reduced = keyed.where(~is_busy).unionByName(daily_rows(keyed.where(is_busy), feed.key))
+    listings = reduced.withColumns(
         {
             "run": days_up_to(days, F.col("feed_date")),
             "deleted_flg": F.lit(0),
@@ -140,8 +144,11 @@ def trace_versions(
     if open_versions is not None:
         listings = union_all([listings, open_versions.withColumn("run", F.lit(0))])
 
-    # A key has at most one listing per day here, so the number of days bounds this window.
-    by_run = Window.partitionBy(feed.key).orderBy("run")
+    least_first = map(F.asc_nulls_last, deliveries.drop(feed.key, "feed_date").columns)
+    by_run = Window.partitionBy(feed.key).orderBy("run", "feed_date", *least_first)
+    repeats = (F.lag("feed_date").over(by_run) == F.col("feed_date")).eqNullSafe(True)
+    listings = listings.withColumn("repeats", repeats).where("NOT repeats")
+    # A key has at most one listing per day now, so the number of days bounds its list.
     whole_key = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     runs = ["run", "last_seen", "next_run"]
     listing = F.struct(*runs, *feed.values, "deleted_flg", "effective_from")

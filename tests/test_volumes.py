@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from swipewatch.analytics.terminals import reject_bursts, reject_panes
 from swipewatch.fraud.city_hop import city_hop_hits
 from swipewatch.fraud.probing import probing_hits
+from swipewatch.operators import history
 from swipewatch.operators.growing import matches_by_run
 from swipewatch.operators.sequences import Sequences, previous
-from swipewatch.schemas import TERMINALS
+from swipewatch.schemas import TERMINALS, TRANSACTIONS
 from swipewatch.session import materialize
 from tests.support import assert_same_rows, frame, settings
 
@@ -59,6 +60,10 @@ def test_panes_without_rejections_are_not_copied_into_their_windows(uses):
     assert n_shuffled(reject_bursts(sparse)) < 1.1 * N_ROWS / 4
 
 
+def test_tracing_versions_shuffles_each_row_once(uses):
+    assert n_shuffled(history.trace_versions(uses, TRANSACTIONS, [DAY])) == N_ROWS
+
+
 @pytest.fixture
 def n_stored(spark, monkeypatch):
     """The number of rows in each table that is written."""
