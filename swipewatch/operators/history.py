@@ -46,11 +46,14 @@ def _is_inverted() -> Column:
     return F.col("effective_to") < F.col("effective_from")
 
 
+def _is_current(at: datetime) -> Column:
+    in_force = moment(at).between(F.col("effective_from"), F.col("effective_to"))
+    return in_force & (F.col("deleted_flg") == 0)
+
+
 def current_rows(history: DataFrame, at: datetime) -> DataFrame:
     """The undeleted versions in force at a moment, without the history columns."""
-    in_force = moment(at).between(F.col("effective_from"), F.col("effective_to"))
-    current = history.where(in_force & (F.col("deleted_flg") == 0))
-    return current.drop("deleted_flg", "effective_from", "effective_to")
+    return history.where(_is_current(at)).drop("deleted_flg", "effective_from", "effective_to")
 
 
 def row_changes(history: DataFrame, feed: Feed) -> DataFrame:
@@ -85,6 +88,62 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, feed: Feed, at: date
     The history may be damaged. A key with several current versions has changed if any of them
     differs, and rows that the snapshot does not concern stay exactly as they are.
     """
+    snapshot = snapshot.dropna(subset=[feed.key])
+    keys = history.select(feed.key).union(snapshot.select(feed.key))
+    by_key = Sequences.plan(keys, [feed.key], order=[])
+    if by_key.slice_number is None:
+        return _merge_quiet_keys(history, snapshot, feed, at)
+    is_busy = by_key.is_cut
+    quiet = _merge_quiet_keys(history.where(~is_busy), snapshot.where(~is_busy), feed, at)
+    busy = _merge_busy_keys(history.where(is_busy), snapshot.where(is_busy), feed, at)
+    return quiet.unionByName(busy)
+
+
+def _opened_at(at: datetime) -> list[Column]:
+    """The history columns of a version that a run opens."""
+    return [
+        F.lit(0).alias("deleted_flg"),
+        moment(at).alias("effective_from"),
+        moment(OPEN_END).alias("effective_to"),
+    ]
+
+
+def _merge_quiet_keys(
+    history: DataFrame, snapshot: DataFrame, feed: Feed, at: datetime
+) -> DataFrame:
+    """Merge with one shuffle, which brings all rows of a key to one task."""
+    is_new, new, row = F.col("is_new"), F.col("new"), F.struct(*feed.values)
+    delivered = snapshot.select(*feed.columns, *_opened_at(at), F.lit(True).alias("is_new"))
+    least_first = map(F.asc_nulls_last, feed.values)
+    in_order = Window.partitionBy(feed.key).orderBy(is_new.desc(), *least_first)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    least = {
+        "new": F.first(F.when(is_new, row)).over(whole_key),
+        "is_least": F.row_number().over(in_order) == 1,
+    }
+    is_current = ~is_new & _is_current(at)
+    verdicts = {
+        "known": F.count_if(is_current).over(whole_key) > 0,
+        "changed": F.count_if(is_current & differs(row, new, feed.values)).over(whole_key) > 0,
+    }
+    known, changed = map(F.col, verdicts)
+    closes = ~is_new & F.isnotnull(feed.key) & known & (new.isNull() | changed)
+    end = F.when(closes & is_open(), moment(at - TICK)).otherwise(F.col("effective_to"))
+    return (
+        history.withColumn("is_new", F.lit(False))
+        .unionByName(delivered)
+        .withColumns(least)
+        .withColumns(verdicts)
+        .where(~is_new | (F.col("is_least") & (~known | changed)))
+        .withColumn("effective_to", end)
+        .select(history.columns)
+    )
+
+
+def _merge_busy_keys(
+    history: DataFrame, snapshot: DataFrame, feed: Feed, at: datetime
+) -> DataFrame:
+    """Merge with an aggregate and a join, in which many tasks share the rows of a key."""
     delivered = snapshot.select(feed.key, F.struct(*nulls_last(feed.values)).alias("new"))
     current = current_rows(history, at).withColumn("known", F.lit(True))
     # Some current value differs from the new one exactly if the lowest or the highest does.
@@ -108,11 +167,7 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, feed: Feed, at: date
     end = F.when(F.col("closes") & is_open(), moment(at - TICK)).otherwise(F.col("effective_to"))
     kept = lookup(history, closing, feed.key, "left").withColumn("effective_to", end)
     opened = keys.where(~known | changed).select(
-        feed.key,
-        *[f"new.{name}" for name in feed.values],
-        F.lit(0).alias("deleted_flg"),
-        moment(at).alias("effective_from"),
-        moment(OPEN_END).alias("effective_to"),
+        feed.key, *[f"new.{name}" for name in feed.values], *_opened_at(at)
     )
     return kept.select(history.columns).unionByName(opened)
 

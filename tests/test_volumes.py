@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from swipewatch.analytics.terminals import reject_bursts, reject_panes
 from swipewatch.fraud.city_hop import city_hop_hits
 from swipewatch.fraud.probing import probing_hits
+from swipewatch.functions.clock import OPEN_END, run_time_of
 from swipewatch.operators import history
 from swipewatch.operators.growing import matches_by_run
 from swipewatch.operators.sequences import Sequences, previous
@@ -64,6 +65,14 @@ def test_tracing_versions_shuffles_each_row_once(uses):
     assert n_shuffled(history.trace_versions(uses, TRANSACTIONS, [DAY])) == N_ROWS
 
 
+def test_merging_a_snapshot_shuffles_each_row_once(spark, uses):
+    versions = [(*row[:-1], 0, run_time_of(DAY), OPEN_END) for row in uses.collect()]
+    stored = frame(spark, versions, TRANSACTIONS.history_schema)
+    merged = history.merge_snapshot(stored, uses, TRANSACTIONS, run_time_of(date(2024, 3, 2)))
+    assert n_shuffled(merged) == 2 * N_ROWS
+    assert_same_rows(merged, versions)
+
+
 @pytest.fixture
 def n_stored(spark, monkeypatch):
     """The number of rows in each table that is written."""
