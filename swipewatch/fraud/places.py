@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipewatch.functions.clock import day_of
 from swipewatch.operators.dedup import daily_rows, latest_rows
 from swipewatch.operators.joins import feed_days, join_as_of, lookup
 from swipewatch.operators.skew import salted_lookup
+from swipewatch.session import materialize
 
 
 def _cities(snapshots: DataFrame) -> DataFrame:
@@ -52,19 +52,28 @@ def moves(snapshots: DataFrame) -> DataFrame:
 
 
 def with_city(transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add the ``city`` of the terminal as last listed on or before the transaction's day."""
-    return _as_last_listed(transactions, _cities(snapshots), lookup).drop("snapshot_date")
+    """Add the ``city`` of the terminal as last listed on or before the transaction's day.
+
+    Terminals seldom move. With one stored row each, and not one per day, Spark can mostly
+    broadcast them and need not shuffle the transactions.
+    """
+
+    def is_move(listing: Column, index: Column) -> Column:
+        return ~listing["city"].eqNullSafe(F.get("listings", index - 1)["city"])
+
+    # A terminal has one listing per day here, so the calendar bounds these lists.
+    listings = F.sort_array(F.collect_list(F.struct("feed_date", "city"))).alias("listings")
+    listed = daily_rows(_cities(snapshots), "terminal").groupBy("terminal").agg(listings)
+    stays = listed.select("terminal", F.filter("listings", is_move).alias("_stays"))
+    placed = lookup(transactions, materialize(stays, "stays"), "terminal", "left")
+    begun = F.filter("_stays", lambda stay: stay["feed_date"] <= day_of("transaction_date"))
+    city = F.try_element_at(begun, F.lit(-1))["city"]
+    return placed.select(*transactions.columns, city.alias("city"))
 
 
 def with_terminal(transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the terminal's type, city and address as last listed, and that ``snapshot_date``."""
     named = snapshots.withColumnRenamed("terminal_id", "terminal")
-    return _as_last_listed(transactions, named, salted_lookup)
-
-
-def _as_last_listed(
-    transactions: DataFrame, snapshots: DataFrame, join: Callable[..., DataFrame]
-) -> DataFrame:
-    dated = daily_rows(snapshots, "terminal").withColumnRenamed("feed_date", "snapshot_date")
+    dated = daily_rows(named, "terminal").withColumnRenamed("feed_date", "snapshot_date")
     days = feed_days(snapshots)
-    return join_as_of(transactions, dated, "terminal", "transaction_date", days, join)
+    return join_as_of(transactions, dated, "terminal", "transaction_date", days, salted_lookup)

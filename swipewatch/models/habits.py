@@ -101,11 +101,17 @@ class Habits:
 
     def with_surprises(self, observations: DataFrame) -> DataFrame:
         """Add the SURPRISES, on a common logarithmic scale. Each is 0 where evidence is missing."""
-        known = lookup(observations, self.cards, "card_num", "left")
-        known = lookup(known, self.cities, ["card_num", "city"], "left")
-        known = known.fillna(0, [*self.cards.drop("card_num").columns, "n_in_city"])
+        # Habits are gathered per card and city first, so the observations are joined only once.
+        # Structs compare null fields as equal.
+        place = F.struct("card_num", "city")
+        met = observations.select("card_num", "city").distinct()
+        met = lookup(met, self.cities, ["card_num", "city"], "left")
+        met = lookup(met, self.cards, "card_num", "left")
+        habits = met.withColumn("_place", place).drop("card_num", "city").fillna(0)
+        known = lookup(observations.withColumn("_place", place), habits, "_place")
+        known = known.withColumns({name: F.col("_place")[name] for name in ("card_num", "city")})
         values = [self._amount(), self._hour(), self._place(), self._pace()]
-        return known.withColumns(
+        return known.drop("_place").withColumns(
             {name: F.coalesce(one, F.lit(0.0)) for name, one in zip(SURPRISES, values, strict=True)}
         )
 

@@ -10,6 +10,7 @@ from swipewatch.analytics.terminals import reject_bursts, reject_panes
 from swipewatch.fraud.city_hop import city_hop_hits
 from swipewatch.fraud.probing import probing_hits
 from swipewatch.functions.clock import OPEN_END, run_time_of
+from swipewatch.models import habits
 from swipewatch.operators import history
 from swipewatch.operators.growing import matches_by_run
 from swipewatch.operators.sequences import Sequences, previous
@@ -98,6 +99,16 @@ def test_rows_that_arrive_in_order_are_not_copied_into_runs(spark, n_stored):
     assert sum(n_stored) < N_ROWS / 4
 
 
+def test_scoring_shuffles_each_observation_once(spark, uses, warehouse):
+    terminals = frame(spark, [("T1", "POS", "Omsk", "a", DAY)], TERMINALS.fact_schema)
+    observations = habits.observe(uses, terminals)
+    with warehouse.change() as change:
+        habits.learn_habits(change, observations)
+    scores = habits.Habits.load(warehouse.snapshot()).score(observations)
+    assert n_shuffled(scores) < 1.1 * N_ROWS
+    assert scores.dropna().count() == N_ROWS
+
+
 def test_the_rules_store_little_more_than_the_edges_of_a_cut_card(spark, uses, n_stored):
     terminals = frame(spark, [("T1", "POS", "Omsk", "a", DAY)], TERMINALS.fact_schema)
     with settings(spark, {"spark.swipewatch.minSliceRows": "200"}):
