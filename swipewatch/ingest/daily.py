@@ -21,7 +21,7 @@ from swipewatch.ingest import facts, ledger, staging, validation
 from swipewatch.ingest.ledger import ARCHIVE_TABLE, CONSUMED_TABLE, INBOX_TABLE, archive_name
 from swipewatch.operators.joins import feed_days
 from swipewatch.schemas import FEEDS, INBOX, Feed
-from swipewatch.session import concurrently, short_lived_scratch
+from swipewatch.session import concurrently, materialize, short_lived_scratch
 from swipewatch.sources.bank import Bank
 from swipewatch.sources.inbox import feed_files, feed_name
 from swipewatch.storage.history_table import HistoryTable, last_run
@@ -43,7 +43,10 @@ class Outcome:
 
 
 def _not_yet_received(files: DataFrame, snapshot: Snapshot) -> DataFrame:
-    known = ledger.received_files(snapshot)
+    known = ledger.received_files(snapshot).select("file_name", "arrived_at")
+    if not known.isEmpty():
+        # Apart from their contents, the names are mostly small enough for Spark to broadcast.
+        known = materialize(known, "received-names")
     no_newer = [files.file_name == known.file_name, files.arrived_at <= known.arrived_at]
     consumed = ledger.consumed_files(snapshot)
     return files.join(known, no_newer, "left_anti").join(consumed, "file_name", "left_anti")
@@ -73,7 +76,7 @@ class InboxJob:
         A later arrival replaces a file of the same name, which is how a sender corrects a day that
         was refused or rolled back. Names that are already loaded are passed over.
         """
-        with self.warehouse.change() as change:
+        with short_lived_scratch(self.warehouse.spark), self.warehouse.change() as change:
             new = _not_yet_received(files, change)
             # The names alone tell which days have news, so other days' contents are not read.
             if days := feed_days(new):

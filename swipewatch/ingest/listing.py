@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.clock import day_of
 from swipewatch.operators.sequences import Sequences
 from swipewatch.schemas import FEEDS
+from swipewatch.session import materialize
 from swipewatch.sources.inbox import feed_files
 
 
@@ -39,7 +40,9 @@ def without_late_drops(files: DataFrame) -> DataFrame:
     """The files that had come when their day was due."""
     late = incomplete_drops(files).where("late")
     tagged = feed_files(files).withColumn("tag", drop_tag())
-    return files.join(tagged.join(late, ["feed_date", "tag"]), "file_name", "left_anti")
+    # Once the names are stored Spark knows how few they are, and need not shuffle the contents.
+    names = materialize(tagged.join(late, ["feed_date", "tag"]).select("file_name"), "late-names")
+    return files.join(names, "file_name", "left_anti")
 
 
 def incomplete_drops(files: DataFrame) -> DataFrame:

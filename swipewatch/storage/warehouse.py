@@ -27,6 +27,7 @@ from swipewatch.storage.folders import Folder
 UNLABELLED = "none"
 _LABEL_COLUMN = "part"
 _DATA = "tables"
+_COMPRESSION = "zstd"
 
 
 class ConcurrentChange(RuntimeError):
@@ -183,10 +184,11 @@ class Change(Snapshot):
         folder = f"{_DATA}/{table}/{uuid.uuid4().hex}"
         location = f"{self.root}/{folder}"
         if isinstance(by, str):
-            rows.write.parquet(location)
+            rows.write.option("compression", _COMPRESSION).parquet(location)
             return {by: folder}
         labelled = rows.withColumn(_LABEL_COLUMN, _label_text(by))
-        labelled.write.partitionBy(_LABEL_COLUMN).parquet(location)
+        writer = labelled.write.option("compression", _COMPRESSION)
+        writer.partitionBy(_LABEL_COLUMN).parquet(location)
         prefix = f"{_LABEL_COLUMN}="
         names = [name for name in Folder(self.spark, location).names() if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}

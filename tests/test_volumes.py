@@ -10,6 +10,7 @@ from swipewatch.analytics.terminals import reject_bursts, reject_panes
 from swipewatch.fraud.city_hop import city_hop_hits
 from swipewatch.fraud.probing import probing_hits
 from swipewatch.functions.clock import OPEN_END, run_time_of
+from swipewatch.ingest.listing import without_late_drops
 from swipewatch.models import habits
 from swipewatch.operators import history
 from swipewatch.operators.growing import matches_by_run
@@ -109,6 +110,18 @@ def test_scoring_shuffles_each_observation_once(spark, uses, warehouse):
     assert scores.dropna().count() == N_ROWS
 
 
+def test_leaving_out_late_drops_shuffles_no_contents(spark):
+    files = spark.range(100).selectExpr(
+        "concat('transactions_', id) AS file_name",
+        "DATE '2024-03-01' AS feed_date",
+        "TIMESTAMP_NTZ '2024-03-02 00:00:00' + int(id = 0) * INTERVAL 1 DAY AS arrived_at",
+        "binary(array_join(transform(sequence(1, 99), n -> md5(concat(id, n))), '')) AS content",
+    )
+    punctual = without_late_drops(materialize(files, "files"))
+    assert n_shuffled(punctual, broadcast_bytes=10_000) == 0
+    assert punctual.count() == 99
+
+
 def test_the_rules_store_little_more_than_the_edges_of_a_cut_card(spark, uses, n_stored):
     terminals = frame(spark, [("T1", "POS", "Omsk", "a", DAY)], TERMINALS.fact_schema)
     with settings(spark, {"spark.swipewatch.minSliceRows": "200"}):
