@@ -45,7 +45,7 @@ def bad_passport_hits(
     That transaction may date from when the passport was still good: the rule points investigators
     to the start of the customer's activity.
     """
-    bad = _bad_passports(blacklist, bank, at)
+    bad = _bad_passports(blacklist, bank, at).select("passport").distinct()
     used = first_use_of_passports(first_use_of_accounts(transactions, bank), bank)
     return used.join(bad, "passport", "left_semi").withColumn("event_type", F.lit(BAD_PASSPORT))
 
@@ -63,7 +63,7 @@ def document_hits(
     ended = F.col("account_valid_to") < moment(at)
     rules = F.explode(those_that_apply([(F.lit(True), BAD_PASSPORT), (ended, EXPIRED_ACCOUNT)]))
     accounts = first_use_of_accounts(transactions, bank).withColumn("event_type", rules)
-    bad = _bad_passports(blacklist, bank, at).withColumn("is_bad", F.lit(True))
+    bad = _bad_passports(blacklist, bank, at).distinct().withColumn("is_bad", F.lit(True))
     used = first_use_of_passports(accounts, bank, ["event_type"])
     used = used.join(bad, ["passport", "event_type"], "left")
     return used.where((F.col("event_type") == EXPIRED_ACCOUNT) | F.col("is_bad")).drop("is_bad")
@@ -72,7 +72,7 @@ def document_hits(
 def _bad_passports(blacklist: DataFrame, bank: Bank, at: datetime) -> DataFrame:
     expired = bank.people().where(F.col("passport_valid_to") < moment(at))
     hit = ["passport", F.lit(BAD_PASSPORT).alias("event_type")]
-    return expired.select(hit).union(blacklist.select(hit)).distinct()
+    return expired.select(hit).union(blacklist.select(hit))
 
 
 def stop_list(clients: DataFrame, blacklist: DataFrame, at: datetime) -> DataFrame:
