@@ -27,11 +27,12 @@ from swipewatch.llm.batches import (
     annotate,
     bytes_of,
     combined_counts,
+    map_batches,
+    materialize_by_slice,
     sliced,
 )
 from swipewatch.llm.corpus import whole_text
 from swipewatch.llm.vocabularies import PIECE_BPE, Vocabulary
-from swipewatch.session import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -149,8 +150,9 @@ class LanguageIdentifier:
         pieces = Vocabulary.open(docs.sparkSession, vocabulary).pieces()
         trie = context.broadcast(tuple(Trie.of(pieces)))
         labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-        partial = labelled.mapInArrow(_count_words, "lang string, word string, n long")
-        counts = materialize(partial.groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
+        partial = map_batches(labelled, _count_words, "lang string, word string, n long")
+        totals = partial.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+        counts = materialize_by_slice(totals, "words")
         named = counts.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
         if len(named) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -251,7 +253,7 @@ def _expected_uses(
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses.ravel()[cells]})
 
-    partial = counts.sortWithinPartitions("lang").mapInArrow(expect, "cell long, uses double")
+    partial = map_batches(counts.sortWithinPartitions("lang"), expect, "cell long, uses double")
     sums = partial.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     uses = np.zeros(shape)
     uses.ravel()[sums["cell"].to_numpy()] = sums["uses"].to_numpy()

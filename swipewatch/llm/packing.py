@@ -17,10 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from swipewatch.llm.batches import MEMO_ENTRIES, Memo, Words, sliced
+from swipewatch.llm.batches import (
+    MEMO_ENTRIES,
+    Memo,
+    Words,
+    map_batches,
+    materialize_by_slice,
+    sliced,
+)
 from swipewatch.llm.corpus import whole_text
 from swipewatch.llm.vocabularies import PLAIN_LETTERS, WORD_BPE, Encoder, Vocabulary
-from swipewatch.session import materialize
 
 ID_TYPE = np.dtype("<u4")
 PARTITIONS_PER_MERGE = 16
@@ -157,7 +163,7 @@ def pack(docs: DataFrame, tokenizer: str = WORD_BPE, packing: Packing = Packing(
         return pa.Table.from_batches(_as_batches(closed, 2 * key[0].as_py() + 1), PLACED_PIECES)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    placed = materialize(texts.mapInArrow(pack_partition, schema), "packed")
+    placed = materialize_by_slice(map_batches(texts, pack_partition, schema), "packed")
     merge = F.floor(F.shiftright("sequence_id", 32) / PARTITIONS_PER_MERGE)
     leftovers = placed.where("is_leftover").withColumn("merge", merge)
     merged = leftovers.groupBy("merge").applyInArrow(merge_leftovers, schema)

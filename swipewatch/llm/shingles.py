@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -17,21 +18,26 @@ from swipewatch.llm.batches import (
     Annotator,
     Words,
     annotate,
-    lists_of,
+    map_batches,
     parcels,
     sliced,
     string_hashes,
+    text_slices,
     unparcel,
     whole_buckets,
     window_hashes,
 )
-from swipewatch.llm.corpus import shuffle_partitions, whole_text
+from swipewatch.llm.corpus import free_name, shuffle_partitions, whole_text
 
 NO_SET = 0
 POSTINGS_PER_BUCKET = 1 << 20
 POSTINGS_PER_DELIVERY = 1 << 20
 TASKS_PER_PARTITION = 4
 
+# Shingling takes some 25 times the memory of its texts, and a bucket's hash tables several times
+# that of its postings. So both are worked through in steps.
+STEPS_PER_SLICE, STEPS_PER_BUCKET = 4, 16
+
 
 class ShingleSets(NamedTuple):
     """The distinct shingles of some texts, as 64-bit hashes."""
@@ -46,6 +52,14 @@ class ShingleSets(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> ShingleSets:
         """A-Z count as lower case. A text of fewer than ``width`` words is one shingle."""
+        parts = []
+        for step in text_slices(texts, STEPS_PER_SLICE):
+            part = cls._at_once(texts[step], width)
+            parts.append(part._replace(rows=part.rows + step.start))
+        return cls(*map(np.concatenate, zip(*parts or [cls._at_once(texts, width)], strict=True)))
+
+    @classmethod
+    def _at_once(cls, texts: pa.Array, width: int) -> ShingleSets:
         words = Words.of(pc.ascii_lower(texts))
         items = string_hashes(words.distinct)[words.ids]
         missing = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
@@ -70,13 +84,18 @@ def with_set_ids(docs: DataFrame, width: int) -> DataFrame:
 
 
 def with_shingles(docs: DataFrame, width: int) -> DataFrame:
-    """Add each text's distinct ``shingles``."""
+    """Add each text's distinct ``shingles``. DataFrame functions only.
 
-    def measure(texts: pa.Array) -> dict[str, pa.Array]:
-        sets = ShingleSets.of(texts, width)
-        return {"shingles": lists_of(sets.shingles, sets.sizes)}
-
-    return annotate(docs, Annotator("shingles array<long>", lambda: measure))
+    They are those of ``ShingleSets`` under another 64-bit hash, so sizes and overlaps agree.
+    """
+    work = free_name(docs, "shingle_work")
+    plain = F.translate(whole_text(), ascii_uppercase + "\t\n\v\f\r", ascii_lowercase + " " * 5)
+    hashes = F.transform(F.array_remove(F.split(plain, " "), ""), lambda word: F.xxhash64(word))
+    # The hashes are a column that is named several times, so Spark computes them once per row.
+    starts = F.sequence(F.lit(1), F.greatest(F.size(work) - width + 1, F.lit(1)))
+    windows = F.transform(starts, lambda start: F.xxhash64(F.slice(work, start, width)))
+    shingles = F.when(F.size(work) > 0, F.array_distinct(windows)).otherwise(F.array())
+    return docs.withColumn(work, hashes).withColumn("shingles", shingles).drop(work)
 
 
 def shared_shingles(docs: DataFrame, width: int, n_postings: int) -> DataFrame:
@@ -92,57 +111,72 @@ def shared_shingles(docs: DataFrame, width: int, n_postings: int) -> DataFrame:
     """
     n_buckets = n_postings // POSTINGS_PER_BUCKET + 1
     n_tasks = min(n_buckets, TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession))
-
-    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for owners, shingles in _deliveries(batches, width):
-            is_shared = pd.Index(shingles).duplicated(keep=False)
-            marks = np.unique(shingles[is_shared])
-            yield parcels(
-                np.append(np.where(is_shared, shingles ^ owners, shingles), marks) % n_buckets,
-                owners=np.append(owners, np.full(len(marks), NO_SET)),
-                shingles=np.append(shingles, marks),
-                is_shared=np.append(is_shared, np.zeros(len(marks), bool)),
-            )
-
     schema = "bucket long, owners array<long>, shingles array<long>, is_shared array<boolean>"
-    delivered = docs.select(whole_text().alias("text")).mapInArrow(deliver, schema)
+    texts = docs.select(whole_text().alias("text"))
+    delivered = map_batches(texts, lambda batches: _deliveries(batches, width, n_buckets), schema)
     dealt = delivered.repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int"))
     in_order = dealt.sortWithinPartitions("bucket")
-    return in_order.mapInArrow(_keep_shared, "set_id long, shingle long")
+    return map_batches(in_order, _keep_shared, "set_id long, shingle long")
 
 
 def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for bucket in whole_buckets(batches):
-        yield from _shared_postings(bucket).to_batches()
+        columns = [pc.list_flatten(bucket[name]) for name in ("owners", "shingles", "is_shared")]
+        steps = (unparcel(bucket, "shingles") >> 56).astype(np.uint8) % STEPS_PER_BUCKET
+        for step in range(STEPS_PER_BUCKET):
+            chosen = pa.array(steps == step)
+            postings = [column.filter(chosen).to_numpy() for column in columns]
+            yield from _shared_postings(*postings).to_batches()
 
 
-def _shared_postings(bucket: pa.Table) -> pa.Table:
-    """The postings of one bucket whose shingle has several owners."""
-    owners, shingles = unparcel(bucket, "owners"), unparcel(bucket, "shingles")
+def _shared_postings(owners: np.ndarray, shingles: np.ndarray, is_shared: np.ndarray) -> pa.Table:
+    """Given all that a bucket has of some shingles, the postings of those with several owners."""
     codes, distinct = pd.factorize(shingles)
     any_owner = np.empty(len(distinct), np.int64)
     any_owner[codes] = owners
     has_several = np.bincount(codes[owners != any_owner[codes]], minlength=len(distinct)) > 0
-    kept = (has_several[codes] | unparcel(bucket, "is_shared")) & (owners != NO_SET)
+    kept = (has_several[codes] | is_shared) & (owners != NO_SET)
     pairs = pa.table({"set_id": owners[kept], "shingle": shingles[kept]})
     return pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
 
 
-def _deliveries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
-    """Two rows, of owners and their shingles, for a bounded number of postings at a time."""
+def _deliveries(
+    batches: Iterator[pa.RecordBatch], width: int, n_buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Parcels of owners and their shingles, for a bounded number of postings at a time."""
     seen: set[int] = set()
-    waiting: list[np.ndarray] = []
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in sliced(batches):
-        sets = ShingleSets.of(batch["text"], width)
-        set_ids = sets.set_ids.tolist()
-        is_new = ~pd.Index(set_ids).duplicated() & [one not in seen for one in set_ids]
-        seen.update(set_ids)
-        postings = np.stack([sets.set_ids[sets.rows], sets.shingles])
-        waiting.append(postings.compress(is_new[sets.rows], axis=1))
-        if sum(part.shape[1] for part in waiting) >= POSTINGS_PER_DELIVERY:
-            yield np.hstack(waiting)
-            waiting = []
+        waiting.append(_new_postings(ShingleSets.of(batch["text"], width), seen))
+        if sum(len(owners) for owners, _ in waiting) >= POSTINGS_PER_DELIVERY:
+            yield _drain(waiting, n_buckets)
             if len(seen) > MEMO_ENTRIES:
                 seen.clear()
     if waiting:
-        yield np.hstack(waiting)
+        yield _drain(waiting, n_buckets)
+
+
+def _new_postings(sets: ShingleSets, seen: set[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The owners and shingles of the sets that are not yet in ``seen``, to which they are added."""
+    set_ids = sets.set_ids.tolist()
+    is_new = ~pd.Index(set_ids).duplicated() & [one not in seen for one in set_ids]
+    seen.update(set_ids)
+    return np.repeat(sets.set_ids[is_new], sets.sizes[is_new]), sets.shingles[is_new[sets.rows]]
+
+
+def _drain(waiting: list[tuple[np.ndarray, np.ndarray]], n_buckets: int) -> pa.RecordBatch:
+    """Move the waiting postings into parcels, with a mark for each shingle that is repeated."""
+    owners, shingles = map(np.concatenate, zip(*waiting, strict=True))
+    waiting.clear()
+    marks = _repeated(shingles)
+    is_shared = np.append(pd.Index(shingles).isin(marks), np.zeros(len(marks), bool))
+    owners = np.append(owners, np.full(len(marks), NO_SET))
+    shingles = np.append(shingles, marks)
+    buckets = (((owners * is_shared) ^ shingles) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    return parcels(buckets, owners=owners, shingles=shingles, is_shared=is_shared)
+
+
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """The values that occur more than once. Sorting takes far less memory than a hash table."""
+    ordered = np.sort(values)
+    return pd.unique(ordered[1:][ordered[1:] == ordered[:-1]])

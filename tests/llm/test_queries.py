@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from swipewatch.llm import queries, queries_sql
+from swipewatch import session
+from swipewatch.llm import batches, queries, queries_sql
 from swipewatch.llm.corpus import DOCUMENT_COLUMNS, read_table
 from swipewatch.session import materialize
 from tests.llm.texts import (
@@ -132,6 +133,48 @@ def test_the_line_stage_leaves_only_its_verdicts_in_scratch_space(spark, tmp_pat
     assert_same_rows(cleaned.select("text"), [(texts[0],), (prose(11, 10),)])
 
 
+def test_the_line_stage_runs_no_python_on_the_executors(spark, monkeypatch, capsys):
+    store = session._stored
+
+    def explain_and_store(rows, folder):
+        rows.explain()
+        return store(rows, folder)
+
+    monkeypatch.setattr(session, "_stored", explain_and_store)
+    texts = [f"{prose(0, 200)}\n{prose(n, 5)}" for n in (10, 11)]
+    cleaned = corpus_pipeline.drop_boilerplate(spark, documents(spark, rows_of(texts)), "unused")
+    assert_same_rows(materialize(cleaned, "lines").select("text"), [(text,) for text in texts])
+    plans = capsys.readouterr().out
+    assert "array_intersect" in plans
+    assert not re.findall("EvalPython|InArrow|InPandas", plans)
+
+
+@pytest.mark.parametrize("stage", ["language_id", "packing"])
+def test_a_stage_sends_python_one_slice_at_a_time(spark, monkeypatch, small_slices, stage):
+    cut, limit = batches.text_slices, 2 * batches.SLICE_BYTES
+
+    def cut_small_batch(texts):
+        if texts.nbytes > limit:
+            raise ValueError(f"a batch has {texts.nbytes} bytes")
+        return cut(texts)
+
+    monkeypatch.setattr(batches, "text_slices", cut_small_batch)
+    docs = documents(spark, rows_of([prose(n) for n in range(50)])).coalesce(1)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "unused")
+    assert {row.doc_id for row in result.collect()} == set(range(50))
+
+
+def test_the_language_stage_relabels_repeated_and_unnamed_rows(spark):
+    german = [prose(n, lang="de") for n in range(21)]
+    labelled = [*rows_of([prose(n) for n in range(20)]), *rows_of(german[1:], lang="de")]
+    keys = [(0, "en"), (0, "en"), (0, "de"), (0, None), (None, None), (None, "en")]
+    mislabelled = [(doc_id, german[0], lang, "web", 1) for doc_id, lang in keys]
+    letterless = [(0, "12 34", "en", "web", 5), (None, None, None, None, None)]
+    docs = documents(spark, [*labelled, *mislabelled, *letterless])
+    expected = [*labelled, *[(doc_id, german[0], "de", "web", 1) for doc_id, _ in keys]]
+    assert_same_rows(corpus_pipeline.keep_known_languages(spark, docs, "unused"), expected)
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     notice = "and thereon hating the nation"
     texts = [f"{prose(n, 100)}\n{notice}" for n in range(100, 130)]
