@@ -107,7 +107,8 @@ def workbook_of_xml(sheet_data, shared_strings=None):
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as book:
         for name, text in members.items():
-            book.writestr(name, text)
+            # A bare name would be stamped with the current time, so equal books could differ.
+            book.writestr(zipfile.ZipInfo(name), text, zipfile.ZIP_DEFLATED)
     return content.getvalue()
 
 
